@@ -1,8 +1,9 @@
 """Fitting the factor model with MLlib's alternating least squares.
 
-MLlib takes 32-bit ids and puts all ratings of one id in one task. So ids are renumbered into
-*slots*, and an id with very many ratings gets several slots, each with a random share of them.
-Afterwards its one vector is solved exactly from all its ratings.
+MLlib takes 32-bit ids, assigns them to blocks by remainder, and puts all ratings of one id in one
+task. Ids that suit this are passed as they are. Otherwise they are renumbered into *slots*, and an
+id with very many ratings gets several slots, each with a random share of them. Afterwards its one
+vector is solved exactly from all its ratings.
 """
 
 from __future__ import annotations
@@ -17,11 +18,10 @@ from pyspark.sql import functions as F
 from starloom.models.factors import FactorModel
 from starloom.models.least_squares import solve_factors
 from starloom.models.settings import AlsSettings
-from starloom.operators.features import activity, global_mean
+from starloom.operators.features import activity
 from starloom.operators.ordering import with_row_id
 from starloom.operators.projection import one_side
 from starloom.operators.skew import attach
-from starloom.session import run_together
 from starloom.sources.workspace import materialize, scratch_path
 
 RATINGS_PER_SLOT = 1_000_000
@@ -30,39 +30,58 @@ _SMALL_BLOCK = 20_000
 _USUAL_BLOCKS = 8
 # MLlib keeps an index for every pair of blocks.
 _MAX_BLOCKS = 20_000
-_FIRST_SLOT, _SLOT_COUNT = -(2**31), 2**32
+_SLOTS = range(-(2**31), 2**31)
+_OTHER_SIDE = {"movie": "user", "user": "movie"}
 
 
 class AlsTrainer:
-    """Prepares a stored table of ratings once, for any number of fits."""
+    """Prepares a stored table of ratings once, for any number of fits with the same ``blocks``."""
 
-    def __init__(self, ratings: DataFrame):
+    def __init__(self, ratings: DataFrame, blocks: int | None = None):
         self._ratings = ratings
-        self._spark = ratings.sparkSession
-        self._slots, self._mean = run_together(
-            self._spark, lambda: _assign_slots(ratings), lambda: global_mean(ratings)
-        )
-        sides = self._slots.where("share = 0").groupBy("side")
-        totals = sides.agg(F.sum("n_ratings"), F.sum("shares"), F.max("shares")).collect()
-        if sum(slots for _, _, slots, _ in totals) > _SLOT_COUNT:
-            raise ValueError(f"MLlib cannot fit more than {_SLOT_COUNT} users and movies")
-        self._n_train = max((count for _, count, _, _ in totals), default=0)
-        self._shared_sides = {side for side, _, _, most in totals if most > 1}
+        members = materialize(activity(ratings))
+        twice_the_count, self._mean, lowest_id, highest_id, self._busiest = members.agg(
+            F.zeroifnull(F.sum("n_ratings")),
+            F.sum("total") / F.sum("n_ratings"),
+            *[F.zeroifnull(value) for value in (F.min("id"), F.max("id"), F.max("n_ratings"))],
+        ).first()
+        self._n_train = twice_the_count // 2
+        self._blocks = blocks or _block_count(self._n_train)
+
+        ids_fit = lowest_id in _SLOTS and highest_id in _SLOTS
+        if ids_fit and self._busiest <= RATINGS_PER_SLOT and self._spreads_evenly(members):
+            slots = members.withColumn("slot", F.col("id"))
+            self._slots = {side: one_side(slots, side) for side in _OTHER_SIDE}
+            self._slotted = ratings.selectExpr("user_id AS user", "movie_id AS item", "rating")
+        else:
+            self._slots = _assign_slots(members)
+            self._slotted = _renumber(ratings, self._slots)
 
     def fit(self, settings: AlsSettings = AlsSettings(), path: str | None = None) -> FactorModel:
         """Fit a model and store it at ``path``, or in scratch space."""
-        users, movies = self._fit_slots(settings)
-        model = FactorModel(users, movies, settings, self._mean, self._n_train)
-        if self._shared_sides:
-            model = self._merge_shares(model.save(scratch_path(self._spark)))
-        return model.save(path or scratch_path(self._spark))
-
-    def _fit_slots(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-        """Fit a vector per slot, and give each user and movie that of its first slot."""
+        spark = self._ratings.sparkSession
+        settings = replace(settings, blocks=self._blocks)
+        tables = {
+            side: vectors.toDF("slot", "factors")
+            .join(self._slots[side], "slot")
+            .select(f"{side}_id", "n_ratings", "factors")
+            for side, vectors in self._fit_slots(settings).items()
+        }
+        model = FactorModel(tables["user"], tables["movie"], settings, self._mean, self._n_train)
+        if self._busiest > RATINGS_PER_SLOT:
+            model = _merge_shares(model.save(scratch_path(spark)), self._ratings)
+        return model.save(path or scratch_path(spark))
+
+    def _spreads_evenly(self, members: DataFrame) -> bool:
+        """Ids in steps of ten, say, would leave most blocks empty."""
+        blocks = members.groupBy("side", F.pmod("id", F.lit(self._blocks)))
+        fullest = blocks.agg(F.sum("n_ratings").alias("load")).agg(F.max("load")).first()[0]
+        return (fullest or 0) <= self._busiest + 1.5 * self._n_train / self._blocks
+
+    def _fit_slots(self, settings: AlsSettings) -> dict[str, DataFrame]:
         if not self._n_train:
-            nothing = self._slots.selectExpr("slot", "CAST(NULL AS array<float>) AS factors")
-            return self._by_id("user", nothing), self._by_id("movie", nothing)
-        blocks = settings.blocks or _block_count(self._n_train)
+            nothing = self._slotted.selectExpr("user", "CAST(NULL AS array<float>)")
+            return dict.fromkeys(_OTHER_SIDE, nothing)
         fitted = ALS(
             rank=settings.rank,
             regParam=settings.reg_param,
@@ -71,61 +90,62 @@ class AlsTrainer:
             seed=settings.seed,
             implicitPrefs=settings.implicit,
             alpha=settings.alpha,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self._slotted(settings.targets(self._ratings)))
-        return self._by_id("user", fitted.userFactors), self._by_id("movie", fitted.itemFactors)
-
-    def _slotted(self, ratings: DataFrame) -> DataFrame:
-        def lookup(side: str) -> DataFrame:
-            first_slots = one_side(self._slots.where("share = 0"), side)
-            return first_slots.select(f"{side}_id", F.struct("slot", "shares").alias(side))
-
-        def slot(side: str, other_id: str) -> Column:
-            return F.expr(f"int({side}.slot + pmod(xxhash64({other_id}), {side}.shares))")
-
-        lookups = {f"{side}_id": lookup(side) for side in ("movie", "user")}
-        return attach(ratings, lookups, "inner").select(
-            slot("user", "movie_id").alias("user"),
-            slot("movie", "user_id").alias("item"),
-            F.col("rating").cast("float"),
-        )
-
-    def _by_id(self, side: str, slot_factors: DataFrame) -> DataFrame:
-        first_slots = one_side(self._slots.where("share = 0"), side)
-        vectors = slot_factors.toDF("slot", "factors").join(first_slots, "slot")
-        return vectors.select(f"{side}_id", "n_ratings", "factors")
-
-    def _merge_shares(self, model: FactorModel) -> FactorModel:
-        """Solve the vector of each id that had several slots from all of its ratings."""
-        is_shared = F.col("n_ratings") > RATINGS_PER_SLOT
-        tables = {"movie": model.movies, "user": model.users}
-        for side, other in (("movie", "user"), ("user", "movie")):
-            if side in self._shared_sides:
-                key = f"{side}_id"
-                shared = materialize(tables[side].where(is_shared).select(key))
-                ratings = attach(self._ratings, {key: shared}, "left_semi")
-                solved = solve_factors(ratings, key, tables[other], model.settings)
-                solved = materialize(solved.drop("fit_rmse"))
-                tables[side] = tables[side].where(~is_shared).unionByName(solved)
-        return replace(model, users=tables["user"], movies=tables["movie"])
+            numUserBlocks=settings.blocks,
+            numItemBlocks=settings.blocks,
+        ).fit(settings.targets(self._slotted))
+        return {"movie": fitted.itemFactors, "user": fitted.userFactors}
 
 
 def train_als(
     ratings: DataFrame, settings: AlsSettings = AlsSettings(), path: str | None = None
 ) -> FactorModel:
     """Fit factors to a stored table of ratings, and save the model at ``path`` if one is given."""
-    return AlsTrainer(ratings).fit(settings, path)
-
-
-def _assign_slots(ratings: DataFrame) -> DataFrame:
-    """Number the ids from the busiest down, which deals them out evenly over MLlib's blocks."""
-    shares = activity(ratings).withColumn("shares", F.ceil(F.col("n_ratings") / RATINGS_PER_SLOT))
-    shares = shares.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    numbered = with_row_id(shares, [F.desc("n_ratings"), "id", "side", "share"], "slot")
-    return materialize(numbered.withColumn("slot", F.col("slot") + _FIRST_SLOT))
+    return AlsTrainer(ratings, settings.blocks).fit(settings, path)
 
 
 def _block_count(n_ratings: int) -> int:
-    usual = min(math.ceil(n_ratings / _SMALL_BLOCK), _USUAL_BLOCKS)
+    usual = min(n_ratings // _SMALL_BLOCK + 1, _USUAL_BLOCKS)
     return min(max(usual, math.ceil(n_ratings / RATINGS_PER_BLOCK)), _MAX_BLOCKS)
+
+
+def _assign_slots(members: DataFrame) -> dict[str, DataFrame]:
+    """Each id's first ``slot`` and its number of ``shares``, which take consecutive slots.
+
+    Numbering from the busiest id down deals the load out evenly over MLlib's blocks.
+    """
+    shares = members.withColumn("shares", F.ceil(F.col("n_ratings") / RATINGS_PER_SLOT))
+    shares = shares.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    numbered = with_row_id(shares, ["side", F.desc("n_ratings"), "id", "share"], "slot")
+    too_many = F.raise_error(f"MLlib cannot fit more than {len(_SLOTS)} users and movies")
+    slot = F.when(F.col("slot") < len(_SLOTS), F.col("slot") + _SLOTS.start).otherwise(too_many)
+    firsts = numbered.withColumn("slot", slot).where("share = 0")
+    return {side: materialize(one_side(firsts, side)) for side in _OTHER_SIDE}
+
+
+def _renumber(ratings: DataFrame, slots: dict[str, DataFrame]) -> DataFrame:
+    """The ratings by slot. They are stored, as MLlib would run the joins twice."""
+
+    def slot(side: str) -> Column:
+        return F.expr(f"int({side}.slot + pmod(xxhash64({_OTHER_SIDE[side]}_id), {side}.shares))")
+
+    lookups = {
+        f"{side}_id": table.select(f"{side}_id", F.struct("slot", "shares").alias(side))
+        for side, table in slots.items()
+    }
+    slotted = attach(ratings, lookups, "inner")
+    columns = (slot("user").alias("user"), slot("movie").alias("item"), "rating")
+    return materialize(slotted.select(*columns))
+
+
+def _merge_shares(model: FactorModel, ratings: DataFrame) -> FactorModel:
+    """Solve the movies that had several slots from all their ratings, and then every user.
+
+    The users thus end up optimal for the final movie vectors, as they do after any ALS fit.
+    """
+    is_shared = F.col("n_ratings") > RATINGS_PER_SLOT
+    shared = materialize(model.movies.where(is_shared).select("movie_id"))
+    theirs = attach(ratings, {"movie_id": shared}, "left_semi")
+    merged = solve_factors(theirs, "movie_id", model.users, model.settings).drop("fit_rmse")
+    movies = materialize(model.movies.where(~is_shared).unionByName(merged))
+    users = solve_factors(ratings, "user_id", movies, model.settings).drop("fit_rmse")
+    return replace(model, users=users, movies=movies)

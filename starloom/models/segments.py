@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from starloom.functions.vectors import map_batches, to_matrix
@@ -13,8 +14,8 @@ def find_centres(model: FactorModel, segments: int) -> np.ndarray:
     """One row per centre. There are fewer than ``segments`` only if there are fewer distinct users."""
     if not model.n_train:
         return np.zeros((0, model.settings.rank))
-    k_means = KMeans(k=segments, featuresCol="factors", seed=model.settings.seed)
-    return np.array(k_means.fit(model.users.select("factors")).clusterCenters())
+    points = model.users.select(array_to_vector("factors").alias("features"))
+    return np.array(KMeans(k=segments, seed=model.settings.seed).fit(points).clusterCenters())
 
 
 def assign_segments(users: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import csv_fields, null_if_empty, to_integer
 from starloom.operators.blocks import content_lines
 from starloom.operators.projection import evaluate_once
-from starloom.operators.skew import attach
+from starloom.operators.skew import attach, sized
 from starloom.schemas import LINE_ORDER, RATINGS_CSV
 
 
@@ -19,14 +19,14 @@ def parse_rating_csv(lines: DataFrame) -> DataFrame:
     content = content_lines(lines)
     # Finding the header's number first keeps text out of the aggregate, which would have to sort.
     header_places = content.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    headers = content_lines(lines.join(header_places, LINE_ORDER, "left_semi"))
+    headers = content_lines(lines.join(sized(header_places), LINE_ORDER, "left_semi"))
     names = csv_fields(F.col("line_text"))
     positions = headers.select(
         "file_name",
         F.col("line_no").alias("header_no"),
         *[(F.array_position(names, name) - 1).cast("int").alias(name) for name in RATINGS_CSV.names],
     )
-    records = attach(content, {"file_name": positions}, "inner").where("line_no > header_no")
+    records = attach(content, {"file_name": sized(positions)}, "inner").where("line_no > header_no")
 
     def field(name: str) -> Column:
         return F.get("fields", name)

@@ -9,7 +9,7 @@ from starloom.functions.stats import STAR_COUNTS, histogram_statistics, rating_s
 from starloom.operators.catalog import one_row_per_movie
 from starloom.operators.cleaning import coerce_dates
 from starloom.operators.projection import both_sides, union_all
-from starloom.operators.skew import attach
+from starloom.operators.skew import attach, sized
 from starloom.schemas import PAIR, RATING_KEY
 
 _STAR_STATISTICS = ("mean_rating", "std_rating", "min_rating", "max_rating")
@@ -21,8 +21,9 @@ def global_mean(ratings: DataFrame) -> float | None:
 
 
 def activity(ratings: DataFrame) -> DataFrame:
-    """``n_ratings`` for every movie and every user, keyed by ``side`` and ``id``."""
-    return both_sides(ratings).groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
+    """Every movie's and user's ``n_ratings`` and their ``total``, keyed by ``side`` and ``id``."""
+    members = both_sides(ratings).groupBy("side", "id")
+    return members.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
 
 
 def movie_features(ratings: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def enrich_requests(requests: DataFrame, training: DataFrame, movies: DataFrame)
         )
 
     by_movie = described("movie").join(one_row_per_movie(movies), "movie_id", "full")
-    enriched = attach(requests, {"movie_id": by_movie, "user_id": described("user")})
+    enriched = attach(requests, {"movie_id": sized(by_movie), "user_id": described("user")})
     return enriched.fillna(0, ["movie_n", "user_n"]).select(
         "seq",
         *PAIR,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.projection import stack_sides
-from starloom.operators.skew import SkewJoin, attach, will_broadcast
+from starloom.operators.skew import SkewJoin, attach, sized
 from starloom.schemas import PAIR
 from starloom.sources.workspace import materialize
 
@@ -29,9 +29,7 @@ def dense_core(ratings: DataFrame, min_links: int) -> DataFrame:
             if turn > 0:
                 return stack_sides(members["movie_id"], members["user_id"])
             continue
-        if not will_broadcast(leavers):
-            leavers = materialize(leavers)
-        lost = links_of[key].join(leavers, "left_semi").groupBy(other).count()
+        lost = links_of[key].join(sized(leavers), "left_semi").groupBy(other).count()
         remaining = (F.col("n_links") - F.coalesce("count", F.lit(0))).alias("n_links")
         members[other] = materialize(members[other].join(lost, other, "left").select(other, remaining))
         members[key] = members[key].where(~is_weak)

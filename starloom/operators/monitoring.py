@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import utc_day
 from starloom.functions.stats import constant, rmse
 from starloom.operators.ordering import top_per_group
-from starloom.operators.projection import both_sides, conform, one_side
+from starloom.operators.projection import conform, one_side
 from starloom.operators.skew import attach
 from starloom.schemas import TRENDING
 from starloom.sources.workspace import materialize
@@ -66,14 +66,8 @@ def revise_trending(
     return conform(ranked, TRENDING)
 
 
-def training_totals(training: DataFrame) -> DataFrame:
-    """The count and sum of ratings of every movie and user, keyed by ``side`` and ``id``."""
-    members = both_sides(training).groupBy("side", "id")
-    return members.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
-
-
 class DriftMonitor:
-    """Compares messages with the stored result of :func:`training_totals`."""
+    """Compares messages with the stored ``activity`` of the training ratings."""
 
     def __init__(self, totals: DataFrame):
         movies = materialize(one_side(totals, "movie"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.stats import STAR_COUNTS, star_counts
 from starloom.operators.projection import aggregate_to_rows, union_all
-from starloom.operators.skew import attach
+from starloom.operators.skew import attach, sized
 from starloom.schemas import PAIR
 
 # Whether the (user, movie) of a request is new, for each cold-start status.
@@ -120,18 +120,12 @@ def cold_start_coverage(tables: Mapping[str, DataFrame], training: DataFrame) ->
     pairs = by_table({name: table.select(*PAIR) for name, table in tables.items()})
     pairs = pairs.groupBy("table_name", *PAIR).count()
 
-    def known(keys: list[str], flag: str) -> DataFrame:
-        return training.select(*keys).distinct().withColumn(flag, F.lit(True))
+    def known(side: str) -> DataFrame:
+        return training.select(f"{side}_id").distinct().withColumn(f"{side}_known", F.lit(True))
 
     leaked = training.join(pairs, PAIR, "left_semi").select(*PAIR).distinct()
-    flagged = attach(
-        pairs,
-        {
-            tuple(PAIR): leaked.withColumn("leaked", F.lit(True)),
-            "user_id": known(["user_id"], "user_known"),
-            "movie_id": known(["movie_id"], "movie_known"),
-        },
-    )
+    flagged = attach(pairs, {"movie_id": sized(known("movie")), "user_id": known("user")})
+    flagged = flagged.join(leaked.withColumn("leaked", F.lit(True)), PAIR, "left")
     cells = flagged.groupBy("table_name", "user_known", "movie_known").agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_pairs"),

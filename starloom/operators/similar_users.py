@@ -23,7 +23,7 @@ MISS_RATE = 0.005
 _SKETCH_WORDS = 4
 _SKETCH_TOLERANCE_SIGMAS = 4
 # Large buckets and large crowds of copies are matched in slices of this many users.
-_USERS_PER_SLICE = 2_000
+USERS_PER_SLICE = 2_000
 
 
 @dataclass(frozen=True)
@@ -128,8 +128,8 @@ def _candidates(signatures: DataFrame, banding: Banding, threshold: float) -> Da
         & (F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
         & (differing <= allowed)
     )
-    buckets = SkewJoin(entries("a"), "bucket", _USERS_PER_SLICE)
-    met = buckets.salted_join(entries("b")).where(plausible)
+    buckets = SkewJoin(entries("a"), "bucket", USERS_PER_SLICE)
+    met = buckets.fan_out(entries("b")).where(plausible)
     return materialize(met.select("leader_a", "leader_b", "size_a", "size_b").distinct())
 
 
@@ -149,7 +149,7 @@ def _verified(candidates: DataFrame, links: DataFrame, threshold: float) -> Data
 def _expand_to_members(matches: DataFrame, members: DataFrame) -> DataFrame:
     for side in "ab":
         users = members.selectExpr(f"leader AS leader_{side}", f"user_id AS member_{side}")
-        matches = SkewJoin(users, f"leader_{side}", _USERS_PER_SLICE).salted_join(matches)
+        matches = SkewJoin(users, f"leader_{side}", USERS_PER_SLICE).fan_out(matches)
     return matches.where("leader_a != leader_b OR member_a < member_b").select(
         F.least("member_a", "member_b").alias("user_a"),
         F.greatest("member_a", "member_b").alias("user_b"),

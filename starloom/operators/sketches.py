@@ -27,8 +27,9 @@ def monthly_sketches(ratings: DataFrame) -> DataFrame:
 def estimate_periods(sketches: DataFrame) -> DataFrame:
     """Estimates for every month (``2019-06``), every year (``2019``) and ``all``."""
     day = F.col("month_start").cast("string")
-    periods = F.array(F.substring(day, 1, 7), F.substring(day, 1, 4), F.lit("all"))
-    return sketches.withColumn("period", F.explode(periods)).groupBy("period").agg(*_estimates())
+    periods = F.array(F.substring(day, 1, 7), F.substring(day, 1, 4))
+    dated = sketches.withColumn("period", F.explode(periods)).groupBy("period").agg(*_estimates())
+    return dated.unionByName(sketches.agg(F.lit("all").alias("period"), *_estimates()))
 
 
 def estimate_range(sketches: DataFrame, first: date, last: date) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import task_count
+from starloom.sources.workspace import materialize
 
 Keys = str | tuple[str, ...]
 
@@ -40,17 +41,18 @@ class SkewJoin:
         self, lookup: DataFrame, how: str = "inner", rows: DataFrame | None = None
     ) -> DataFrame:
         """An inner, left, semi or anti join. ``rows`` may be derived from the counted table."""
-        if will_broadcast(lookup):
-            return (self._rows if rows is None else rows).join(lookup, self._keys, how)
-        return self.salted_join(lookup, how, rows)
-
-    def salted_join(
-        self, lookup: DataFrame, how: str = "inner", rows: DataFrame | None = None
-    ) -> DataFrame:
-        """Salt hot keys whatever the lookup's size, for joins whose output dwarfs their input."""
         rows = self._rows if rows is None else rows
-        if self._hot_keys is None:
+        if will_broadcast(lookup) or self._hot_keys is None:
             return rows.join(lookup, self._keys, how)
+        return self._salted_join(rows, lookup, how)
+
+    def fan_out(self, other: DataFrame) -> DataFrame:
+        """An inner join with many matches per row, so hot keys are spread however small it is."""
+        if self._hot_keys is None:
+            return self._rows.join(other, self._keys)
+        return self._salted_join(self._rows, other.hint("merge"), "inner")
+
+    def _salted_join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         hot = F.broadcast(self._hot_keys)
         slices = F.coalesce("_slices", F.lit(1))
         salted = rows.join(hot, self._keys, "left").select(
@@ -59,7 +61,7 @@ class SkewJoin:
         copied = lookup.join(hot, self._keys, "left").select(
             *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
         )
-        return salted.join(copied.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
@@ -86,6 +88,15 @@ def attach(rows: DataFrame, lookups: Mapping[Keys, DataFrame], how: str = "left"
     return joined
 
 
+def sized(df: DataFrame) -> DataFrame:
+    """Store a table that is probably far smaller than Spark's estimate, so its true size decides.
+
+    Spark takes an aggregate to be about as large as its input, and would shuffle the other side of
+    a join before it learnt better.
+    """
+    return df if will_broadcast(df) else materialize(df)
+
+
 def will_broadcast(df: DataFrame) -> bool:
     """Whether Spark puts ``df`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

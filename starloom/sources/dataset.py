@@ -15,7 +15,7 @@ from starloom.operators.cleaning import clean_ratings
 from starloom.operators.holdout import mark_probe, remove_probe
 from starloom.operators.ordering import with_row_id
 from starloom.operators.projection import conform
-from starloom.sources.tables import has_table, read_table, table_path
+from starloom.sources.tables import has_table, read_declared, read_table, table_path
 from starloom.sources.workspace import materialize
 
 _ONLY_PREPARED = ("ratings_full", "ratings_train_no_probe", "qualifying_to_predict")
@@ -35,8 +35,8 @@ class Dataset(ABC):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, schema: StructType | None = None) -> DataFrame:
-        return read_table(self.spark, table_path(self.folder, name), schema)
+    def table(self, name: str, schema: StructType) -> DataFrame:
+        return read_declared(self.spark, self.folder, name, schema)
 
     @cached_property
     def raw_ratings(self) -> DataFrame:
@@ -121,6 +121,9 @@ class StagedDataset(Dataset):
 class PreparedDataset(Dataset):
     """The tables that ``prepare_dataset`` writes, or tables of the same names made with pandas."""
 
+    def table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        return read_table(self.spark, table_path(self.folder, name), schema)
+
     @cached_property
     def ratings(self) -> DataFrame:
         return self.table("ratings_full", schemas.RATINGS)

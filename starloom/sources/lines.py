@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.operators.ordering import with_sum_before
 from starloom.sources.filesystem import FileInfo, absolute_path, is_folder, list_files
-from starloom.sources.tables import has_table, read_table, table_path
+from starloom.sources.tables import has_table, read_declared, table_path
 from starloom.sources.workspace import materialize
 
 _SPLIT = ["_file", "_split"]
@@ -36,11 +36,11 @@ class TextInput:
     def read(self, spark: SparkSession, source: str) -> DataFrame:
         if not self.is_table(spark, source):
             return read_ordered_lines(spark, source, self.encoding, self.names_in(spark, source))
-        path = table_path(source, self.table)
         if self.encoding == "UTF-8":
-            return read_table(spark, path, schemas.TEXT_LINES)
+            return read_declared(spark, source, self.table, schemas.TEXT_LINES)
+        lines = read_declared(spark, source, self.table, schemas.BYTE_LINES)
         text = F.decode("line_bytes", self.encoding).alias("line_text")
-        return read_table(spark, path, schemas.BYTE_LINES).select(*schemas.LINE_ORDER, text)
+        return lines.select(*schemas.LINE_ORDER, text)
 
     def files(self, spark: SparkSession, source: str) -> Iterator[FileInfo]:
         """The files that :meth:`read` would scan."""

@@ -50,6 +50,11 @@ def read_table(
     return table if columns is None else table.select(*columns)
 
 
+def read_declared(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """Read a table that is known to have ``schema``, without a job to inspect its files."""
+    return spark.read.schema(schema).parquet(table_path(folder, name))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, creating folders and replacing old output, and return it as stored."""
     df.write.mode("overwrite").parquet(path)
@@ -80,7 +85,7 @@ class Output:
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A table that was published here with ``schema``."""
-        return self.spark.read.schema(schema).parquet(table_path(self.folder, name))
+        return read_declared(self.spark, self.folder, name, schema)
 
     def versioned(
         self, name: str, keys: Sequence[str] = (), schema: StructType | None = None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.functions.dates import utc_day
 from starloom.operators import cleaning, monitoring
-from starloom.operators.features import merge_tallies, tally
+from starloom.operators.features import activity, merge_tallies, tally
 from starloom.operators.holdout import remove_probe
 from starloom.operators.merging import new_ratings
 from starloom.operators.sessions import SESSION_KEY, revise_sessions, sessionize
@@ -155,7 +155,7 @@ def stream_rating_drift(
     """
     job = StreamJob(spark, out_dir, pace)
     totals = job.versioned("training_totals")
-    totals.seed(lambda: monitoring.training_totals(open_dataset(spark, data_dir).training))
+    totals.seed(lambda: activity(open_dataset(spark, data_dir).training))
     monitor = monitoring.DriftMonitor(totals.read())
     drift = job.versioned("rating_drift", ["received_date"], schemas.DRIFT)
 
