@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import floor_div
 from starloom.functions.vectors import places_within
 from starloom.operators.ordering import top_per_group, with_row_id
+from starloom.operators.projection import evaluate_once
 from starloom.operators.skew import attach
-from starloom.schemas import LIKED_FROM, PAIR
+from starloom.schemas import LIKED_FROM, PAIR, STARS
 from starloom.session import task_count
 from starloom.sources.workspace import materialize
 
 BAND_WIDTH = 256
 RATINGS_PER_SHARD = 50_000
-_PRODUCTS_AT_ONCE = 500_000
+_PRODUCTS_AT_ONCE = 200_000
+_STAR_VALUES = STARS[-1] + 1
 
 # Sums over common users of (rating of a)**i * (rating of b)**j, by name and (i, j).
 _COUNT = {"n_common": (0, 0)}
@@ -66,11 +68,9 @@ def pearson_neighbors(ratings: DataFrame, settings: NeighborSettings) -> DataFra
     spread *= scaled_covariance("squares_b", "sum_b", "sum_b")
     correlation = F.try_divide(scaled_covariance("products", "sum_a", "sum_b"), F.sqrt(spread))
     similarity = F.col("correlation") * F.col("n_common") / (F.col("n_common") + settings.shrinkage)
-    similar = (
-        sums.select("movie_a", "movie_b", "n_common", correlation.alias("correlation"))
-        .withColumns({"similarity": similarity, "rounded": F.round(similarity, 9)})
-        .where(F.col("rounded") > 0)
-    )
+    correlated = evaluate_once(sums, correlation=correlation).where(F.col("correlation") > 0)
+    similar = evaluate_once(correlated, similarity=similarity, rounded=F.round(similarity, 9))
+    similar = similar.where(F.col("rounded") > 0)
     order = [F.desc("rounded"), "neighbor_id"]
     nearest = top_per_group(_both_ways(similar, "neighbor_id"), ["movie_id"], order, settings.size)
     return nearest.select(
@@ -108,10 +108,9 @@ def common_user_sums(links: DataFrame, min_common: int) -> DataFrame:
     tasks = task_count(links.sparkSession)
     movies = _banded_movies(links, min_common, tasks)
 
-    cell = F.struct(
-        (F.col("index") % BAND_WIDTH).cast("smallint").alias("slot"),
-        (F.col("rating") if rated else F.lit(1)).cast("tinyint").alias("rating"),
-    )
+    # A cell packs the movie's slot within its band and the stars into one small number.
+    stars = F.col("rating") if rated else F.lit(0)
+    cell = (F.col("index") % BAND_WIDTH * _STAR_VALUES + stars).cast("smallint")
     segments = (
         attach(links, {"movie_id": movies}, "inner")
         .groupBy("user_id", "band", "shards")
@@ -188,8 +187,8 @@ def _by_amount_of_work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _unpack(segments: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    slots, stars = (column.to_numpy() for column in segments.flatten().flatten())
-    return segments.value_lengths().to_numpy(), slots.astype(np.int64), stars.astype(np.float64)
+    slots, stars = np.divmod(segments.flatten().to_numpy().astype(np.int64), _STAR_VALUES)
+    return segments.value_lengths().to_numpy(), slots, stars.astype(np.float64)
 
 
 def _suffixed(df: DataFrame, side: str, keep: str = "") -> DataFrame:

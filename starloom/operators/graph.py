@@ -40,7 +40,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
 
     Each user is first folded into their least movie, which leaves a much smaller graph of movies.
     """
-    links = materialize(ratings.select(*PAIR))
+    links = materialize(ratings.select(*PAIR).distinct())
     anchors = materialize(links.groupBy("user_id").agg(F.min("movie_id").alias("node")))
     edges = _simple_edges(attach(links, {"user_id": anchors}), "node", "movie_id")
 
@@ -64,17 +64,21 @@ def connected_components(ratings: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame) -> DataFrame:
     """Give all connected nodes the same ``leader``, by randomised contraction.
 
-    Each node merges into whichever of itself and its neighbours has the least hash. That shrinks
+    Each node merges into whichever of itself and its neighbours has the greatest hash. That shrinks
     the graph by a constant share per step on average, so even long chains take logarithmically many
     steps (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    Every other step prefers the best-connected neighbour, which swallows a hub's fringe at once.
     """
     merges = []
     for step in count():
         if edges.isEmpty():
             break
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
-        choice = F.min_by("near", F.xxhash64(F.lit(step), "near")).alias("leader")
-        merge = materialize(around.groupBy("node").agg(choice))
+        pull = F.xxhash64(F.lit(step), "near")
+        if step % 2 == 0:
+            around = attach(around, {"near": around.groupBy("near").count()})
+            pull = F.col("count") + pull / 2.0**64
+        merge = materialize(around.groupBy("node").agg(F.max_by("near", pull).alias("leader")))
         merges.append(merge)
         ends = {end: merge.toDF(end, f"leader_{end}") for end in "ab"}
         edges = _simple_edges(attach(edges, ends), "leader_a", "leader_b")

@@ -18,17 +18,27 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, LongType
 
 from starloom.operators.skew import attach
+from starloom.session import task_count
 from starloom.sources.workspace import pin
 
 Order = Sequence[Column | str]
 
+# Part files are numbered with five digits, so their name order is run order up to this many.
+MAX_RUNS = 100_000
 # monotonically_increasing_id() holds a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
 
+def range_sorted(df: DataFrame, order: Order) -> DataFrame:
+    """``orderBy``, into at most ``MAX_RUNS`` partitions."""
+    if task_count(df.sparkSession) <= MAX_RUNS:
+        return df.orderBy(*order)
+    return df.repartitionByRange(MAX_RUNS, *order).sortWithinPartitions(*order)
+
+
 def sort_into_runs(df: DataFrame, order: Order) -> DataFrame:
     """Sort ``df`` so that its partitions, taken in turn, always give the rows in ``order``."""
-    return pin(df.orderBy(*order))
+    return pin(range_sorted(df, order))
 
 
 def number_runs(runs: DataFrame, name: str = "row_id") -> DataFrame:

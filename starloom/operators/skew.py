@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import task_count
@@ -52,16 +52,25 @@ class SkewJoin:
             return self._rows.join(other, self._keys)
         return self._salted_join(self._rows, other.hint("merge"), "inner")
 
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Add ``_salt``, the slice of its key that each row falls in."""
+        table, slices = self._with_slices(rows)
+        return table.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), slices).alias("_salt"))
+
+    def copied(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every ``_salt`` of its key."""
+        table, slices = self._with_slices(lookup)
+        salts = F.explode(F.sequence(F.lit(0), slices - 1))
+        return table.select(*lookup.columns, salts.alias("_salt"))
+
     def _salted_join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        hot = F.broadcast(self._hot_keys)
-        slices = F.coalesce("_slices", F.lit(1))
-        salted = rows.join(hot, self._keys, "left").select(
-            *rows.columns, F.pmod(F.xxhash64(*rows.columns), slices).alias("_salt")
-        )
-        copied = lookup.join(hot, self._keys, "left").select(
-            *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
-        )
-        return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        return self.salted(rows).join(self.copied(lookup), [*self._keys, "_salt"], how).drop("_salt")
+
+    def _with_slices(self, df: DataFrame) -> tuple[DataFrame, Column]:
+        one = F.lit(1).cast("bigint")
+        if self._hot_keys is None:
+            return df, one
+        return df.join(F.broadcast(self._hot_keys), self._keys, "left"), F.coalesce("_slices", one)
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
@@ -80,6 +89,34 @@ class SkewJoin:
         return spark.createDataFrame(hot) if hot.num_rows else None
 
 
+class ResidentRows:
+    """A stored table kept partitioned and sorted by a salted ``key`` during a ``with`` block.
+
+    For loops: the rows are shuffled once, and each later join moves only its lookup. Partitions
+    that go down with an executor are rebuilt from the stored table.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._skew = SkewJoin(rows, key)
+        self._on = [key, "_salt"]
+        spread = self._skew.salted(rows).repartition(task_count(rows.sparkSession), *self._on)
+        self._resident = spread.sortWithinPartitions(*self._on)
+
+    def __enter__(self) -> ResidentRows:
+        self._resident.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._resident.unpersist()
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._resident.drop("_salt")
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        return self._resident.join(self._skew.copied(lookup), self._on).drop("_salt")
+
+
 def attach(rows: DataFrame, lookups: Mapping[Keys, DataFrame], how: str = "left") -> DataFrame:
     """Join each lookup onto ``rows`` by its keys, through a :class:`SkewJoin`."""
     joined = rows

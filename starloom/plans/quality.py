@@ -10,10 +10,13 @@ from starloom.sources.tables import Output
 from starloom.sources.workspace import materialize
 
 
-def data_quality_checks(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
+def data_quality_checks(
+    spark: SparkSession, data_dir: str, publish_to: str | None = None, enforce: bool = False
+) -> DataFrame:
     """Run the null, range, uniqueness, completeness and presence checks as one report.
 
-    With ``enforce``, raise instead of returning a report with violations, to block what follows.
+    Given ``publish_to``, the clean ratings are then written there as ``ratings_full``. With
+    ``enforce``, any violation raises first, naming each failed check and its count.
     """
     data = open_dataset(spark, data_dir)
     log, ratings, pairs = data.raw_ratings, data.stored_ratings, data.probe_pairs
@@ -28,6 +31,8 @@ def data_quality_checks(spark: SparkSession, data_dir: str, enforce: bool = Fals
     if enforce:
         report = materialize(report)
         checks.enforce(report)
+    if publish_to:
+        Output(spark, publish_to).write("ratings_full", ratings)
     return report
 
 

@@ -33,7 +33,7 @@ def refuse_files(
         faults.raise_if_refused(refused)
     name = f"refused_{kind}_files"
     refused = out.write(name, refused)
-    out.report(name, **counts_by(refused, "reason"))
+    out.report(name, **faults.summarize_refusals(refused))
     return faults.without_files(parsed, refused)
 
 

@@ -46,7 +46,8 @@ def build_session(
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that is heavy for its size in bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffle_partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 

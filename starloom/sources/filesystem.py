@@ -12,6 +12,8 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
+_PATH = "org.apache.hadoop.fs.Path"
+_RENAME_OPTION = "org.apache.hadoop.fs.Options$Rename"
 
 
 class FileInfo(NamedTuple):
@@ -62,32 +64,36 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Replace a small JSON file. Readers see the old content or the new, never a mixture."""
-    write_file(spark, path, json.dumps(content, indent=2, default=str).encode() + b"\n")
+    draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}")
+    _create(spark, draft, json.dumps(content, indent=2, default=str).encode() + b"\n")
+    _replace(spark, draft, path)
 
 
-def write_file(spark: SparkSession, path: str, head: bytes, parts: str | None = None) -> None:
-    """Replace one file with ``head`` followed by the files in the folder ``parts``, by name.
+def join_files(spark: SparkSession, head: bytes, parts: str, path: str) -> None:
+    """Replace ``path`` with ``head`` followed by the files of the scratch folder ``parts``, by name.
 
-    Bytes are streamed through a fixed buffer, and the file appears only when it is complete.
+    HDFS links the parts' blocks together without moving any data. On other file systems the bytes
+    are copied through a fixed buffer. Either way the file appears only when it is complete.
     """
-    system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}"))
-    copier = _java(spark, "org.apache.hadoop.io.IOUtils")
-    with closing(system.create(draft)) as output:
-        output.write(head)
-        for part in sorted(list_files(spark, parts)) if parts else []:
-            part_system, part_location = _resolve(spark, part.path)
-            with closing(part_system.open(part_location)) as stream:
-                copier.copyBytes(stream, output, _COPY_BUFFER_BYTES, False)
-    rename = _java(spark, "org.apache.hadoop.fs.Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    context = _java(spark, "org.apache.hadoop.fs.FileContext")
-    context.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
+    first, draft = posixpath.join(parts, "_head"), posixpath.join(parts, "_joined")
+    names = [first, *(file.path for file in sorted(list_files(spark, parts)) if file.size)]
+    pieces = [_resolve(spark, name)[1] for name in names]
+    system, joined = _resolve(spark, draft)
+    _create(spark, first, head)
+    if _can_link(system, pieces[0]):
+        _create(spark, draft, b"")
+        system.concat(joined, _java_array(spark, _PATH, pieces))
+    else:
+        copier = _java(spark, "org.apache.hadoop.io.IOUtils")
+        with closing(system.create(joined)) as output:
+            for piece in pieces:
+                with closing(system.open(piece)) as stream:
+                    copier.copyBytes(stream, output, _COPY_BUFFER_BYTES, False)
+    _replace(spark, draft, path)
 
 
 class TemporaryFolder:
-    """A new, uniquely named folder. It goes when the application ends, or earlier on request."""
+    """A new, uniquely named folder. It goes when its ``with`` block or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = posixpath.join(parent, f"scratch-{uuid4().hex}")
@@ -95,15 +101,44 @@ class TemporaryFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
-    def remove(self) -> None:
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
 
 
+def _can_link(system: Any, file: Any) -> bool:
+    supported = system.hasPathCapability(file, "fs.capability.paths.concat")
+    return supported and not system.getFileStatus(file).isEncrypted()
+
+
+def _create(spark: SparkSession, path: str, content: bytes) -> None:
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as output:
+        output.write(content)
+
+
+def _replace(spark: SparkSession, draft: str, path: str) -> None:
+    """Publish a finished file under its final name in one step."""
+    (system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    overwrite = _java_array(spark, _RENAME_OPTION, [_java(spark, _RENAME_OPTION).OVERWRITE])
+    contexts = _java(spark, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(system.getUri(), system.getConf()).rename(source, target, overwrite)
+
+
+def _java_array(spark: SparkSession, class_name: str, items: list[Any]) -> Any:
+    array = spark.sparkContext._gateway.new_array(_java(spark, class_name), len(items))
+    for index, item in enumerate(items):
+        array[index] = item
+    return array
+
+
 def _java(spark: SparkSession, class_name: str) -> Any:
     return getattr(spark._jvm, class_name)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, _PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

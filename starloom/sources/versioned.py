@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.operators.projection import union_all
@@ -105,8 +106,11 @@ class VersionedTable:
         return StructType.fromJson(self._manifest["schema"])
 
     def _scan(self, *layers: str) -> DataFrame:
-        reader = self._spark.read.schema(self._schema().add("_removed", "boolean"))
-        return reader.parquet(*[posixpath.join(self._path, layer) for layer in layers])
+        schema = self._schema().add("_removed", "boolean")
+        if not layers:
+            return self._spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+        folders = [posixpath.join(self._path, layer) for layer in layers]
+        return self._spark.read.schema(schema).parquet(*folders)
 
     def _write_layer(self, rows: DataFrame) -> str:
         layer = f"layer-{uuid4().hex}"

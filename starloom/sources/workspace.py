@@ -52,13 +52,12 @@ def scratch_path(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch data made inside a ``with`` block at its end, as endless streams must."""
-    scratch = TemporaryFolder(spark, shared_folder(spark))
-    token = _scoped_scratch.set(scratch)
-    try:
-        yield
-    finally:
-        _scoped_scratch.reset(token)
-        scratch.remove()
+    with TemporaryFolder(spark, shared_folder(spark)) as scratch:
+        token = _scoped_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _scoped_scratch.reset(token)
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:

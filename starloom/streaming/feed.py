@@ -17,7 +17,7 @@ from starloom.operators.sessions import SESSION_KEY, revise_sessions, sessionize
 from starloom.schemas import RATING_KEY
 from starloom.sources.dataset import open_dataset
 from starloom.sources.workspace import materialize
-from starloom.streaming.runner import Pace, StreamJob
+from starloom.streaming.runner import Pace, StreamJob, each_once
 
 
 def stream_clean_ratings(
@@ -31,7 +31,7 @@ def stream_clean_ratings(
     job = StreamJob(spark, out_dir, pace)
     feed = _feed(job, data_dir)
     winners = _winners(feed).select(*RATING_KEY, "rating", "feed_id", "received_at")
-    invalid = cleaning.invalid_ratings(feed).dropDuplicates(["feed_id"])
+    invalid = each_once(cleaning.invalid_ratings(feed), "feed_id")
     job.run(
         job.to_keyed_table(winners, "clean_feed", RATING_KEY),
         job.to_files(invalid, "invalid_messages"),
@@ -83,8 +83,8 @@ def stream_daily_ratings(
     """
     job = StreamJob(spark, out_dir, pace)
     messages = monitoring.with_timing(cleaning.valid_ratings(_feed(job, data_dir)), max_delay_days)
-    daily = monitoring.daily_totals(messages.dropDuplicates(["feed_id"]))
-    untimely = messages.where(F.col("timing") != "on_time").dropDuplicates(["feed_id"])
+    daily = monitoring.daily_totals(each_once(messages, "feed_id"))
+    untimely = each_once(messages.where(F.col("timing") != "on_time"), "feed_id")
     job.run(
         job.to_keyed_table(daily, "daily_ratings", ["date"]),
         job.to_files(untimely, "untimely_messages"),
@@ -173,7 +173,7 @@ def _feed(job: StreamJob, data_dir: str) -> DataFrame:
 
 def _messages(job: StreamJob, data_dir: str) -> DataFrame:
     """The valid messages, each once."""
-    return cleaning.valid_ratings(_feed(job, data_dir)).dropDuplicates(["feed_id"])
+    return each_once(cleaning.valid_ratings(_feed(job, data_dir)), "feed_id")
 
 
 def _winners(feed: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -102,3 +104,18 @@ class StreamJob(Output):
         finally:
             for query in running:
                 query.stop()
+
+
+def each_once(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop the redelivered copies of each message, across batches and restarts.
+
+    Streaming de-duplication has no map-side step, so a storm of copies of one message would all go
+    to one task. Copies that lie close together are therefore thinned out before the shuffle.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first_nearby(ids: pa.Array) -> pa.Array:
+        return pa.array(~ids.to_pandas().duplicated())
+
+    thinned = stream.where(is_first_nearby.asNondeterministic()(id_column))
+    return thinned.dropDuplicates([id_column])

@@ -1,10 +1,11 @@
 """Building inputs, running jobs and comparing tables."""
 
 import inspect
+import io
 import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -115,6 +116,12 @@ def tuples(df, *columns):
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
+def physical_plan(df) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def write_tables(folder, **tables) -> str:
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():

@@ -77,18 +77,21 @@ def test_labelling_writes_nothing_when_strict_and_otherwise_sets_pairs_aside(spa
     assert len(read_stored(out_dir, "unlabelled_probe_pairs")) == matches.count() - labelled
 
 
-def test_enforced_report_names_every_violated_check(spark, odd_dir):
+def test_enforced_report_names_every_violated_check(spark, odd_dir, out_dir):
     with pytest.raises(DataQualityError) as failure:
-        quality.data_quality_checks(spark, odd_dir, enforce=True)
+        quality.data_quality_checks(spark, odd_dir, out_dir, enforce=True)
+    assert not Path(out_dir).exists()
     assert str(failure.value).count("(") == 5
     assert "any_year_present" not in str(failure.value)
 
 
-def test_enforced_report_lets_sound_data_through(spark, tmp_path):
+def test_enforced_report_lets_sound_data_through(spark, tmp_path, out_dir):
     folder = write_tables(
         tmp_path, raw_ratings=[(1, 1, 1, 5, "2019-1-1")], probe_pairs=[(1, 1)], movies=[(1, 1999, "")]
     )
-    assert tuples(quality.data_quality_checks(spark, folder, enforce=True), "passed") == [(True,)] * 6
+    report = quality.data_quality_checks(spark, folder, out_dir, enforce=True)
+    assert tuples(report, "passed") == [(True,)] * 6
+    assert len(read_stored(out_dir, "ratings_full")) == 1
 
 
 def test_null_is_out_of_range_and_nan_is_missing(spark):

@@ -182,3 +182,5 @@ def test_nanosecond_tables_keep_their_days(spark, tmp_path, out_dir, zone):
             (3, 3, 3, date(2261, 12, 31)),
         ]
     assert tuples(read_table(spark, old, ["rating"])) == [(1,), (2,), (3,)]
+    undated = ingest.convert_nanosecond_ratings(spark, old, out_dir, keep_date=False)
+    assert tuples(undated) == [(1, 1, 1), (2, 2, 2), (3, 3, 3)]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import floor_div
 from starloom.operators import ordering
-from starloom.operators.skew import SkewJoin, attach
-from tests.support import as_if_large, frame, settings, tuples
+from starloom.operators.skew import ResidentRows, SkewJoin, attach
+from tests.support import as_if_large, frame, physical_plan, settings, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -20,7 +20,9 @@ def shuffled(spark, rows, schema):
     return frame(spark, random.Random(1).sample(rows, len(rows)), schema)
 
 
-def test_row_ids_are_dense_over_sparse_64_bit_keys(spark):
+@pytest.mark.parametrize("max_runs", [2, 100])
+def test_row_ids_are_dense_over_sparse_64_bit_keys(spark, monkeypatch, max_runs):
+    monkeypatch.setattr(ordering, "MAX_RUNS", max_runs)
     keys = [-(2**63), *range(-(10**15), 10**15, 10**13), 2**63 - 1]
     numbered = ordering.with_row_id(shuffled(spark, [(key,) for key in keys], "key bigint"), ["key"])
     assert tuples(numbered, "row_id", "key") == list(enumerate(keys))
@@ -77,6 +79,17 @@ def test_salting_spreads_hot_keys_over_tasks(spark, skewed):
     assert fullest_task(SkewJoin(skewed, "key").join(lookup)) < 1300
 
 
+@pytest.mark.parametrize("key", ["key", "id"])
+def test_resident_rows_stay_put_while_lookups_move(spark, skewed, key):
+    lookup = spark.range(1000).selectExpr(f"id div 2 AS {key}")
+    with ResidentRows(skewed, key) as resident:
+        resident.rows.count()
+        joined = resident.join(lookup)
+        above_the_cache = physical_plan(joined).split("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+        assert tuples(joined) == tuples(skewed.join(lookup, key))
+
+
 def test_a_small_lookup_is_broadcast_without_counting_keys(spark, skewed):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
         unreadable = skewed.where(F.assert_true(F.col("id") < 0).isNull())

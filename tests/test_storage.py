@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starloom.sources import filesystem
 from starloom.sources.csv_files import restore_order, write_predictions
 from starloom.sources.versioned import VersionedTable
 from starloom.sources.workspace import materialize, scratch_scope, shared_folder
@@ -38,6 +39,20 @@ def test_a_scope_removes_only_its_own_scratch(spark):
     assert outside.count() == 3
 
 
+@pytest.fixture(params=["copying", "linking"])
+def either_file_system(request, monkeypatch):
+    """Without its checksum layer, the local file system joins files through the same call as HDFS."""
+    resolve = filesystem._resolve
+
+    def without_checksums(spark, path):
+        system, location = resolve(spark, path)
+        return system.getRaw(), location
+
+    if request.param == "linking":
+        monkeypatch.setattr(filesystem, "_resolve", without_checksums)
+
+
+@pytest.mark.usefixtures("either_file_system")
 def test_predictions_become_one_ordered_file(spark, tmp_path):
     path = tmp_path / "new" / "predictions.csv"
     predictions = frame(spark, [(-7 * n, n % 3, n, n / 4) for n in range(90)], PREDICTIONS)
@@ -50,6 +65,7 @@ def test_predictions_become_one_ordered_file(spark, tmp_path):
 
     write_predictions(predictions.limit(0), str(path))
     assert path.read_text() == HEADER + "\n"
+    assert list(path.parent.glob("[!.]*")) == [path]
 
 
 def test_predictions_can_stay_in_parts(spark, tmp_path):
