@@ -1,4 +1,7 @@
-"""Strict parsers for delivered text. Each gives null for a value it does not accept."""
+"""Strict parsers for delivered text. Each gives null for a value it does not accept.
+
+Nearly all values are well formed, so a look at a few bytes spares them the slower general rule.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(_is_unpadded(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: Column) -> Column:
@@ -26,7 +29,8 @@ def null_if_empty(text: Column) -> Column:
 
 def to_integer(text: Column) -> Column:
     """An optional sign and ASCII digits that fit 64 bits, with any white space around them."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast("bigint")
+    digits = F.when(_is_unpadded(text), text).otherwise(F.regexp_extract(text, _INTEGER, 1))
+    return digits.try_cast("bigint")
 
 
 def to_year(text: Column) -> Column:
@@ -37,9 +41,11 @@ def to_year(text: Column) -> Column:
 def to_day(text: Column) -> Column:
     """A calendar day written ``yyyy-M-d``.
 
-    The pattern comes first because a bare cast also accepts ``2019`` and ``2019-06-14 late``.
+    The shape is checked first because a bare cast also accepts ``2019`` and ``2019-06-14 late``.
     """
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+    usual = (F.octet_length(text) == 10) & (_byte(text, 5) == b"-") & (_byte(text, 8) == b"-")
+    usual &= _byte(text, 1).between(b"1", b"9") & _byte(text, 10).between(b"0", b"9")
+    return F.when(usual | text.rlike(_DAY), text.try_cast("date"))
 
 
 def csv_fields(line: Column) -> Column:
@@ -48,6 +54,15 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
+def _byte(text: Column, place: int) -> Column:
+    return F.substring(text.cast("binary"), place, 1)
+
+
+def _is_unpadded(text: Column) -> Column:
+    """Whether the text starts and ends with a visible ASCII character."""
+    return _byte(text, 1).between(b"!", b"~") & _byte(text, -1).between(b"!", b"~")
+
+
 def _unquote(field: Column) -> Column:
     wrapped = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
     inside = F.substring(field, 2, F.length(field) - 2)

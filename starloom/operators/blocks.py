@@ -9,17 +9,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import null_if_empty, strip, to_day, to_integer
-from starloom.operators.ordering import rank_within, sort_into_runs, with_last_before
+from starloom.operators.ordering import fill_down, in_run, rank_within, sort_into_runs, with_run
 from starloom.operators.projection import evaluate_once
 from starloom.schemas import LINE_ORDER, PAIR
+from starloom.sources.workspace import materialize
 
-# Headers are filled down within chunks of at most 2**14 lines, so no task has to hold a whole
-# file or a whole block.
-CHUNK_BITS = 14
+# Files are cut into chunks of 2**8 line numbers, so no task has to hold a whole file or block.
+CHUNK_BITS = 8
+_CHUNK = ["_chunk", "file_name"]
 
 # How each kind of field is parsed, and the fault to report when that fails.
 _FIELD_RULES = {
@@ -53,34 +54,37 @@ def content_lines(lines: DataFrame) -> DataFrame:
 def fill_block_key(
     lines: DataFrame, across_files: bool = True, open_block: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Add ``is_header`` and ``block``, the nearest header at or above each non-blank line.
+    """Give each non-blank line ``is_header``, its ``block`` and a ``seq`` that rises in reading order.
 
-    ``block`` holds the header's ``file_name``, ``line_no`` and ``movie_id``. A bad header has a
-    null ``movie_id`` but still ends the block before it, so its lines never go to the wrong movie.
-    ``open_block`` is the header in force before the first line, as given by :func:`last_header`.
+    ``block`` holds the ``file_name``, ``line_no`` and ``movie_id`` of the nearest header at or above
+    the line. A bad header has a null ``movie_id`` but still ends the block before it, so its lines
+    never go to the wrong movie. ``open_block`` is the header in force before the first line.
+
+    Only the headers are put in order. The lines then look theirs up by a join on the chunk, and
+    need no shuffle at all while the headers are few enough to broadcast.
     """
-    chunk = ["file_name", "_chunk"]
-    marked = content_lines(lines).withColumns(
-        {"_chunk": F.shiftright("line_no", CHUNK_BITS), "_header": _header()}
-    )
-    chunk_ends = marked.groupBy(*chunk).agg(_last_header_of_chunk().alias("_last"))
-    inherited = with_last_before(chunk_ends, chunk, "_last", "_inherited").drop("_last")
+    chunked = content_lines(lines).withColumn("_chunk", F.shiftright("line_no", CHUNK_BITS))
+    block = F.col("block")
     if not across_files:
-        inherited = inherited.where(F.col("_inherited.file_name") == F.col("file_name"))
-
-    above = Window.partitionBy(*chunk).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    filled = marked.withColumn("_own", F.last("_header", ignorenulls=True).over(above))
-    return filled.join(inherited, chunk, "left").select(
-        *LINE_ORDER,
-        "line_text",
-        F.col("_header").isNotNull().alias("is_header"),
-        F.coalesce("_own", "_inherited", _header_literal(open_block)).alias("block"),
+        block = F.when(block["file_name"] == F.col("file_name"), block)
+    place = F.col("line_no") - F.col("_first")
+    return (
+        chunked.join(_spans(chunked), _CHUNK)
+        .where(F.col("line_no").between(F.col("_first"), F.col("_last")))
+        .select(
+            (F.shiftleft("_span", CHUNK_BITS) + place).alias("seq"),
+            *LINE_ORDER,
+            "line_text",
+            _is_header().alias("is_header"),
+            F.coalesce(block, _header_literal(open_block)).alias("block"),
+        )
     )
 
 
 def last_header(lines: DataFrame) -> dict[str, Any] | None:
     """The header whose block is still open after the last line, if there is any header."""
-    header = content_lines(lines).agg(F.max(_header())).first()[0]
+    headers = content_lines(lines).where(_is_header())
+    header = headers.agg(F.max(F.struct(*LINE_ORDER, _header_movie().alias("movie_id")))).first()[0]
     return header.asDict() if header else None
 
 
@@ -111,6 +115,7 @@ def parse_blocks(
             reason = reason.when(F.col(name).isNull(), fault)
 
     return evaluate_once(keyed.withColumn("_fields", split), **values).select(
+        "seq",
         *LINE_ORDER,
         "movie_id",
         *layout.fields,
@@ -137,8 +142,8 @@ def block_index(lines: DataFrame) -> DataFrame:
 
 def render_probe_blocks(pairs: DataFrame) -> DataFrame:
     """Format pairs as holdout blocks, in a ``value`` column whose every partition stands alone."""
-    runs = sort_into_runs(pairs.select(*PAIR), PAIR).withColumn("_run", F.spark_partition_id())
-    previous_movie = F.lag("movie_id").over(Window.partitionBy("_run").orderBy(*PAIR))
+    runs = with_run(sort_into_runs(pairs.select(*PAIR), PAIR))
+    previous_movie = F.lag("movie_id").over(in_run(PAIR))
     opens_block = ~previous_movie.eqNullSafe(F.col("movie_id"))
     header = F.when(opens_block, F.concat(F.col("movie_id").cast("string"), F.lit(":")))
     return runs.select(F.concat_ws("\n", header, F.col("user_id").cast("string")).alias("value"))
@@ -152,16 +157,25 @@ def _header_movie() -> Column:
     return to_integer(F.left("line_text", F.length("line_text") - 1))
 
 
-def _header() -> Column:
-    return F.when(_is_header(), F.struct(*LINE_ORDER, _header_movie().alias("movie_id")))
-
-
-def _last_header_of_chunk() -> Column:
-    """Aggregate. Built from plain numbers, because a maximum over structs would sort the lines."""
-    place = F.when(_is_header(), F.col("line_no"))
-    movie = F.max_by(F.when(_is_header(), _header_movie()), place)
-    header = F.struct("file_name", F.max(place).alias("line_no"), movie.alias("movie_id"))
-    return F.when(F.max(place).isNotNull(), header)
+def _spans(chunked: DataFrame) -> DataFrame:
+    """Cut chunks at their headers into numbered spans of lines that all lie in one ``block``."""
+    chunk_top = F.shiftleft("_chunk", CHUNK_BITS)
+    first = F.when(_is_header(), F.col("line_no")).otherwise(chunk_top).alias("_first")
+    movie = F.max(F.when(_is_header(), _header_movie())).alias("movie_id")
+    header = F.struct("file_name", F.col("_first").alias("line_no"), "movie_id")
+    starts = (
+        chunked.groupBy(*_CHUNK, first)
+        .agg(F.max(_is_header()).alias("is_header"), movie)
+        .select(*_CHUNK, "_first", F.when(F.col("is_header"), header).alias("block"))
+    )
+    # Runs are cut between chunks, so a span and the one that ends it are in the same run.
+    runs, order = with_run(sort_into_runs(starts, ["file_name", "_chunk"])), ["file_name", "_first"]
+    following = F.lead(F.struct(*order)).over(in_run(order))
+    number = F.shiftleft(F.col("_run").cast("bigint"), 31) + F.row_number().over(in_run(order))
+    spans = fill_down(runs, order, "block").withColumns({"_next": following, "_span": number})
+    last = F.when(F.col("_next.file_name") == F.col("file_name"), F.col("_next._first") - 1)
+    chunk_end = chunk_top + ((1 << CHUNK_BITS) - 1)
+    return materialize(spans.withColumn("_last", F.least(last, chunk_end)).drop("_run", "_next"))
 
 
 def _header_literal(header: Mapping[str, Any] | None) -> Column:

@@ -43,7 +43,7 @@ def sort_into_runs(df: DataFrame, order: Order) -> DataFrame:
 
 def number_runs(runs: DataFrame, name: str = "row_id") -> DataFrame:
     """Number the rows of :func:`sort_into_runs` from 0 without gaps. No row is moved."""
-    sizes = _per_run(runs.select(F.spark_partition_id().alias("_run")), F.count("*"))
+    sizes = _per_run(with_run(runs), F.count("*"))
     starts = accumulate((size or 0 for size in sizes), initial=0)
     start = F.expr(f"array({', '.join(f'{n}L' for n in starts)})")[F.spark_partition_id()]
     return runs.withColumn(name, start + F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK))
@@ -75,27 +75,35 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, size: int) -
     return df.withColumn("list_rank", place).where(F.col("list_rank") <= size)
 
 
-def with_sum_before(df: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add the sum of the whole-number ``column`` over all earlier rows."""
-    runs = sort_into_runs(df, order).withColumn("_run", F.spark_partition_id())
+def with_run(runs: DataFrame) -> DataFrame:
+    """Add ``_run`` to the rows of :func:`sort_into_runs`, for windows that work :func:`in_run`."""
+    return runs.withColumn("_run", F.spark_partition_id())
+
+
+def in_run(order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("_run").orderBy(*order)
+
+
+def with_running_sum(df: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the sum of the whole-number ``column`` over each row and all before it."""
+    runs = with_run(sort_into_runs(df, order))
     carried = accumulate((total or 0 for total in _per_run(runs, F.sum(column))), initial=0)
-    within = F.coalesce(F.sum(column).over(_earlier_in_run(order)), F.lit(0))
-    summed = _with_carried(runs, list(carried), LongType())
-    return summed.withColumn(name, F.col("_carried") + within).drop("_run", "_carried")
+    total = F.col("_carried") + F.sum(column).over(_run_so_far(order))
+    summed = _with_carried(runs, list(carried), LongType()).withColumn(name, total)
+    return summed.drop("_run", "_carried")
 
 
-def with_last_before(df: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add the last non-null value of ``column`` among all earlier rows."""
-    runs = sort_into_runs(df, order).withColumn("_run", F.spark_partition_id())
+def fill_down(runs: DataFrame, order: Sequence[str], column: str) -> DataFrame:
+    """In the rows of :func:`with_run`, replace each null in ``column`` by the value above."""
     lasts = _per_run(runs, F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order))))
     carried = accumulate([None, *lasts], lambda earlier, last: earlier if last is None else last)
-    within = F.last(column, ignorenulls=True).over(_earlier_in_run(order))
-    filled = _with_carried(runs, list(carried), df.schema[column].dataType)
-    return filled.withColumn(name, F.coalesce(within, "_carried")).drop("_run", "_carried")
+    value = F.coalesce(F.last(column, ignorenulls=True).over(_run_so_far(order)), "_carried")
+    filled = _with_carried(runs, list(carried), runs.schema[column].dataType)
+    return filled.withColumn(column, value).drop("_carried")
 
 
-def _earlier_in_run(order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy("_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _run_so_far(order: Sequence[str]) -> WindowSpec:
+    return in_run(order).rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _per_run(runs: DataFrame, aggregate: Column) -> list[Any]:

@@ -11,7 +11,7 @@ from starloom.functions.dates import floor_div, month_number, month_start
 from starloom.functions.stats import STAR_COUNTS, constant, star_counts, std_from_sums
 from starloom.operators.catalog import one_row_per_movie
 from starloom.operators.features import activity
-from starloom.operators.ordering import top_per_group, with_sum_before
+from starloom.operators.ordering import top_per_group, with_running_sum
 from starloom.schemas import LIKED_FROM, STARS
 from starloom.sources.workspace import materialize
 
@@ -66,16 +66,10 @@ def monthly_activity(ratings: DataFrame) -> DataFrame:
             F.count_if(F.col("month_start") == F.col("cohort_month")).alias("n_new_users"),
         )
     )
-    months = volume.join(audience, "month_start")
-    return with_sum_before(months, ["month_start"], "n_new_users", "earlier_users").select(
-        "month_start",
-        "n_ratings",
-        "mean_rating",
-        "n_users",
-        "n_movies",
-        "n_new_users",
-        (F.col("earlier_users") + F.col("n_new_users")).alias("users_to_date"),
+    months = volume.join(audience, "month_start").select(
+        "month_start", "n_ratings", "mean_rating", "n_users", "n_movies", "n_new_users"
     )
+    return with_running_sum(months, ["month_start"], "n_new_users", "users_to_date")
 
 
 def monthly_movie_trend(ratings: DataFrame, recent_months: int) -> DataFrame:

@@ -32,8 +32,13 @@ def build_training_split(spark: SparkSession, source: str, out_dir: str | None =
 
     A listed pair loses its ratings on all dates. Faulty holdout lines are skipped.
     """
-    ratings = materialize(cleaning.clean_ratings(read_rating_blocks(spark, source), LINE_ORDER))
-    return steps.publish_training(Output(spark, out_dir), ratings, PROBE_LISTS.read(spark, source))
+    out = Output(spark, out_dir)
+    ratings, pairs = run_together(
+        spark,
+        lambda: materialize(cleaning.clean_ratings(read_rating_blocks(spark, source))),
+        lambda: steps.skip_faulty_lines(out, PROBE_LISTS.read(spark, source), blocks.PROBE),
+    )
+    return steps.publish_training(out, ratings, pairs)
 
 
 def label_probe_ratings(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.operators import checks, cleaning, faults, features, holdout
-from starloom.operators.blocks import PROBE, Layout, parse_blocks
+from starloom.operators.blocks import Layout, parse_blocks
 from starloom.operators.profiling import counts_by, distinct_counts, figures
 from starloom.session import run_together
 from starloom.sources.tables import Output
@@ -49,9 +49,8 @@ def publish_clean_ratings(out: Output, log: DataFrame, order: Sequence[str]) ->
     return ratings
 
 
-def publish_training(out: Output, ratings: DataFrame, probe_lines: DataFrame) -> DataFrame:
-    """Remove every readable holdout pair from stored ratings, into ``ratings_train_no_probe``."""
-    pairs = skip_faulty_lines(out, probe_lines, PROBE)
+def publish_training(out: Output, ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Remove every holdout pair from stored ratings, into ``ratings_train_no_probe``."""
     name = "ratings_train_no_probe"
     training, listed, before = run_together(
         out.spark,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.operators.ordering import with_sum_before
+from starloom.operators.ordering import with_running_sum
 from starloom.sources.filesystem import FileInfo, absolute_path, is_folder, list_files
 from starloom.sources.tables import has_table, read_declared, table_path
 from starloom.sources.workspace import materialize
@@ -132,8 +132,8 @@ def number_lines(stamped: DataFrame, pattern: str) -> DataFrame:
 def number_records(scan: DataFrame) -> DataFrame:
     """Give the rows of a file scan a ``row_id`` from 0, through the files in name order."""
     stamped = materialize(stamp_rows(with_split(scan)))
-    splits = materialize(with_sum_before(_split_sizes(stamped), _SPLIT, "_rows", "_before"))
-    row_id = (F.col("_before") + F.col("_stamp") - F.col("_first")).alias("row_id")
+    splits = materialize(with_running_sum(_split_sizes(stamped), _SPLIT, "_rows", "_end"))
+    row_id = (F.col("_end") - F.col("_rows") + F.col("_stamp") - F.col("_first")).alias("row_id")
     return stamped.join(splits, _SPLIT).select(row_id, *scan.columns)
 
 

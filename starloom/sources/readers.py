@@ -12,7 +12,6 @@ from starloom.operators.checks import check_any_present, enforce
 from starloom.operators.csv_records import parse_rating_csv
 from starloom.operators.faults import first_faults, raise_if_refused, sound_lines
 from starloom.operators.ordering import with_row_id
-from starloom.schemas import LINE_ORDER
 from starloom.sources import lines
 from starloom.sources.workspace import materialize
 
@@ -43,7 +42,7 @@ def read_qualifying(spark: SparkSession, source: str) -> DataFrame:
     """The pairs to predict, strictly, with their place in the request as ``row_id``."""
     parsed = materialize(parse_blocks(lines.QUALIFYING_LISTS.read(spark, source), QUALIFYING))
     raise_if_refused(first_faults(parsed))
-    return with_row_id(sound_lines(parsed), LINE_ORDER)
+    return with_row_id(sound_lines(parsed), ["seq"])
 
 
 def read_movies(spark: SparkSession, source: str) -> DataFrame:

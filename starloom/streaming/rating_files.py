@@ -39,7 +39,7 @@ def stream_rating_files(
         job.report("skipped_rating_lines", **skipped.notes["reasons"])
         # The open block is committed with the rows, so a restart finds both or neither.
         ratings.commit(
-            faults.sound_lines(parsed),
+            faults.sound_lines(parsed).drop("seq"),
             batch=batch,
             position=position,
             open_block=blocks.last_header(lines) or open_block,

@@ -38,17 +38,17 @@ def test_a_later_filter_or_join_does_not_renumber_rows(spark):
 
 def test_values_carry_over_runs_that_have_none(spark):
     rows = [(n, f"at {n}" if n in (3, 4, 180) else None) for n in range(200)]
-    df = shuffled(spark, rows, "n int, value string")
-    carried = ordering.with_last_before(df, ["n"], "value", "earlier")
-    expected = [None] * 4 + ["at 3"] + ["at 4"] * 176 + ["at 180"] * 19
-    assert tuples(carried, "n", "earlier") == list(enumerate(expected))
+    runs = ordering.sort_into_runs(shuffled(spark, rows, "n int, value string"), ["n"])
+    expected = [None] * 3 + ["at 3"] + ["at 4"] * 176 + ["at 180"] * 20
+    filled = ordering.fill_down(ordering.with_run(runs), ["n"], "value")
+    assert tuples(filled, "n", "value") == list(enumerate(expected))
 
 
 def test_sums_carry_over_runs(spark):
-    rows = [(n, n % 7) for n in range(200)]
-    summed = ordering.with_sum_before(shuffled(spark, rows, "n int, size int"), ["n"], "size", "sum")
-    expected = accumulate((size for _, size in rows[:-1]), initial=0)
-    assert tuples(summed, "n", "sum") == list(enumerate(expected))
+    sizes = [n % 7 for n in range(200)]
+    df = shuffled(spark, list(enumerate(sizes)), "n int, size int")
+    summed = ordering.with_running_sum(df, ["n"], "size", "sum")
+    assert tuples(summed, "n", "sum") == list(enumerate(accumulate(sizes)))
 
 
 def test_rank_within_a_group_that_spans_runs(spark):

@@ -126,7 +126,7 @@ def test_text_files_carry_the_open_block_across_restarts(spark, tmp_path, out_di
     for name, content in RATING_FILES.items():
         write_files(source, {name: content})
         streamed = stream_rating_files(spark, source, out_dir)
-    assert tuples(streamed) == tuples(read_rating_blocks(spark, source))
+    assert tuples(streamed) == tuples(read_rating_blocks(spark, source), *streamed.columns)
 
     write_files(source, {"combined_data_10.txt": "9:\n"})
     with pytest.raises(StreamingQueryException, match="out of name order"):
