@@ -31,6 +31,11 @@ def sum_arrays(column: str) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(F.col(column))))
 
 
+def min_arrays(column: str) -> Column:
+    """Aggregate: the element-wise minimum of equally long arrays, combined before the shuffle."""
+    return vector_to_array(Summarizer.min(array_to_vector(F.col(column))))
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix of doubles, one row per list."""
     if isinstance(vectors, pa.ChunkedArray):

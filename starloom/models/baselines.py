@@ -77,10 +77,11 @@ def predict_from_neighbors(pairs: DataFrame, ratings: DataFrame, neighbors: Data
     asked = attach(pairs.select(*PAIR).distinct(), {"movie_id": materialize(weighted)}, "inner")
     given = ratings.selectExpr("movie_id AS neighbor_id", "user_id", "rating")
     weight, deviation = F.col("similarity"), F.col("rating") - F.col("neighbor_mean")
+    shift = F.sum(weight * deviation) / F.sum(weight)
     shifts = (
         asked.join(given, ["neighbor_id", "user_id"])
         .groupBy(*PAIR)
-        .agg(F.count("*").alias("found"), (F.sum(weight * deviation) / F.sum(weight)).alias("shift"))
+        .agg(F.count("*").alias("found"), shift.alias("shift"))
     )
     return (
         means.with_movie_mean(pairs)

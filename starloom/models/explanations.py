@@ -27,7 +27,7 @@ _REASONS = (
 def top_contributions(
     model: FactorModel, training: DataFrame, lists: DataFrame, reasons: int
 ) -> DataFrame:
-    """For each row of users' ``lists``, the ratings that add most to its score, by ``reason_rank``."""
+    """For each row of ``lists``, the ratings that add most to its score, by ``reason_rank``."""
     settings = model.settings
     if settings.implicit:
         raise ValueError("Only a model fitted to stars can be explained by ratings")
@@ -47,7 +47,7 @@ def top_contributions(
     order = [F.desc("contribution"), "rated_movie_id", "rated_date"]
     found = found.withColumnRenamed("list_rank", "place")
     best = top_per_group(found, ["user_id", "place"], order, reasons)
-    return best.withColumnRenamed("list_rank", "reason_rank").withColumnRenamed("place", "list_rank")
+    return best.withColumnsRenamed({"list_rank": "reason_rank", "place": "list_rank"})
 
 
 def _explain(batch: pa.RecordBatch, settings: AlsSettings, reasons: int) -> dict:
@@ -67,7 +67,8 @@ def _explain(batch: pa.RecordBatch, settings: AlsSettings, reasons: int) -> dict
 
     stars = rated.field("rating").to_numpy()
     weighted = to_matrix(rated.field("factors"), settings.rank) * stars[:, None]
-    tie_order = [rated.field("date").cast(pa.int32()).to_numpy(), rated.field("movie_id").to_numpy()]
+    days = rated.field("date").cast(pa.int32())
+    tie_order = [days.to_numpy(), rated.field("movie_id").to_numpy()]
     picks = []
     for rows, members in least_squares.equally_long(batch["history"]):
         members = np.take_along_axis(members, np.lexsort([key[members] for key in tie_order]), 1)

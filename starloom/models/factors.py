@@ -1,4 +1,4 @@
-"""A fitted factor model: two tables of vectors that are stored, loaded and joined like any other."""
+"""A fitted factor model: two tables of vectors, stored, loaded and joined like any other."""
 
 from __future__ import annotations
 
@@ -83,11 +83,12 @@ def score_pairs(model: FactorModel, pairs: DataFrame, drop_cold: bool = True) ->
         "movie_id": model.movies.selectExpr("movie_id", "factors AS _movie"),
     }
     prediction = dot("_user", "_movie", model.settings.rank).alias("prediction")
-    return attach(pairs, lookups, "inner" if drop_cold else "left").select(*pairs.columns, prediction)
+    with_factors = attach(pairs, lookups, "inner" if drop_cold else "left")
+    return with_factors.select(*pairs.columns, prediction)
 
 
 def fill_cold_start(scored: DataFrame, mean: float | None) -> DataFrame:
-    """Replace ``prediction`` by ``is_cold`` and ``pred_rating``, which is ``mean`` if there is none."""
+    """Turn ``prediction`` into ``is_cold`` and a ``pred_rating`` that falls back on ``mean``."""
     is_cold = F.isnull("prediction") | F.isnan("prediction")
     pred_rating = F.when(is_cold, constant(mean)).otherwise(F.col("prediction"))
     return scored.withColumns({"is_cold": is_cold, "pred_rating": pred_rating}).drop("prediction")

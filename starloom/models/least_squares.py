@@ -26,7 +26,7 @@ _BULK_EXCHANGES = 20
 def solve_factors(
     ratings: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings
 ) -> DataFrame:
-    """The best ``factors`` of each ``key`` given the other side's, with ``n_ratings``, ``fit_rmse``.
+    """Each ``key``'s best ``factors`` given the other side's, with ``n_ratings`` and ``fit_rmse``.
 
     Ratings whose other id is not in ``fixed`` are left out.
     """
@@ -121,7 +121,7 @@ def normal_equations(
     settings: AlsSettings,
     background: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The regularised systems that ALS solves. ``background`` stands for an implicit model's zeros."""
+    """The regularised systems that ALS solves. ``background`` covers an implicit model's zeros."""
     matrices, targets = products[:, :-1, :-1], products[:, :-1, -1]
     if settings.implicit:
         matrices, targets = background + settings.alpha * matrices, (1 + settings.alpha) * targets

@@ -47,7 +47,8 @@ class FeatureRegression:
         """Add ``prediction``, which is on the rating scale and depends only on the pair."""
         features = self._features()
         terms = [weight * features[name] for name, weight in self.weights.items()]
-        linear = attach(pairs, self._lookups).withColumn("_linear", sum(terms, F.lit(self.intercept)))
+        total = sum(terms, F.lit(self.intercept))
+        linear = attach(pairs, self._lookups).withColumn("_linear", total)
         return linear.select(*pairs.columns, clip_to_stars(F.col("_linear")).alias("prediction"))
 
     def _fit(self, training: DataFrame) -> tuple[float, dict[str, float]]:
@@ -81,9 +82,10 @@ class FeatureRegression:
                 **{f"mean_{damping:g}": lead * count / (count + damping) for damping in _DAMPINGS},
             }
             features |= {f"{side}_{name}": value for name, value in own.items()}
-        return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
+        return {name: F.zeroifnull(value.cast("double")) for name, value in features.items()}
 
 
 def _stored_tally(ratings: DataFrame, side: str) -> DataFrame:
     counted = tally(ratings, f"{side}_id")
-    return materialize(counted.toDF(f"{side}_id", *[f"{side}_{name}" for name in counted.columns[1:]]))
+    key, *measures = counted.columns
+    return materialize(counted.toDF(key, *[f"{side}_{name}" for name in measures]))

@@ -11,7 +11,7 @@ from starloom.models.factors import FactorModel
 
 
 def find_centres(model: FactorModel, segments: int) -> np.ndarray:
-    """One row per centre. There are fewer than ``segments`` only if there are fewer distinct users."""
+    """One row per centre: ``segments`` of them, unless there are fewer distinct users."""
     if not model.n_train:
         return np.zeros((0, model.settings.rank))
     points = model.users.select(array_to_vector("factors").alias("features"))
@@ -30,4 +30,5 @@ def assign_segments(users: DataFrame, centres: np.ndarray) -> DataFrame:
             "squared_distance": distances.min(axis=1),
         }
 
-    return map_batches(users, assign, f"{users.schema.toDDL()}, segment int, squared_distance double")
+    schema = f"{users.schema.toDDL()}, segment int, squared_distance double"
+    return map_batches(users, assign, schema)

@@ -10,7 +10,7 @@ from starloom.schemas import PAIR
 
 
 def rerated_pairs(ratings: DataFrame) -> DataFrame:
-    """The pairs rated on several dates, with their first and last rating and how often it changed."""
+    """The pairs rated on several dates, their first and last rating, and how often it changed."""
     previous = F.lag("rating").over(Window.partitionBy(*PAIR).orderBy("date"))
     return (
         ratings.withColumn("changed", previous != F.col("rating"))
@@ -36,12 +36,13 @@ def suspicious_raters(ratings: DataFrame, constant_from: int, bulk_from: int) ->
         F.max("rating").alias("highest"),
     )
     busiest_then_earliest = F.struct((-F.col("n")).alias("fewer"), "date")
+    all_equal = F.min("lowest") == F.max("highest")
     users = days.groupBy("user_id").agg(
         F.sum("n").alias("n_ratings"),
         (F.sum("total") / F.sum("n")).alias("mean_rating"),
         F.min_by("date", busiest_then_earliest).alias("peak_date"),
         F.max("n").alias("peak_ratings"),
-        ((F.sum("n") >= constant_from) & (F.min("lowest") == F.max("highest"))).alias("is_constant"),
+        ((F.sum("n") >= constant_from) & all_equal).alias("is_constant"),
         (F.max("n") >= bulk_from).alias("is_bulk"),
     )
     return users.where(F.col("is_constant") | F.col("is_bulk"))

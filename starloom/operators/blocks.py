@@ -54,9 +54,9 @@ def content_lines(lines: DataFrame) -> DataFrame:
 def fill_block_key(
     lines: DataFrame, across_files: bool = True, open_block: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Give each non-blank line ``is_header``, its ``block`` and a ``seq`` that rises in reading order.
+    """Give each non-blank line ``is_header``, its ``block`` and a ``seq`` in reading order.
 
-    ``block`` holds the ``file_name``, ``line_no`` and ``movie_id`` of the nearest header at or above
+    ``block`` holds ``file_name``, ``line_no`` and ``movie_id`` of the nearest header at or above
     the line. A bad header has a null ``movie_id`` but still ends the block before it, so its lines
     never go to the wrong movie. ``open_block`` is the header in force before the first line.
 
@@ -125,7 +125,7 @@ def parse_blocks(
 
 
 def block_index(lines: DataFrame) -> DataFrame:
-    """One row per header: its block's ``n_lines`` and ``n_files``, and the movie's ``occurrence``."""
+    """One row per header: its block's ``n_lines`` and ``n_files``, and its ``occurrence``."""
     per_file = (
         fill_block_key(lines)
         .where(F.col("block").isNotNull())

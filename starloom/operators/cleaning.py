@@ -27,7 +27,9 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] = REQUIRED) -> DataFra
     return df.where(_complete(columns))
 
 
-def filter_rating_range(df: DataFrame, lowest: int = STARS[0], highest: int = STARS[-1]) -> DataFrame:
+def filter_rating_range(
+    df: DataFrame, lowest: int = STARS[0], highest: int = STARS[-1]
+) -> DataFrame:
     return df.where(_in_range(lowest, highest))
 
 

@@ -5,12 +5,13 @@ shuffle a row for every two movies of every user, so the product is computed in
 
 * Movies are numbered by popularity and cut into *bands*. A tile is a pair of bands.
 * A user's ratings travel as one short array per band, so a very active user is spread over tiles.
-* Tiles of popular bands are split by user into shards, so a very popular movie is spread over tasks.
+* Tiles of popular bands are split by user into shards, so a hit movie is spread over tasks.
 * A task adds its users into fixed-size arrays, and only those totals leave it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,13 @@ from starloom.sources.workspace import materialize
 
 BAND_WIDTH = 256
 RATINGS_PER_SHARD = 50_000
-_PRODUCTS_AT_ONCE = 200_000
+_USERS_AT_ONCE = 1024
+# From this share of a tile's cells, a user is quicker to add by dense matrix multiplication.
+_DENSE_FROM_SHARE = 1 / 128
 _STAR_VALUES = STARS[-1] + 1
 
+Powers = list[tuple[int, int]]
+
 # Sums over common users of (rating of a)**i * (rating of b)**j, by name and (i, j).
 _COUNT = {"n_common": (0, 0)}
 _MOMENTS = {
@@ -55,7 +60,7 @@ class NeighborSettings:
 def pearson_neighbors(ratings: DataFrame, settings: NeighborSettings) -> DataFrame:
     """Each movie's most similar movies, from stored ratings with one row per pair.
 
-    ``similarity`` is the Pearson correlation over common raters, shrunk towards 0 when they are few.
+    ``similarity`` is the Pearson correlation over common raters, shrunk towards 0 if they are few.
     """
     sums = common_user_sums(ratings, settings.min_common)
 
@@ -162,33 +167,53 @@ def _banded_movies(links: DataFrame, min_common: int, max_shards: int) -> DataFr
     return materialize(banded.withColumn("shards", shards))
 
 
-def _tile_totals(batches: Iterator[pa.RecordBatch], powers: list[tuple[int, int]]) -> np.ndarray:
+class _Segments(NamedTuple):
+    """Some users' ratings in one band: how many each has, then their slots and stars in turn."""
+
+    sizes: np.ndarray
+    slots: np.ndarray
+    stars: np.ndarray
+
+
+def _tile_totals(batches: Iterator[pa.RecordBatch], powers: Powers) -> np.ndarray:
     """Sum the outer products of each user's two segments into one flat array per pair of powers."""
     totals = np.zeros((len(powers), BAND_WIDTH * BAND_WIDTH))
     for batch in batches:
-        for users in _by_amount_of_work(batch):
-            sizes_a, slots_a, stars_a = _unpack(users["cells_a"])
-            sizes_b, slots_b, stars_b = _unpack(users["cells_b"])
-            partners = np.repeat(sizes_b, sizes_a)
-            first_partner = np.repeat(np.cumsum(sizes_b) - sizes_b, sizes_a)
-            right = np.repeat(first_partner, partners) + places_within(partners)
-            cells = np.repeat(slots_a * BAND_WIDTH, partners) + slots_b[right]
-            a, b = np.repeat(stars_a, partners), stars_b[right]
-            for total, (i, j) in zip(totals, powers):
-                total += np.bincount(cells, a**i * b**j if i or j else None, total.size)
+        sizes_a, sizes_b = (batch[f"cells_{side}"].value_lengths().to_numpy() for side in "ab")
+        is_dense = sizes_a * sizes_b > totals.shape[1] * _DENSE_FROM_SHARE
+        for add, users in ((_add_dense, is_dense), (_add_sparse, ~is_dense)):
+            chosen = batch.filter(users)
+            for start in range(0, chosen.num_rows, _USERS_AT_ONCE):
+                some = chosen.slice(start, _USERS_AT_ONCE)
+                add(totals, _unpack(some["cells_a"]), _unpack(some["cells_b"]), powers)
     return totals
 
 
-def _by_amount_of_work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes = [batch[name].value_lengths().to_numpy() for name in ("cells_a", "cells_b")]
-    piece = np.cumsum(sizes[0] * sizes[1], dtype=np.int64) // _PRODUCTS_AT_ONCE
-    _, starts, lengths = np.unique(piece, return_index=True, return_counts=True)
-    return map(batch.slice, starts, lengths)
+def _add_sparse(totals: np.ndarray, a: _Segments, b: _Segments, powers: Powers) -> None:
+    partners = np.repeat(b.sizes, a.sizes)
+    first_partner = np.repeat(np.cumsum(b.sizes) - b.sizes, a.sizes)
+    right = np.repeat(first_partner, partners) + places_within(partners)
+    cells = np.repeat(a.slots * BAND_WIDTH, partners) + b.slots[right]
+    for total, (i, j) in zip(totals, powers):
+        np.add.at(total, cells, np.repeat(a.stars**i, partners) * (b.stars**j)[right])
+
+
+def _add_dense(totals: np.ndarray, a: _Segments, b: _Segments, powers: Powers) -> None:
+    def matrix(segments: _Segments, power: int) -> np.ndarray:
+        # Sums over so few users are small whole numbers, which single precision holds exactly.
+        cells = np.zeros((len(segments.sizes), BAND_WIDTH), np.float32)
+        users = np.repeat(np.arange(len(cells)), segments.sizes)
+        cells[users, segments.slots] = segments.stars**power
+        return cells
+
+    for total, (i, j) in zip(totals, powers):
+        total += (matrix(a, i).T @ matrix(b, j)).ravel()
 
 
-def _unpack(segments: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    slots, stars = np.divmod(segments.flatten().to_numpy().astype(np.int64), _STAR_VALUES)
-    return segments.value_lengths().to_numpy(), slots, stars.astype(np.float64)
+def _unpack(segments: pa.ListArray) -> _Segments:
+    slots, stars = np.divmod(segments.flatten().to_numpy(), _STAR_VALUES)
+    sizes = segments.value_lengths().to_numpy()
+    return _Segments(sizes, slots.astype(np.intp), stars.astype(np.float64))
 
 
 def _suffixed(df: DataFrame, side: str, keep: str = "") -> DataFrame:

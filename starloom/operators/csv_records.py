@@ -24,12 +24,12 @@ def parse_rating_csv(lines: DataFrame) -> DataFrame:
     positions = headers.select(
         "file_name",
         F.col("line_no").alias("header_no"),
-        *[(F.array_position(names, name) - 1).cast("int").alias(name) for name in RATINGS_CSV.names],
+        *[F.array_position(names, name).cast("int").alias(name) for name in RATINGS_CSV.names],
     )
     records = attach(content, {"file_name": sized(positions)}, "inner").where("line_no > header_no")
 
     def field(name: str) -> Column:
-        return F.get("fields", name)
+        return F.get("fields", F.col(name) - 1)
 
     parsed = evaluate_once(
         records.withColumn("fields", csv_fields(F.col("line_text"))),

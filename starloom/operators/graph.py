@@ -31,7 +31,8 @@ def dense_core(ratings: DataFrame, min_links: int) -> DataFrame:
             continue
         lost = links_of[key].join(sized(leavers), "left_semi").groupBy(other).count()
         remaining = (F.col("n_links") - F.coalesce("count", F.lit(0))).alias("n_links")
-        members[other] = materialize(members[other].join(lost, other, "left").select(other, remaining))
+        recounted = members[other].join(lost, other, "left").select(other, remaining)
+        members[other] = materialize(recounted)
         members[key] = members[key].where(~is_weak)
 
 
@@ -86,7 +87,8 @@ def _contract(edges: DataFrame) -> DataFrame:
     leaders = merges.pop() if merges else edges.toDF("node", "leader")
     for merge in reversed(merges):
         followed = attach(merge, {"leader": leaders.toDF("leader", "final")})
-        leaders = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
+        leader = F.coalesce("final", "leader").alias("leader")
+        leaders = materialize(followed.select("node", leader))
     return leaders
 
 

@@ -57,7 +57,9 @@ def probe_checks(pairs: DataFrame, ratings: DataFrame, matches: DataFrame) -> Da
     """The checks that a labelled holdout must pass, given the result of :func:`match_probe`."""
     labels = labelled_pairs(matches)
     return checks.combine(
-        checks.check_one_to_one(pairs, ratings, PAIR, ("probe_pairs_unique", "rating_pairs_unique")),
+        checks.check_one_to_one(
+            pairs, ratings, PAIR, ("probe_pairs_unique", "rating_pairs_unique")
+        ),
         checks.check_all_matched(pairs, matches.where("n_matches > 0"), "probe_all_matched"),
         checks.check_range(labels, "rating", STARS[0], STARS[-1], "labels_in_range"),
         checks.check_not_null(labels, ["date"], "labels_dated"),

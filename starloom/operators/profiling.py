@@ -63,7 +63,7 @@ def profile_table(df: DataFrame) -> DataFrame:
 
 
 def table_totals(df: DataFrame) -> DataFrame:
-    """One row of control totals: rows, distinct ids and ``rating_sum``, as far as ``df`` has them."""
+    """One row of control totals: rows, distinct ids and ``rating_sum``, where ``df`` has them."""
     measures = _sizes([name for name in PAIR if name in df.columns])
     if "rating" in df.columns:
         measures.append(F.coalesce(F.sum("rating"), F.lit(0)).alias("rating_sum"))
@@ -147,7 +147,8 @@ def cold_start_coverage(tables: Mapping[str, DataFrame], training: DataFrame) ->
             F.try_divide(total("n_rows", here), total("n_rows", in_table)).alias("share"),
         )
 
-    return aggregate_to_rows(cells, [coverage(name, status) for name in tables for status in COLD_STATUSES])
+    rows = [coverage(name, status) for name in tables for status in COLD_STATUSES]
+    return aggregate_to_rows(cells, rows)
 
 
 def _sizes(ids: list[str]) -> list[Column]:

@@ -13,7 +13,7 @@ _MICROS_PER_MINUTE = 60_000_000
 
 
 def sessionize(messages: DataFrame, gap_minutes: int) -> DataFrame:
-    """One row per session, from messages with ``user_id``, ``movie_id``, ``rating``, ``received_at``.
+    """One row per session of valid feed messages.
 
     Time is cut into slots as long as the gap. No session can end inside a slot, so the window that
     finds the breaks runs over slots, and its size is bounded by the clock even for a flooding user.

@@ -1,7 +1,7 @@
 """Users who rated nearly the same movies, found by banded MinHash and then checked exactly.
 
 Users with equal sets are first collapsed to one, so a crowd of copied accounts costs as much as a
-single account until the matches are listed. No user's movies are ever gathered in one place.
+single account until the matches are listed. A very active user's movies are hashed in pieces.
 """
 
 from __future__ import annotations
@@ -9,21 +9,24 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.vectors import from_matrix, map_batches, min_arrays, to_matrix
 from starloom.operators.projection import union_all
 from starloom.operators.skew import SkewJoin, attach
 from starloom.schemas import PAIR
-from starloom.session import task_count
 from starloom.sources.workspace import materialize
 
 # The chance of missing a match that lies exactly on the threshold. It falls fast above it.
 MISS_RATE = 0.005
-_SKETCH_WORDS = 4
+_SKETCH_BITS = 256
 _SKETCH_TOLERANCE_SIGMAS = 4
 # Large buckets and large crowds of copies are matched in slices of this many users.
 USERS_PER_SLICE = 2_000
+MOVIES_PER_PIECE = 5_000
 
 
 @dataclass(frozen=True)
@@ -41,28 +44,26 @@ class Banding:
         return cls(hashes, math.ceil(math.log(MISS_RATE) / math.log1p(-meet)))
 
     @property
-    def bands_per_word(self) -> int:
-        return 64 // self.hashes
-
-    @property
-    def sketch_bits(self) -> int:
-        return min(self.bands, _SKETCH_WORDS * self.bands_per_word) * self.hashes
+    def length(self) -> int:
+        """The number of minima per user: enough for all bands and for the sketch."""
+        return max(self.hashes * self.bands, _SKETCH_BITS)
 
 
-def similar_users(ratings: DataFrame, threshold: float, min_movies: int) -> DataFrame:
-    """Pairs of users, each with ``min_movies`` or more, whose Jaccard similarity reaches ``threshold``.
+def similar_users(
+    ratings: DataFrame, threshold: float, min_movies: int, seed: int = 123
+) -> DataFrame:
+    """Pairs of users with ``min_movies`` or more whose Jaccard similarity reaches ``threshold``.
 
     Every returned pair is a true match with exact figures, and equal sets are always found.
     """
-    tasks = task_count(ratings.sparkSession)
-    # Keeping a user's rows side by side lets the minima be found before the shuffle.
-    links = materialize(ratings.select(*PAIR).distinct().repartitionByRange(tasks, *PAIR[::-1]))
+    links = materialize(ratings.select(*PAIR).distinct())
     members = _group_equal_sets(links, min_movies)
     leaders = members.where(F.col("user_id") == F.col("leader")).drop("leader")
 
     banding = Banding.for_users(leaders.count(), threshold)
     leader_links = attach(links, {"user_id": leaders.select("user_id", "size")}, "inner")
-    candidates = _candidates(_signatures(leader_links, banding), banding, threshold)
+    signatures = _signatures(leader_links, banding, seed).join(leaders, "user_id")
+    candidates = _candidates(materialize(signatures), threshold)
     copies = leaders.where(F.col("copies") > 1).selectExpr(
         "user_id AS leader_a", "user_id AS leader_b", "size AS n_shared", "1.0D AS jaccard"
     )
@@ -71,7 +72,7 @@ def similar_users(ratings: DataFrame, threshold: float, min_movies: int) -> Data
 
 
 def _group_equal_sets(links: DataFrame, min_movies: int) -> DataFrame:
-    """Each user's ``leader``: the least user whose set has the same size and 128-bit fingerprint."""
+    """Each user's ``leader``: the least user with the same set size and 128-bit fingerprint."""
     prints = [F.bit_xor(F.xxhash64(F.lit(n), "movie_id")).alias(f"print_{n}") for n in (1, 2)]
     sets = links.groupBy("user_id").agg(F.count("*").alias("size"), *prints)
     sets = materialize(sets.where(F.col("size") >= min_movies))
@@ -79,33 +80,54 @@ def _group_equal_sets(links: DataFrame, min_movies: int) -> DataFrame:
     groups = sets.groupBy(*identity).agg(
         F.min("user_id").alias("leader"), F.count("*").alias("copies")
     )
-    return materialize(attach(sets, {identity: groups}).select("user_id", "size", "leader", "copies"))
+    return materialize(attach(sets, {identity: groups}).drop("print_1", "print_2"))
 
 
-def _signatures(links: DataFrame, banding: Banding) -> DataFrame:
+def _signatures(links: DataFrame, banding: Banding, seed: int) -> DataFrame:
     """Per user: a bucket for each band, and a ``sketch`` made of one bit of each minimum."""
-    band = F.col("band")
-    minima = [F.min(F.xxhash64(band * banding.hashes + n, "movie_id")) for n in range(banding.hashes)]
-    bits = sum(F.shiftleft(minimum.bitwiseAND(1), n) for n, minimum in enumerate(minima))
-    bands = (
-        links.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(banding.bands - 1))))
-        .groupBy("user_id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"), bits.alias("bits"))
+    multipliers, offsets = np.random.default_rng(seed).integers(
+        2**64, size=(2, banding.length), dtype=np.uint64
     )
-    offset = band % banding.bands_per_word * banding.hashes
-    shifted = F.call_function("shiftleft", F.col("bits"), offset)
-    words = [
-        F.bit_or(F.when(F.floor(band / banding.bands_per_word) == word, shifted).otherwise(0))
-        for word in range(_SKETCH_WORDS)
-    ]
-    return materialize(
-        bands.groupBy("user_id", "size").agg(
-            F.collect_list("bucket").alias("buckets"), F.array(*words).alias("sketch")
-        )
+
+    def minima_of(batch: pa.RecordBatch) -> np.ndarray:
+        if "minima" in batch.schema.names:
+            return to_matrix(batch["minima"], banding.length).astype(np.uint64)
+        sizes = batch["movies"].value_lengths().to_numpy()
+        movies = batch["movies"].flatten().to_numpy().view(np.uint64)
+        starts = sizes.cumsum() - sizes
+        minima = [np.minimum.reduceat(movies * a + b, starts) for a, b in zip(multipliers, offsets)]
+        # The upper 52 bits fit a double, which is what pieces are combined in.
+        return np.column_stack(minima) >> np.uint64(12)
+
+    def of_piece(batch: pa.RecordBatch) -> dict:
+        return {"user_id": batch["user_id"], "minima": from_matrix(minima_of(batch).astype(float))}
+
+    def summarise(batch: pa.RecordBatch) -> dict:
+        minima = minima_of(batch)
+        mixed = (minima * multipliers)[:, : banding.hashes * banding.bands]
+        buckets = mixed.reshape(-1, banding.bands, banding.hashes).sum(axis=2)
+        sketch = np.packbits(minima[:, :_SKETCH_BITS] % 2 == 1, axis=1)
+        return {
+            "user_id": batch["user_id"],
+            "buckets": from_matrix(buckets.view(np.int64)),
+            "sketch": from_matrix(sketch.view(np.int64)),
+        }
+
+    piece = F.pmod("movie", F.ceil(F.col("size") / MOVIES_PER_PIECE))
+    pieces = (
+        links.withColumn("movie", F.xxhash64("movie_id"))
+        .groupBy("user_id", "size", piece)
+        .agg(F.collect_list("movie").alias("movies"))
     )
+    is_whole = F.col("size") <= MOVIES_PER_PIECE
+    partial = map_batches(pieces.where(~is_whole), of_piece, "user_id bigint, minima array<double>")
+    combined = partial.groupBy("user_id").agg(min_arrays("minima").alias("minima"))
+    schema = "user_id bigint, buckets array<bigint>, sketch array<bigint>"
+    of_whole = map_batches(pieces.where(is_whole), summarise, schema)
+    return of_whole.unionByName(map_batches(combined, summarise, schema))
 
 
-def _candidates(signatures: DataFrame, banding: Banding, threshold: float) -> DataFrame:
+def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
     """Users who share a bucket and whose sizes and sketches leave a match plausible.
 
     Both tests are part of the join condition, so chance meetings in a bucket yield no rows.
@@ -120,9 +142,10 @@ def _candidates(signatures: DataFrame, banding: Banding, threshold: float) -> Da
         )
 
     # A bit differs with probability (1 - similarity) / 2.
-    rate, bits = (1 - threshold) / 2, banding.sketch_bits
+    rate, bits = (1 - threshold) / 2, _SKETCH_BITS
     allowed = bits * rate + _SKETCH_TOLERANCE_SIGMAS * math.sqrt(bits * rate * (1 - rate))
-    differing = sum(F.expr(f"bit_count(sketch_a[{n}] ^ sketch_b[{n}])") for n in range(_SKETCH_WORDS))
+    words = range(_SKETCH_BITS // 64)
+    differing = F.expr(" + ".join(f"bit_count(sketch_a[{n}] ^ sketch_b[{n}])" for n in words))
     plausible = (
         (F.col("leader_a") < F.col("leader_b"))
         & (F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
@@ -134,7 +157,8 @@ def _candidates(signatures: DataFrame, banding: Banding, threshold: float) -> Da
 
 
 def _verified(candidates: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    movies_of_a = attach(links.withColumnRenamed("user_id", "leader_a"), {"leader_a": candidates}, "inner")
+    links_of_a = links.withColumnRenamed("user_id", "leader_a")
+    movies_of_a = attach(links_of_a, {"leader_a": candidates}, "inner")
     links_of_b = links.withColumnRenamed("user_id", "leader_b")
     shared = (
         movies_of_a.join(links_of_b, ["leader_b", "movie_id"], "left_semi")

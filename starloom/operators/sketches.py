@@ -34,7 +34,8 @@ def estimate_periods(sketches: DataFrame) -> DataFrame:
 
 def estimate_range(sketches: DataFrame, first: date, last: date) -> DataFrame:
     """One row of estimates for the months from that of ``first`` to that of ``last``."""
-    return sketches.where(F.col("month_start").between(first.replace(day=1), last)).agg(*_estimates())
+    in_range = F.col("month_start").between(first.replace(day=1), last)
+    return sketches.where(in_range).agg(*_estimates())
 
 
 def activity_quantiles(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:

@@ -64,7 +64,8 @@ class SkewJoin:
         return table.select(*lookup.columns, salts.alias("_salt"))
 
     def _salted_join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        return self.salted(rows).join(self.copied(lookup), [*self._keys, "_salt"], how).drop("_salt")
+        on = [*self._keys, "_salt"]
+        return self.salted(rows).join(self.copied(lookup), on, how).drop("_salt")
 
     def _with_slices(self, df: DataFrame) -> tuple[DataFrame, Column]:
         one = F.lit(1).cast("bigint")

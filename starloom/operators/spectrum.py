@@ -18,7 +18,7 @@ from starloom.operators.skew import SkewJoin, attach
 from starloom.schemas import PAIR
 from starloom.sources.workspace import materialize
 
-# Up to this many movies, vectors are broadcast (a few megabytes) and ratings are shuffled only once.
+# Up to this many movies, vectors are broadcast (10 MB at most) and ratings are shuffled only once.
 MAX_BROADCAST_MOVIES = 50_000
 # A squared singular value is accepted once its residual proves it this close, relatively.
 TOLERANCE = 8e-4
@@ -54,7 +54,8 @@ class _BroadcastBasis:
     """Basis and pending vectors as arrays, for a catalog whose size has been checked."""
 
     def __init__(self, cells: DataFrame, width: int, seed: int):
-        movies = materialize(with_row_id(cells.select("movie_id").distinct(), ["movie_id"], "index"))
+        ids = cells.select("movie_id").distinct()
+        movies = materialize(with_row_id(ids, ["movie_id"], "index"))
         indexed = attach(cells, {"movie_id": movies}, "inner")
         row = F.collect_list(F.struct(F.col("index").cast("int"), "value")).alias("row")
         self._rows = materialize(indexed.groupBy("user_id").agg(row).select("row"))
@@ -109,7 +110,8 @@ class _TableBasis:
             basis = np.hstack([vectors[:, :size], vectors @ mix])
             return {"movie_id": batch["movie_id"], "basis": from_matrix(basis)}
 
-        basis = materialize(map_batches(self._table, extend, "movie_id bigint, basis array<double>"))
+        extended = map_batches(self._table, extend, "movie_id bigint, basis array<double>")
+        basis = materialize(extended)
         image = basis.select("movie_id", F.slice("basis", size + 1, width).alias("v"))
         for key, other in (PAIR, PAIR[::-1]):
             products = self._cells_of[key].join(image).groupBy(other)
@@ -129,7 +131,8 @@ def _leading_eigenvalues(vectors: _BroadcastBasis | _TableBasis, how_many: int)
     projected, values = np.zeros((0, 0)), np.zeros(0)
     while True:
         products, size = vectors.inner_products(), len(projected)
-        overlap, cross, pending = products[:size, :size], products[:size, size:], products[size:, size:]
+        overlap, cross = products[:size, :size], products[:size, size:]
+        pending = products[size:, size:]
         # Solving with the measured overlap keeps rounding errors in the basis from building up.
         along_basis = np.linalg.solve(overlap, cross)
         leftover = pending - cross.T @ along_basis

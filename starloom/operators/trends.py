@@ -47,7 +47,8 @@ def star_distribution(ratings: DataFrame) -> DataFrame:
     lower = F.coalesce(*[F.when(2 * up_to(stars) >= count, stars) for stars in STARS])
     upper = F.coalesce(*[F.when(2 * up_to(stars) > count, stars) for stars in STARS])
     liked = count - up_to(LIKED_FROM - 1)
-    return histogram.withColumns({"median_rating": (lower + upper) / 2, "liked_share": liked / count})
+    median = (lower + upper) / 2
+    return histogram.withColumns({"median_rating": median, "liked_share": liked / count})
 
 
 def monthly_activity(ratings: DataFrame) -> DataFrame:

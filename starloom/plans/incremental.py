@@ -94,7 +94,7 @@ def refresh_user_features(
 
 
 def _one_row_per_pair(df: DataFrame) -> DataFrame:
-    """Check rows before they are committed. A commit replaces by pair, so the table stays unique."""
+    """Check rows before they are committed. Commits replace by pair, so the table stays unique."""
     stored = materialize(df)
     checks.enforce(checks.check_unique(stored, PAIR, "current_pairs_unique"))
     return stored

@@ -94,7 +94,7 @@ def catalog_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicious_raters(
     spark: SparkSession, data_dir: str, constant_from: int = 20, bulk_from: int = 30
 ) -> DataFrame:
-    """Find accounts that could distort a model by rating in bulk or always giving the same stars."""
+    """Find accounts that could distort a model: they rate in bulk or always give the same stars."""
     return audits.suspicious_raters(open_dataset(spark, data_dir).ratings, constant_from, bulk_from)
 
 

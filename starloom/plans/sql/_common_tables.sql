@@ -131,7 +131,8 @@ parsed_titles AS (
         SELECT file_name, line_no,
                regexp_replace(
                    array_to_string(
-                       [chr(('0x' || code)::INT) FOR code IN regexp_extract_all(hex(line_bytes), '..')],
+                       [chr(('0x' || code)::INT)
+                        FOR code IN regexp_extract_all(hex(line_bytes), '..')],
                        ''
                    ),
                    '^$space+|$space+\z', '', 'g'

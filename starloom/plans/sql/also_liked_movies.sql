@@ -1,5 +1,6 @@
 WITH fans AS (
-    SELECT *, count(*) OVER (PARTITION BY movie_id) AS n, count(DISTINCT user_id) OVER () AS everyone
+    SELECT *, count(*) OVER (PARTITION BY movie_id) AS n,
+           count(DISTINCT user_id) OVER () AS everyone
     FROM (SELECT DISTINCT movie_id, user_id FROM clean WHERE rating >= 4)
 )
 SELECT movie_id,

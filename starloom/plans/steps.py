@@ -25,7 +25,7 @@ def skip_faulty_lines(out: Output, lines: DataFrame, layout: Layout) -> DataFram
 def refuse_files(
     out: Output, kind: str, parsed: DataFrame, refused: DataFrame, strict: bool
 ) -> DataFrame:
-    """Return the lines of the accepted files. The others' first faults go to ``refused_<kind>_files``.
+    """Return the accepted files' lines. The others' first faults go to ``refused_<kind>_files``.
 
     In ``strict`` mode a refused file raises instead, before anything is written.
     """

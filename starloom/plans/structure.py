@@ -34,7 +34,7 @@ def approx_similar_users(
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str, min_links: int = 10) -> DataFrame:
-    """Find the core of the training ratings, where every user and movie has enough to learn from."""
+    """Find the core of the training data, where every user and movie has enough to learn from."""
     return graph.dense_core(open_dataset(spark, data_dir).training, min_links)
 
 

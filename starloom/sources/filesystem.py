@@ -70,7 +70,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 
 def join_files(spark: SparkSession, head: bytes, parts: str, path: str) -> None:
-    """Replace ``path`` with ``head`` followed by the files of the scratch folder ``parts``, by name.
+    """Replace ``path`` with ``head`` and then the files of the scratch folder ``parts``, by name.
 
     HDFS links the parts' blocks together without moving any data. On other file systems the bytes
     are copied through a fixed buffer. Either way the file appears only when it is complete.

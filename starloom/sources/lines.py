@@ -138,7 +138,8 @@ def number_records(scan: DataFrame) -> DataFrame:
 
 
 def _split_sizes(stamped: DataFrame) -> DataFrame:
-    return stamped.groupBy(*_SPLIT).agg(F.min("_stamp").alias("_first"), F.count("*").alias("_rows"))
+    splits = stamped.groupBy(*_SPLIT)
+    return splits.agg(F.min("_stamp").alias("_first"), F.count("*").alias("_rows"))
 
 
 def _root_folder(spark: SparkSession, pattern: str) -> str:

@@ -35,7 +35,7 @@ class VersionedTable:
         keys: Sequence[str] = (),
         schema: StructType | None = None,
     ):
-        """Open the table at ``path``. Given a ``schema``, a table without commits reads as empty."""
+        """Open the table at ``path``. With a ``schema``, a table without commits reads as empty."""
         self._spark = spark
         self._path = path
         self._manifest = read_json(spark, posixpath.join(path, MANIFEST)) or {
@@ -78,7 +78,7 @@ class VersionedTable:
         return self
 
     def has_batch(self, batch: int) -> bool:
-        """Whether the last commit was noted with this ``batch``, which a stream is now replaying."""
+        """Whether the last commit was noted with this ``batch``, which a stream is replaying."""
         return self.notes.get("batch") == batch
 
     def read(self) -> DataFrame:

@@ -59,8 +59,10 @@ def stream_rating_files(
 
 
 def _advance(lines: DataFrame, position: list | None) -> list | None:
-    """The file and line that reading reaches with ``lines``, which must all lie past ``position``."""
-    files = lines.groupBy("file_name").agg(F.min("line_no").alias("top"), F.max("line_no").alias("end"))
+    """The file and line reached with ``lines``, which must all lie past ``position``."""
+    files = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("top"), F.max("line_no").alias("end")
+    )
     first, last = files.agg(
         F.min(F.struct("file_name", "top")), F.max(F.struct("file_name", "end"))
     ).first()

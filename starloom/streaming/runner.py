@@ -26,7 +26,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 @dataclass(frozen=True)
 class Pace:
-    """By default a job takes in what has arrived and ends. With ``poll_seconds`` it keeps running."""
+    """By default a job takes in what has arrived and ends. With ``poll_seconds`` it runs on."""
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None

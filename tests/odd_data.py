@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All of it, the corrupted text too, is made up for tests."""
+"""Small input tables full of awkward rows. All of it, corrupted text included, is made up."""
 
 import random
 from datetime import date, datetime, timedelta, timezone
@@ -29,7 +29,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     ]
     requests += [(2**62 + n, *requests[0][1:]) for n in range(60)] + [(2**61, 998, 999, _day(rng))]
     catalog = [(movie, rng.choice([None, 1989, 1990, 1999, 2020]), f"T{movie}") for movie in MOVIES]
-    catalog = [*catalog[:-4], catalog[1], (1, -5, "\N{LATIN SMALL LETTER E WITH ACUTE}"), (2, 1950, "")]
+    catalog = [*catalog[:-4], catalog[1], (1, -5, "\xe9"), (2, 1950, "")]
     return {
         "raw_ratings": [(seq, *row) for seq, row in zip(_positions(rng, len(log)), log)],
         "probe_pairs": pairs,
@@ -72,7 +72,8 @@ def _ratings(rng):
     rows += [(movie, user, 4, "2019-6-6") for movie in MOVIES[:12] for user in range(510, 521)]
     rows += [(movie, 521, 4, "2019-6-7") for movie in MOVIES[1:14]]
     rows += [(600 + link // 2, 600 + (link + 1) // 2, 3, "2018-1-1") for link in range(24)]
-    return [*rows, (700, 700, 5, "1969-12-31"), (700, 701, 1, "1500-02-28"), (5, 5, 2, "9999-12-31")]
+    rows += [(700, 700, 5, "1969-12-31"), (700, 701, 1, "1500-02-28"), (5, 5, 2, "9999-12-31")]
+    return rows
 
 
 def _with_dirt(rng, ratings):
@@ -101,7 +102,8 @@ def _feed(rng, ratings):
         user = rng.choice([HOT_USER, 800, 800, 800, 801, 802, 1, 2, 3])
         rows.append((rng.choice([*MOVIES[:14], 850]), user, rng.randint(1, 5), str(day), received))
     rows += [(*row[:2], rng.randint(1, 5), *row[3:]) for row in rows[:60]]
-    rows += [(*row, start + timedelta(hours=n)) for n, row in enumerate(_with_dirt(rng, ratings[:200]))]
+    resent = _with_dirt(rng, ratings[:200])
+    rows += [(*row, start + timedelta(hours=n)) for n, row in enumerate(resent)]
     messages = [(feed_id, *row) for feed_id, row in zip(_positions(rng, len(rows)), rows)]
     messages += rng.sample(messages, 150)
     rng.shuffle(messages)
@@ -132,12 +134,14 @@ def _blocks(rng, entries):
 
 
 def _rating_lines(rng, log):
-    entries = [(m, f"{u},{r},{d or ''}") for m, u, r, d in log if m is not None and "\n" not in str(d)]
+    entries = [(m, f"{u},{r},{d or ''}") for m, u, r, d in log if m is not None]
+    entries = [entry for entry in entries if "\n" not in entry[1]]
     lines = ["1,2,2019-01-01", *_blocks(rng, entries[:900]), "77:", *_blocks(rng, entries[900:])]
     faults = ["1,2", "1,2,3,4", ",,", *[f"{text},3,2019-01-01" for text in NOT_INTEGERS]]
     for fault in [*faults, "x:", ":", "5::", "1,2,3:", f"{2**63}:"]:
         lines.insert(rng.randrange(1, len(lines)), fault)
-    cuts = [0, 1, *sorted(rng.sample(range(2, len(lines) - 90), 9)), len(lines) - 60, len(lines) - 30]
+    end = len(lines)
+    cuts = [0, 1, *sorted(rng.sample(range(2, end - 90), 9)), end - 60, end - 30]
     names = sorted(f"ratings_{number}.txt" for number in range(len(cuts)))
     return _as_table(rng, {n: lines[a:b] for n, a, b in zip(names, cuts, [*cuts[1:], None])})
 
@@ -169,7 +173,8 @@ def _csv_lines(rng, ratings):
 def _title_lines(rng):
     files = {
         "titles_1.csv": [
-            *(b"1,1999,Caf\xe9", b'2,NULL,One, "Two"', b"\xa0+3, 2003, Padded\x85", b"4,2004,", b" "),
+            *(b"1,1999,Caf\xe9", b'2,NULL,One, "Two"', b"\xa0+3, 2003, Padded\x85"),
+            *(b"4,2004,", b" "),
             *(b"1,99999999999,Again", b"5,-1,Signed", b"6,\xb2\xb3,Raised", b"4294967296,0007,Big"),
         ],
         "titles_2.csv": [b"7,2005,Fine", b"8,2005"],

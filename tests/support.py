@@ -42,6 +42,7 @@ SMALL_LIMITS = {
     "starloom.operators.cooccurrence.BAND_WIDTH": 8,
     "starloom.operators.cooccurrence.RATINGS_PER_SHARD": 250,
     "starloom.operators.similar_users.USERS_PER_SLICE": 4,
+    "starloom.operators.similar_users.MOVIES_PER_PIECE": 12,
     "starloom.operators.spectrum.MAX_BROADCAST_MOVIES": 0,
     "starloom.models.als.RATINGS_PER_SLOT": 90,
     "starloom.models.least_squares.HISTORY_LENGTH": 12,

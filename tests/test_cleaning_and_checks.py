@@ -15,12 +15,13 @@ DAY = date(2019, 9, 6)
 
 def test_first_valid_copy_wins_however_the_day_is_spelt(spark):
     rows = [(1, 1, 1, 6, "2019-09-06"), (3, 1, 1, 2, "2019-09-06"), (2, 1, 1, 4, "2019-9-6")]
-    assert tuples(cleaning.clean_ratings(frame(spark, rows, schemas.RAW_RATINGS))) == [(1, 1, 4, DAY)]
+    log = frame(spark, rows, schemas.RAW_RATINGS)
+    assert tuples(cleaning.clean_ratings(log)) == [(1, 1, 4, DAY)]
 
 
 def test_cleaning_clean_ratings_changes_nothing(spark, odd_dir):
     once = preparation.clean_ratings(spark, odd_dir)
-    as_log = once.selectExpr("0 AS seq", "movie_id", "user_id", "rating", "string(date) AS date_text")
+    as_log = once.selectExpr("0 AS seq", *schemas.PAIR, "rating", "string(date) AS date_text")
     assert tuples(cleaning.clean_ratings(as_log)) == tuples(once)
 
 
@@ -32,7 +33,8 @@ def test_dates_can_come_in_another_pattern_or_type(spark):
 
 
 def test_features_of_a_hand_checked_split(spark):
-    ratings = frame(spark, [*CLEAN_RATINGS, (None, None, 5, DAY), (1, 10, 5, None)], schemas.RATINGS)
+    incomplete = [(None, None, 5, DAY), (1, 10, 5, None)]
+    ratings = frame(spark, CLEAN_RATINGS + incomplete, schemas.RATINGS)
     pairs = frame(spark, [(2, 11), (2, 11), (8, 8)], schemas.PROBE_PAIRS)
     training = holdout.remove_probe(ratings, pairs)
     assert features.global_mean(training.dropna()) == TRAINING_MEAN
@@ -66,7 +68,7 @@ def test_label_probe_fails_with_counts(spark, pairs, more_ratings, complaint):
         holdout.label_probe(frame(spark, pairs, schemas.PROBE_PAIRS), ratings)
 
 
-def test_labelling_writes_nothing_when_strict_and_otherwise_sets_pairs_aside(spark, odd_dir, out_dir):
+def test_labelling_writes_nothing_if_strict_and_else_sets_pairs_aside(spark, odd_dir, out_dir):
     with pytest.raises(DataQualityError, match="probe_pairs_unique"):
         preparation.label_probe_ratings(spark, odd_dir, out_dir, strict=True)
     assert not Path(out_dir).exists()
@@ -87,7 +89,10 @@ def test_enforced_report_names_every_violated_check(spark, odd_dir, out_dir):
 
 def test_enforced_report_lets_sound_data_through(spark, tmp_path, out_dir):
     folder = write_tables(
-        tmp_path, raw_ratings=[(1, 1, 1, 5, "2019-1-1")], probe_pairs=[(1, 1)], movies=[(1, 1999, "")]
+        tmp_path,
+        raw_ratings=[(1, 1, 1, 5, "2019-1-1")],
+        probe_pairs=[(1, 1)],
+        movies=[(1, 1999, "")],
     )
     report = quality.data_quality_checks(spark, folder, out_dir, enforce=True)
     assert tuples(report, "passed") == [(True,)] * 6

@@ -24,7 +24,8 @@ def shuffled(spark, rows, schema):
 def test_row_ids_are_dense_over_sparse_64_bit_keys(spark, monkeypatch, max_runs):
     monkeypatch.setattr(ordering, "MAX_RUNS", max_runs)
     keys = [-(2**63), *range(-(10**15), 10**15, 10**13), 2**63 - 1]
-    numbered = ordering.with_row_id(shuffled(spark, [(key,) for key in keys], "key bigint"), ["key"])
+    df = shuffled(spark, [(key,) for key in keys], "key bigint")
+    numbered = ordering.with_row_id(df, ["key"])
     assert tuples(numbered, "row_id", "key") == list(enumerate(keys))
 
 

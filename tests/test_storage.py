@@ -21,7 +21,8 @@ def first_file(df) -> Path:
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):
-    assert first_file(materialize(spark.range(3))).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    stored = first_file(materialize(spark.range(3)))
+    assert stored.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -41,7 +42,7 @@ def test_a_scope_removes_only_its_own_scratch(spark):
 
 @pytest.fixture(params=["copying", "linking"])
 def either_file_system(request, monkeypatch):
-    """Without its checksum layer, the local file system joins files through the same call as HDFS."""
+    """Without its checksum layer, the local file system joins files by the same call as HDFS."""
     resolve = filesystem._resolve
 
     def without_checksums(spark, path):

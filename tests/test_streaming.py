@@ -108,7 +108,9 @@ def test_streamed_scores_equal_batch_scores(spark, interrupted, odd_dir):
         ),
     ],
 )
-def test_side_tables_hold_each_message_once(spark, interrupted, odd_dir, table, side_table, expected):
+def test_side_tables_hold_each_message_once(
+    spark, interrupted, odd_dir, table, side_table, expected
+):
     out_dir, _ = interrupted[table].result()
     stored = tuples(spark.read.parquet(f"{out_dir}/{side_table}.parquet"), "feed_id")
     wanted = sql(odd_dir, f"SELECT DISTINCT feed_id FROM {expected}").feed_id

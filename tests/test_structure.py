@@ -78,7 +78,8 @@ def true_spectrum(cells):
 def test_spectrum(spark, folder):
     values = true_spectrum(sql(folder, "FROM current_training").values.tolist())
     expected = np.column_stack([range(1, 11), values[:10], values[:10] ** 2 / (values**2).sum()])
-    np.testing.assert_allclose(tuples(structure.rating_matrix_spectrum(spark, folder)), expected, 1e-3)
+    found = tuples(structure.rating_matrix_spectrum(spark, folder))
+    np.testing.assert_allclose(found, expected, rtol=1e-3)
 
 
 @pytest.mark.parametrize(
@@ -141,7 +142,8 @@ def test_distinct_estimates_and_later_ranges(spark, folder, out_dir):
 
     stored = spark.read.parquet(f"{out_dir}/monthly_sketches.parquet")
     estimate = sketches.estimate_range(stored, date(2018, 11, 15), date(2019, 2, 3)).first()
-    truth = sql(folder, f"SELECT {counts} FROM valid WHERE date BETWEEN '2018-11-01' AND '2019-02-28'")
+    in_range = "valid WHERE date BETWEEN '2018-11-01' AND '2019-02-28'"
+    truth = sql(folder, f"SELECT {counts} FROM {in_range}")
     assert list(estimate) == pytest.approx(truth.values[0].tolist(), rel=0.05, abs=2)
 
 

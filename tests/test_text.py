@@ -26,7 +26,8 @@ def near(*values):
 
 def assert_agrees(spark, parser, in_python, texts):
     df = frame(spark, [(text,) for text in texts], "text string")
-    assert dict(df.select("text", parser(F.col("text"))).collect()) == {t: in_python(t) for t in texts}
+    parsed = dict(df.select("text", parser(F.col("text"))).collect())
+    assert parsed == {text: in_python(text) for text in texts}
 
 
 def test_strip(spark):
