@@ -26,7 +26,6 @@ from starloom.plans import (
     training,
 )
 from starloom.session import build_session
-from starloom.sources.tables import write_table
 from starloom.streaming import feed, rating_files, scoring
 
 Job = Callable[..., DataFrame]
@@ -58,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("location", help="the input folder, file or pattern")
         for parameter, kind, default in _parameters(job):
             _add_option(command, parameter, kind, default)
-        command.add_argument("--save", metavar="PATH", help="also write the result here as Parquet")
+        command.add_argument("--save", metavar="PATH", help="a new Parquet table for the result")
         command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
     return parser
@@ -78,7 +77,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         print(f"{options.job}: {error}", file=sys.stderr)
         return 1
     if options.save:
-        result = write_table(result, options.save)
+        result.write.parquet(options.save)
+        result = spark.read.parquet(options.save)
     if options.show:
         result.show(options.show, truncate=40)
     return 0

@@ -22,13 +22,14 @@ from starloom.functions.dates import floor_div
 from starloom.functions.vectors import places_within
 from starloom.operators.ordering import top_per_group, with_row_id
 from starloom.operators.projection import evaluate_once
-from starloom.operators.skew import attach
+from starloom.operators.skew import SkewJoin, attach
 from starloom.schemas import LIKED_FROM, PAIR, STARS
-from starloom.session import task_count
+from starloom.session import tasks_for
 from starloom.sources.workspace import materialize
 
 BAND_WIDTH = 256
 RATINGS_PER_SHARD = 50_000
+SEGMENTS_PER_SLICE = 64
 _USERS_AT_ONCE = 1024
 # From this share of a tile's cells, a user is quicker to add by dense matrix multiplication.
 _DENSE_FROM_SHARE = 1 / 128
@@ -110,13 +111,13 @@ def common_user_sums(links: DataFrame, min_common: int) -> DataFrame:
     """
     rated = "rating" in links.columns
     wanted = _MOMENTS if rated else _COUNT
-    tasks = task_count(links.sparkSession)
+    tasks = tasks_for(links)
     movies = _banded_movies(links, min_common, tasks)
 
     # A cell packs the movie's slot within its band and the stars into one small number.
     stars = F.col("rating") if rated else F.lit(0)
     cell = (F.col("index") % BAND_WIDTH * _STAR_VALUES + stars).cast("smallint")
-    segments = (
+    segments = materialize(
         attach(links, {"movie_id": movies}, "inner")
         .groupBy("user_id", "band", "shards")
         .agg(F.collect_list(cell).alias("cells"))
@@ -124,8 +125,8 @@ def common_user_sums(links: DataFrame, min_common: int) -> DataFrame:
     shards = F.least("shards_a", "shards_b")
     tile = ["band_a", "band_b", "shards", "shard"]
     tiles = (
-        _suffixed(segments, "a", keep="user_id")
-        .join(_suffixed(segments, "b", keep="user_id").hint("merge"), "user_id")
+        SkewJoin(_suffixed(segments, "a", keep="user_id"), "user_id", SEGMENTS_PER_SLICE)
+        .fan_out(_suffixed(segments, "b", keep="user_id"))
         .where(F.col("band_a") <= F.col("band_b"))
         .withColumns({"shards": shards, "shard": F.pmod(F.xxhash64("user_id"), shards)})
         .select(*tile, "cells_a", "cells_b")

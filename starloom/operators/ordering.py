@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, LongType
 
 from starloom.operators.skew import attach
-from starloom.session import task_count
+from starloom.session import max_tasks
 from starloom.sources.workspace import pin
 
 Order = Sequence[Column | str]
@@ -31,7 +31,7 @@ _PLACE_MASK = (1 << 33) - 1
 
 def range_sorted(df: DataFrame, order: Order) -> DataFrame:
     """``orderBy``, into at most ``MAX_RUNS`` partitions."""
-    if task_count(df.sparkSession) <= MAX_RUNS:
+    if max_tasks(df.sparkSession) <= MAX_RUNS:
         return df.orderBy(*order)
     return df.repartitionByRange(MAX_RUNS, *order).sortWithinPartitions(*order)
 

@@ -57,8 +57,9 @@ def revise_sessions(
 
     new = stretches(arrived.select("user_id", "received_at", "received_at"))
     near = (F.col("session_end") >= since - gap) & (F.col("session_start") <= until + gap)
-    touched = sessions.join(new, "user_id").where(near).select(*SESSION_KEY, "session_end")
-    touched = materialize(touched)
+    # The optimizer can push a semi join down to the scans, which it cannot do with an inner one.
+    of_these_users = sessions.join(new, "user_id", "left_semi").join(new, "user_id")
+    touched = materialize(of_these_users.where(near).select(*SESSION_KEY, "session_end"))
     affected = materialize(stretches(new.union(touched)))
 
     # A literal lower bound lets the scan skip the files that hold only older messages.

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import task_count
+from starloom.session import estimated_bytes, max_tasks, tasks_for
 from starloom.sources.workspace import materialize
 
 Keys = str | tuple[str, ...]
@@ -77,7 +77,7 @@ class SkewJoin:
     def _hot_keys(self) -> DataFrame | None:
         spark = self._rows.sparkSession
         wanted = F.ceil(F.col("count") / self._rows_per_slice)
-        slices = F.least(wanted, F.lit(_SLICES_PER_TASK * task_count(spark)))
+        slices = F.least(wanted, F.lit(_SLICES_PER_TASK * max_tasks(spark)))
         hot = (
             self._rows.groupBy(*self._keys)
             .count()
@@ -100,7 +100,7 @@ class ResidentRows:
     def __init__(self, rows: DataFrame, key: str):
         self._skew = SkewJoin(rows, key)
         self._on = [key, "_salt"]
-        spread = self._skew.salted(rows).repartition(task_count(rows.sparkSession), *self._on)
+        spread = self._skew.salted(rows).repartition(tasks_for(rows), *self._on)
         self._resident = spread.sortWithinPartitions(*self._on)
 
     def __enter__(self) -> ResidentRows:
@@ -138,4 +138,4 @@ def sized(df: DataFrame) -> DataFrame:
 def will_broadcast(df: DataFrame) -> bool:
     """Whether Spark puts ``df`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(df) <= threshold

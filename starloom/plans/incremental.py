@@ -30,9 +30,9 @@ def merge_new_ratings(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: data.clean_feed,
         lambda: figures(rows_after_each_rule(data.feed)),
     )
-    layers_before = table.layer_count
+    version_before = table.version
     table.commit(new_ratings(arrived, table.read()).withColumn("origin", F.lit("feed")))
-    distinct, inserted = arrived.count(), table.appended_since(layers_before).count()
+    distinct, inserted = arrived.count(), table.appended_since(version_before).count()
     out.report(
         "merge_new_ratings",
         inserted=inserted,
@@ -85,11 +85,11 @@ def refresh_user_features(
     counted = training.unionByName(added.read())
     added.commit(remove_probe(new_ratings(arrived, counted), data.probe_pairs))
 
-    pending = added.appended_since(features.notes.get("added_layers", 0))
+    pending = added.appended_since(features.notes.get("added_version", 0))
     fresh = merge_tallies("user_id", tally(pending, "user_id"))
     fresh = fresh.withColumn("n_added", F.col("n_ratings"))
     affected = features.read().join(fresh, "user_id", "left_semi")
-    features.commit(features_of(affected, fresh), added_layers=added.layer_count)
+    features.commit(features_of(affected, fresh), added_version=added.version)
     return features.read().select(*USER_FEATURES.names, "n_added")
 
 

@@ -10,6 +10,7 @@ from starloom.operators import checks, cleaning, faults, features, holdout
 from starloom.operators.blocks import Layout, parse_blocks
 from starloom.operators.profiling import counts_by, distinct_counts, figures
 from starloom.session import run_together
+from starloom.sources.csv_files import write_predictions
 from starloom.sources.tables import Output
 from starloom.sources.workspace import materialize
 
@@ -91,3 +92,13 @@ def publish_movie_features(out: Output, training: DataFrame) -> DataFrame:
 
 def publish_user_features(out: Output, training: DataFrame) -> DataFrame:
     return out.write("user_features", features.user_features(training), schemas.USER_FEATURES)
+
+
+def publish_predictions(out: Output, predicted: DataFrame, single_file: bool) -> DataFrame:
+    """Write predictions as CSV in request order, and return them with their ``row_id``."""
+    path = out.path(predictions_name(single_file))
+    return write_predictions(predicted, path, single_file=single_file)
+
+
+def predictions_name(single_file: bool) -> str:
+    return "predictions.csv" if single_file else "prediction_parts"

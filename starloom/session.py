@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -12,45 +12,68 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# The jobs are correct on any session. These settings only make them quicker.
-TUNING = {
+# The jobs are correct on any session. These settings only make them quicker or quieter.
+START_UP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+# Applied only where the cluster sets nothing.
+QUERY_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ratings compress to a few bytes a row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "262144",
 }
 
+_BYTES_PER_HEAVY_TASK = 2 << 20
 _SETTINGS_LOCK = RLock()
 
 
 def build_session(
-    name: str = "starloom", master: str | None = None, settings: Mapping[str, str] | None = None
+    name: str = "starloom", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Tuning applies only where the cluster and ``settings`` say nothing."""
-    builder = SparkSession.builder.appName(name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "1000",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **(settings or {}),
-        }
-    )
+    """Start a session that suits the jobs. ``settings`` override the ones chosen here."""
+    builder = SparkSession.builder.appName(name).config(map=START_UP_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in TUNING.items():
+    defaults = dict(QUERY_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work that is heavy for its size in bytes."""
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def max_tasks(spark: SparkSession) -> int:
+    """The most tasks that the session would give one stage after a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     shuffle_partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def tasks_for(stored: DataFrame) -> int:
+    """How many tasks to give heavy work on a table: one per core, and more as the table grows.
+
+    Adaptive execution goes by bytes alone, and would leave most cores idle on such work.
+    """
+    spark = stored.sparkSession
+    by_size = min(estimated_bytes(stored) // _BYTES_PER_HEAVY_TASK, max_tasks(spark))
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate. For a stored table it comes from the sizes of its files."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a ``with`` block."""

@@ -140,5 +140,5 @@ def _java(spark: SparkSession, class_name: str) -> Any:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = _java(spark, _PATH)(path)
+    location = _java(spark, _PATH)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Sequence
-from typing import Any
+from itertools import accumulate
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,14 @@ from starloom.operators.projection import union_all
 from starloom.sources.filesystem import read_json, write_json
 
 MANIFEST = "manifest.json"
-# A keyed table is rewritten whole once it has this many layers, to keep reading it cheap.
-MAX_LAYERS = 32
+# This many layers of equally many commits are merged into one. Layers thus stay few, and a row is
+# rewritten only a logarithmic number of times. The first layer, usually the bulk, is left alone.
+LAYERS_PER_MERGE = 16
+
+
+class _Layer(NamedTuple):
+    folder: str
+    commits: int
 
 
 class VersionedTable:
@@ -46,75 +53,92 @@ class VersionedTable:
         }
 
     @property
-    def layer_count(self) -> int:
-        return len(self._manifest["layers"])
-
-    @property
-    def exists(self) -> bool:
-        return self.layer_count > 0
+    def version(self) -> int:
+        """The number of commits so far."""
+        return sum(layer.commits for layer in self._layers)
 
     @property
     def notes(self) -> dict[str, Any]:
         """Small values that were committed with the rows, such as the last batch's number."""
         return self._manifest["notes"]
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether the last commit was noted with this ``batch``, which a stream is replaying."""
+        return self.notes.get("batch") == batch
+
+    def seed(self, first_rows: Callable[[], DataFrame]) -> VersionedTable:
+        """Commit ``first_rows()`` unless an earlier run has started the table already."""
+        if not self.version:
+            self.commit(first_rows())
+        return self
+
     def commit(self, rows: DataFrame, removed: DataFrame | None = None, **notes: Any) -> None:
         """Publish ``rows``, drop the keys in ``removed`` and update the notes, all or nothing.
 
         In a keyed table, no key may occur twice among ``rows`` and ``removed``.
         """
         schema = self._manifest["schema"] or rows.schema.jsonValue()
-        if removed is not None and self.exists:
+        if removed is not None and self.version:
             rows = union_all(rows, removed.withColumn("_removed", F.lit(True)))
-        layers = [*self._manifest["layers"], self._write_layer(rows)]
-        self._publish(schema=schema, layers=layers, notes={**self.notes, **notes})
-        if self._manifest["keys"] and self.layer_count >= MAX_LAYERS:
-            self._publish(layers=[self._write_layer(self.read())])
-
-    def seed(self, first_rows: Callable[[], DataFrame]) -> VersionedTable:
-        """Commit ``first_rows()`` unless an earlier run has started the table already."""
-        if not self.exists:
-            self.commit(first_rows())
-        return self
-
-    def has_batch(self, batch: int) -> bool:
-        """Whether the last commit was noted with this ``batch``, which a stream is replaying."""
-        return self.notes.get("batch") == batch
+        layer = self._write(rows.withColumn("_version", F.lit(self.version + 1)), commits=1)
+        self._publish(schema=schema, layers=[*self._layers, layer], notes={**self.notes, **notes})
+        self._merge_recent_layers()
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
         keys = self._manifest["keys"]
-        if not keys or self.layer_count < 2:
+        if not keys or len(self._layers) < 2:
             return self.appended_since(0)
-        base, *updates = self._manifest["layers"]
-        columns = self._schema().names
-        changes = union_all(
-            *[self._scan(layer).withColumn("_age", F.lit(-n)) for n, layer in enumerate(updates)]
-        )
-        newest = F.min_by(F.struct(*columns, "_removed"), "_age").alias("row")
-        changed = changes.groupBy(*keys).agg(newest).select("row.*").where(F.isnull("_removed"))
-        unchanged = self._scan(base).join(changes.select(*keys), keys, "left_anti")
-        return unchanged.unionByName(changed).select(*columns)
-
-    def appended_since(self, layer_count: int) -> DataFrame:
-        """The rows that an append-only table has gained since it had ``layer_count`` layers."""
-        return self._scan(*self._manifest["layers"][layer_count:]).drop("_removed")
+        bulk, changes = self._scan(self._layers[:1]), self._scan(self._layers[1:])
+        unchanged = bulk.join(changes.select(*keys), keys, "left_anti")
+        changed = self._newest(changes).where(F.isnull("_removed"))
+        return unchanged.unionByName(changed).select(*self._schema.names)
+
+    def appended_since(self, version: int) -> DataFrame:
+        """The rows that an append-only table has gained since it was at ``version``."""
+        reached = accumulate(layer.commits for layer in self._layers)
+        later = [layer for layer, last in zip(self._layers, reached) if last > version]
+        return self._scan(later).where(F.col("_version") > version).select(*self._schema.names)
+
+    def compact(self) -> None:
+        """Rewrite a keyed table as one layer, which reads fastest."""
+        if self._manifest["keys"] and len(self._layers) > 1:
+            rows = self.read().withColumn("_version", F.lit(self.version))
+            self._publish(layers=[self._write(rows, self.version)])
+
+    @property
+    def _layers(self) -> list[_Layer]:
+        return [_Layer(*entry) for entry in self._manifest["layers"]]
 
+    @property
     def _schema(self) -> StructType:
         if self._manifest["schema"] is None:
             raise FileNotFoundError(f"No table has been committed at {self._path}")
         return StructType.fromJson(self._manifest["schema"])
 
-    def _scan(self, *layers: str) -> DataFrame:
-        schema = self._schema().add("_removed", "boolean")
+    def _merge_recent_layers(self) -> None:
+        older, recent = self._layers[:-LAYERS_PER_MERGE], self._layers[-LAYERS_PER_MERGE:]
+        if older and recent[0].commits == recent[-1].commits:
+            rows = self._scan(recent)
+            rows = self._newest(rows) if self._manifest["keys"] else rows
+            self._publish(layers=[*older, self._write(rows, recent[0].commits * len(recent))])
+            self._merge_recent_layers()
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        keys = self._manifest["keys"]
+        values = [name for name in changes.columns if name not in keys]
+        return changes.groupBy(*keys).agg(*[F.max_by(n, "_version").alias(n) for n in values])
+
+    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
+        schema = self._schema.add("_version", "integer").add("_removed", "boolean")
         if not layers:
             return self._spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
-        folders = [posixpath.join(self._path, layer) for layer in layers]
+        folders = [posixpath.join(self._path, layer.folder) for layer in layers]
         return self._spark.read.schema(schema).parquet(*folders)
 
-    def _write_layer(self, rows: DataFrame) -> str:
-        layer = f"layer-{uuid4().hex}"
-        rows.write.parquet(posixpath.join(self._path, layer))
+    def _write(self, rows: DataFrame, commits: int) -> _Layer:
+        layer = _Layer(f"layer-{uuid4().hex}", commits)
+        rows.write.parquet(posixpath.join(self._path, layer.folder))
         return layer
 
     def _publish(self, **changes: Any) -> None:

@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.session import is_local
 from starloom.sources.filesystem import TemporaryFolder
 
 _LOCK = RLock()
@@ -29,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _LOCK:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="starloom-")
         if not context.getCheckpointDir():

@@ -136,7 +136,7 @@ def stream_user_sessions(
     def update(arrived: DataFrame, batch: int) -> None:
         if not history.has_batch(batch):
             history.commit(arrived, batch=batch)
-        if sessions.exists:
+        if sessions.version:
             changes = revise_sessions(sessions.read(), arrived, history.read(), gap_minutes)
             sessions.commit(*changes, batch=batch)
         else:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from starloom.session import temporary_setting
+from starloom.session import is_local, temporary_setting
 from starloom.sources.filesystem import exists, is_folder
 from starloom.sources.tables import Output, table_path
 from starloom.sources.workspace import materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # No message may be dropped for being late, so state never expires and has to live on disk.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -93,10 +95,9 @@ class StreamJob(Output):
         """Run queries side by side until all have ended. If one fails, the others are stopped."""
         seconds = self._pace.poll_seconds
         trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-        state_store = self.spark.conf.get(_STATE_STORE, None) or _ROCKSDB
         running: list[StreamingQuery] = []
         try:
-            with temporary_setting(self.spark, _STATE_STORE, state_store):
+            with self._state_settings():
                 for writer in writers:
                     running.append(writer.trigger(**trigger).start())
             while running:
@@ -105,6 +106,21 @@ class StreamJob(Output):
             for query in running:
                 query.stop()
 
+    @contextmanager
+    def _state_settings(self) -> Iterator[None]:
+        """Settings that a new checkpoint keeps for good."""
+        spark = self.spark
+        store = spark.conf.get(_STATE_STORE, None) or _ROCKSDB
+        partitions = int(spark.conf.get(_PARTITIONS))
+        if is_local(spark):
+            # Each partition is a state store of its own, and more of them than cores only cost.
+            partitions = min(partitions, spark.sparkContext.defaultParallelism)
+        with (
+            temporary_setting(spark, _STATE_STORE, store),
+            temporary_setting(spark, _PARTITIONS, str(partitions)),
+        ):
+            yield
+
 
 def each_once(stream: DataFrame, id_column: str) -> DataFrame:
     """Drop the redelivered copies of each message, across batches and restarts.

@@ -41,6 +41,7 @@ SMALL_LIMITS = {
     "starloom.operators.blocks.CHUNK_BITS": 3,
     "starloom.operators.cooccurrence.BAND_WIDTH": 8,
     "starloom.operators.cooccurrence.RATINGS_PER_SHARD": 250,
+    "starloom.operators.cooccurrence.SEGMENTS_PER_SLICE": 3,
     "starloom.operators.similar_users.USERS_PER_SLICE": 4,
     "starloom.operators.similar_users.MOVIES_PER_PIECE": 12,
     "starloom.operators.spectrum.MAX_BROADCAST_MOVIES": 0,

@@ -82,19 +82,35 @@ def entries(spark, *rows):
     return frame(spark, rows, "key int, value string")
 
 
-def test_keyed_table_replaces_removes_and_compacts(spark, out_dir, monkeypatch):
-    monkeypatch.setattr("starloom.sources.versioned.MAX_LAYERS", 4)
+def layers_read(table) -> int:
+    return len({Path(file).parent for file in table.read().inputFiles()})
+
+
+def test_keyed_table_replaces_and_removes_through_merges(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("starloom.sources.versioned.LAYERS_PER_MERGE", 2)
     table = VersionedTable(spark, out_dir, ["key"])
     table.commit(entries(spark, (1, "a"), (2, "a"), (3, "a")))
     table.commit(entries(spark, (1, "b"), (4, "b")), frame(spark, [(2,), (3,)], "key int"), note=1)
+    earlier_reader = table.read()
     table.commit(entries(spark, (1, None), (2, "c")))
-    before_compaction = table.read()
-    table.commit(entries(spark, (5, "d")))
+    table.commit(entries(spark, (4, "d")))
+    expected = [(1, None), (2, "c"), (4, "d")]
 
     reopened = VersionedTable(spark, out_dir)
-    assert (reopened.layer_count, reopened.notes) == (1, {"note": 1})
-    assert tuples(before_compaction) == [(1, None), (2, "c"), (4, "b")]
-    assert tuples(reopened.read()) == [(1, None), (2, "c"), (4, "b"), (5, "d")]
+    assert (reopened.version, reopened.notes) == (4, {"note": 1})
+    assert (tuples(reopened.read()), layers_read(reopened)) == (expected, 3)
+    reopened.compact()
+    assert (tuples(reopened.read()), layers_read(reopened)) == (expected, 1)
+    assert tuples(earlier_reader) == [(1, "b"), (4, "b")]
+
+
+def test_appended_rows_keep_their_version_through_merges(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("starloom.sources.versioned.LAYERS_PER_MERGE", 2)
+    table = VersionedTable(spark, out_dir)
+    for version in range(1, 6):
+        table.commit(entries(spark, (version, "")))
+    assert layers_read(table) == 2
+    assert tuples(table.appended_since(3), "key") == [(4,), (5,)]
 
 
 def test_a_failed_commit_leaves_the_previous_table(spark, out_dir):

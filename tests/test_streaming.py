@@ -1,6 +1,7 @@
 """Streams must reach the batch result through many batches, a crash and late files."""
 
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -12,7 +13,8 @@ from pyspark.errors import StreamingQueryException
 from starloom.cli import jobs
 from starloom.models.factors import FactorModel, predict_qualifying
 from starloom.sources.readers import read_rating_blocks
-from starloom.streaming.feed import stream_user_sessions
+from starloom.sources.versioned import VersionedTable
+from starloom.streaming.feed import stream_clean_ratings, stream_user_sessions
 from starloom.streaming.rating_files import stream_rating_files
 from starloom.streaming.runner import Pace
 from tests.deliveries import RATING_FILES
@@ -50,10 +52,11 @@ SCORING = ("stream_score_requests", "scored_requests")
 
 
 def deliver(folder, name, number, rows):
-    path = Path(folder, f"{name}.parquet", f"part-{number}.parquet")
+    path = Path(folder, f"{name}.parquet", "_arriving")
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, TABLES[name]), path)
     os.utime(path, (1e9 + number, 1e9 + number))
+    path.rename(path.with_name(f"part-{number}.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -147,3 +150,28 @@ def test_a_delayed_message_joins_two_sessions(spark, tmp_path, out_dir):
     assert sessions() == [(1, 1)] * 3
     deliver(tmp_path, "rating_feed", 1, [message(30), message(60)])
     assert sessions() == [(1, 1), (3, 2)]
+
+
+def test_a_polling_job_takes_in_files_while_it_runs(spark, tmp_path, out_dir):
+    received = datetime(2022, 1, 1, tzinfo=timezone.utc)
+
+    def stored_rows():
+        table = VersionedTable(spark, f"{out_dir}/clean_feed")
+        return table.read().count() if table.version else 0
+
+    deliver(tmp_path, "rating_feed", 0, [])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_clean_ratings, spark, str(tmp_path), out_dir, Pace(poll_seconds=1))
+        try:
+            for number in (1, 2):
+                message = (number, number, 1, 4, "2022-1-1", received)
+                deliver(tmp_path, "rating_feed", number, [message])
+                deadline = time.monotonic() + 90
+                while stored_rows() < number:
+                    assert time.monotonic() < deadline and not job.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().count() == 2
