@@ -47,10 +47,14 @@ class SkewJoin:
         return self._salted_join(rows, lookup, how)
 
     def fan_out(self, other: DataFrame) -> DataFrame:
-        """An inner join with many matches per row, so hot keys are spread however small it is."""
+        """An inner join with many matches per row.
+
+        Its cost lies in its output, so both sides are shuffled and salted however small they are.
+        """
+        other = other.hint("merge")
         if self._hot_keys is None:
             return self._rows.join(other, self._keys)
-        return self._salted_join(self._rows, other.hint("merge"), "inner")
+        return self._salted_join(self._rows, other, "inner")
 
     def salted(self, rows: DataFrame) -> DataFrame:
         """Add ``_salt``, the slice of its key that each row falls in."""
