@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from starloom.models.factors import FactorModel
-from starloom.sources.filesystem import read_json, write_json
+from starloom.sources.filesystem import Journal, write_json
 
 
 class ModelRegistry:
@@ -29,11 +29,11 @@ class ModelRegistry:
         write_json(self._spark, posixpath.join(self.path(version), "errors.json"), errors)
 
     def promote(self, version: str) -> None:
-        """Switch serving to ``version`` in one step."""
-        write_json(self._spark, self.path("serving.json"), {"version": version})
+        """Switch serving to ``version`` in one step. Earlier choices stay on record."""
+        Journal(self._spark, self.path("serving")).append({"version": version})
 
     def serving_version(self) -> str | None:
-        record = read_json(self._spark, self.path("serving.json"))
+        record = Journal(self._spark, self.path("serving")).latest()
         return record and record["version"]
 
     def load_serving(self) -> FactorModel:

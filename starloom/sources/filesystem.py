@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing
 from typing import Any, NamedTuple
@@ -62,11 +63,11 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
         return json.loads(bytes(stream.readAllBytes()))
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Replace a small JSON file. Readers see the old content or the new, never a mixture."""
+def write_json(spark: SparkSession, path: str, content: Any, overwrite: bool = True) -> None:
+    """Write a small JSON file, which appears only when it is complete."""
     draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}")
     _create(spark, draft, json.dumps(content, indent=2, default=str).encode() + b"\n")
-    _replace(spark, draft, path)
+    _publish(spark, draft, path, overwrite)
 
 
 def join_files(spark: SparkSession, head: bytes, parts: str, path: str) -> None:
@@ -89,7 +90,37 @@ def join_files(spark: SparkSession, head: bytes, parts: str, path: str) -> None:
             for piece in pieces:
                 with closing(system.open(piece)) as stream:
                     copier.copyBytes(stream, output, _COPY_BUFFER_BYTES, False)
-    _replace(spark, draft, path)
+    _publish(spark, draft, path, overwrite=True)
+
+
+class Journal:
+    """A small JSON value that others may read while it changes, kept as numbered files.
+
+    Replacing a file takes several steps on local disks and object stores, so each new value gets a
+    new name. Where another writer has taken that name, appending fails.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self.folder = folder
+        limit = 1
+        while not self._is_missing(limit):
+            limit *= 2
+        self._length = bisect_left(range(limit), True, key=self._is_missing)
+
+    def latest(self) -> Any | None:
+        """The last value when the journal was opened or appended to, or None."""
+        return read_json(self._spark, self._path(self._length - 1)) if self._length else None
+
+    def append(self, content: Any) -> None:
+        write_json(self._spark, self._path(self._length), content, overwrite=False)
+        self._length += 1
+
+    def _path(self, number: int) -> str:
+        return posixpath.join(self.folder, f"{number:010}.json")
+
+    def _is_missing(self, number: int) -> bool:
+        return not exists(self._spark, self._path(number))
 
 
 class TemporaryFolder:
@@ -120,12 +151,13 @@ def _create(spark: SparkSession, path: str, content: bytes) -> None:
         output.write(content)
 
 
-def _replace(spark: SparkSession, draft: str, path: str) -> None:
-    """Publish a finished file under its final name in one step."""
+def _publish(spark: SparkSession, draft: str, path: str, overwrite: bool) -> None:
+    """Give a finished file its final name."""
     (system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
-    overwrite = _java_array(spark, _RENAME_OPTION, [_java(spark, _RENAME_OPTION).OVERWRITE])
+    option = _java(spark, _RENAME_OPTION).valueOf("OVERWRITE" if overwrite else "NONE")
     contexts = _java(spark, "org.apache.hadoop.fs.FileContext")
-    contexts.getFileContext(system.getUri(), system.getConf()).rename(source, target, overwrite)
+    context = contexts.getFileContext(system.getUri(), system.getConf())
+    context.rename(source, target, _java_array(spark, _RENAME_OPTION, [option]))
 
 
 def _java_array(spark: SparkSession, class_name: str, items: list[Any]) -> Any:

@@ -14,9 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.operators.projection import union_all
-from starloom.sources.filesystem import read_json, write_json
+from starloom.sources.filesystem import Journal
 
-MANIFEST = "manifest.json"
 # This many layers of equally many commits are merged into one. Layers thus stay few, and a row is
 # rewritten only a logarithmic number of times. The first layer, usually the bulk, is left alone.
 LAYERS_PER_MERGE = 16
@@ -30,7 +29,7 @@ class _Layer(NamedTuple):
 class VersionedTable:
     """Layers of Parquet files, and a manifest that lists the ones that count.
 
-    A commit writes only the new rows, into a new folder, and then replaces the manifest. Until
+    A commit writes only the new rows, into a new folder, and then adds a new manifest. Until
     that moment readers see the previous table. Without ``keys`` commits append; with them, a row
     replaces any earlier row with its key. One job at a time may write.
     """
@@ -45,7 +44,8 @@ class VersionedTable:
         """Open the table at ``path``. With a ``schema``, a table without commits reads as empty."""
         self._spark = spark
         self._path = path
-        self._manifest = read_json(spark, posixpath.join(path, MANIFEST)) or {
+        self._manifests = Journal(spark, posixpath.join(path, "manifests"))
+        self._manifest = self._manifests.latest() or {
             "keys": list(keys),
             "schema": schema.jsonValue() if schema else None,
             "layers": [],
@@ -143,5 +143,5 @@ class VersionedTable:
 
     def _publish(self, **changes: Any) -> None:
         manifest = {**self._manifest, **changes}
-        write_json(self._spark, posixpath.join(self._path, MANIFEST), manifest)
+        self._manifests.append(manifest)
         self._manifest = manifest

@@ -19,8 +19,7 @@ from pyspark.sql.types import StructType
 from starloom import schemas
 from starloom.cli import jobs
 from starloom.definitions import definition, with_common_tables
-from starloom.sources import versioned
-from starloom.sources.filesystem import write_json
+from starloom.sources.filesystem import Journal
 
 TABLES = {
     "raw_ratings": schemas.RAW_RATINGS,
@@ -86,19 +85,19 @@ class Stopped(Exception):
 @contextmanager
 def stop_at_commit(number, *tables, after=False):
     """Stop a job once, just before or ``after`` a table's ``number``-th commit takes effect."""
-    watched = {f"{table}/{versioned.MANIFEST}" for table in tables}
-    commits = Counter()
+    watched, commits, append = set(map(Path, tables)), Counter(), Journal.append
 
-    def interrupted(spark, path, content):
-        commits[path] += 1
-        stops = path in watched and commits[path] == number
+    def interrupted(journal, content):
+        table = Path(journal.folder).parent
+        commits[table] += 1
+        stops = table in watched and commits[table] == number
         if after or not stops:
-            write_json(spark, path, content)
+            append(journal, content)
         if stops:
-            raise Stopped(path)
+            raise Stopped(table)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(versioned, "write_json", interrupted)
+        patch.setattr(Journal, "append", interrupted)
         yield
 
 

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -127,3 +128,16 @@ def test_a_table_without_commits_is_missing_unless_its_schema_is_known(spark, ou
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, out_dir).read()
     assert VersionedTable(spark, out_dir, schema=spark.range(1).schema).read().columns == ["id"]
+
+
+def test_a_journal_gives_its_last_value_and_turns_away_a_second_writer(spark, out_dir):
+    assert filesystem.Journal(spark, out_dir).latest() is None
+    for value in range(10):
+        filesystem.Journal(spark, out_dir).append(value)
+        assert filesystem.Journal(spark, out_dir).latest() == value
+
+    one, other = filesystem.Journal(spark, out_dir), filesystem.Journal(spark, out_dir)
+    one.append("first")
+    with pytest.raises(Py4JJavaError, match="already exists"):
+        other.append("second")
+    assert filesystem.Journal(spark, out_dir).latest() == "first"
