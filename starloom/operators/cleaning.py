@@ -7,6 +7,8 @@ Invalid rows go before repeats are removed, so an invalid first copy never hides
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,10 +135,7 @@ def cleaning_funnel(log: DataFrame) -> DataFrame:
 
 
 def _complete(columns: Sequence[str]) -> Column:
-    complete = F.lit(True)
-    for column in columns:
-        complete &= F.col(column).isNotNull()
-    return complete
+    return reduce(and_, map(F.isnotnull, columns))
 
 
 def _in_range(lowest: int = STARS[0], highest: int = STARS[-1]) -> Column:

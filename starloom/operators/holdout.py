@@ -4,12 +4,14 @@ Joins here are on the pair. A pair has at most one clean rating a day, and repea
 collapsed first, so neither side has hot keys.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators import checks
 from starloom.operators.ordering import rank_within
-from starloom.operators.projection import conform
+from starloom.operators.projection import conform, union_all
 from starloom.schemas import PAIR, RATINGS, STARS
 from starloom.sources.workspace import materialize
 
@@ -25,52 +27,62 @@ def remove_probe(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     return ratings.join(pairs.select(*PAIR).distinct(), PAIR, "left_anti")
 
 
-def match_probe(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per listed pair with a ``status``; only ``ok`` pairs get their rating and date."""
-    listed = pairs.groupBy(*PAIR).agg(F.count("*").alias("n_listed"))
-    found = (
-        ratings.join(listed, PAIR, "left_semi")
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("n_matches"),
-            F.max("rating").alias("rating"),
-            F.max("date").alias("date"),
-        )
+class ProbeMatch(NamedTuple):
+    """One row per listed pair with its ``status``, and the report of the holdout checks."""
+
+    matches: DataFrame
+    report: DataFrame
+
+    @property
+    def labelled(self) -> DataFrame:
+        """The ``ok`` pairs as a ratings table."""
+        return conform(self.matches.where(F.col("status") == "ok"), RATINGS)
+
+
+def match_probe(pairs: DataFrame, ratings: DataFrame) -> ProbeMatch:
+    """Match listed pairs with ratings. Only a pair listed once and rated once gets its label.
+
+    One shuffle serves both the match and the check that pairs are unique among all ratings.
+    """
+    is_listing = F.col("is_listing")
+    rows = union_all(
+        pairs.select(*PAIR, F.lit(True).alias("is_listing")),
+        ratings.withColumn("is_listing", F.lit(False)),
+    )
+    counted = rows.groupBy(*PAIR).agg(
+        F.count_if(is_listing).alias("n_listed"),
+        F.count_if(~is_listing).alias("n_matches"),
+        F.max("rating").alias("rating"),
+        F.max("date").alias("date"),
     )
-    status = (
-        F.when(F.col("n_listed") > 1, "repeated")
-        .when(F.col("n_matches") > 1, "ambiguous")
-        .when(F.col("n_matches") == 0, "unmatched")
-        .otherwise("ok")
+    listed, matched = F.col("n_listed"), F.col("n_matches")
+    notable = materialize(counted.where((listed > 0) | (matched > 1)))
+
+    is_ok = (listed == 1) & (matched == 1)
+    report = checks.check_counts(
+        notable,
+        probe_pairs_unique=F.count_if(listed > 1),
+        rating_pairs_unique=F.count_if(matched > 1),
+        probe_all_matched=F.sum(F.when(matched == 0, listed)),
+        labels_in_range=F.count_if(is_ok & checks.is_outside("rating", STARS[0], STARS[-1])),
+        labels_dated=F.count_if(is_ok & F.isnull("date")),
     )
-    labels = [F.when(status == "ok", F.col(name)).alias(name) for name in ("rating", "date")]
-    counted = listed.join(found, PAIR, "left").fillna(0, ["n_matches"])
-    return counted.select(*PAIR, "n_listed", "n_matches", status.alias("status"), *labels)
-
-
-def labelled_pairs(matches: DataFrame) -> DataFrame:
-    """The ``ok`` rows of :func:`match_probe` as a ratings table."""
-    return conform(matches.where(F.col("status") == "ok"), RATINGS)
-
-
-def probe_checks(pairs: DataFrame, ratings: DataFrame, matches: DataFrame) -> DataFrame:
-    """The checks that a labelled holdout must pass, given the result of :func:`match_probe`."""
-    labels = labelled_pairs(matches)
-    return checks.combine(
-        checks.check_one_to_one(
-            pairs, ratings, PAIR, ("probe_pairs_unique", "rating_pairs_unique")
-        ),
-        checks.check_all_matched(pairs, matches.where("n_matches > 0"), "probe_all_matched"),
-        checks.check_range(labels, "rating", STARS[0], STARS[-1], "labels_in_range"),
-        checks.check_not_null(labels, ["date"], "labels_dated"),
+    status = F.when(is_ok, "ok").when(listed > 1, "repeated").when(matched > 1, "ambiguous")
+    matches = notable.where(listed > 0).select(
+        *PAIR,
+        listed,
+        matched,
+        status.otherwise("unmatched").alias("status"),
+        *[F.when(is_ok, F.col(name)).alias(name) for name in ("rating", "date")],
     )
+    return ProbeMatch(matches, report)
 
 
 def label_probe(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """Attach its rating and date to every listed pair, or raise if a holdout check fails."""
-    matches = materialize(match_probe(pairs, ratings))
-    checks.enforce(probe_checks(pairs, ratings, matches))
-    return labelled_pairs(matches)
+    match = match_probe(pairs, ratings)
+    checks.enforce(match.report)
+    return match.labelled
 
 
 def recent_pairs(ratings: DataFrame, one_in: int = 5) -> DataFrame:

@@ -51,7 +51,7 @@ def label_probe_ratings(
     """
     data = open_dataset(spark, data_dir)
     out = Output(spark, out_dir)
-    return steps.publish_probe_ratings(out, data.probe_pairs, data.stored_ratings, strict)
+    return steps.publish_probe_ratings(out, data.probe_pairs, data.ratings, strict)
 
 
 def mark_probe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

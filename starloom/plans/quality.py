@@ -23,8 +23,9 @@ def data_quality_checks(
     report = checks.combine(
         checks.check_not_null(log, log.columns, "ratings_not_null"),
         checks.check_range(log, "rating", STARS[0], STARS[-1], "rating_in_range"),
-        checks.check_unique(ratings, PAIR, "rating_pairs_unique"),
-        checks.check_unique(pairs, PAIR, "probe_pairs_unique"),
+        checks.check_one_to_one(
+            ratings, pairs, PAIR, ("rating_pairs_unique", "probe_pairs_unique")
+        ),
         checks.check_all_matched(pairs, ratings, "probe_all_matched"),
         checks.check_any_present(data.movies, "year", "any_year_present"),
     )

@@ -67,23 +67,23 @@ def publish_training(out: Output, ratings: DataFrame, pairs: DataFrame) -> DataF
 def publish_probe_ratings(
     out: Output, pairs: DataFrame, ratings: DataFrame, strict: bool
 ) -> DataFrame:
-    """Label holdout pairs from stored ratings into ``probe_ratings``; return every pair's status.
+    """Label holdout pairs into ``probe_ratings``, and return every pair's status.
 
     Pairs without exactly one listing and one rating go to ``unlabelled_probe_pairs``. In ``strict``
     mode a failed check raises instead, before anything is written.
     """
-    matches = materialize(holdout.match_probe(pairs, ratings))
-    failed = checks.violations(holdout.probe_checks(pairs, ratings, matches))
+    match = holdout.match_probe(pairs, ratings)
+    failed = checks.violations(match.report)
     if strict:
         checks.raise_if_any(failed)
     *_, statuses = run_together(
         out.spark,
-        lambda: out.write("probe_ratings", holdout.labelled_pairs(matches), schemas.RATINGS),
-        lambda: out.write("unlabelled_probe_pairs", matches.where(F.col("status") != "ok")),
-        lambda: counts_by(matches, "status"),
+        lambda: out.write("probe_ratings", match.labelled),
+        lambda: out.write("unlabelled_probe_pairs", match.matches.where(F.col("status") != "ok")),
+        lambda: counts_by(match.matches, "status"),
     )
     out.report("probe_ratings", pairs=statuses, failed_checks=failed)
-    return matches
+    return match.matches
 
 
 def publish_movie_features(out: Output, training: DataFrame) -> DataFrame:

@@ -126,7 +126,7 @@ def number_lines(stamped: DataFrame, pattern: str) -> DataFrame:
         (lines_so_far - F.col("_rows") - F.col("_first") + 1).alias("_shift"),
     )
     line_no = (F.col("_stamp") + F.col("_shift")).alias("line_no")
-    return stamped.join(splits, _SPLIT).select("file_name", line_no, "line_text")
+    return stamped.join(materialize(splits), _SPLIT).select("file_name", line_no, "line_text")
 
 
 def number_records(scan: DataFrame) -> DataFrame:
