@@ -1,7 +1,5 @@
 """Statistics of star ratings and of prediction errors."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,9 +8,12 @@ from starloom.schemas import STARS
 STAR_COUNTS = {stars: f"n_{stars}" for stars in STARS}
 
 
-def star_counts() -> list[Column]:
-    """Aggregates ``n_1`` to ``n_5``: how many ratings gave that many stars."""
-    return [F.count_if(F.col("rating") == stars).alias(name) for stars, name in STAR_COUNTS.items()]
+def star_counts(weight: int = 1) -> list[Column]:
+    """Aggregates ``n_1`` to ``n_5``: how many ratings gave that many stars, times ``weight``."""
+    return [
+        (F.count_if(F.col("rating") == stars) * weight).alias(name)
+        for stars, name in STAR_COUNTS.items()
+    ]
 
 
 def std_from_sums(count: Column, total: Column, squares: Column) -> Column:
@@ -30,8 +31,9 @@ def rating_std() -> Column:
     return std_from_sums(F.count(stars), F.sum(stars), F.sum(stars * stars))
 
 
-def histogram_statistics(counts: Mapping[int, Column]) -> dict[str, Column]:
-    """Count, mean, sample deviation and extremes, from the number of ratings per star value."""
+def histogram_statistics() -> dict[str, Column]:
+    """Count, mean, sample deviation and extremes, from the columns ``n_1`` to ``n_5``."""
+    counts = {stars: F.col(name) for stars, name in STAR_COUNTS.items()}
     count, total, squares = (
         sum(n * stars**power for stars, n in counts.items()) for power in range(3)
     )

@@ -10,20 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dot(left: str, right: str, length: int) -> Column:
+def dot(left: str, right: str) -> Column:
     """Dot product of two array columns in double precision, null if either is null.
 
-    The terms are written out because higher-order array functions leave generated code.
+    Writing the terms out would be slower: the generated method grows too long for the JIT compiler.
     """
-    return F.expr(_balanced_sum([f"double({left}[{i}]) * {right}[{i}]" for i in range(length)]))
+    products = f"zip_with({left}, {right}, (x, y) -> double(x) * y)"
+    return F.expr(f"aggregate({products}, 0D, (total, term) -> total + term)")
 
 
-def _balanced_sum(terms: list[str]) -> str:
-    """Add SQL terms as a shallow tree, which long vectors cannot make too deep to analyse."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"
+def norm(vector: str) -> Column:
+    """The Euclidean length of an array column."""
+    return F.sqrt(dot(vector, vector))
 
 
 def sum_arrays(column: str) -> Column:

@@ -25,9 +25,10 @@ from starloom.operators.skew import attach
 from starloom.sources.workspace import materialize, scratch_path
 
 RATINGS_PER_SLOT = 1_000_000
-RATINGS_PER_BLOCK = 2_000_000
+_RATINGS_PER_TASK = 8_000_000
+_VECTORS_PER_TASK = 2_000_000
 _SMALL_BLOCK = 20_000
-_USUAL_BLOCKS = 8
+_BLOCK_STEP = 8
 # MLlib keeps an index for every pair of blocks.
 _MAX_BLOCKS = 20_000
 _SLOTS = range(-(2**31), 2**31)
@@ -40,13 +41,14 @@ class AlsTrainer:
     def __init__(self, ratings: DataFrame, blocks: int | None = None):
         self._ratings = ratings
         members = materialize(activity(ratings))
-        twice_the_count, self._mean, lowest_id, highest_id, self._busiest = members.agg(
+        n_vectors, twice_the_count, self._mean, lowest_id, highest_id, self._busiest = members.agg(
+            F.count("*"),
             F.zeroifnull(F.sum("n_ratings")),
             F.sum("total") / F.sum("n_ratings"),
             *[F.zeroifnull(value) for value in (F.min("id"), F.max("id"), F.max("n_ratings"))],
         ).first()
         self._n_train = twice_the_count // 2
-        self._blocks = blocks or _block_count(self._n_train)
+        self._blocks = blocks or _block_count(self._n_train, n_vectors)
 
         ids_fit = lowest_id in _SLOTS and highest_id in _SLOTS
         if ids_fit and self._busiest <= RATINGS_PER_SLOT and self._spreads_evenly(members):
@@ -103,9 +105,13 @@ def train_als(
     return AlsTrainer(ratings, settings.blocks).fit(settings, path)
 
 
-def _block_count(n_ratings: int) -> int:
-    usual = min(n_ratings // _SMALL_BLOCK + 1, _USUAL_BLOCKS)
-    return min(max(usual, math.ceil(n_ratings / RATINGS_PER_BLOCK)), _MAX_BLOCKS)
+def _block_count(n_ratings: int, n_vectors: int) -> int:
+    """As few blocks as memory allows, since each vector is sent to every block that needs it."""
+    if n_ratings < _BLOCK_STEP * _SMALL_BLOCK:
+        return n_ratings // _SMALL_BLOCK + 1
+    # A task holds one vector per rating at worst, unless there are too few vectors for that.
+    per_block = _RATINGS_PER_TASK if n_vectors <= _VECTORS_PER_TASK else _VECTORS_PER_TASK
+    return min(_BLOCK_STEP * math.ceil(n_ratings / per_block / _BLOCK_STEP), _MAX_BLOCKS)
 
 
 def _assign_slots(members: DataFrame) -> dict[str, DataFrame]:

@@ -82,7 +82,7 @@ def score_pairs(model: FactorModel, pairs: DataFrame, drop_cold: bool = True) ->
         "user_id": model.users.selectExpr("user_id", "factors AS _user"),
         "movie_id": model.movies.selectExpr("movie_id", "factors AS _movie"),
     }
-    prediction = dot("_user", "_movie", model.settings.rank).alias("prediction")
+    prediction = dot("_user", "_movie").alias("prediction")
     with_factors = attach(pairs, lookups, "inner" if drop_cold else "left")
     return with_factors.select(*pairs.columns, prediction)
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.stats import STAR_COUNTS, clip_to_stars, histogram_statistics
+from starloom.functions.vectors import dot
 from starloom.operators.catalog import one_row_per_movie
 from starloom.operators.features import global_mean, tally
 from starloom.operators.skew import attach
@@ -18,6 +21,7 @@ from starloom.sources.workspace import materialize
 # A mean enters once per damping, so the regression can choose how far to trust few ratings.
 _DAMPINGS = (1.0, 5.0, 25.0)
 _RIDGE = 1e-3
+_NOTHING = 0
 _SIDES = ("movie", "user")
 
 
@@ -29,63 +33,76 @@ class FeatureRegression:
     """
 
     def __init__(self, training: DataFrame, movies: DataFrame):
-        by_movie, by_user, mean = run_together(
+        mean = global_mean(training)
+        self.intercept = sum(STARS) / len(STARS) if mean is None else mean
+        features = _side_features(self.intercept)
+        self.weights = dict.fromkeys(
+            [*(f"{side}_{name}" for side in _SIDES for name in features), "year", "has_year"], 0.0
+        )
+        tables = run_together(
             training.sparkSession,
-            lambda: _stored_tally(training, "movie"),
-            lambda: _stored_tally(training, "user"),
-            lambda: global_mean(training),
+            *[partial(_feature_table, training, side, features) for side in _SIDES],
         )
-        years = one_row_per_movie(movies).select("movie_id", "year")
         self._lookups = {
-            "movie_id": materialize(by_movie.join(years, "movie_id", "full")),
-            "user_id": by_user,
+            "movie_id": one_row_per_movie(movies).select("movie_id", "year"),
+            **{(f"{side}_id", "left_out"): table for side, table in zip(_SIDES, tables)},
         }
-        self._mean = sum(STARS) / len(STARS) if mean is None else mean
-        self.intercept, self.weights = (self._mean, {}) if mean is None else self._fit(training)
+        self._unseen = F.lit([0.0] * len(features))
+        if mean is not None:
+            self._fit(training)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction``, which is on the rating scale and depends only on the pair."""
-        features = self._features()
-        terms = [weight * features[name] for name, weight in self.weights.items()]
-        total = sum(terms, F.lit(self.intercept))
-        linear = attach(pairs, self._lookups).withColumn("_linear", total)
-        return linear.select(*pairs.columns, clip_to_stars(F.col("_linear")).alias("prediction"))
-
-    def _fit(self, training: DataFrame) -> tuple[float, dict[str, float]]:
-        without_own = {
-            f"{side}_{name}": F.col(f"{side}_{name}") - (F.col("rating") == stars).cast("int")
-            for side in _SIDES
-            for stars, name in STAR_COUNTS.items()
-        }
-        features = self._features()
-        rows = attach(training, self._lookups).withColumns(without_own)
-        rows = rows.select("rating", array_to_vector(F.array(*features.values())).alias("features"))
-        fitted = LinearRegression(labelCol="rating", regParam=_RIDGE).fit(rows)
-        return fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist()))
-
-    def _features(self) -> dict[str, Column]:
-        """Every feature is 0 where it is undefined, and comes with a flag that says so."""
-        features = {"year": F.col("year") - 2000.0, "has_year": F.isnotnull("year")}
-        for side in _SIDES:
-            counts = {stars: F.col(f"{side}_{name}") for stars, name in STAR_COUNTS.items()}
-            statistics = histogram_statistics(counts)
-            count, lead = statistics["n_ratings"], statistics["mean_rating"] - self._mean
-            span = F.datediff(f"{side}_last_rating_date", f"{side}_first_rating_date")
-            own = {
-                "is_known": count > 0,
-                "has_spread": count > 1,
-                "log_count": F.log1p(count),
-                "log_span": F.log1p(span),
-                "std": statistics["std_rating"],
-                "min": statistics["min_rating"] - self._mean,
-                "max": statistics["max_rating"] - self._mean,
-                **{f"mean_{damping:g}": lead * count / (count + damping) for damping in _DAMPINGS},
-            }
-            features |= {f"{side}_{name}": value for name, value in own.items()}
-        return {name: F.zeroifnull(value.cast("double")) for name, value in features.items()}
-
-
-def _stored_tally(ratings: DataFrame, side: str) -> DataFrame:
-    counted = tally(ratings, f"{side}_id")
-    key, *measures = counted.columns
-    return materialize(counted.toDF(key, *[f"{side}_{name}" for name in measures]))
+        described = self._with_features(pairs, F.lit(_NOTHING))
+        weighted = described.withColumn("weights", F.lit(list(self.weights.values())))
+        linear = weighted.withColumn("linear", self.intercept + dot("features", "weights"))
+        return linear.select(*pairs.columns, clip_to_stars(F.col("linear")).alias("prediction"))
+
+    def _fit(self, training: DataFrame) -> None:
+        described = self._with_features(training, F.col("rating"))
+        # Stored, as MLlib would run the joins once for each of its passes.
+        rows = materialize(described.select("rating", "features"))
+        regression = LinearRegression(labelCol="rating", regParam=_RIDGE)
+        fitted = regression.fit(rows.withColumn("features", array_to_vector("features")))
+        self.intercept = fitted.intercept
+        self.weights = dict(zip(self.weights, fitted.coefficients.toArray().tolist()))
+
+    def _with_features(self, pairs: DataFrame, left_out: Column) -> DataFrame:
+        """Add the array ``features``, in the order of ``weights``."""
+        sides = [F.coalesce(f"{side}_features", self._unseen) for side in _SIDES]
+        year = F.array(F.zeroifnull(F.col("year") - 2000.0), F.isnotnull("year").cast("double"))
+        joined = attach(pairs.withColumn("left_out", left_out.cast("int")), self._lookups)
+        return joined.withColumn("features", F.concat(*sides, year))
+
+
+def _side_features(mean: float) -> dict[str, Column]:
+    """Features of a movie's or user's statistics. Each is 0 where undefined, and flags say when."""
+    count, lead = F.col("n_ratings"), F.col("mean_rating") - mean
+    features = {
+        "is_known": count > 0,
+        "has_spread": count > 1,
+        "log_count": F.log1p(count),
+        "log_span": F.log1p(F.datediff("last_rating_date", "first_rating_date")),
+        "std": F.col("std_rating"),
+        "min": F.col("min_rating") - mean,
+        "max": F.col("max_rating") - mean,
+        **{f"mean_{damping:g}": lead * count / (count + damping) for damping in _DAMPINGS},
+    }
+    return {name: F.zeroifnull(value.cast("double")) for name, value in features.items()}
+
+
+def _feature_table(ratings: DataFrame, side: str, features: dict[str, Column]) -> DataFrame:
+    """Each id's features with nothing ``left_out``, and without one rating of each of its stars."""
+    left_out = F.col("left_out")
+    counts = {
+        stars: F.col(name) - (left_out == stars).cast("int") for stars, name in STAR_COUNTS.items()
+    }
+    variants = (
+        tally(ratings, f"{side}_id")
+        .withColumn("left_out", F.explode(F.lit([_NOTHING, *STARS])))
+        .withColumns({STAR_COUNTS[stars]: count for stars, count in counts.items()})
+        .where(F.least(*STAR_COUNTS.values()) >= 0)
+    )
+    described = variants.withColumns(histogram_statistics())
+    vector = F.array(*features.values()).alias(f"{side}_features")
+    return materialize(described.select(f"{side}_id", "left_out", vector))

@@ -35,12 +35,13 @@ def suspicious_raters(ratings: DataFrame, constant_from: int, bulk_from: int) ->
         F.min("rating").alias("lowest"),
         F.max("rating").alias("highest"),
     )
-    busiest_then_earliest = F.struct((-F.col("n")).alias("fewer"), "date")
+    # One number instead of a struct, which would make the aggregate sort. Dates span under 2**22.
+    busiest_then_earliest = F.col("n") * 2**22 - F.unix_date("date")
     all_equal = F.min("lowest") == F.max("highest")
     users = days.groupBy("user_id").agg(
         F.sum("n").alias("n_ratings"),
         (F.sum("total") / F.sum("n")).alias("mean_rating"),
-        F.min_by("date", busiest_then_earliest).alias("peak_date"),
+        F.max_by("date", busiest_then_earliest).alias("peak_date"),
         F.max("n").alias("peak_ratings"),
         ((F.sum("n") >= constant_from) & all_equal).alias("is_constant"),
         (F.max("n") >= bulk_from).alias("is_bulk"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.stats import STAR_COUNTS, histogram_statistics, rating_std
+from starloom.functions.stats import STAR_COUNTS, histogram_statistics, rating_std, star_counts
 from starloom.operators.catalog import one_row_per_movie
 from starloom.operators.cleaning import coerce_dates
 from starloom.operators.projection import both_sides, union_all
@@ -48,11 +48,7 @@ def tally(ratings: DataFrame, key: str, weight: int = 1) -> DataFrame:
 
     A ``weight`` of -1 makes a tally that takes ratings back, for when their stars are corrected.
     """
-    counts = [
-        (F.count_if(F.col("rating") == stars) * weight).alias(name)
-        for stars, name in STAR_COUNTS.items()
-    ]
-    return ratings.groupBy(key).agg(*counts, *_date_range("date", "date"))
+    return ratings.groupBy(key).agg(*star_counts(weight), *_date_range("date", "date"))
 
 
 def merge_tallies(key: str, *tallies: DataFrame, also_sum: tuple[str, ...] = ()) -> DataFrame:
@@ -60,8 +56,7 @@ def merge_tallies(key: str, *tallies: DataFrame, also_sum: tuple[str, ...] = ())
     sums = [F.sum(name).alias(name) for name in (*STAR_COUNTS.values(), *also_sum)]
     dates = _date_range("first_rating_date", "last_rating_date")
     merged = union_all(*tallies).groupBy(key).agg(*sums, *dates)
-    counts = {stars: F.col(name) for stars, name in STAR_COUNTS.items()}
-    return merged.withColumns(histogram_statistics(counts))
+    return merged.withColumns(histogram_statistics())
 
 
 def enrich_requests(requests: DataFrame, training: DataFrame, movies: DataFrame) -> DataFrame:

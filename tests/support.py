@@ -52,6 +52,7 @@ SMALL_LIMITS = {
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.crossJoin.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "Pacific/Kiritimati",
 }
@@ -71,7 +72,7 @@ def settings(spark, values):
 
 @contextmanager
 def as_if_large(spark):
-    """No automatic broadcasts, hot keys everywhere, several partitions, and a far time zone."""
+    """No automatic broadcasts or cross joins, hot keys everywhere, and a far time zone."""
     with pytest.MonkeyPatch.context() as patch, settings(spark, CLUSTER_LIKE):
         for name, value in SMALL_LIMITS.items():
             patch.setattr(name, value)
@@ -117,9 +118,9 @@ def tuples(df, *columns):
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
-def physical_plan(df) -> str:
+def physical_plan(df, mode="simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
+        df.explain(mode)
     return printed.getvalue()
 
 
