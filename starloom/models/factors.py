@@ -24,13 +24,17 @@ _DESCRIPTION = "model.json"
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``users`` and ``movies`` each have their id, ``n_ratings`` and ``factors``."""
+    """``users`` and ``movies`` each have their id, ``n_ratings`` and ``factors``.
+
+    ``path`` is where the model is saved, if it is.
+    """
 
     users: DataFrame
     movies: DataFrame
     settings: AlsSettings
     global_mean: float | None
     n_train: int
+    path: str | None = None
 
     def save(self, path: str) -> FactorModel:
         """Replace the model at ``path`` and return the stored copy.
@@ -47,7 +51,7 @@ class FactorModel:
         )
         facts = {"global_mean": self.global_mean, "n_train": self.n_train}
         write_json(spark, description, {"settings": asdict(self.settings), **facts})
-        return replace(self, users=users, movies=movies)
+        return replace(self, users=users, movies=movies, path=path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
@@ -60,17 +64,16 @@ class FactorModel:
             return reader.parquet(table_path(path, f"{side}_factors"))
 
         settings = AlsSettings(**description.pop("settings"))
-        return cls(factors("user"), factors("movie"), settings, **description)
+        return cls(factors("user"), factors("movie"), settings, **description, path=path)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         return read_json(spark, posixpath.join(path, _DESCRIPTION)) is not None
 
-
-def add_users(path: str, users: DataFrame) -> None:
-    """Append the factors of users that the model saved at ``path`` does not have yet."""
-    stored = users.select("user_id", "n_ratings", "factors")
-    stored.write.mode("append").parquet(table_path(path, "user_factors"))
+    def add_users(self, users: DataFrame) -> None:
+        """Append new users' factors to the saved model. Load it again to see them."""
+        stored = users.select(*self.users.columns)
+        stored.write.mode("append").parquet(table_path(self.path, "user_factors"))
 
 
 def score_pairs(model: FactorModel, pairs: DataFrame, drop_cold: bool = True) -> DataFrame:

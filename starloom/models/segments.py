@@ -15,7 +15,9 @@ def find_centres(model: FactorModel, segments: int) -> np.ndarray:
     if not model.n_train:
         return np.zeros((0, model.settings.rank))
     points = model.users.select(array_to_vector("factors").alias("features"))
-    return np.array(KMeans(k=segments, seed=model.settings.seed).fit(points).clusterCenters())
+    # MLlib's other solver fails when there are fewer distinct points than centres.
+    k_means = KMeans(k=segments, seed=model.settings.seed, solver="row")
+    return np.array(k_means.fit(points).clusterCenters())
 
 
 def assign_segments(users: DataFrame, centres: np.ndarray) -> DataFrame:

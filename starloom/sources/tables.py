@@ -52,7 +52,10 @@ def read_table(
 
 def read_declared(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read a table that is known to have ``schema``, without a job to inspect its files."""
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No table at {path}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

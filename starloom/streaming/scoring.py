@@ -19,14 +19,13 @@ def stream_score_requests(
 ) -> DataFrame:
     """Append a prediction for each arriving request to ``scored_requests``.
 
-    The model is saved before the stream starts, and a restarted job loads that same model. Unseen
+    A new model is saved before the stream starts, and a restarted job loads it again. Unseen
     users and movies get the training mean.
     """
     job = StreamJob(spark, out_dir, pace)
-    if FactorModel.is_saved(spark, model.path(job)):
-        saved = FactorModel.load(spark, model.path(job))
-    else:
-        saved = model.get(open_dataset(spark, data_dir), job)
+    if not model.model_dir and FactorModel.is_saved(spark, job.path("model")):
+        model = ModelChoice(job.path("model"))
+    saved = model.get(open_dataset(spark, data_dir), job)
     table = job.versioned("scored_requests", schema=schemas.SCORED_REQUESTS)
 
     def append(requests: DataFrame, batch: int) -> None:
