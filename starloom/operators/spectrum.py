@@ -95,7 +95,7 @@ class _TableBasis:
     def __init__(self, cells: DataFrame, width: int, seed: int):
         self._cells_of = {key: SkewJoin(cells, key) for key in PAIR}
         noise = ", ".join(f"xxhash64({seed}, {n}, movie_id) / {2.0**63}" for n in range(width))
-        movies = cells.select("movie_id").distinct()
+        movies = cells.select("movie_id").distinct().repartition(tasks_for(cells), "movie_id")
         self._table = materialize(movies.selectExpr("movie_id", f"array({noise}) AS vectors"))
         self._size, self._width = 0, width
 

@@ -93,7 +93,7 @@ class Output:
     def versioned(
         self, name: str, keys: Sequence[str] = (), schema: StructType | None = None
     ) -> VersionedTable:
-        """Open a table here that is updated in place of being replaced."""
+        """Open a table here that is updated commit by commit."""
         return VersionedTable(self.spark, self.path(name), keys, schema)
 
     def report(self, name: str, **figures: Any) -> None:
