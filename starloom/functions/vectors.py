@@ -68,16 +68,25 @@ def map_batches(
     return df.mapInArrow(apply, schema)
 
 
-def gram_matrix(df: DataFrame, column: str, length: int) -> np.ndarray:
-    """The sum of the outer products of an array column with itself: ``length`` by ``length``."""
+def gram_matrix(
+    df: DataFrame,
+    column: str,
+    length: int,
+    expand: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> np.ndarray:
+    """The sum of the outer products of an array column with itself.
+
+    With ``expand``, each block of arrays is first turned into as many longer ones.
+    """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((length, length))
+        width = expand(np.empty((0, length))).shape[1]
+        total = np.zeros((width, width))
         for batch in batches:
-            rows = to_matrix(batch[column], length)
+            rows = expand(to_matrix(batch[column], length))
             total += rows.T @ rows
-        yield pa.record_batch({"row": np.arange(length), "cells": from_matrix(total)})
+        yield pa.record_batch({"row": np.arange(width), "cells": from_matrix(total)})
 
     partial = df.select(column).mapInArrow(add_up, "row bigint, cells array<double>")
     rows = partial.groupBy("row").agg(sum_arrays("cells").alias("cells")).toArrow()
-    return to_matrix(rows.sort_by("row")["cells"], length)
+    return to_matrix(rows.sort_by("row")["cells"], rows.num_rows)

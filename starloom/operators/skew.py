@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import estimated_bytes, max_tasks, tasks_for
@@ -14,13 +14,50 @@ from starloom.sources.workspace import materialize
 Keys = str | tuple[str, ...]
 
 ROWS_PER_SLICE = 100_000
-# Bounds the broadcast list of hot keys. A key that misses it holds under 1/100,000 of the rows,
-# and is joined unsalted.
-MAX_HOT_KEYS = 100_000
+# Hot keys are listed by a hash with this many values, which bounds the broadcast of that list.
+KEY_BUCKETS = 1 << 20
 # With a few slices per task, hashing them to tasks comes out about even.
 _SLICES_PER_TASK = 4
 
 
+class HotKeys:
+    """How many slices each key of ``rows`` needs. Keys are counted once, when first needed.
+
+    Keys that share a hash bucket get the slices of the hottest among them. So every hot key is
+    sliced, however many there are.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Keys, rows_per_slice: int | None = None):
+        self.keys = [keys] if isinstance(keys, str) else list(keys)
+        self._rows = rows
+        self._rows_per_slice = rows_per_slice or ROWS_PER_SLICE
+
+    def __bool__(self) -> bool:
+        return self._buckets is not None
+
+    def with_slices(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the number of slices of each row's key to a table that has the same key columns."""
+        one = F.lit(1).cast("bigint")
+        if not self:
+            return df.withColumn(name, one)
+        buckets = F.broadcast(self._buckets.toDF("_bucket", name))
+        looked_up = self._with_bucket(df).join(buckets, "_bucket", "left")
+        return looked_up.drop("_bucket").withColumn(name, F.coalesce(name, one))
+
+    def _with_bucket(self, df: DataFrame) -> DataFrame:
+        typed = [F.col(key).try_cast(self._rows.schema[key].dataType) for key in self.keys]
+        return df.withColumn("_bucket", F.pmod(F.xxhash64(*typed), F.lit(KEY_BUCKETS)))
+
+    @cached_property
+    def _buckets(self) -> DataFrame | None:
+        spark = self._rows.sparkSession
+        wanted = F.ceil(F.max("count") / self._rows_per_slice)
+        slices = F.least(wanted, F.lit(_SLICES_PER_TASK * max_tasks(spark)))
+        hot = self._rows.groupBy(*self.keys).count().where(F.col("count") > self._rows_per_slice)
+        buckets = self._with_bucket(hot).groupBy("_bucket").agg(slices.alias("_slices")).toArrow()
+        return spark.createDataFrame(buckets) if buckets.num_rows else None
+
+
 class SkewJoin:
     """Joins lookup tables onto a large table by ``keys``.
 
@@ -34,15 +71,15 @@ class SkewJoin:
 
     def __init__(self, rows: DataFrame, keys: Keys, rows_per_slice: int | None = None):
         self._rows = rows
-        self._keys = [keys] if isinstance(keys, str) else list(keys)
-        self._rows_per_slice = rows_per_slice or ROWS_PER_SLICE
+        self._hot_keys = HotKeys(rows, keys, rows_per_slice)
+        self._keys = self._hot_keys.keys
 
     def join(
         self, lookup: DataFrame, how: str = "inner", rows: DataFrame | None = None
     ) -> DataFrame:
         """An inner, left, semi or anti join. ``rows`` may be derived from the counted table."""
         rows = self._rows if rows is None else rows
-        if will_broadcast(lookup) or self._hot_keys is None:
+        if will_broadcast(lookup) or not self._hot_keys:
             return rows.join(lookup, self._keys, how)
         return self._salted_join(rows, lookup, how)
 
@@ -52,47 +89,24 @@ class SkewJoin:
         Its cost lies in its output, so both sides are shuffled and salted however small they are.
         """
         other = other.hint("merge")
-        if self._hot_keys is None:
+        if not self._hot_keys:
             return self._rows.join(other, self._keys)
         return self._salted_join(self._rows, other, "inner")
 
     def salted(self, rows: DataFrame) -> DataFrame:
         """Add ``_salt``, the slice of its key that each row falls in."""
-        table, slices = self._with_slices(rows)
-        return table.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), slices).alias("_salt"))
+        salt = F.pmod(F.xxhash64(*rows.columns), "_slices").alias("_salt")
+        return self._hot_keys.with_slices(rows, "_slices").select(*rows.columns, salt)
 
     def copied(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row for every ``_salt`` of its key."""
-        table, slices = self._with_slices(lookup)
-        salts = F.explode(F.sequence(F.lit(0), slices - 1))
-        return table.select(*lookup.columns, salts.alias("_salt"))
+        salts = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_salt")
+        return self._hot_keys.with_slices(lookup, "_slices").select(*lookup.columns, salts)
 
     def _salted_join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         on = [*self._keys, "_salt"]
         return self.salted(rows).join(self.copied(lookup), on, how).drop("_salt")
 
-    def _with_slices(self, df: DataFrame) -> tuple[DataFrame, Column]:
-        one = F.lit(1).cast("bigint")
-        if self._hot_keys is None:
-            return df, one
-        return df.join(F.broadcast(self._hot_keys), self._keys, "left"), F.coalesce("_slices", one)
-
-    @cached_property
-    def _hot_keys(self) -> DataFrame | None:
-        spark = self._rows.sparkSession
-        wanted = F.ceil(F.col("count") / self._rows_per_slice)
-        slices = F.least(wanted, F.lit(_SLICES_PER_TASK * max_tasks(spark)))
-        hot = (
-            self._rows.groupBy(*self._keys)
-            .count()
-            .where(F.col("count") > self._rows_per_slice)
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
-            .select(*self._keys, slices.alias("_slices"))
-            .toArrow()
-        )
-        return spark.createDataFrame(hot) if hot.num_rows else None
-
 
 class ResidentRows:
     """A stored table kept partitioned and sorted by a salted ``key`` during a ``with`` block.

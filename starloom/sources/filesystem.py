@@ -131,6 +131,18 @@ class TemporaryFolder:
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
+        self._given_out: set[str] = set()
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        path = posixpath.join(self.path, uuid4().hex)
+        self._given_out.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove early what was written to a :meth:`new_path`. Any other path is a KeyError."""
+        self._given_out.remove(path)
+        self._system.delete(self._location.suffix(path.removeprefix(self.path)), True)
 
     def __enter__(self) -> TemporaryFolder:
         return self

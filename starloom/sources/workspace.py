@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import posixpath
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from threading import RLock
-from uuid import uuid4
+from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from starloom.sources.filesystem import TemporaryFolder
 _LOCK = RLock()
 _application_scratch: dict[str, TemporaryFolder] = {}
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
+_scratch_tables: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,14 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in shared storage for data that is not needed once the application ends."""
-    scratch = _scoped_scratch.get()
-    if scratch is None:
-        with _LOCK:
-            parent = shared_folder(spark)
-            if parent not in _application_scratch:
-                _application_scratch[parent] = TemporaryFolder(spark, parent)
-            scratch = _application_scratch[parent]
-    return posixpath.join(scratch.path, uuid4().hex)
+    return _scratch_folder(spark).new_path()
 
 
 @contextmanager
@@ -68,12 +63,57 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     for choosing joins.
     """
     spark = spark or df.sparkSession
-    path = scratch_path(spark)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, spark, _scratch_folder(spark))
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once no plan will read them again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        with _LOCK:
+            scratch, path = _scratch_tables.pop(table, (None, None))
+        if scratch:
+            scratch.remove(path)
+
+
+def frees_scratch(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store its result and remove all other scratch data that it made.
+
+    Its first argument must be a DataFrame or a session.
+    """
+
+    @wraps(function)
+    def tidied(first: DataFrame | SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        outside = _scratch_folder(spark)
+        with scratch_scope(spark):
+            return _store(function(first, *arguments, **options), spark, outside)
+
+    return tidied
 
 
 def pin(df: DataFrame) -> DataFrame:
     """Checkpoint ``df``, fixing which partition each row is in and its place there."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _store(df: DataFrame, spark: SparkSession, scratch: TemporaryFolder) -> DataFrame:
+    path = scratch.new_path()
+    df.write.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    with _LOCK:
+        _scratch_tables[table] = scratch, path
+    return table
+
+
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    if scoped := _scoped_scratch.get():
+        return scoped
+    with _LOCK:
+        parent = shared_folder(spark)
+        if parent not in _application_scratch:
+            _application_scratch[parent] = TemporaryFolder(spark, parent)
+        return _application_scratch[parent]

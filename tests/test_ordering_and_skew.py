@@ -67,11 +67,14 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, skewed, how):
-    lookup = frame(spark, [(0, "a"), (0, "b"), (9, "c"), (None, "d")], "key bigint, value string")
+    lookup = frame(spark, [(0, "a"), (0, "b"), (9, "c"), (None, "d")], "key int, value string")
     assert tuples(attach(skewed, {"key": lookup}, how)) == tuples(skewed.join(lookup, "key", how))
 
 
-def test_salting_spreads_hot_keys_over_tasks(spark, skewed):
+@pytest.mark.parametrize("buckets", [1, 1 << 20])
+def test_salting_spreads_every_hot_key_over_tasks(spark, skewed, monkeypatch, buckets):
+    monkeypatch.setattr("starloom.operators.skew.KEY_BUCKETS", buckets)
+
     def fullest_task(df):
         return max(count for _, count in df.groupBy(F.spark_partition_id()).count().collect())
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from starloom.sources import filesystem
 from starloom.sources.csv_files import restore_order, write_predictions
 from starloom.sources.versioned import VersionedTable
-from starloom.sources.workspace import materialize, scratch_scope, shared_folder
+from starloom.sources.workspace import (
+    frees_scratch,
+    materialize,
+    release,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support import as_if_large, frame, tuples
 
 PREDICTIONS = "seq bigint, movie_id bigint, user_id bigint, pred_rating double"
@@ -41,6 +47,27 @@ def test_a_scope_removes_only_its_own_scratch(spark):
     assert outside.count() == 3
 
 
+def test_only_scratch_tables_can_be_released(spark, out_dir):
+    spark.range(3).write.parquet(out_dir)
+    published, scratch = spark.read.parquet(out_dir), materialize(spark.range(3))
+    files = [first_file(published), first_file(scratch)]
+    release(published, scratch, scratch)
+    assert [file.exists() for file in files] == [True, False]
+
+
+def test_a_tidy_function_leaves_only_its_result(spark):
+    steps = []
+
+    @frees_scratch
+    def doubled(df):
+        stored = materialize(df)
+        steps.append(first_file(stored))
+        return stored.selectExpr("2 * id AS id")
+
+    assert tuples(doubled(spark.range(2))) == [(0,), (2,)]
+    assert not steps[0].exists()
+
+
 @pytest.fixture(params=["copying", "linking"])
 def either_file_system(request, monkeypatch):
     """Without its checksum layer, the local file system joins files by the same call as HDFS."""
