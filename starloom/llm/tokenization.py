@@ -38,7 +38,12 @@ class BatchEncoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core. The library would start a thread per core of the machine, and give
+        # each a word cache that outlives the tokenizer.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
