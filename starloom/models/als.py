@@ -1,22 +1,19 @@
 """Fitting the factor model with MLlib's alternating least squares.
 
-MLlib takes 32-bit ids, assigns them to blocks by remainder, and puts all ratings of one id in one
-task. Ids that suit this are passed as they are. Otherwise they are renumbered into *slots*, and an
-id with very many ratings gets several slots, each with a random share of them. Afterwards its one
-vector is solved exactly from all its ratings.
+The fit depends on the ratings and the settings, never on their size or on the cluster. MLlib takes
+32-bit ids, called *slots* here. An id that fits is its own slot, and the wider ids, in ascending
+order, take the lowest slots that are left.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import replace
+import logging
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.models.factors import FactorModel
-from starloom.models.least_squares import solve_factors
 from starloom.models.settings import AlsSettings
 from starloom.operators.features import activity
 from starloom.operators.ordering import with_row_id
@@ -24,67 +21,58 @@ from starloom.operators.projection import one_side
 from starloom.operators.skew import attach
 from starloom.sources.workspace import materialize, scratch_path
 
-RATINGS_PER_SLOT = 1_000_000
-_RATINGS_PER_TASK = 8_000_000
-_VECTORS_PER_TASK = 2_000_000
-_SMALL_BLOCK = 20_000
-_BLOCK_STEP = 8
-# MLlib keeps an index for every pair of blocks.
-_MAX_BLOCKS = 20_000
+log = logging.getLogger(__name__)
+
+_ADVISED_RATINGS_PER_BLOCK = 10_000_000
 _SLOTS = range(-(2**31), 2**31)
-_OTHER_SIDE = {"movie": "user", "user": "movie"}
+_SIDES = ("user", "movie")
 
 
 class AlsTrainer:
-    """Prepares a stored table of ratings once, for any number of fits with the same ``blocks``."""
+    """Prepares a stored table of ratings once, for any number of fits."""
 
-    def __init__(self, ratings: DataFrame, blocks: int | None = None):
-        self._ratings = ratings
-        members = materialize(activity(ratings))
-        n_vectors, twice_the_count, self._mean, lowest_id, highest_id, self._busiest = members.agg(
-            F.count("*"),
+    def __init__(self, ratings: DataFrame):
+        self._members = materialize(activity(ratings))
+        is_wide = ~F.col("id").between(_SLOTS[0], _SLOTS[-1])
+        twice_the_count, self._mean, wide_sides = self._members.agg(
             F.zeroifnull(F.sum("n_ratings")),
             F.sum("total") / F.sum("n_ratings"),
-            *[F.zeroifnull(value) for value in (F.min("id"), F.max("id"), F.max("n_ratings"))],
+            F.collect_set(F.when(is_wide, F.col("side"))),
         ).first()
         self._n_train = twice_the_count // 2
-        self._blocks = blocks or _block_count(self._n_train, n_vectors)
-
-        ids_fit = lowest_id in _SLOTS and highest_id in _SLOTS
-        if ids_fit and self._busiest <= RATINGS_PER_SLOT and self._spreads_evenly(members):
-            slots = members.withColumn("slot", F.col("id"))
-            self._slots = {side: one_side(slots, side) for side in _OTHER_SIDE}
-            self._slotted = ratings.selectExpr("user_id AS user", "movie_id AS item", "rating")
-        else:
-            self._slots = _assign_slots(members)
-            self._slotted = _renumber(ratings, self._slots)
+        self._moved = {side: _free_slots(self._members, side) for side in wide_sides}
+        slotted = self._with_slots(ratings, *_SIDES).select(*_SIDES, "rating")
+        # MLlib reads its input twice, and would run the joins twice.
+        self._slotted = materialize(slotted) if self._moved else slotted
 
     def fit(self, settings: AlsSettings = AlsSettings(), path: str | None = None) -> FactorModel:
         """Fit a model and store it at ``path``, or in scratch space."""
-        spark = self._ratings.sparkSession
-        settings = replace(settings, blocks=self._blocks)
-        tables = {
-            side: vectors.toDF("slot", "factors")
-            .join(self._slots[side], "slot")
+        if self._n_train > settings.blocks * _ADVISED_RATINGS_PER_BLOCK:
+            log.warning("%d blocks are too few for %d ratings", settings.blocks, self._n_train)
+        users, movies = (
+            self._with_slots(one_side(self._members, side), side)
+            .join(vectors.toDF(side, "factors"), side)
             .select(f"{side}_id", "n_ratings", "factors")
-            for side, vectors in self._fit_slots(settings).items()
-        }
-        model = FactorModel(tables["user"], tables["movie"], settings, self._mean, self._n_train)
-        if self._busiest > RATINGS_PER_SLOT:
-            model = _merge_shares(model.save(scratch_path(spark)), self._ratings)
-        return model.save(path or scratch_path(spark))
-
-    def _spreads_evenly(self, members: DataFrame) -> bool:
-        """Ids in steps of ten, say, would leave most blocks empty."""
-        blocks = members.groupBy("side", F.pmod("id", F.lit(self._blocks)))
-        fullest = blocks.agg(F.sum("n_ratings").alias("load")).agg(F.max("load")).first()[0]
-        return (fullest or 0) <= self._busiest + 1.5 * self._n_train / self._blocks
-
-    def _fit_slots(self, settings: AlsSettings) -> dict[str, DataFrame]:
+            for side, vectors in zip(_SIDES, self._fit_slots(settings))
+        )
+        model = FactorModel(users, movies, settings, self._mean, self._n_train)
+        return model.save(path or scratch_path(users.sparkSession))
+
+    def _with_slots(self, df: DataFrame, *sides: str) -> DataFrame:
+        """Add each side's slot, in a column named after the side."""
+        moved = {side: table for side, table in self._moved.items() if side in sides}
+        looked_up = attach(df, {f"{side}_id": table for side, table in moved.items()})
+        for side in sides:
+            slot = F.coalesce(side, f"{side}_id") if side in moved else F.col(f"{side}_id")
+            looked_up = looked_up.withColumn(side, slot.cast("int"))
+        return looked_up
+
+    def _fit_slots(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
         if not self._n_train:
             nothing = self._slotted.selectExpr("user", "CAST(NULL AS array<float>)")
-            return dict.fromkeys(_OTHER_SIDE, nothing)
+            return nothing, nothing
         fitted = ALS(
+            itemCol="movie",
             rank=settings.rank,
             regParam=settings.reg_param,
             maxIter=settings.max_iter,
@@ -95,63 +83,23 @@ class AlsTrainer:
             numUserBlocks=settings.blocks,
             numItemBlocks=settings.blocks,
         ).fit(settings.targets(self._slotted))
-        return {"movie": fitted.itemFactors, "user": fitted.userFactors}
+        return fitted.userFactors, fitted.itemFactors
 
 
 def train_als(
     ratings: DataFrame, settings: AlsSettings = AlsSettings(), path: str | None = None
 ) -> FactorModel:
     """Fit factors to a stored table of ratings, and save the model at ``path`` if one is given."""
-    return AlsTrainer(ratings, settings.blocks).fit(settings, path)
-
-
-def _block_count(n_ratings: int, n_vectors: int) -> int:
-    """As few blocks as memory allows, since each vector is sent to every block that needs it."""
-    if n_ratings < _BLOCK_STEP * _SMALL_BLOCK:
-        return n_ratings // _SMALL_BLOCK + 1
-    # A task holds one vector per rating at worst, unless there are too few vectors for that.
-    per_block = _RATINGS_PER_TASK if n_vectors <= _VECTORS_PER_TASK else _VECTORS_PER_TASK
-    return min(_BLOCK_STEP * math.ceil(n_ratings / per_block / _BLOCK_STEP), _MAX_BLOCKS)
-
-
-def _assign_slots(members: DataFrame) -> dict[str, DataFrame]:
-    """Each id's first ``slot`` and its number of ``shares``, which take consecutive slots.
-
-    Numbering from the busiest id down deals the load out evenly over MLlib's blocks.
-    """
-    shares = members.withColumn("shares", F.ceil(F.col("n_ratings") / RATINGS_PER_SLOT))
-    shares = shares.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    numbered = with_row_id(shares, ["side", F.desc("n_ratings"), "id", "share"], "slot")
-    too_many = F.raise_error(f"MLlib cannot fit more than {len(_SLOTS)} users and movies")
-    slot = F.when(F.col("slot") < len(_SLOTS), F.col("slot") + _SLOTS.start).otherwise(too_many)
-    firsts = numbered.withColumn("slot", slot).where("share = 0")
-    return {side: materialize(one_side(firsts, side)) for side in _OTHER_SIDE}
-
-
-def _renumber(ratings: DataFrame, slots: dict[str, DataFrame]) -> DataFrame:
-    """The ratings by slot. They are stored, as MLlib would run the joins twice."""
-
-    def slot(side: str) -> Column:
-        return F.expr(f"int({side}.slot + pmod(xxhash64({_OTHER_SIDE[side]}_id), {side}.shares))")
-
-    lookups = {
-        f"{side}_id": table.select(f"{side}_id", F.struct("slot", "shares").alias(side))
-        for side, table in slots.items()
-    }
-    slotted = attach(ratings, lookups, "inner")
-    columns = (slot("user").alias("user"), slot("movie").alias("item"), "rating")
-    return materialize(slotted.select(*columns))
-
-
-def _merge_shares(model: FactorModel, ratings: DataFrame) -> FactorModel:
-    """Solve the movies that had several slots from all their ratings, and then every user.
-
-    The users thus end up optimal for the final movie vectors, as they do after any ALS fit.
-    """
-    is_shared = F.col("n_ratings") > RATINGS_PER_SLOT
-    shared = materialize(model.movies.where(is_shared).select("movie_id"))
-    theirs = attach(ratings, {"movie_id": shared}, "left_semi")
-    merged = solve_factors(theirs, "movie_id", model.users, model.settings).drop("fit_rmse")
-    movies = materialize(model.movies.where(~is_shared).unionByName(merged))
-    users = solve_factors(ratings, "user_id", movies, model.settings).drop("fit_rmse")
-    return replace(model, users=users, movies=movies)
+    return AlsTrainer(ratings).fit(settings, path)
+
+
+def _free_slots(members: DataFrame, side: str) -> DataFrame:
+    """The ids of one side that do not fit 32 bits, each with a slot that no id has."""
+    ids = members.where(F.col("side") == side).select("id")
+    n_ids = ids.count()
+    if n_ids > len(_SLOTS):
+        raise ValueError(f"MLlib cannot fit more than {len(_SLOTS)} {side}s")
+    lowest = members.sparkSession.range(_SLOTS[0], _SLOTS[0] + n_ids)
+    free = with_row_id(lowest.join(ids, "id", "left_anti"), ["id"]).toDF(side, "place")
+    wide = with_row_id(ids.where(~F.col("id").between(_SLOTS[0], _SLOTS[-1])), ["id"])
+    return materialize(wide.toDF(f"{side}_id", "place").join(free, "place").drop("place"))

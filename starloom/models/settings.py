@@ -14,8 +14,9 @@ class AlsSettings:
 
     ``reg_param`` is multiplied by each vector's number of ratings. With ``implicit``, stars are
     ignored: a rated pair counts as interest with confidence 1 + ``alpha``, any other as weak
-    disinterest. ``blocks`` defaults to a number chosen from the amount of data, never from the
-    cluster, because the random start depends on it.
+    disinterest. The random start depends on ``seed`` and on ``blocks``, the number of tasks that
+    ids are dealt to by remainder. Allow a block for every ten million ratings, and take a prime
+    number of them if ids come in regular steps.
     """
 
     rank: int = 30
@@ -25,7 +26,7 @@ class AlsSettings:
     seed: int = 123
     implicit: bool = False
     alpha: float = 1.0
-    blocks: int | None = None
+    blocks: int = 10
 
     def targets(self, ratings: DataFrame) -> DataFrame:
         """The ratings as this kind of model sees them."""
