@@ -18,7 +18,7 @@ from starloom.functions.vectors import from_matrix, map_batches, min_arrays, to_
 from starloom.operators.projection import union_all
 from starloom.operators.skew import SkewJoin, attach
 from starloom.schemas import PAIR
-from starloom.sources.workspace import materialize
+from starloom.sources.workspace import frees_scratch, materialize
 
 # The chance of missing a match that lies exactly on the threshold. It falls fast above it.
 MISS_RATE = 0.005
@@ -37,9 +37,8 @@ class Banding:
     bands: int
 
     @classmethod
-    def for_users(cls, n_users: int, threshold: float) -> Banding:
-        """Longer bands for more users keep chance meetings rare; more bands keep the recall."""
-        hashes = min(max(round(math.log(max(n_users, 1), 7)), 5), 9)
+    def for_threshold(cls, threshold: float, hashes: int) -> Banding:
+        """As many bands as it takes to miss no more than ``MISS_RATE``."""
         meet = min(threshold**hashes, 0.5)
         return cls(hashes, math.ceil(math.log(MISS_RATE) / math.log1p(-meet)))
 
@@ -49,18 +48,21 @@ class Banding:
         return max(self.hashes * self.bands, _SKETCH_BITS)
 
 
+@frees_scratch
 def similar_users(
-    ratings: DataFrame, threshold: float, min_movies: int, seed: int = 123
+    ratings: DataFrame, threshold: float, min_movies: int, band_length: int = 5, seed: int = 123
 ) -> DataFrame:
     """Pairs of users with ``min_movies`` or more whose Jaccard similarity reaches ``threshold``.
 
-    Every returned pair is a true match with exact figures, and equal sets are always found.
+    Every returned pair is a true match with exact figures, and equal sets are always found. A
+    greater ``band_length`` costs more hashing and makes chance meetings rarer, at the same recall.
+    About 7 suits a million users, and 9 a hundred million.
     """
     links = materialize(ratings.select(*PAIR).distinct())
     members = _group_equal_sets(links, min_movies)
     leaders = members.where(F.col("user_id") == F.col("leader")).drop("leader")
 
-    banding = Banding.for_users(leaders.count(), threshold)
+    banding = Banding.for_threshold(threshold, band_length)
     leader_links = attach(links, {"user_id": leaders.select("user_id", "size")}, "inner")
     signatures = _signatures(leader_links, banding, seed).join(leaders, "user_id")
     candidates = _candidates(materialize(signatures), threshold)

@@ -4,8 +4,6 @@ Every pass over the ratings multiplies a whole block of vectors, so about ten pa
 one-vector method needs hundreds for, and repeated singular values are found too.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,20 +11,18 @@ from pyspark.sql import functions as F
 
 from starloom.functions.stats import constant
 from starloom.functions.vectors import from_matrix, gram_matrix, map_batches, to_matrix
-from starloom.operators.ordering import with_row_id
-from starloom.operators.skew import SkewJoin, attach
+from starloom.operators.projection import union_all
+from starloom.operators.skew import SkewJoin
 from starloom.schemas import PAIR
-from starloom.session import tasks_for
-from starloom.sources.workspace import materialize
+from starloom.sources.workspace import frees_scratch, materialize, release
 
-# Up to this many movies, vectors are broadcast (10 MB at most) and ratings are shuffled only once.
-MAX_BROADCAST_MOVIES = 50_000
 # A squared singular value is accepted once its residual proves it this close, relatively.
 TOLERANCE = 8e-4
 _SPARE_VECTORS = 14
 _NEGLIGIBLE = 1e-12
 
 
+@frees_scratch
 def singular_values(ratings: DataFrame, how_many: int, seed: int = 123) -> DataFrame:
     """The largest singular values, from stored ratings with one row per pair.
 
@@ -40,8 +36,7 @@ def singular_values(ratings: DataFrame, how_many: int, seed: int = 123) -> DataF
     squares = np.zeros(how_many)
     if not is_flat:
         cells = ratings.select(*PAIR, (F.col("rating") - mean).alias("value"))
-        kind = _BroadcastBasis if n_movies <= MAX_BROADCAST_MOVIES else _TableBasis
-        found = _leading_eigenvalues(kind(cells, how_many + _SPARE_VECTORS, seed), how_many)
+        found = _leading_eigenvalues(_Basis(cells, how_many + _SPARE_VECTORS, seed), how_many)
         squares[: len(found)] = np.where(found > _NEGLIGIBLE * found[0], found, 0.0)
     values = pa.table({"factor_no": np.arange(1, how_many + 1, dtype=np.int32), "square": squares})
     return ratings.sparkSession.createDataFrame(values).select(
@@ -51,78 +46,47 @@ def singular_values(ratings: DataFrame, how_many: int, seed: int = 123) -> DataF
     )
 
 
-class _BroadcastBasis:
-    """Basis and pending vectors as arrays, for a catalog whose size has been checked."""
-
-    def __init__(self, cells: DataFrame, width: int, seed: int):
-        ids = cells.select("movie_id").distinct()
-        movies = materialize(with_row_id(ids, ["movie_id"], "index"))
-        indexed = attach(cells, {"movie_id": movies}, "inner")
-        row = F.collect_list(F.struct(F.col("index").cast("int"), "value")).alias("row")
-        self._rows = materialize(indexed.groupBy("user_id").agg(row).select("row"))
-        self._pending = np.random.default_rng(seed).standard_normal((movies.count(), width))
-        self._basis = self._pending[:, :0]
-
-    def inner_products(self) -> np.ndarray:
-        vectors = np.hstack([self._basis, self._pending])
-        return vectors.T @ vectors
-
-    def advance(self, mix: np.ndarray) -> None:
-        block = np.hstack([self._basis, self._pending]) @ mix
-        self._basis = np.hstack([self._basis, block])
-        shared = self._rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(block.T))
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            images = np.zeros_like(shared.value)
-            for batch in batches:
-                owner = batch["row"].value_parent_indices().to_numpy()
-                index, value = (column.to_numpy() for column in batch["row"].flatten().flatten())
-                index = index.astype(np.intp)
-                for vector, image in zip(shared.value, images):
-                    per_user = np.bincount(owner, value * vector[index])
-                    image += np.bincount(index, value * per_user[owner], len(image))
-            yield pa.record_batch({"index": np.arange(images.shape[1]), "v": from_matrix(images.T)})
-
-        width = block.shape[1]
-        partial = self._rows.mapInArrow(multiply, "index bigint, v array<double>")
-        summed = partial.groupBy("index").agg(F.expr(_sums("v[{}]", width)).alias("v")).toArrow()
-        self._pending = to_matrix(summed.sort_by("index")["v"], width)
-        shared.destroy()
-
-
-class _TableBasis:
-    """The same vectors as a table with a row per movie, for a catalog of any size."""
+class _Basis:
+    """The basis and the pending vectors. Each block is stored once, with a row per movie."""
 
     def __init__(self, cells: DataFrame, width: int, seed: int):
         self._cells_of = {key: SkewJoin(cells, key) for key in PAIR}
         noise = ", ".join(f"xxhash64({seed}, {n}, movie_id) / {2.0**63}" for n in range(width))
-        movies = cells.select("movie_id").distinct().repartition(tasks_for(cells), "movie_id")
-        self._table = materialize(movies.selectExpr("movie_id", f"array({noise}) AS vectors"))
+        movies = cells.select("movie_id").distinct()
+        self._pending = materialize(movies.selectExpr("movie_id", f"array({noise}) AS v"))
+        self._blocks: list[DataFrame] = []
         self._size, self._width = 0, width
 
     def inner_products(self) -> np.ndarray:
-        return gram_matrix(self._table, "vectors", self._size + self._width)
+        return gram_matrix(self._side_by_side(), "vectors", self._size + self._width)
 
     def advance(self, mix: np.ndarray) -> None:
-        size, (length, width) = self._size, mix.shape
+        length, width = mix.shape
+
+        def combine(batch: pa.RecordBatch) -> dict:
+            combined = to_matrix(batch["vectors"], length) @ mix
+            return {"movie_id": batch["movie_id"], "v": from_matrix(combined)}
+
+        def multiply(vectors: DataFrame, key: str, other: str) -> DataFrame:
+            sums = ", ".join(f"sum(value * v[{n}])" for n in range(width))
+            products = self._cells_of[key].join(vectors).groupBy(other)
+            return materialize(products.agg(F.expr(f"array({sums}) AS v")))
 
-        def extend(batch: pa.RecordBatch) -> dict:
-            vectors = to_matrix(batch["vectors"], length)
-            basis = np.hstack([vectors[:, :size], vectors @ mix])
-            return {"movie_id": batch["movie_id"], "basis": from_matrix(basis)}
+        schema = "movie_id bigint, v array<double>"
+        self._blocks.append(materialize(map_batches(self._side_by_side(), combine, schema)))
+        per_user, superseded = multiply(self._blocks[-1], *PAIR), self._pending
+        self._pending = multiply(per_user, *reversed(PAIR))
+        release(per_user, superseded)
+        self._size, self._width = self._size + width, width
 
-        extended = map_batches(self._table, extend, "movie_id bigint, basis array<double>")
-        basis = materialize(extended)
-        image = basis.select("movie_id", F.slice("basis", size + 1, width).alias("v"))
-        for key, other in (PAIR, PAIR[::-1]):
-            products = self._cells_of[key].join(image).groupBy(other)
-            image = materialize(products.agg(F.expr(_sums("value * v[{}]", width)).alias("v")))
-        vectors = F.concat("basis", "v").alias("vectors")
-        self._table = basis.join(image, "movie_id").select("movie_id", vectors)
-        self._size, self._width = size + width, width
+    def _side_by_side(self) -> DataFrame:
+        blocks = enumerate([*self._blocks, self._pending])
+        stacked = union_all(*[block.withColumn("block", F.lit(n)) for n, block in blocks])
+        in_order = F.sort_array(F.collect_list(F.struct("block", "v")))
+        return stacked.groupBy("movie_id").agg(F.flatten(in_order["v"]).alias("vectors"))
 
 
-def _leading_eigenvalues(vectors: _BroadcastBasis | _TableBasis, how_many: int) -> np.ndarray:
+def _leading_eigenvalues(vectors: _Basis, how_many: int) -> np.ndarray:
     """Grow an orthonormal basis block by block until the leading eigenvalues of A'A are settled.
 
     ``vectors`` holds the basis and a pending block. ``advance(mix)`` adds [basis, pending] @ mix to
@@ -154,7 +118,3 @@ def _leading_eigenvalues(vectors: _BroadcastBasis | _TableBasis, how_many: int)
         normalise = axes[:, new] / np.sqrt(lengths[new])
         vectors.advance(np.vstack([-along_basis @ normalise, normalise]))
         projected = np.pad(projected, (0, new.sum()))
-
-
-def _sums(term: str, width: int) -> str:
-    return f"array({', '.join(f'sum({term.format(n)})' for n in range(width))})"

@@ -27,10 +27,14 @@ def also_liked_movies(
 
 
 def approx_similar_users(
-    spark: SparkSession, data_dir: str, threshold: float = 0.6, min_movies: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 0.6,
+    min_movies: int = 10,
+    band_length: int = 5,
 ) -> DataFrame:
     """Find users who rated nearly the same movies, as close neighbours or duplicated accounts."""
-    return similar_users(open_dataset(spark, data_dir).ratings, threshold, min_movies)
+    return similar_users(open_dataset(spark, data_dir).ratings, threshold, min_movies, band_length)
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str, min_links: int = 10) -> DataFrame:
