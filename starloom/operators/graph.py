@@ -1,41 +1,84 @@
 """The graph that links each user to the movies they rated."""
 
-from itertools import count, cycle
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.projection import stack_sides
-from starloom.operators.skew import SkewJoin, attach, sized
+from starloom.operators.projection import one_side, stack_sides, union_all
+from starloom.operators.skew import SkewJoin, attach
 from starloom.schemas import PAIR
-from starloom.sources.workspace import materialize
+from starloom.session import max_tasks
+from starloom.sources.workspace import frees_scratch, materialize, release
 
+_MAX_BUCKETS = 4_096
+_NODE = ("side", "id")
 
-def dense_core(ratings: DataFrame, min_links: int) -> DataFrame:
-    """The largest set of users and movies in which each is linked to ``min_links`` members or more.
 
-    Weak users and weak movies leave in turn. A turn only subtracts the leavers' links from the
-    other side's counts, so the links are never rewritten, nor shuffled once the leavers are few.
+class Adjacency:
+    """Every link under both its ends, in buckets so that a few nodes' links are quick to get.
+
+    ``members`` has each node's ``side``, ``id`` and ``n_links``.
     """
-    links = materialize(ratings.select(*PAIR).distinct())
-    links_of = {key: SkewJoin(links, key) for key in PAIR}
-    members = {key: links.groupBy(key).agg(F.count("*").alias("n_links")) for key in PAIR}
-    members = {key: materialize(counts) for key, counts in members.items()}
-    is_weak = F.col("n_links") < min_links
 
-    for turn, (key, other) in enumerate(cycle([PAIR[::-1], PAIR])):
-        leavers = members[key].where(is_weak).select(key)
-        if leavers.isEmpty():
-            if turn > 0:
-                return stack_sides(members["movie_id"], members["user_id"])
-            continue
-        lost = links_of[key].join(sized(leavers), "left_semi").groupBy(other).count()
-        remaining = (F.col("n_links") - F.coalesce("count", F.lit(0))).alias("n_links")
-        recounted = members[other].join(lost, other, "left").select(other, remaining)
-        members[other] = materialize(recounted)
-        members[key] = members[key].where(~is_weak)
+    def __init__(self, links: DataFrame):
+        self._n_buckets = min(max_tasks(links.sparkSession), _MAX_BUCKETS)
+        ends = links.selectExpr(
+            "stack(2, 'movie', movie_id, user_id, 'user', user_id, movie_id) AS (side, id, near)"
+        )
+        bucketed = ends.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
+        self._ends = materialize(bucketed, partition_by="bucket")
+        self._by_node = SkewJoin(self._ends, _NODE)
+        self.members = materialize(self._ends.groupBy(*_NODE).agg(F.count("*").alias("n_links")))
+        self.n_ends = self._ends.count()
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*_NODE), F.lit(self._n_buckets))
+
+    def in_buckets(self, buckets: list[int]) -> DataFrame:
+        return self._ends.where(F.col("bucket").isin(buckets)).drop("bucket")
+
+    def neighbours(self, nodes: DataFrame, buckets: list[int]) -> DataFrame:
+        """The ``side`` and ``id`` at the far end of each link of ``nodes``, given their buckets."""
+        theirs = self._by_node.join(nodes.select(*_NODE), "left_semi", self.in_buckets(buckets))
+        return theirs.selectExpr("IF(side = 'user', 'movie', 'user') AS side", "near AS id")
 
+    def shrink_to(self, nodes: DataFrame) -> "Adjacency":
+        """Replace this by the links among ``nodes``."""
+        links = self._ends.where("side = 'movie'").select("id", "near").toDF(*PAIR)
+        sides = {f"{side}_id": one_side(nodes.select(*_NODE), side) for side in ("movie", "user")}
+        smaller = Adjacency(attach(links, sides, "left_semi"))
+        release(self._ends, self.members)
+        return smaller
 
+
+@frees_scratch
+def dense_core(ratings: DataFrame, min_links: int) -> DataFrame:
+    """The largest set of users and movies in which each is linked to ``min_links`` members or more.
+
+    Weak members leave in waves. A wave reads only the buckets of those who leave, and stores only
+    the counts that have changed. Whenever half the links are gone, the rest are stored anew.
+    """
+    graph = Adjacency(ratings.select(*PAIR).distinct())
+    is_weak = F.col("n_links") < min_links
+    changed, leavers, n_gone = graph.members.limit(0), graph.members.where(is_weak), 0
+    while True:
+        buckets, n_leaving = leavers.agg(F.collect_set(graph.bucket()), F.sum("n_links")).first()
+        unchanged = graph.members.join(changed.select(*_NODE), list(_NODE), "left_anti")
+        staying = unchanged.unionByName(changed.drop("lost")).where(~is_weak)
+        if not buckets:
+            return staying
+        superseded, n_gone = changed, n_gone + 2 * n_leaving
+        if 2 * n_gone > graph.n_ends:
+            graph = graph.shrink_to(staying)
+            changed, leavers, n_gone = graph.members.limit(0), graph.members.where(is_weak), 0
+        else:
+            changed = _after_losses(graph.members, changed, graph.neighbours(leavers, buckets))
+            leavers = changed.where(is_weak & (F.col("n_links") + F.col("lost") >= min_links))
+        release(superseded)
+
+
+@frees_scratch
 def connected_components(ratings: DataFrame) -> DataFrame:
     """Every user and movie with its component, named by its least movie, and the component's size.
 
@@ -62,6 +105,14 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     return stack_sides(labelled.withColumnRenamed("node", "movie_id"), users)
 
 
+def _after_losses(members: DataFrame, changed: DataFrame, bereft: DataFrame) -> DataFrame:
+    """Take a link off each row of ``bereft``. Gives all changed counts, and what each lost."""
+    losses = bereft.groupBy(*_NODE).agg(F.count("*").alias("lost")).join(members, list(_NODE))
+    lost = F.zeroifnull(F.sum("lost"))
+    nodes = union_all(changed.drop("lost"), losses).groupBy(*_NODE)
+    return materialize(nodes.agg((F.min("n_links") - lost).alias("n_links"), lost.alias("lost")))
+
+
 def _contract(edges: DataFrame) -> DataFrame:
     """Give all connected nodes the same ``leader``, by randomised contraction.
 

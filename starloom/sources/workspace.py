@@ -56,14 +56,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_scratch.reset(token)
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``df`` once into a scratch table and read that, in ``spark`` if one is given.
 
     Besides cutting the lineage, this gives later steps column pruning and the table's true size
     for choosing joins.
     """
     spark = spark or df.sparkSession
-    return _store(df, spark, _scratch_folder(spark))
+    return _store(df, spark, _scratch_folder(spark), partition_by)
 
 
 def release(*tables: DataFrame) -> None:
@@ -100,9 +102,11 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _store(df: DataFrame, spark: SparkSession, scratch: TemporaryFolder) -> DataFrame:
+def _store(
+    df: DataFrame, spark: SparkSession, scratch: TemporaryFolder, partition_by: str | None = None
+) -> DataFrame:
     path = scratch.new_path()
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     table = spark.read.schema(df.schema).parquet(path)
     with _LOCK:
         _scratch_tables[table] = scratch, path

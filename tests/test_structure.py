@@ -1,6 +1,7 @@
 """Graph, matrix and sketch operators against brute force."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from contextlib import nullcontext
 from datetime import date
@@ -14,7 +15,7 @@ from starloom.operators.similar_users import similar_users
 from starloom.operators.spectrum import singular_values
 from starloom.plans import analytics, preparation, structure
 from starloom.schemas import PROBE_PAIRS
-from tests.support import as_if_large, frame, sql, tuples
+from tests.support import as_if_large, frame, physical_plan, sql, tuples
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -49,6 +50,24 @@ def test_a_tail_unravels_link_by_link_and_can_leave_no_core(spark):
     assert graph.dense_core(links, 3).isEmpty()
 
 
+def test_late_waves_skip_most_links(spark, monkeypatch):
+    block = [(-movie, -user) for movie in range(40) for user in range(40)]
+    tail = [((link + 1) // 2, link // 2 + 1) for link in range(4)]
+    passers_by = [(0, user) for user in range(100, 2_000)]
+    n_read, in_buckets = [], graph.Adjacency.in_buckets
+
+    def counted(adjacency, buckets):
+        ends = in_buckets(adjacency, buckets)
+        assert re.search(r"PartitionFilters: \[[^]]*bucket", physical_plan(ends, "formatted"))
+        n_read.append(ends.count())
+        return ends
+
+    monkeypatch.setattr(graph.Adjacency, "in_buckets", counted)
+    core = graph.dense_core(frame(spark, block + tail + passers_by, PROBE_PAIRS), 2)
+    assert tuples(core, "n_links") == [(40,)] * 80
+    assert len(n_read) >= 3 and max(n_read) < len(block) / 2
+
+
 def test_components(spark, folder):
     around, expected = neighbours(folder), []
     while around:
