@@ -54,7 +54,7 @@ def approx_active_users(
 
     Writes ``monthly_sketches``, from which any range of months can be estimated later.
     """
-    valid = valid_ratings(open_dataset(spark, data_dir).raw_ratings)
+    valid = valid_ratings(open_dataset(spark, data_dir).rating_log)
     stored = Output(spark, out_dir).write("monthly_sketches", sketches.monthly_sketches(valid))
     return sketches.estimate_periods(stored)
 

@@ -21,6 +21,7 @@ LIKED_FROM = 4
 PAIR = ["movie_id", "user_id"]
 RATING_KEY = ["movie_id", "user_id", "date"]
 LINE_ORDER = ["file_name", "line_no"]
+PREDICTION_COLUMNS = ["movie_id", "user_id", "pred_rating"]
 
 
 def _schema(**columns: DataType) -> StructType:

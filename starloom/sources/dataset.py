@@ -15,7 +15,7 @@ from starloom.operators.cleaning import clean_ratings
 from starloom.operators.holdout import mark_probe, remove_probe
 from starloom.operators.ordering import with_row_id
 from starloom.operators.projection import conform
-from starloom.sources.tables import has_table, read_declared, read_table, table_path
+from starloom.sources.tables import existing_table, has_table, read_declared, read_table
 from starloom.sources.workspace import materialize
 
 _ONLY_PREPARED = ("ratings_full", "ratings_train_no_probe", "qualifying_to_predict")
@@ -56,6 +56,16 @@ class Dataset(ABC):
         """The feed cleaned and stored; the lowest ``feed_id`` wins among repeats."""
         return materialize(clean_ratings(self.feed, ["feed_id"]))
 
+    @property
+    @abstractmethod
+    def rating_log(self) -> DataFrame:
+        """The ratings unchecked, with the columns of ``raw_ratings``. ``seq`` orders them."""
+
+    @property
+    @abstractmethod
+    def rating_inputs(self) -> dict[str, DataFrame]:
+        """The tables that ratings come from, by name and as they are stored."""
+
     @property
     @abstractmethod
     def ratings(self) -> DataFrame:
@@ -90,6 +100,14 @@ class Dataset(ABC):
 class StagedDataset(Dataset):
     """Flattened tables that are not cleaned yet. They are cleaned and split on the way in."""
 
+    @property
+    def rating_log(self) -> DataFrame:
+        return self.raw_ratings
+
+    @property
+    def rating_inputs(self) -> dict[str, DataFrame]:
+        return {"raw_ratings": self.raw_ratings, "rating_feed": self.feed}
+
     @cached_property
     def ratings(self) -> DataFrame:
         return clean_ratings(self.raw_ratings)
@@ -122,7 +140,18 @@ class PreparedDataset(Dataset):
     """The tables that ``prepare_dataset`` writes, or tables of the same names made with pandas."""
 
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
-        return read_table(self.spark, table_path(self.folder, name), schema)
+        return read_table(self.spark, existing_table(self.spark, self.folder, name), schema)
+
+    @cached_property
+    def rating_log(self) -> DataFrame:
+        stored = self.table("ratings_full").withColumn("date", F.col("date").cast("date"))
+        values = (*schemas.PAIR, "rating", F.col("date").cast("string").alias("date_text"))
+        return stored.select(F.struct(*schemas.RATING_KEY).alias("seq"), *values)
+
+    @cached_property
+    def rating_inputs(self) -> dict[str, DataFrame]:
+        has_feed = has_table(self.spark, self.folder, "rating_feed")
+        return {name: self.table(name) for name in ("ratings_full", "rating_feed")[: 1 + has_feed]}
 
     @cached_property
     def ratings(self) -> DataFrame:

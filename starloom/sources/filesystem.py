@@ -12,7 +12,6 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
 _PATH = "org.apache.hadoop.fs.Path"
 _RENAME_OPTION = "org.apache.hadoop.fs.Options$Rename"
 
@@ -70,26 +69,38 @@ def write_json(spark: SparkSession, path: str, content: Any, overwrite: bool = T
     _publish(spark, draft, path, overwrite)
 
 
-def join_files(spark: SparkSession, head: bytes, parts: str, path: str) -> None:
+def nanosecond_columns(spark: SparkSession, uri: str) -> set[str]:
+    """The columns that a Parquet file's footer declares as nanosecond timestamps."""
+    location = _java(spark, _PATH)(_java(spark, "java.net.URI")(uri))
+    files = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    file = files.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(_java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        fields = reader.getFileMetaData().getSchema().getFields()
+    kinds = {field.getName(): str(field.getLogicalTypeAnnotation()) for field in fields}
+    return {name for name, kind in kinds.items() if kind.startswith("TIMESTAMP(NANOS")}
+
+
+def can_join_files(spark: SparkSession, folder: str) -> bool:
+    """Whether files in ``folder`` can be linked into one without moving data, as on HDFS."""
+    system, location = _resolve(spark, folder)
+    supported = system.hasPathCapability(location, "fs.capability.paths.concat")
+    return supported and not system.getFileStatus(location).isEncrypted()
+
+
+def join_files(spark: SparkSession, parts: str, path: str, head: bytes = b"") -> None:
     """Replace ``path`` with ``head`` and then the files of the scratch folder ``parts``, by name.
 
-    HDFS links the parts' blocks together without moving any data. On other file systems the bytes
-    are copied through a fixed buffer. Either way the file appears only when it is complete.
+    No data is read. More than one piece takes a file system that :func:`can_join_files`.
     """
-    first, draft = posixpath.join(parts, "_head"), posixpath.join(parts, "_joined")
-    names = [first, *(file.path for file in sorted(list_files(spark, parts)) if file.size)]
-    pieces = [_resolve(spark, name)[1] for name in names]
-    system, joined = _resolve(spark, draft)
-    _create(spark, first, head)
-    if _can_link(system, pieces[0]):
+    names = [file.path for file in sorted(list_files(spark, parts)) if file.size]
+    if head:
+        names.insert(0, posixpath.join(parts, "_head"))
+        _create(spark, names[0], head)
+    draft = names[0] if len(names) == 1 else posixpath.join(parts, "_joined")
+    if len(names) > 1:
         _create(spark, draft, b"")
-        system.concat(joined, _java_array(spark, _PATH, pieces))
-    else:
-        copier = _java(spark, "org.apache.hadoop.io.IOUtils")
-        with closing(system.create(joined)) as output:
-            for piece in pieces:
-                with closing(system.open(piece)) as stream:
-                    copier.copyBytes(stream, output, _COPY_BUFFER_BYTES, False)
+        system, joined = _resolve(spark, draft)
+        system.concat(joined, _java_array(spark, _PATH, [_resolve(spark, n)[1] for n in names]))
     _publish(spark, draft, path, overwrite=True)
 
 
@@ -152,11 +163,6 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
-def _can_link(system: Any, file: Any) -> bool:
-    supported = system.hasPathCapability(file, "fs.capability.paths.concat")
-    return supported and not system.getFileStatus(file).isEncrypted()
-
-
 def _create(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _resolve(spark, path)
     with closing(system.create(location)) as output:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom import schemas
@@ -17,6 +17,8 @@ from starloom.sources.filesystem import FileInfo, absolute_path, is_folder, list
 from starloom.sources.tables import has_table, read_declared, table_path
 from starloom.sources.workspace import materialize
 
+NameTest = Callable[[Column], Column]
+
 _SPLIT = ["_file", "_split"]
 _GLOB_CHARACTER = re.compile(r"[*?\[{]")
 
@@ -26,32 +28,38 @@ class TextInput:
     """One kind of delivered text.
 
     A ``source`` is any of: a folder that holds the lines as the Parquet table ``table``, a folder
-    with files named like ``file_names`` at any depth, one file, or a glob pattern.
+    with files named like ``file_names`` and not like ``other_files`` at any depth, one file, or a
+    glob pattern.
     """
 
     table: str
     file_names: tuple[str, ...]
     encoding: str = "UTF-8"
+    other_files: tuple[str, ...] = ()
 
-    def read(self, spark: SparkSession, source: str) -> DataFrame:
+    def read(self, spark: SparkSession, source: str, wanted: NameTest = F.isnotnull) -> DataFrame:
+        """The lines of the files whose ``file_name`` is ``wanted``. Other files are not opened."""
         if not self.is_table(spark, source):
-            return read_ordered_lines(spark, source, self.encoding, self.names_in(spark, source))
+            return self._read_files(spark, source, wanted)
         if self.encoding == "UTF-8":
-            return read_declared(spark, source, self.table, schemas.TEXT_LINES)
-        lines = read_declared(spark, source, self.table, schemas.BYTE_LINES)
-        text = F.decode("line_bytes", self.encoding).alias("line_text")
-        return lines.select(*schemas.LINE_ORDER, text)
+            lines = read_declared(spark, source, self.table, schemas.TEXT_LINES)
+        else:
+            lines = read_declared(spark, source, self.table, schemas.BYTE_LINES)
+            lines = lines.withColumn("line_text", F.decode("line_bytes", self.encoding))
+        return lines.where(wanted(F.col("file_name"))).select(*schemas.TEXT_LINES.names)
 
     def files(self, spark: SparkSession, source: str) -> Iterator[FileInfo]:
         """The files that :meth:`read` would scan."""
         if self.is_table(spark, source):
             return list_files(spark, table_path(source, self.table))
-        return _matching_files(spark, source, self.names_in(spark, source))
+        others = self._others_in(spark, source)
+        matching = _matching_files(spark, source, self.names_in(spark, source))
+        return (file for file in matching if not _is_named(file, others))
 
     def require(self, spark: SparkSession, source: str) -> None:
         """Fail now if there is nothing of this kind to read."""
         if not self.is_table(spark, source):
-            _require_files(spark, source, self.names_in(spark, source))
+            _require_any(self.files(spark, source), source, self.names_in(spark, source))
 
     def is_table(self, spark: SparkSession, source: str) -> bool:
         return has_table(spark, source, self.table)
@@ -60,26 +68,57 @@ class TextInput:
         """The file names to accept. A file or pattern has already said which are meant."""
         return self.file_names if is_folder(spark, source) else ("*",)
 
+    def _others_in(self, spark: SparkSession, source: str) -> tuple[str, ...]:
+        return self.other_files if is_folder(spark, source) else ()
+
+    def _read_files(self, spark: SparkSession, source: str, wanted: NameTest) -> DataFrame:
+        def accepted(name: Column) -> Column:
+            verdict, last_part = wanted(name), F.substring_index(name, "/", -1)
+            for other in self._others_in(spark, source):
+                verdict &= ~last_part.like(other.replace("_", r"\_").replace("*", "%"))
+            return verdict
+
+        self.require(spark, source)
+        names = self.names_in(spark, source)
+        return read_ordered_lines(spark, source, self.encoding, names, accepted)
+
 
 RATING_LOGS = TextInput("rating_lines", ("combined_data_*.txt", "ratings*.txt"))
 PROBE_LISTS = TextInput("probe_lines", ("probe*.txt",))
 QUALIFYING_LISTS = TextInput("qualifying_lines", ("qualifying*.txt",))
 TITLE_LISTS = TextInput("title_lines", ("movie_titles*.csv", "titles*.csv"), "ISO-8859-1")
-RATING_CSVS = TextInput("csv_lines", ("*.csv",))
+PREDICTION_FILES = TextInput("prediction_lines", ("predictions*.csv",))
+RATING_CSVS = TextInput(
+    "csv_lines", ("*.csv",), other_files=TITLE_LISTS.file_names + PREDICTION_FILES.file_names
+)
 
 
 def read_ordered_lines(
-    spark: SparkSession, pattern: str, encoding: str = "UTF-8", file_names: Sequence[str] = ("*",)
+    spark: SparkSession,
+    pattern: str,
+    encoding: str = "UTF-8",
+    file_names: Sequence[str] = ("*",),
+    wanted: NameTest = F.isnotnull,
 ) -> DataFrame:
     """Read the text files that match ``pattern``, with true line numbers. Fails if none does.
 
     Large files are read by many tasks. ``file_name`` is relative to the folder that the pattern
     starts from.
     """
-    _require_files(spark, pattern, file_names)
+    _require_any(_matching_files(spark, pattern, file_names), pattern, file_names)
     scan = spark.read.options(**text_options(file_names)).text(pattern)
-    stamped = materialize(stamp_rows(decode_scan(scan, encoding)))
-    return number_lines(stamped, pattern)
+    scan = scan.where(wanted(scanned_file_name(spark, pattern)))
+    return _number_lines(materialize(_stamp_rows(_decode_scan(scan, encoding))), pattern)
+
+
+def scanned_file_name(
+    spark: SparkSession, pattern: str, uri: str = "_metadata.file_path"
+) -> Column:
+    """The name of a scanned row's file, relative to the folder that ``pattern`` starts from."""
+    root = _root_folder(spark, pattern).rstrip("/")
+    escaped = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(root) + 2))
 
 
 def text_options(file_names: Sequence[str]) -> dict[str, str]:
@@ -88,7 +127,7 @@ def text_options(file_names: Sequence[str]) -> dict[str, str]:
     return {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": names}
 
 
-def decode_scan(scan: DataFrame, encoding: str = "UTF-8") -> DataFrame:
+def _decode_scan(scan: DataFrame, encoding: str = "UTF-8") -> DataFrame:
     """Turn a text scan into ``line_text`` and the split it came from.
 
     The text reader hands bytes through undecoded, whatever encoding it is told.
@@ -97,16 +136,16 @@ def decode_scan(scan: DataFrame, encoding: str = "UTF-8") -> DataFrame:
         text = F.make_valid_utf8("value")
     else:
         text = F.decode(F.col("value").cast("binary"), encoding)
-    return with_split(scan).select(*_SPLIT, text.alias("line_text"))
+    return _with_split(scan).select(*_SPLIT, text.alias("line_text"))
 
 
-def with_split(scan: DataFrame) -> DataFrame:
+def _with_split(scan: DataFrame) -> DataFrame:
     """Record the file and byte range that each scanned row came from."""
     origin = F.col("_metadata")
     return scan.withColumns({"_file": origin["file_path"], "_split": origin["file_block_start"]})
 
 
-def stamp_rows(scan: DataFrame) -> DataFrame:
+def _stamp_rows(scan: DataFrame) -> DataFrame:
     """Add a counter that rises by one per row within a split.
 
     Its start depends on how splits were packed into tasks, so store the result before using it.
@@ -114,15 +153,12 @@ def stamp_rows(scan: DataFrame) -> DataFrame:
     return scan.withColumn("_stamp", F.monotonically_increasing_id())
 
 
-def number_lines(stamped: DataFrame, pattern: str) -> DataFrame:
+def _number_lines(stamped: DataFrame, pattern: str) -> DataFrame:
     """Turn stored stamps into ``file_name`` and a ``line_no`` that counts from 1 in each file."""
-    root = _root_folder(stamped.sparkSession, pattern).rstrip("/")
-    escaped = F.regexp_replace("_file", r"\A[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     lines_so_far = F.sum("_rows").over(Window.partitionBy("_file").orderBy("_split"))
     splits = _split_sizes(stamped).select(
         *_SPLIT,
-        F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
+        scanned_file_name(stamped.sparkSession, pattern, "_file").alias("file_name"),
         (lines_so_far - F.col("_rows") - F.col("_first") + 1).alias("_shift"),
     )
     line_no = (F.col("_stamp") + F.col("_shift")).alias("line_no")
@@ -131,7 +167,7 @@ def number_lines(stamped: DataFrame, pattern: str) -> DataFrame:
 
 def number_records(scan: DataFrame) -> DataFrame:
     """Give the rows of a file scan a ``row_id`` from 0, through the files in name order."""
-    stamped = materialize(stamp_rows(with_split(scan)))
+    stamped = materialize(_stamp_rows(_with_split(scan)))
     splits = materialize(with_running_sum(_split_sizes(stamped), _SPLIT, "_rows", "_end"))
     row_id = (F.col("_end") - F.col("_rows") + F.col("_stamp") - F.col("_first")).alias("row_id")
     return stamped.join(splits, _SPLIT).select(row_id, *scan.columns)
@@ -148,12 +184,14 @@ def _root_folder(spark: SparkSession, pattern: str) -> str:
     return absolute_path(spark, pattern if whole_folder else posixpath.dirname(fixed) or ".")
 
 
-def _require_files(spark: SparkSession, pattern: str, names: Sequence[str]) -> None:
-    if next(_matching_files(spark, pattern, names), None) is None:
+def _require_any(files: Iterator[FileInfo], pattern: str, names: Sequence[str]) -> None:
+    if next(files, None) is None:
         raise FileNotFoundError(f"No file named {' or '.join(names)} matches {pattern}")
 
 
 def _matching_files(spark: SparkSession, pattern: str, names: Sequence[str]) -> Iterator[FileInfo]:
-    for file in list_files(spark, pattern):
-        if any(fnmatchcase(posixpath.basename(file.path), name) for name in names):
-            yield file
+    return (file for file in list_files(spark, pattern) if _is_named(file, names))
+
+
+def _is_named(file: FileInfo, names: Sequence[str]) -> bool:
+    return any(fnmatchcase(posixpath.basename(file.path), name) for name in names)

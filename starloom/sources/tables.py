@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.dates import day_from_nanos
 from starloom.operators.projection import conform
 from starloom.session import temporary_setting
-from starloom.sources.filesystem import exists, is_folder, write_json
+from starloom.sources.filesystem import exists, is_folder, nanosecond_columns, write_json
 from starloom.sources.versioned import VersionedTable
 from starloom.sources.workspace import shared_folder
 
@@ -38,13 +38,14 @@ def read_table(
     """Read a Parquet table: whole, projected to named ``columns``, or conformed to a schema.
 
     pandas stores dates as nanosecond timestamps, and Spark refuses such files outright. Here
-    they are read as numbers, and columns called ``date`` or ``*_date`` become dates again.
+    they are read as numbers, and those called ``date`` or ``*_date`` become dates again.
     """
     with temporary_setting(spark, "spark.sql.legacy.parquet.nanosAsLong", "true"):
         table = spark.read.parquet(path)
-    for name, kind in table.dtypes:
-        if kind == "bigint" and (name == "date" or name.endswith("_date")):
-            table = table.withColumn(name, day_from_nanos(F.col(name)))
+    dates = {n for n, kind in table.dtypes if kind == "bigint" and f"_{n}".endswith("_date")}
+    if dates:
+        stamped = dates & nanosecond_columns(spark, table.inputFiles()[0])
+        table = table.withColumns({name: day_from_nanos(F.col(name)) for name in stamped})
     if isinstance(columns, StructType):
         return conform(table, columns)
     return table if columns is None else table.select(*columns)
@@ -52,10 +53,15 @@ def read_table(
 
 def read_declared(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read a table that is known to have ``schema``, without a job to inspect its files."""
+    return spark.read.schema(schema).parquet(existing_table(spark, folder, name))
+
+
+def existing_table(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a table that must be there."""
     path = table_path(folder, name)
     if not exists(spark, path):
         raise FileNotFoundError(f"No table at {path}")
-    return spark.read.schema(schema).parquet(path)
+    return path
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

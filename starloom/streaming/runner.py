@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from starloom.session import is_local, temporary_setting
-from starloom.sources.filesystem import exists, is_folder
-from starloom.sources.tables import Output, table_path
+from starloom.sources.filesystem import is_folder
+from starloom.sources.tables import Output, existing_table, table_path
 from starloom.sources.workspace import materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -48,9 +48,7 @@ class StreamJob(Output):
 
     def read_stream(self, folder: str, name: str, schema: StructType) -> DataFrame:
         """A Parquet table as a stream of its files."""
-        path = table_path(folder, name)
-        if not exists(self.spark, path):
-            raise FileNotFoundError(f"No table at {path}")
+        path = existing_table(self.spark, folder, name)
         if not is_folder(self.spark, path):
             # The file source takes a folder or a pattern, but not the name of one file.
             path = posixpath.join(folder, f"{{{posixpath.basename(path)}}}")

@@ -184,3 +184,19 @@ def test_nanosecond_tables_keep_their_days(spark, tmp_path, out_dir, zone):
     assert tuples(read_table(spark, old, ["rating"])) == [(1,), (2,), (3,)]
     undated = ingest.convert_nanosecond_ratings(spark, old, out_dir, keep_date=False)
     assert tuples(undated) == [(1, 1, 1), (2, 2, 2), (3, 3, 3)]
+
+
+def test_plain_numbers_named_like_dates_stay_numbers(spark, tmp_path):
+    stamp = pa.array([datetime(2019, 6, 14)], "timestamp[ns]")
+    columns = {"date": [20190614], "load_date": [1560470400000], "rating_date": stamp}
+    pq.write_table(pa.table(columns), tmp_path / "a 100%.parquet")
+    found = tuples(read_table(spark, str(tmp_path / "a 100%.parquet")))
+    assert found == [(20190614, 1560470400000, date(2019, 6, 14))]
+
+
+def test_the_catalog_beside_a_ratings_file_is_not_read_as_ratings(spark, tmp_path):
+    folder = write_files(tmp_path, {"movie_titles.csv": DELIVERY["movie_titles.csv"]})
+    with pytest.raises(FileNotFoundError):
+        readers.read_ratings_csv(spark, folder)
+    write_files(folder, {"ratings_full.csv": "movie_id,user_id,rating,date\n1,2,3,2019-06-14\n"})
+    assert tuples(readers.read_ratings_csv(spark, folder), "file_name") == [("ratings_full.csv",)]
