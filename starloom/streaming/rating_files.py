@@ -1,73 +1,92 @@
-"""Ingesting rating log files as they arrive."""
+"""Ingesting rating log files as they arrive.
+
+Spark batches files by their time of arrival, but blocks continue from file to file in name order.
+So a batch only says how far to go. All lines up to there that are not stored yet are read then.
+"""
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.operators import blocks, faults
 from starloom.operators.checks import DataQualityError
 from starloom.operators.profiling import counts_by
-from starloom.sources.lines import RATING_LOGS, decode_scan, number_lines, stamp_rows, text_options
+from starloom.schemas import LINE_ORDER
+from starloom.sources.lines import RATING_LOGS, scanned_file_name, text_options
 from starloom.sources.workspace import materialize
 from starloom.streaming.runner import Pace, StreamJob
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_END_OF_FILE = 2**63 - 1
+_START = ["", -_END_OF_FILE]
+
 
 def stream_rating_files(
     spark: SparkSession, source: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append arriving rating logs to ``flat_ratings``, carrying an open block from file to file.
 
-    Files must arrive whole and in name order. One that arrives out of order stops the job, because
-    its lines, and those already stored after it, could belong to the wrong movie.
+    Files must arrive whole. One that arrives after a later name has been stored stops the job,
+    because its lines, and those already stored after it, could belong to the wrong movie.
     """
     job = StreamJob(spark, out_dir, pace)
     ratings = job.versioned("flat_ratings", schema=schemas.FLAT_RATINGS)
     skipped = job.versioned("skipped_rating_lines")
+    ingested = job.versioned("ingested_files")
 
-    def append(lines: DataFrame, batch: int) -> None:
-        if ratings.has_batch(batch):
+    def catch_up(arrived: DataFrame, batch: int) -> None:
+        position = ratings.notes.get("position", _START)
+        if ingested.version:
+            _refuse_late_files(arrived, ingested.read(), position)
+        target = list(arrived.agg(F.max(F.struct(*LINE_ORDER))).first()[0] or _START)
+        if target <= position:
             return
-        position = _advance(lines, ratings.notes.get("position"))
+        lines = RATING_LOGS.read(spark, source, lambda name: name.between(position[0], target[0]))
+        lines = lines.where(_is_past(position) & ~_is_past(target))
         open_block = ratings.notes.get("open_block")
         parsed = materialize(blocks.parse_blocks(lines, blocks.RATING, open_block))
-        if not skipped.has_batch(batch):
-            found = Counter(counts_by(faults.rejected_lines(parsed), "reason"))
-            reasons = found + Counter(skipped.notes.get("reasons"))
-            skipped.commit(faults.rejected_lines(parsed), batch=batch, reasons=reasons)
-        job.report("skipped_rating_lines", **skipped.notes["reasons"])
-        # The open block is committed with the rows, so a restart finds both or neither.
+
+        ingested.commit(lines.select("file_name").distinct())
+        rejected = faults.rejected_lines(parsed)
+        rejected = rejected.where(_is_past(skipped.notes.get("position", _START)))
+        reasons = Counter(counts_by(rejected, "reason")) + Counter(skipped.notes.get("reasons"))
+        skipped.commit(rejected, position=target, reasons=reasons)
+        job.report("skipped_rating_lines", **reasons)
+        # The position and the open block are committed with the rows, so a restart finds all three.
         ratings.commit(
             faults.sound_lines(parsed).drop("seq"),
-            batch=batch,
-            position=position,
+            position=target,
             open_block=blocks.last_header(lines) or open_block,
         )
 
-    def append_files(stamped: DataFrame, batch: int) -> None:
-        append(number_lines(stamped, source), batch)
+    job.run(job.to_handler(_arrivals(job, source), "flat_ratings", catch_up, prepare=_last_lines))
+    return ratings.read()
+
 
+def _arrivals(job: StreamJob, source: str) -> DataFrame:
+    """A stream of ``file_name`` and ``line_no``. Text files are only listed for it, not opened."""
+    spark = job.spark
     if RATING_LOGS.is_table(spark, source):
-        stream = job.read_stream(source, RATING_LOGS.table, schemas.TEXT_LINES)
-        job.run(job.to_handler(stream, "flat_ratings", append))
-    else:
-        reader = job.reader().options(**text_options(RATING_LOGS.names_in(spark, source)))
-        stream = decode_scan(reader.schema("value string").text(source))
-        job.run(job.to_handler(stream, "flat_ratings", append_files, prepare=stamp_rows))
-    return ratings.read()
+        return job.read_stream(source, RATING_LOGS.table, schemas.TEXT_LINES).select(*LINE_ORDER)
+    reader = job.reader().options(**text_options(RATING_LOGS.names_in(spark, source)))
+    files = reader.format("binaryFile").schema(_FILE_LISTING).load(source).where("length > 0")
+    return files.select(scanned_file_name(spark, source), F.lit(_END_OF_FILE)).toDF(*LINE_ORDER)
+
+
+def _last_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.max("line_no").alias("line_no"))
+
+
+def _refuse_late_files(arrived: DataFrame, ingested: DataFrame, position: list) -> None:
+    passed = arrived.where(F.col("file_name") < position[0])
+    late = passed.join(ingested, "file_name", "left_anti").first()
+    if late:
+        raise DataQualityError(f"{late.file_name} arrived after {position[0]}, out of name order")
 
 
-def _advance(lines: DataFrame, position: list | None) -> list | None:
-    """The file and line reached with ``lines``, which must all lie past ``position``."""
-    files = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("top"), F.max("line_no").alias("end")
-    )
-    first, last = files.agg(
-        F.min(F.struct("file_name", "top")), F.max(F.struct("file_name", "end"))
-    ).first()
-    if first is None:
-        return position
-    if position and list(first) <= position:
-        raise DataQualityError(f"{first.file_name} arrived after {position[0]}, out of name order")
-    return list(last)
+def _is_past(position: list) -> Column:
+    file_name, line_no = position
+    in_same_file = (F.col("file_name") == file_name) & (F.col("line_no") > line_no)
+    return (F.col("file_name") > file_name) | in_same_file

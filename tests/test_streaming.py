@@ -79,6 +79,8 @@ def interrupted(spark, tmp_path_factory):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             jobs()[name](spark, folder, out_dir, pace=Pace(files_per_batch=1))
         deliver_third(folder, 2)
+        # A restart must not go back to the rating log, so that is made unreadable.
+        write_files(folder, {"raw_ratings.parquet": "spoilt"})
         return out_dir, jobs()[name](spark, folder, out_dir, pace=Pace(files_per_batch=1)).toArrow()
 
     points = [SCORING, *CRASH_POINTS]
@@ -138,6 +140,26 @@ def test_text_files_carry_the_open_block_across_restarts(spark, tmp_path, out_di
         stream_rating_files(spark, source, out_dir)
 
 
+@pytest.mark.parametrize(("time_step", "files_per_batch"), [(0, 1), (0, 2), (-1, 1), (-1, 2)])
+def test_files_are_taken_in_name_order_whatever_their_times(
+    spark, tmp_path, out_dir, time_step, files_per_batch
+):
+    source, pace = str(tmp_path / "in put"), Pace(files_per_batch)
+
+    def arrive(*numbers):
+        for n in numbers:
+            write_files(source, {f"ratings_{n}.txt": f"{n},4,2020-01-01\nx\n{n}:\n9,3,2020-01-02"})
+            os.utime(Path(source, f"ratings_{n}.txt"), (1e9 + time_step * n,) * 2)
+
+    arrive(1, 2, 3)
+    with stop_at_commit(1, f"{out_dir}/flat_ratings"), pytest.raises(StreamingQueryException):
+        stream_rating_files(spark, source, out_dir, pace)
+    arrive(4, 5)
+    streamed = stream_rating_files(spark, source, out_dir, pace)
+    assert tuples(streamed) == tuples(read_rating_blocks(spark, source), *streamed.columns)
+    assert read_report(out_dir, "skipped_rating_lines") == {"orphan": 2, "field_count": 4}
+
+
 def test_a_delayed_message_joins_two_sessions(spark, tmp_path, out_dir):
     def message(minute):
         received = datetime(2022, 1, 1, tzinfo=timezone.utc) + timedelta(minutes=minute)
