@@ -16,6 +16,7 @@ from starloom.operators.profiling import counts_by, figures
 from starloom.schemas import PAIR, USER_FEATURES
 from starloom.session import run_together
 from starloom.sources.dataset import open_dataset
+from starloom.sources.history import RatingHistory
 from starloom.sources.tables import Output
 from starloom.sources.workspace import materialize
 
@@ -70,19 +71,22 @@ def refresh_user_features(
     """Bring the stored ``user_features`` up to date with the feed, matching a full rebuild.
 
     Counted feed ratings are first added to ``added_ratings``. The features note how much of that
-    table they contain, so no rating counts twice or goes missing, wherever a run stops.
+    table they contain, so no rating counts twice or goes missing, wherever a run stops. Only the
+    first run reads the rating log. Later ones look up just the months that the feed touches.
     """
     data, out = open_dataset(spark, data_dir), Output(spark, out_dir)
-    training, arrived = run_together(spark, lambda: data.split.training, lambda: data.clean_feed)
+    history, arrived = run_together(
+        spark, lambda: RatingHistory(out, lambda: data.training), lambda: data.clean_feed
+    )
 
     def features_of(*tallies: DataFrame) -> DataFrame:
         return as_user_features(merge_tallies("user_id", *tallies, also_sum=("n_added",)))
 
-    none_added = tally(training, "user_id").withColumn("n_added", F.lit(0))
+    none_added = tally(history.ratings, "user_id").withColumn("n_added", F.lit(0))
     features = out.versioned("user_features", ["user_id"]).seed(lambda: features_of(none_added))
 
     added = out.versioned("added_ratings", schema=arrived.schema)
-    counted = training.unionByName(added.read())
+    counted = history.around(arrived).unionByName(added.read())
     added.commit(remove_probe(new_ratings(arrived, counted), data.probe_pairs))
 
     pending = added.appended_since(features.notes.get("added_version", 0))

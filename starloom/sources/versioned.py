@@ -14,11 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.operators.projection import union_all
+from starloom.session import estimated_bytes
 from starloom.sources.filesystem import Journal
 
 # This many layers of equally many commits are merged into one. Layers thus stay few, and a row is
 # rewritten only a logarithmic number of times. The first layer, usually the bulk, is left alone.
 LAYERS_PER_MERGE = 16
+# A keyed table is rewritten once this many commits or more have piled up half the bulk's size.
+COMMITS_PER_COMPACTION = 4
 
 
 class _Layer(NamedTuple):
@@ -82,6 +85,8 @@ class VersionedTable:
             rows = union_all(rows, removed.withColumn("_removed", F.lit(True)))
         layer = self._write(rows.withColumn("_version", F.lit(self.version + 1)), commits=1)
         self._publish(schema=schema, layers=[*self._layers, layer], notes={**self.notes, **notes})
+        if self._is_worth_compacting():
+            self.compact()
         self._merge_recent_layers()
 
     def read(self) -> DataFrame:
@@ -116,6 +121,12 @@ class VersionedTable:
             raise FileNotFoundError(f"No table has been committed at {self._path}")
         return StructType.fromJson(self._manifest["schema"])
 
+    def _is_worth_compacting(self) -> bool:
+        bulk, *changes = self._layers
+        if not self._manifest["keys"] or self.version - bulk.commits < COMMITS_PER_COMPACTION:
+            return False
+        return 2 * estimated_bytes(self._scan(changes)) >= estimated_bytes(self._scan([bulk]))
+
     def _merge_recent_layers(self) -> None:
         older, recent = self._layers[:-LAYERS_PER_MERGE], self._layers[-LAYERS_PER_MERGE:]
         if older and recent[0].commits == recent[-1].commits:

@@ -16,6 +16,7 @@ from starloom.operators.merging import new_ratings
 from starloom.operators.sessions import SESSION_KEY, revise_sessions, sessionize
 from starloom.schemas import RATING_KEY
 from starloom.sources.dataset import open_dataset
+from starloom.sources.history import RatingHistory
 from starloom.sources.workspace import materialize
 from starloom.streaming.runner import Pace, StreamJob, each_once
 
@@ -45,16 +46,18 @@ def stream_movie_features(
     """Keep ``movie_features`` current while new ratings stream in.
 
     The table starts from the training ratings. ``added_ratings`` remembers what the feed has
-    contributed, so that a rating can be taken back when a lower ``feed_id`` overrules it.
+    contributed, so that a rating can be taken back when a lower ``feed_id`` overrules it. Only the
+    first run reads the rating log, and a batch looks up just the months that it touches.
     """
     job, data = StreamJob(spark, out_dir, pace), open_dataset(spark, data_dir)
-    training = data.split.training
+    history = RatingHistory(job, lambda: data.training)
     features = job.versioned("movie_features", ["movie_id"])
-    features.seed(lambda: merge_tallies("movie_id", tally(training, "movie_id")))
+    features.seed(lambda: merge_tallies("movie_id", tally(history.ratings, "movie_id")))
     added = job.versioned("added_ratings", RATING_KEY, schemas.RATINGS)
 
     def update(winners: DataFrame, batch: int) -> None:
-        counted = materialize(remove_probe(new_ratings(winners, training), data.probe_pairs))
+        unseen = new_ratings(winners, history.around(winners))
+        counted = materialize(remove_probe(unseen, data.probe_pairs))
         # The features go first: a replay needs ``added`` as it was before this batch.
         if not features.has_batch(batch):
             gained = tally(counted, "movie_id")

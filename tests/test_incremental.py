@@ -1,15 +1,24 @@
 """Merges must survive stops and repeats."""
 
+import re
+
 import pytest
 
 from starloom.plans import incremental
+from starloom.sources.history import RatingHistory
+from starloom.sources.tables import Output
 from starloom.sources.versioned import VersionedTable
+from tests.odd_data import odd_tables
 from tests.support import (
     Stopped,
     assert_matches_definition,
     assert_same_rows,
+    frame,
+    physical_plan,
     read_report,
     stop_at_commit,
+    write_files,
+    write_tables,
 )
 
 
@@ -44,3 +53,20 @@ def test_refresh_survives_a_stop_between_its_two_commits(spark, odd_dir, out_dir
     for _ in range(2):
         refreshed = incremental.refresh_user_features(spark, odd_dir, out_dir)
         assert_matches_definition(refreshed.toArrow(), "refresh_user_features", odd_dir)
+
+
+def test_a_later_refresh_reads_only_the_months_of_the_feed(spark, odd_dir, tmp_path, out_dir):
+    tables = odd_tables()
+    folder = write_tables(tmp_path / "in", **tables | {"rating_feed": []})
+    incremental.refresh_user_features(spark, folder, out_dir)
+    write_tables(folder, rating_feed=tables["rating_feed"])
+    # The rating log is made unreadable, to show that it is not needed again.
+    write_files(folder, {"raw_ratings.parquet": "spoilt"})
+    refreshed = incremental.refresh_user_features(spark, folder, out_dir)
+    assert_matches_definition(refreshed.toArrow(), "refresh_user_features", odd_dir)
+
+    history = RatingHistory(Output(spark, out_dir), pytest.fail)
+    day = history.ratings.first().date
+    near = history.around(frame(spark, [(day,)], "date date"))
+    assert {row.date.replace(day=1) for row in near.collect()} == {day.replace(day=1)}
+    assert re.search(r"PartitionFilters: \[[^]]*month", physical_plan(near, "formatted"))

@@ -68,7 +68,7 @@ def test_a_tidy_function_leaves_only_its_result(spark):
     assert not steps[0].exists()
 
 
-@pytest.fixture(params=["copying", "linking"])
+@pytest.fixture(params=["one task", "linking"])
 def either_file_system(request, monkeypatch):
     """Without its checksum layer, the local file system joins files by the same call as HDFS."""
     resolve = filesystem._resolve
@@ -132,6 +132,13 @@ def test_keyed_table_replaces_and_removes_through_merges(spark, out_dir, monkeyp
     assert tuples(earlier_reader) == [(1, "b"), (4, "b")]
 
 
+def test_a_keyed_table_is_compacted_when_changes_pile_up(spark, out_dir):
+    table = VersionedTable(spark, out_dir, ["key"])
+    for version in range(5):
+        table.commit(entries(spark, (1, str(version))))
+    assert (tuples(table.read()), layers_read(table), table.version) == ([(1, "4")], 1, 5)
+
+
 def test_appended_rows_keep_their_version_through_merges(spark, out_dir, monkeypatch):
     monkeypatch.setattr("starloom.sources.versioned.LAYERS_PER_MERGE", 2)
     table = VersionedTable(spark, out_dir)
