@@ -36,6 +36,16 @@ class Means:
         joined = attach(pairs, {"movie_id": self.movies, "user_id": users})
         return self._filled(joined, "movie_mean", "user_mean")
 
+    def predictors(self) -> dict[str, Column]:
+        """Four predictions by name, over the columns of :meth:`with_both_means`."""
+        overall, movie, user = constant(self.overall), F.col("movie_mean"), F.col("user_mean")
+        return {
+            "global_mean": overall,
+            "movie_mean": movie,
+            "user_mean": user,
+            "additive": movie + user - overall,
+        }
+
     def _filled(self, df: DataFrame, *names: str) -> DataFrame:
         return df.withColumns({name: F.coalesce(name, constant(self.overall)) for name in names})
 
@@ -43,13 +53,6 @@ class Means:
 def baseline_errors(training: DataFrame, holdout: DataFrame) -> DataFrame:
     """The holdout RMSE and MAE of four predictors that use only means."""
     means = Means(training)
-    overall, movie, user = constant(means.overall), F.col("movie_mean"), F.col("user_mean")
-    predictors = {
-        "global_mean": overall,
-        "movie_mean": movie,
-        "user_mean": user,
-        "additive": movie + user - overall,
-    }
     errors = [
         F.struct(
             F.lit(name).alias("predictor"),
@@ -57,7 +60,7 @@ def baseline_errors(training: DataFrame, holdout: DataFrame) -> DataFrame:
             rmse(prediction).alias("rmse"),
             mae(prediction).alias("mae"),
         )
-        for name, prediction in predictors.items()
+        for name, prediction in means.predictors().items()
     ]
     return aggregate_to_rows(means.with_both_means(holdout), errors)
 

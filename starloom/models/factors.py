@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import asdict, dataclass, replace
 from typing import Literal
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from starloom.operators.skew import attach
 from starloom.session import run_together
 from starloom.sources.filesystem import read_json, write_json
 from starloom.sources.tables import table_path, write_table
+from starloom.sources.versioned import VersionedTable
 
 ColdStart = Literal["mean", "drop"]
 
@@ -49,12 +51,13 @@ class FactorModel:
             lambda: write_table(self.users, table_path(path, "user_factors")),
             lambda: write_table(self.movies, table_path(path, "movie_factors")),
         )
-        facts = {"global_mean": self.global_mean, "n_train": self.n_train}
+        # Users added to a model that was here before stay behind under that model's own name.
+        facts = {"name": uuid4().hex, "global_mean": self.global_mean, "n_train": self.n_train}
         write_json(spark, description, {"settings": asdict(self.settings), **facts})
         return replace(self, users=users, movies=movies, path=path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> FactorModel:
+    def load(cls, spark: SparkSession, path: str, with_added_users: bool = True) -> FactorModel:
         description = read_json(spark, posixpath.join(path, _DESCRIPTION))
         if description is None:
             raise FileNotFoundError(f"No complete model at {path}")
@@ -63,17 +66,22 @@ class FactorModel:
             reader = spark.read.schema(f"{side}_id bigint, n_ratings bigint, factors array<float>")
             return reader.parquet(table_path(path, f"{side}_factors"))
 
-        settings = AlsSettings(**description.pop("settings"))
-        return cls(factors("user"), factors("movie"), settings, **description, path=path)
+        users = factors("user")
+        if with_added_users and (added := _added_users(spark, path)).version:
+            users = users.unionByName(added.read())
+        facts = description["global_mean"], description["n_train"]
+        return cls(users, factors("movie"), AlsSettings(**description["settings"]), *facts, path)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         return read_json(spark, posixpath.join(path, _DESCRIPTION)) is not None
 
     def add_users(self, users: DataFrame) -> None:
-        """Append new users' factors to the saved model. Load it again to see them."""
-        stored = users.select(*self.users.columns)
-        stored.write.mode("append").parquet(table_path(self.path, "user_factors"))
+        """Commit the factors of users that the saved model was not trained on, all or none.
+
+        They replace what was added for the same users before. Load the model again to see them.
+        """
+        _added_users(users.sparkSession, self.path).commit(users.select(*self.users.columns))
 
 
 def score_pairs(model: FactorModel, pairs: DataFrame, drop_cold: bool = True) -> DataFrame:
@@ -104,3 +112,8 @@ def predict_qualifying(
     if cold_start not in ("mean", "drop"):
         raise ValueError(f"cold_start must be 'mean' or 'drop', not {cold_start!r}")
     return fill_cold_start(score_pairs(model, requests, cold_start == "drop"), model.global_mean)
+
+
+def _added_users(spark: SparkSession, path: str) -> VersionedTable:
+    name = read_json(spark, posixpath.join(path, _DESCRIPTION)).get("name", "unnamed")
+    return VersionedTable(spark, posixpath.join(path, "added_users", name), ["user_id"])

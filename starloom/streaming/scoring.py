@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
-from starloom.models.factors import FactorModel, predict_qualifying
+from starloom.models.factors import predict_qualifying
 from starloom.operators.projection import conform
 from starloom.plans.model_choice import ModelChoice
 from starloom.sources.dataset import open_dataset
@@ -23,9 +23,7 @@ def stream_score_requests(
     users and movies get the training mean.
     """
     job = StreamJob(spark, out_dir, pace)
-    if not model.model_dir and FactorModel.is_saved(spark, job.path("model")):
-        model = ModelChoice(job.path("model"))
-    saved = model.get(open_dataset(spark, data_dir), job)
+    saved = model.resume(open_dataset(spark, data_dir), job)
     table = job.versioned("scored_requests", schema=schemas.SCORED_REQUESTS)
 
     def append(requests: DataFrame, batch: int) -> None:
