@@ -8,6 +8,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from starloom.plans import (
     end_to_end,
     incremental,
     ingest,
+    maintenance,
     predictors,
     preparation,
     quality,
@@ -31,27 +33,25 @@ from starloom.streaming import feed, rating_files, scoring
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(end_to_end, ingest, preparation, quality, incremental, analytics, structure),
+    *(end_to_end, ingest, preparation, quality, incremental, maintenance, analytics, structure),
     *(training, recommendations, predictors, feed, rating_files, scoring),
 )
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules, by name."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="starloom", description="Prepare, analyse and predict ratings on Spark."
-    )
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("location", help="the input folder, file or pattern")
@@ -63,12 +63,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+) -> int:
     """Run one job and return the exit status: 1 if input is missing or breaks a rule."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    job = jobs()[options.job]
+    job = jobs(modules)[options.job]
     values = {name: _value(options, name, default) for name, _, default in _parameters(job)}
     spark = spark or build_session(f"starloom {options.job}", options.master)
     try:

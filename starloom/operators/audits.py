@@ -27,7 +27,9 @@ def rerated_pairs(ratings: DataFrame) -> DataFrame:
     )
 
 
-def suspicious_raters(ratings: DataFrame, constant_from: int, bulk_from: int) -> DataFrame:
+def suspicious_raters(
+    ratings: DataFrame, constant_from: int = 20, bulk_from: int = 30
+) -> DataFrame:
     """Users with ``constant_from`` ratings or more, all equal, or ``bulk_from`` on one day."""
     days = ratings.groupBy("user_id", "date").agg(
         F.count("*").alias("n"),

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import audits, catalog, checks, cleaning, profiling
+from starloom.operators import audits, catalog, checks, cleaning, handover, profiling
 from starloom.operators.holdout import mark_probe
+from starloom.plans.end_to_end import PREPARED_TABLES, prepare_dataset
 from starloom.schemas import PAIR, STARS
-from starloom.sources.dataset import open_dataset
-from starloom.sources.tables import Output
+from starloom.sources.dataset import PreparedDataset, open_dataset
+from starloom.sources.lines import PREDICTION_FILES, RATING_LOGS
+from starloom.sources.tables import Output, has_table
 from starloom.sources.workspace import materialize
 
 
@@ -19,7 +21,7 @@ def data_quality_checks(
     ``enforce``, any violation raises first, naming each failed check and its count.
     """
     data = open_dataset(spark, data_dir)
-    log, ratings, pairs = data.raw_ratings, data.stored_ratings, data.probe_pairs
+    log, ratings, pairs = data.rating_log, data.stored_ratings, data.probe_pairs
     report = checks.combine(
         checks.check_not_null(log, log.columns, "ratings_not_null"),
         checks.check_range(log, "rating", STARS[0], STARS[-1], "rating_in_range"),
@@ -37,6 +39,57 @@ def data_quality_checks(
     return report
 
 
+def audit_prepared_tables(
+    spark: SparkSession, source: str, out_dir: str | None = None, enforce: bool = False
+) -> DataFrame:
+    """Check the eight prepared tables for nulls, ranges, repeated keys, leaks and stale features.
+
+    ``source`` is a folder of prepared tables, which is only read, or of delivered text, which is
+    first prepared into ``out_dir``. With ``enforce``, any violation raises, naming each.
+    """
+    out = Output(spark, out_dir)
+    if not has_table(spark, source, "ratings_full") and any(RATING_LOGS.files(spark, source)):
+        prepare_dataset(spark, source, out.folder)
+        source = out.folder
+    if missing := [name for name in PREPARED_TABLES if not has_table(spark, source, name)]:
+        raise FileNotFoundError(f"{source} lacks the prepared tables {', '.join(missing)}")
+    tables = {name: PreparedDataset(spark, source).table(name) for name in PREPARED_TABLES}
+
+    sizes = {name: {"rows": 0, "nulls": {}} for name in tables}
+    nulls = profiling.by_table({name: profiling.null_counts(df) for name, df in tables.items()})
+    for row in nulls.collect():
+        sizes[row.table_name]["rows"] = row.n_rows
+        sizes[row.table_name]["nulls"][row.column_name] = row.n_nulls
+    out.report("audited_tables", **sizes)
+
+    report = materialize(handover.audit_tables(tables))
+    if enforce:
+        named = report.selectExpr("concat(check_name, ' in ', table_name) check_name", "violations")
+        checks.enforce(named)
+    return report
+
+
+def verify_predictions_file(
+    spark: SparkSession, data_dir: str, predictions: str | None = None, enforce: bool = False
+) -> DataFrame:
+    """Check predictions files against the request: header, rows, order and finite values.
+
+    ``predictions`` is a CSV file, a pattern or a folder, and by default ``data_dir``. With
+    ``enforce``, it is an error if there is no file or any does not pass.
+    """
+    lines = PREDICTION_FILES.read(spark, predictions or data_dir)
+    report = handover.verify_predictions(lines, open_dataset(spark, data_dir).requests)
+    if enforce:
+        if report.isEmpty():
+            raise checks.DataQualityError("No predictions file has any lines")
+        failed = report.where("NOT passed")
+        if first := failed.orderBy("file_name").first():
+            counts = [f"{n} ({first[n]})" for n in handover.PREDICTION_FAULTS if first[n]]
+            faults = ", ".join(["wrong header"] * (not first.header_ok) + counts)
+            raise checks.DataQualityError(f"{failed.count()} file(s) fail; {first[0]}: {faults}")
+    return report
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, users and movies that survive each cleaning rule."""
     return cleaning.cleaning_funnel(open_dataset(spark, data_dir).raw_ratings)
@@ -50,8 +103,7 @@ def rejected_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in every column of the rating log and the feed."""
-    data = open_dataset(spark, data_dir)
-    tables = {"raw_ratings": data.raw_ratings, "rating_feed": data.feed}
+    tables = open_dataset(spark, data_dir).rating_inputs
     return profiling.by_table({name: profiling.null_counts(df) for name, df in tables.items()})
 
 

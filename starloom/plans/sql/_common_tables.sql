@@ -121,7 +121,7 @@ delivered_training AS (
     ANTI JOIN (SELECT * FROM sound_lines WHERE layout = 'probe') USING (movie_id, user_id)
 ),
 parsed_titles AS (
-    SELECT file_name, line_no, split(line_text, ',') AS fields,
+    SELECT file_name, line_no, line_text, split(line_text, ',') AS fields,
            try_cast(regexp_extract(fields[1], '$integer', 1) AS BIGINT) AS movie_id,
            CASE WHEN regexp_full_match(fields[2], '[0-9]+') THEN try_cast(fields[2] AS INT) END
                AS year,

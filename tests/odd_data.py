@@ -46,6 +46,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             ["1", "1,2019-01-01,x", "1,2019-02-30", "1, 2019-01-01", "x,2019-02-30"],
         ),
         "title_lines": _title_lines(rng),
+        "prediction_lines": _prediction_lines(rng, requests),
     }
 
 
@@ -180,7 +181,31 @@ def _title_lines(rng):
         "titles_2.csv": [b"7,2005,Fine", b"8,2005"],
         "titles_3.csv": [b"x,2005,No id", b"9,2005,Fine"],
         "titles_4.csv": [b"10,,No year", b"11,NULL,None here"],
+        "titles_5.csv": [b"", b"\xa0"],
+        "titles_6.csv": [b"neither id nor fields", b"12"],
     }
     rows = [(name, 3 * n, line) for name, lines in files.items() for n, line in enumerate(lines)]
     rng.shuffle(rows)
     return rows
+
+
+def _prediction_lines(rng, requests):
+    header = "movie_id,user_id,pred_rating"
+    numbers = ["3.5", " -.5 ", "7.", "+2.5E-4", "1e-999"]
+    not_numbers = ["NaN", "Infinity", "1e999", "", ".", "1d", "0x1p3", "1 2", "e5"]
+
+    def rows(values):
+        return [f"{movie}, {user},{rng.choice(values)}" for _, movie, user, _ in sorted(requests)]
+
+    sound = rows(numbers)
+    files = {
+        "sound": [header, *sound],
+        "headless": sound,
+        "values": [header, *rows(numbers + not_numbers)],
+        "shuffled": [header, *rng.sample(sound, len(sound))],
+        "surplus": [header, *sound, sound[-1], "5,5,5"],
+        "malformed": [header, sound[0], header, "1,2", "1,2,3,4", '"1",2,3', *sound[5:90]],
+        "header only": [header],
+        "blank": [""],
+    }
+    return _as_table(rng, files)

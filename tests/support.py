@@ -32,6 +32,7 @@ TABLES = {
     "probe_lines": schemas.TEXT_LINES,
     "qualifying_lines": schemas.TEXT_LINES,
     "title_lines": schemas.BYTE_LINES,
+    "prediction_lines": schemas.TEXT_LINES,
 }
 
 # Limits shrunk until a few thousand rows take the paths that are meant for billions.
@@ -43,8 +44,6 @@ SMALL_LIMITS = {
     "starloom.operators.cooccurrence.SEGMENTS_PER_SLICE": 3,
     "starloom.operators.similar_users.USERS_PER_SLICE": 4,
     "starloom.operators.similar_users.MOVIES_PER_PIECE": 12,
-    "starloom.operators.spectrum.MAX_BROADCAST_MOVIES": 0,
-    "starloom.models.als.RATINGS_PER_SLOT": 90,
     "starloom.models.least_squares.HISTORY_LENGTH": 12,
     "starloom.models.search.BLOCK_SIZE": 16,
     "starloom.models.search.QUERIES_PER_TILE": 40,

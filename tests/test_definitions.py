@@ -12,6 +12,8 @@ ROWS_WITHOUT_DATA = {
     "als_holdout_rmse": 1,
     "als_parameter_search": 6,
     "approx_active_users": 1,
+    "holdout_error_intervals": 5,
+    "recommendation_coverage": 3,
     "retrain_and_promote": 2,
 }
 
