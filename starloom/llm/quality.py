@@ -109,12 +109,12 @@ def document_statistics(text: Column) -> Column:
 def train_quality_model(
     examples: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> QualityModel:
-    """Fit a model to all rows of ``statistics`` and ``label`` whose label is 0 or 1.
+    """Fit a model to the :func:`document_statistics` of all rows whose ``label`` is 0 or 1.
 
     Repeated rows count as often as they occur. Without such rows every text scores 0.5, and with
     one label only, that label.
     """
-    labelled = examples.where(F.col("label").isin(0, 1) & F.col("statistics").isNotNull())
+    labelled = examples.where(F.col("label").isin(0, 1))
     row = F.concat("statistics", F.array(F.col("label").cast("double"))).alias("row")
     stored = materialize(labelled.select(row))
     spreads = [F.zeroifnull(F.stddev_pop(F.col("row")[n])) for n in range(N_STATISTICS)]

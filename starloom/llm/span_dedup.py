@@ -95,7 +95,8 @@ def _without(text: Column, ranges: Column) -> Column:
         kept = (_cut(text, row.values) for text, row in zip(each_text(texts), cuts))
         return pa.array(kept, pa.binary(), size=len(texts))
 
-    return cut(text, ranges).cast("string")
+    # Otherwise the optimizer copies the call into any later filter on the text, and cuts twice.
+    return cut.asNondeterministic()(text, ranges).cast("string")
 
 
 def _cut(text: bytes, ranges: pa.StructArray | None) -> bytes | None:
