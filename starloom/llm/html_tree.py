@@ -106,20 +106,21 @@ class _TreeBuilder(HTMLParser):
         self._run: list[str] = []
         self._run_link_chars = 0
         self._in_link = False
-        self._hidden: list[str] = []
+        # The unseen element that the parser is within, and the tags that are open from there on.
+        self._hidden: str | None = None
+        self._n_hidden: Counter[str] = Counter()
         self._open.append(("", self._add("box")))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._hidden and tag in _ENDED_BY.get(self._hidden[-1], ()):
-            self._hidden.pop()
+        if tag in _ENDED_BY.get(self._hidden, ()) and self._n_hidden.total() == 1:
+            self._hidden = None
         if tag in _VOID or tag in _PAGE_TAGS:
             if tag in ("br", "hr"):
                 self.handle_data(" ")
         elif self._hidden:
-            if tag == self._hidden[-1]:
-                self._hidden.append(tag)
+            self._n_hidden[tag] += 1
         elif tag in _UNRENDERED or _is_hidden(attributes := dict(attrs)):
-            self._hidden.append(tag)
+            self._hidden, self._n_hidden = tag, Counter([tag])
         else:
             hints = _hints(attributes)
             if tag in _KIND_OF or hints[0] and self._stands_alone():
@@ -127,12 +128,14 @@ class _TreeBuilder(HTMLParser):
             self._in_link |= tag == "a" and "href" in attributes
 
     def handle_endtag(self, tag: str) -> None:
-        if self._hidden and tag == self._hidden[-1]:
-            self._hidden.pop()
+        if self._hidden and self._n_hidden[tag]:
+            self._n_hidden[tag] -= 1
+            if not self._n_hidden[self._hidden]:
+                self._hidden = None
             return
-        if self._hidden and not (self._hidden[-1] in _ENDED_BY and tag == self._open[-1][0]):
+        if self._hidden and (tag == "p" or not self._n_open[tag]):
             return
-        self._hidden.clear()
+        self._hidden = None
         if self._n_open[tag]:
             self._end_run()
             while self._pop() != tag:

@@ -41,6 +41,7 @@ LAYOUTS = {
     f"<article>{STORY}</article><aside>{NOISE}</aside></div></form>",
     "unseen parts": f'<head><title>T</title><style>p{{}}</style><script>x="</p>"</script></head>'
     f"<article>{STORY}<!-- {NOISE} --><div hidden><div>x</div>y</div><noscript>z</noscript><![x]>",
+    "unclosed unseen parts": f"<nav><span hidden>x{LINKS}</nav><article><p hidden>y{STORY}",
     "bare": STORY,
     "cut off": f"<nav>{LINKS}</nav><article>{STORY}<div cla",
 }
