@@ -3,11 +3,13 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from starloom import cli
+from starloom.llm import jobs, stages
 from starloom.sources.workspace import materialize
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
 from tests.llm.test_packing import sequence_fills
 from tests.llm.test_quality import junk
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 ITEM, PASSAGE = prose(900, 3), prose(901, 8)
 CLEAN = {n: prose(n, 6 + n % 20) for n in range(120)}
@@ -67,6 +69,17 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     assert tuples(packed.where("doc_id = 1"), "piece", "length") == [(0, 1)]
 
 
+def test_no_text_is_cut_twice(spark, tmp_path):
+    cut = stages.cut_repeats(spark, documents(spark, SHARING.items()), str(tmp_path))
+    assert physical_plan(cut).count("ArrowEvalPython") == 1
+
+
+def test_the_jobs_have_a_command_line(spark, sample_dir, out_dir):
+    arguments = ["cut_repeated_passages", sample_dir, "--min-words", "20", "--save", out_dir]
+    assert cli.main(arguments, spark, [jobs]) == 0
+    assert spark.read.parquet(out_dir).columns == ["doc_id", "text", "removed_chars"]
+
+
 @pytest.mark.parametrize("texts", [{}, {7: CLEAN[7], 8: CLEAN[7], **LEAKED}])
 def test_a_run_chains_the_stages(spark, tmp_path, texts):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, texts, {}))
