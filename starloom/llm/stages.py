@@ -14,6 +14,7 @@ from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.documents import is_held_out, unused_name
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.span_dedup import remove_repeated_spans
+from starloom.operators.skew import will_broadcast
 from starloom.sources.tables import read_table, table_path
 
 QUALITY_THRESHOLD = 0.3
@@ -29,8 +30,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     rows stay.
     """
     statistics = quality.document_statistics(F.col("text")).alias("statistics")
-    described = docs.select("doc_id", statistics)
-    examples = with_training_labels(described, open_table(spark, data_dir, "labels"))
+    labels = open_table(spark, data_dir, "labels")
+    # Joining first spares the unlabelled texts, but must not come at the price of shuffling all.
+    if will_broadcast(labels):
+        labelled = with_training_labels(docs.select("doc_id", "text"), labels)
+        examples = labelled.select(statistics, "label")
+    else:
+        examples = with_training_labels(docs.select("doc_id", statistics), labels)
     return quality.drop_low_quality(docs, quality.train_quality_model(examples), QUALITY_THRESHOLD)
 
 
@@ -82,7 +88,7 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name))
 
 
-def with_training_labels(described: DataFrame, labels: DataFrame) -> DataFrame:
+def with_training_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``label`` from ``quality`` to the rows that have one and are not held out."""
     usable = labels.where(~is_held_out(QUALITY_FOLDS)).selectExpr("doc_id", "quality AS label")
-    return described.join(usable.distinct(), "doc_id")
+    return docs.join(usable.distinct(), "doc_id")
