@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import attach
-from starloom.sources.workspace import frees_scratch, materialize, release
+from starloom.sources.workspace import materialize, release
 
 LINKS_PER_BLOCK = 1_000_000
 
 
-@frees_scratch
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``leader`` and ``component_id`` to a stored table of ``node`` and ``first_id``.
 
@@ -25,7 +24,7 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     least of their ``first_id`` as ``component_id``.
     """
     grouped = materialize(nodes.select("node", "first_id").join(_leaders(links), "node"))
-    least = materialize(grouped.groupBy("leader").agg(F.min("first_id").alias("component_id")))
+    least = grouped.groupBy("leader").agg(F.min("first_id").alias("component_id"))
     labelled = nodes.join(attach(grouped, {"leader": least}).drop("first_id"), "node", "left")
     alone = {"leader": "node", "component_id": "first_id"}
     return labelled.withColumns({name: F.coalesce(name, own) for name, own in alone.items()})
@@ -44,23 +43,26 @@ def unite(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _leaders(links: DataFrame) -> DataFrame:
     """Give all connected nodes the same ``leader``, by contracting the graph until it is gone.
 
-    In a round, every block of links is solved on its own, and a node merges into the first of its
+    In a step, every block of links is solved on its own, and a node merges into the first of its
     blocks' leaders in a random order. That shrinks any graph by a constant share on average, and
-    no task needs all links of one node.
+    no task needs all links of one node. The step that has just one block is the last.
     """
     merges = []
     links = materialize(links)
-    while n_links := links.count():
-        blocks = links.coalesce(math.ceil(n_links / LINKS_PER_BLOCK))
+    while True:
+        n_blocks = max(1, math.ceil(links.count() / LINKS_PER_BLOCK))
         solve = partial(_block_leaders, seed=len(merges))
-        stars = materialize(blocks.mapInArrow(solve, "node bigint, leader bigint, draw bigint"))
+        stars = links.coalesce(n_blocks).mapInArrow(solve, "node long, leader long, draw long")
+        stars = materialize(stars)
+        if n_blocks == 1:
+            break
         merge = materialize(stars.groupBy("node").agg(F.min_by("leader", "draw").alias("leader")))
         merges.append(merge)
         ends = attach(stars, {"node": merge.toDF("node", "a"), "leader": merge.toDF("leader", "b")})
         solved, links = links, materialize(ends.select("a", "b").where("a != b").distinct())
         release(solved, stars)
 
-    leaders = merges.pop() if merges else links.toDF("node", "leader")
+    leaders = stars.drop("draw")
     for merge in reversed(merges):
         followed = attach(merge, {"leader": leaders.toDF("leader", "final")})
         leaders = materialize(followed.selectExpr("node", "coalesce(final, leader) AS leader"))

@@ -23,7 +23,7 @@ from starloom.functions.vectors import from_matrix, map_batches
 from starloom.llm.documents import KEY, join_decisions, keyed_texts
 from starloom.llm.texts import chunks, each_text, end_to_end, hash_words, plain_words
 from starloom.operators.skew import attach
-from starloom.sources.workspace import frees_scratch, materialize, release
+from starloom.sources.workspace import frees_scratch, materialize
 
 # The filter is at most 32 MB. A benchmark that crowds it only lets more seeds into the join.
 MAX_FILTER_BITS = 1 << 28
@@ -77,20 +77,8 @@ def find_overlaps(
     tables overlap nothing. Repeated rows count once, null ids are carried along, and other columns
     are ignored.
     """
-    items = _seeds(benchmark.select(F.col("item_id").cast("bigint"), "text"), settings)
-    # Items that share a preamble become one row, so a hit does not fan out to all of them.
-    known = items.groupBy("seed", F.col("around").alias("item_words"), "n_words")
-    known = materialize(known.agg(F.min("item_id").alias("item_id")))
-    candidates = _seeds(keyed_texts(docs), settings, _bloom_filter(known)).drop("n_words")
-    hits = attach(materialize(candidates), {"seed": known}, "inner")
-
-    def verify(batch: pa.RecordBatch) -> dict:
-        return _verified_windows(batch, settings)
-
-    schema = "doc_id bigint, text_hash bigint, item_id bigint, "
-    schema += "first_word bigint, end_word bigint, substitutions bigint"
     return (
-        map_batches(hits, verify, schema, rows=10_000)
+        _matches(docs, benchmark, settings)
         .groupBy(*KEY, "first_word", "end_word")
         .agg(F.min("item_id").alias("item_id"), F.min("substitutions").alias("substitutions"))
     )
@@ -124,10 +112,29 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: SeedSettings = SeedSettings()
 ) -> DataFrame:
     """Keep the rows, with all their columns, in which :func:`find_overlaps` finds nothing."""
-    overlaps = find_overlaps(docs, benchmark, settings)
-    contaminated = materialize(overlaps.select(*KEY).distinct())
-    release(overlaps)
-    return join_decisions(docs, contaminated, "left_anti")
+
+    @frees_scratch
+    def contaminated(docs: DataFrame) -> DataFrame:
+        return _matches(docs, benchmark, settings).select(*KEY).distinct()
+
+    return join_decisions(docs, contaminated(docs), "left_anti")
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, settings: SeedSettings) -> DataFrame:
+    """Each overlap, once for every seed that hits it."""
+    items = _seeds(benchmark.select(F.col("item_id").cast("bigint"), "text"), settings)
+    # Items that share a preamble become one row, so a hit does not fan out to all of them.
+    known = items.groupBy("seed", F.col("around").alias("item_words"), "n_words")
+    known = materialize(known.agg(F.min("item_id").alias("item_id")))
+    candidates = _seeds(keyed_texts(docs), settings, _bloom_filter(known)).drop("n_words")
+    hits = attach(materialize(candidates), {"seed": known}, "inner")
+
+    def verify(batch: pa.RecordBatch) -> dict:
+        return _verified_windows(batch, settings)
+
+    schema = "doc_id bigint, text_hash bigint, item_id bigint, "
+    schema += "first_word bigint, end_word bigint, substitutions bigint"
+    return map_batches(hits, verify, schema, rows=10_000)
 
 
 def _seeds(texts: DataFrame, settings: SeedSettings, wanted: Broadcast | None = None) -> DataFrame:

@@ -118,7 +118,7 @@ MENTIONS = (
     "What is the difference between {} and other licenses?",
     "The team met at {} last year and published a report.",
     "A short history of {} was released in the spring.",
-    "You need a license to drive, and all drivers have rights.",
+    "You need a license to fish, and all anglers have rights.",
     "The general public was not admitted, since all seats were reserved.",
     "The software is provided with source code and documentation files.",
 )

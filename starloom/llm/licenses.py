@@ -133,8 +133,8 @@ class LicenseModel:
             similarity, pairs = self.templates.best_match(words, family)
             confirmed = similarity >= self.min_similarity
             if confirmed or not found:
-                verdict = {"similarity": similarity, "confirmed": confirmed}
-                found[family] = {"family": family, "probability": chances.max(), **verdict}
+                outcome = {"similarity": similarity, "confirmed": confirmed}
+                found[family] = {"family": family, "probability": chances.max(), **outcome}
             if not confirmed:
                 return list(found.values())
             struck = {word for pair in pairs for word in pair} - _GRANT_WORDS

@@ -28,6 +28,7 @@ from starloom.llm.components import label_components, unite
 from starloom.llm.documents import KEY, join_decisions, keyed_texts, unused_name
 from starloom.llm.texts import ascii_words, each_text
 from starloom.llm.tiles import into_tiles
+from starloom.operators.projection import union_all
 from starloom.operators.skew import attach
 from starloom.session import max_tasks
 from starloom.sources.workspace import frees_scratch, materialize, release
@@ -67,13 +68,15 @@ def drop_near_duplicates(
     groups = simhash_groups(docs, shingle_words, max_distance)
     first = F.min(F.struct(F.isnull("doc_id").alias("is_unnamed"), *KEY, "count")).alias("first")
     documents = groups.groupBy("leader", *KEY).count()
-    chosen = materialize(documents.groupBy("leader").agg(first).select("first.*"))
+    chosen = documents.groupBy("leader").agg(first).select("first.*").drop("is_unnamed")
+    marked = union_all(documents.drop("leader"), chosen.withColumn("stays", F.lit(True)))
+    decisions = marked.groupBy(*KEY, "count").agg(F.max("stays").alias("stays"))
     # The table is joined with the rows that go, which are few enough to broadcast far more often.
-    going = materialize(groups.select(*KEY).subtract(chosen.where("count = 1").select(*KEY)))
-    repeated = materialize(chosen.where("count > 1").select(*KEY))
-    release(groups, chosen)
+    going = materialize(decisions.where("stays IS NULL OR count > 1"))
+    release(groups)
 
-    kept = join_decisions(docs, going, "left_anti")
+    kept = join_decisions(docs, going.select(*KEY), "left_anti")
+    repeated = going.where("stays").select(*KEY)
     if repeated.isEmpty():
         return kept
     text_hash = unused_name()

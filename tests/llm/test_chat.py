@@ -36,17 +36,17 @@ def test_a_conversation_is_marked_and_only_replies_are_learnt(spark):
 
 
 def test_the_machine_flags_turns_out_of_order_across_stretches(spark):
-    verdicts = {
+    faults = {
         "suauattaua": "..........",
         "auua": "x.x.",
         "uauuaus": "...x..x",
         "ua?ua": "..xx.",
         "ua-au": "..xx.",
     }
-    rows = [(n, t, ROLES[r], "") for n, order in enumerate(verdicts) for t, r in enumerate(order)]
+    rows = [(n, t, ROLES[r], "") for n, order in enumerate(faults) for t, r in enumerate(order)]
     with as_if_huge(spark):
         found = tuples(format_turns(turns(spark, rows)), "conv_id", "position", "in_order")
-    expected = enumerate(verdicts.values())
+    expected = enumerate(faults.values())
     assert found == [(n, t, mark == ".") for n, marks in expected for t, mark in enumerate(marks)]
 
 
