@@ -73,10 +73,10 @@ class TextInput:
 
     def _read_files(self, spark: SparkSession, source: str, wanted: NameTest) -> DataFrame:
         def accepted(name: Column) -> Column:
-            verdict, last_part = wanted(name), F.substring_index(name, "/", -1)
+            is_wanted, last_part = wanted(name), F.substring_index(name, "/", -1)
             for other in self._others_in(spark, source):
-                verdict &= ~last_part.like(other.replace("_", r"\_").replace("*", "%"))
-            return verdict
+                is_wanted &= ~last_part.like(other.replace("_", r"\_").replace("*", "%"))
+            return is_wanted
 
         self.require(spark, source)
         names = self.names_in(spark, source)
