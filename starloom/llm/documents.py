@@ -12,11 +12,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.texts import use_small_batches
+
 KEY = ("doc_id", "text_hash")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Just the key and the ``text``, so that no other column can clash with a working one."""
+    use_small_batches(docs.sparkSession)
     return docs.select(*_key_columns(), "text")
 
 

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from starloom.functions.vectors import places_within
 from starloom.llm.bins import best_fit, improve_by_swaps
 from starloom.llm.documents import unused_name
-from starloom.llm.texts import offsets_of
+from starloom.llm.texts import gathered, offsets_of, use_small_batches
 from starloom.llm.tokenization import BatchEncoder, read_tokenizer
 from starloom.session import max_tasks
 from starloom.sources.workspace import materialize
 
+# Each distinct word in this much text is encoded once.
+_BYTES_PER_ENCODING = 20 << 20
+
 
 def tokenize_pieces(
     docs: DataFrame, capacity: int, end_id: int, tokenizer_file: str | None = None
@@ -37,11 +40,12 @@ def tokenize_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
+    use_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in gathered(batches, _BYTES_PER_ENCODING):
             encoder = encoder or BatchEncoder(definition.value)
             for rows, ids, offsets in encoder.encode(batch["text"]):
                 ended = np.insert(ids, offsets[1:], end_id)

@@ -15,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.vectors import from_matrix, gram_matrix, map_batches, to_matrix
-from starloom.llm.texts import ascii_words, byte_class, each_text
+from starloom.llm.texts import ascii_words, byte_class, each_text, use_small_batches
 from starloom.sources.workspace import materialize, release
 
 _PROSE_MARKS = ".,;:'\"()-?"
@@ -97,6 +97,7 @@ def document_statistics(text: Column) -> Column:
 
     None depends on a language. A null text counts as empty, and a blank one has only zeros.
     """
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:

@@ -33,6 +33,7 @@ from starloom.llm.texts import (
     hash_words,
     offsets_of,
     owners,
+    use_small_batches,
 )
 from starloom.operators.skew import attach
 from starloom.sources.workspace import materialize
@@ -98,6 +99,7 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     Tokens are the lower-cased words and one end of text. Repeated rows count each time. Without
     rows, every token is the unknown word and has probability 1.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select("text")
     vocabulary = materialize(count_keys(texts, _token_hashes))
     n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
@@ -127,6 +129,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     A null or blank text has one token, its end. Repeated rows and null ids are scored like any
     other, other columns are ignored, and an empty table gives an empty result.
     """
+    use_small_batches(docs.sparkSession)
     shared = _share(docs.sparkSession, tree)
     additive = tree.additive
 

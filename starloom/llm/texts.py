@@ -9,16 +9,41 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
 # Routines need tens of bytes per word, so they take about this much text at a time.
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _MARKS_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # In UTF-8: the General Punctuation block, and the spaces and signs of Latin-1.
 _WIDE_MARKS = re.compile(rb"\xe2\x80[\x80-\xbf]|\xe2\x81[\x80-\xaf]|\xc2[\x80-\xbf]")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python ``BATCH_BYTES`` at a time, unless the session has a limit of its own.
+
+    With Spark's 64 MB, copies of a batch of texts take hundreds of MB a task outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have ``size`` bytes."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(part.nbytes for part in pending) >= size:
+            pending = [pa.concat_batches(pending)]
+            yield pending.pop()
+    if pending:
+        pending = [pa.concat_batches(pending)]
+        yield pending.pop()
+
+
 def as_binary(texts: pa.Array) -> pa.Array:
     """Texts as their UTF-8 bytes. A null becomes empty."""
     return texts.cast(pa.large_binary()).fill_null(b"")
