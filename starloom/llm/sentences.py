@@ -7,12 +7,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from starloom.llm.texts import byte_class, each_text, end_to_end, hash_words, is_space, text_buffer
+from starloom.llm.texts import (
+    byte_class,
+    each_text,
+    end_to_end,
+    hash_words,
+    is_space,
+    owners,
+    text_buffer,
+)
 
 _END_MARKS = byte_class(b".!?")
 _CLOSERS = byte_class(b"\"')]")
-# In run-on text, a word ends a sentence if none within this many words has a smaller hash.
-_RUN_ON_REACH = 3
 # Any large odd number serves as the base of the rolling hash.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -24,6 +30,9 @@ class SpanSettings:
     The least number of words keeps short sentences from matching by chance. With
     ``split_at_capitals``, a capitalised word starts a sentence even without an end mark before it,
     which finds passages that were pasted into the middle of one.
+
+    Where sentences are long, a passage of ``long_words`` words can fail to hold a whole span. A
+    *stand-in* of ``stand_in_words`` of its words then serves as one, so no such passage is missed.
     """
 
     sentences: int = 3
@@ -35,9 +44,14 @@ class SpanSettings:
         if min(self.sentences, self.min_words, self.long_words) < 1:
             raise ValueError("A span needs at least one sentence and one word")
 
+    @property
+    def stand_in_words(self) -> int:
+        """Halfway between the two sizes. Longer stand-ins would serve fewer passages each."""
+        return min(self.long_words, (self.min_words + self.long_words) // 2)
+
 
 def hash_spans(texts: pa.Array, settings: SpanSettings) -> dict[str, np.ndarray]:
-    """The shortest span that starts at each sentence, and the shortest that ends at each.
+    """The shortest spans that start and that end at each sentence, and the stand-ins.
 
     Any longer run of sentences is covered by those within it. Gives each span's text as ``row``,
     its bytes there as ``start`` and ``end``, and as ``span`` a hash of its words.
@@ -47,15 +61,15 @@ def hash_spans(texts: pa.Array, settings: SpanSettings) -> dict[str, np.ndarray]
     hashes, first_words = end_to_end(hash_words(text.split()) for text in each_text(texts))
     is_start = _sentence_starts(data, word_starts, word_ends, settings.split_at_capitals)
     is_start[first_words] = True
-    _split_run_ons(is_start, hashes, settings.long_words)
+    bounds, text_of, ranges = np.flatnonzero(is_start), owners(first_words), _RangeHashes(hashes)
 
-    first, end = _shortest_spans(np.flatnonzero(is_start), settings)
-    row = np.searchsorted(first_words, first, "right") - 1
-    within = end <= first_words[row + 1]
-    first, end, row = first[within], end[within], row[within]
+    stand_ins = _stand_ins(_spanless_passages(bounds, text_of, settings), ranges, settings)
+    first, end = np.hstack([_shortest_spans(bounds, settings), stand_ins])
+    within = text_of[first] == text_of[end - 1]
+    first, end, row = first[within], end[within], text_of[first[within]]
     return {
         "row": row,
-        "span": _hash_ranges(hashes, first, end),
+        "span": ranges.of(first, end),
         "start": (word_starts[first] - text_starts[row]).astype(np.int32),
         "end": (word_ends[end - 1] - text_starts[row]).astype(np.int32),
     }
@@ -89,26 +103,18 @@ def _capitals() -> np.ndarray:
     return table
 
 
-def _split_run_ons(is_start: np.ndarray, hashes: np.ndarray, long_words: int) -> None:
-    """End overlong sentences after words that their hash picks, so that copies break alike."""
-    lengths = np.diff(np.flatnonzero(is_start))
-    words = np.flatnonzero(np.repeat(lengths > long_words, lengths))
-    for shift in range(-_RUN_ON_REACH, _RUN_ON_REACH + 1):
-        words = words[hashes[words] <= hashes.take(words + shift, mode="clip")]
-    is_start[words + 1] = True
+def _span_ends(bounds: np.ndarray, settings: SpanSettings) -> np.ndarray:
+    """For each sentence bound, the number of the bound at which its shortest span ends."""
+    by_sentences = np.arange(len(bounds)) + settings.sentences
+    enough = np.maximum(by_sentences, np.searchsorted(bounds, bounds + settings.min_words))
+    return np.minimum(enough, np.searchsorted(bounds, bounds + settings.long_words))
 
 
 def _shortest_spans(bounds: np.ndarray, settings: SpanSettings) -> tuple[np.ndarray, np.ndarray]:
     """Spans as first word and end word, given the words at which sentences start and end."""
-
-    def ends_from(bounds: np.ndarray) -> np.ndarray:
-        by_sentences = np.arange(len(bounds)) + settings.sentences
-        enough = np.maximum(by_sentences, np.searchsorted(bounds, bounds + settings.min_words))
-        return np.minimum(enough, np.searchsorted(bounds, bounds + settings.long_words))
-
     places = np.arange(len(bounds))
-    ends = ends_from(bounds)
-    firsts = len(bounds) - 1 - ends_from(-bounds[::-1])[::-1]
+    ends = _span_ends(bounds, settings)
+    firsts = len(bounds) - 1 - _span_ends(-bounds[::-1], settings)[::-1]
     forward = ends < len(bounds)
     backward = (firsts >= 0) & (ends[firsts.clip(min=0)] != places)
     return (
@@ -117,11 +123,45 @@ def _shortest_spans(bounds: np.ndarray, settings: SpanSettings) -> tuple[np.ndar
     )
 
 
-def _hash_ranges(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A polynomial hash of each range of words, from running sums."""
+def _spanless_passages(
+    bounds: np.ndarray, text_of: np.ndarray, settings: SpanSettings
+) -> np.ndarray:
+    """The first word of each passage of ``long_words`` words that has no span inside it.
+
+    A span that touches an edge does not count, since a sentence need not break there in every copy.
+    """
+    span_ends = np.append(bounds, len(text_of))[_span_ends(bounds, settings)]
+    next_span_end = np.repeat(span_ends[1:], np.diff(bounds))
+    lasts = np.arange(settings.long_words - 1, len(text_of))
+    firsts = np.arange(len(lasts))
+    return firsts[(next_span_end[firsts] > lasts) & (text_of[firsts] == text_of[lasts])]
+
+
+def _stand_ins(
+    passages: np.ndarray, ranges: _RangeHashes, settings: SpanSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """In each passage, the run of words with the least hash (Schleimer et al., SIGMOD 2003).
+
+    All copies of a passage pick the same run, and overlapping passages mostly share theirs.
+    """
+    size = settings.stand_in_words
+    best, least = passages, ranges.of(passages, passages + size)
+    for shift in range(1, settings.long_words - size + 1):
+        hashes = ranges.of(passages + shift, passages + shift + size)
+        best, least = np.where(hashes < least, passages + shift, best), np.minimum(hashes, least)
+    firsts = np.flatnonzero(np.bincount(best))
+    return firsts, firsts + size
+
+
+class _RangeHashes:
+    """A polynomial hash of any range of words, from running sums."""
+
+    def __init__(self, words: np.ndarray):
+        def powers(base: int) -> np.ndarray:
+            return np.cumprod(np.full(len(words), base, np.uint64)).view(np.int64)
 
-    def powers(base: int) -> np.ndarray:
-        return np.cumprod(np.full(len(hashes), base, np.uint64)).view(np.int64)
+        self._sums = np.append(0, np.cumsum(words * powers(_BASE)))
+        self._inverse_powers = powers(pow(_BASE, -1, 2**64))
 
-    sums = np.append(0, np.cumsum(hashes * powers(_BASE)))
-    return (sums[end] - sums[first]) * powers(pow(_BASE, -1, 2**64))[first]
+    def of(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self._sums[end] - self._sums[first]) * self._inverse_powers[first]

@@ -3,6 +3,9 @@
 Every span is hashed, and one shuffle brings equal hashes together (Raffel et al., JMLR 2020, use
 spans of three sentences). The sentences of all but the first occurrence are removed. Spans are told
 apart by 64 bits, so among a trillion, one in 20 million is taken for another.
+
+With the default settings, every verbatim repeat of 50 words loses at least 30, wherever in a
+sentence it starts and ends, and no word goes that is not part of a repeat of 30 words.
 """
 
 from __future__ import annotations

@@ -70,6 +70,25 @@ def test_most_of_a_passage_without_punctuation_goes(spark):
     assert second.startswith(before) and second.endswith(after) and len(second.split()) < 270
 
 
+@pytest.mark.parametrize("longest", [6, 25, 60, 400])
+def test_a_repeat_of_fifty_words_is_cut_wherever_it_starts_and_ends(spark, longest):
+    source = " ".join(sentences(longest, 2_000, shortest=1, longest=longest)).split()
+    excerpts = [source[first : first + 50] for first in range(0, 5_000, 50)]
+    hosts = [[f"own{n}x{place}" for place in range(40)] for n in range(len(excerpts))]
+    pasted = [" ".join(own[:20] + excerpt + own[20:]) for own, excerpt in zip(hosts, excerpts)]
+    first, *later = cleaned(spark, [" ".join(source), *pasted])
+    assert first == " ".join(source)
+    for own, text in zip(hosts, map(str.split, later), strict=True):
+        assert text[:20] + text[-20:] == own and len(text) <= 60
+
+
+def test_a_passage_does_not_reach_from_one_text_into_the_next(spark):
+    passage = words(1, 70)
+    texts = [" ".join(passage), " ".join(passage[:45]), " ".join(passage[45:])]
+    together = documents(spark, list(enumerate(texts))).coalesce(1)
+    assert tuples(remove_repeated_spans(together), "doc_id", "text") == list(enumerate(texts))
+
+
 def test_odd_rows_keep_their_columns(spark):
     a, b, long = prose(1, 8), prose(2, 8), prose(3, 20_000)
     rows = [(1, a), (1, a), (1, b), (None, a), (2, None), (3, ""), (4, " \n"), (5, f"{long} {b}")]
@@ -98,7 +117,7 @@ def test_the_job_leaves_no_long_repeat_and_spares_unique_texts(spark, sample_dir
         own = runs(text, 30)
         if len(own) == len(text.split()) - 29 and own.isdisjoint(seen_before):
             assert kept[doc_id] == text
-        assert runs(kept[doc_id], 80).isdisjoint(seen_after)
+        assert runs(kept[doc_id], 50).isdisjoint(seen_after)
         seen_before |= own
-        seen_after |= runs(kept[doc_id], 80)
+        seen_after |= runs(kept[doc_id], 50)
     assert "" in kept.values()
