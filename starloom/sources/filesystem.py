@@ -5,12 +5,12 @@ from __future__ import annotations
 import json
 import posixpath
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PATH = "org.apache.hadoop.fs.Path"
 _RENAME_OPTION = "org.apache.hadoop.fs.Options$Rename"
@@ -53,6 +53,20 @@ def list_files(spark: SparkSession, pattern: str) -> Iterator[FileInfo]:
             yield FileInfo(path, status.getLen(), status.getModificationTime())
 
 
+def file_table(spark: SparkSession, pattern: str, names: Sequence[str] = ("*",)) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files called like ``names``.
+
+    Unlike :func:`list_files`, this costs Python nothing per file. No file is opened.
+    """
+    reader = spark.read.format("binaryFile").options(**search_options(names))
+    return reader.load(pattern).drop("content")
+
+
+def search_options(names: Sequence[str]) -> dict[str, str]:
+    """Options that make a Spark reader take the files called like ``names``, at any depth."""
+    return {"recursiveFileLookup": "true", "pathGlobFilter": "{" + ",".join(names) + "}"}
+
+
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """The content of a small JSON file, or None if there is no such file."""
     system, location = _resolve(spark, path)

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.operators.ordering import with_running_sum
-from starloom.sources.filesystem import FileInfo, absolute_path, is_folder, list_files
+from starloom.sources.filesystem import (
+    FileInfo,
+    absolute_path,
+    file_table,
+    is_folder,
+    list_files,
+    search_options,
+)
 from starloom.sources.tables import has_table, read_declared, table_path
 from starloom.sources.workspace import materialize
 
@@ -56,6 +63,14 @@ class TextInput:
         matching = _matching_files(spark, source, self.names_in(spark, source))
         return (file for file in matching if not _is_named(file, others))
 
+    def listing(self, spark: SparkSession, source: str) -> DataFrame:
+        """The same files as a :func:`file_table`. Fails if there are none."""
+        if self.is_table(spark, source):
+            return file_table(spark, table_path(source, self.table))
+        self.require(spark, source)
+        files = file_table(spark, source, self.names_in(spark, source))
+        return files.where(~self._is_other(spark, source, F.col("path")))
+
     def require(self, spark: SparkSession, source: str) -> None:
         """Fail now if there is nothing of this kind to read."""
         if not self.is_table(spark, source):
@@ -71,12 +86,15 @@ class TextInput:
     def _others_in(self, spark: SparkSession, source: str) -> tuple[str, ...]:
         return self.other_files if is_folder(spark, source) else ()
 
+    def _is_other(self, spark: SparkSession, source: str, name: Column) -> Column:
+        is_other, last_part = F.lit(False), F.substring_index(name, "/", -1)
+        for other in self._others_in(spark, source):
+            is_other |= last_part.like(other.replace("_", r"\_").replace("*", "%"))
+        return is_other
+
     def _read_files(self, spark: SparkSession, source: str, wanted: NameTest) -> DataFrame:
         def accepted(name: Column) -> Column:
-            is_wanted, last_part = wanted(name), F.substring_index(name, "/", -1)
-            for other in self._others_in(spark, source):
-                is_wanted &= ~last_part.like(other.replace("_", r"\_").replace("*", "%"))
-            return is_wanted
+            return wanted(name) & ~self._is_other(spark, source, name)
 
         self.require(spark, source)
         names = self.names_in(spark, source)
@@ -123,8 +141,7 @@ def scanned_file_name(
 
 def text_options(file_names: Sequence[str]) -> dict[str, str]:
     """Options for Spark's text reader, in batch or streaming form."""
-    names = "{" + ",".join(file_names) + "}"
-    return {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": names}
+    return {"lineSep": "\n", **search_options(file_names)}
 
 
 def _decode_scan(scan: DataFrame, encoding: str = "UTF-8") -> DataFrame:
