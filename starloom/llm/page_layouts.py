@@ -38,7 +38,7 @@ class _Composer:
 
     def page(self) -> str:
         pick = self._random.choice
-        middle = self._article()
+        middle = self._article() + self._nameless_thread() * self._chance(0.25)
         for _ in range(pick((0, 0, 1, 1, 2, 3))):
             middle = self._some(_BEFORE, 1) + middle + self._some(_AFTER, 2)
             name = pick(("wrap", "row", "container", "main", "content", "has-sidebar"))
@@ -56,7 +56,7 @@ class _Composer:
         blocks.insert(0, f"<p>{self._text(1, 120)}</p>")
         while self._chance(0.35):
             blocks.insert(self._random.randint(0, len(blocks)), self._clutter(pick(_WITHIN)))
-        body = "".join(blocks)
+        body = f"<div>{self._text(2, 6)}</div>" * self._chance(0.2) + "".join(blocks)
         if self._chance(0.3):
             body = f"<div{self._name('content')}>{body}</div>"
         headline = f"<h1>{self._text(1, 14)}</h1>"
@@ -84,6 +84,18 @@ class _Composer:
         )
         return self._random.choice(forms)
 
+    def _nameless_thread(self) -> str:
+        """Comments that only their shape gives away: one box each, with the author's name first."""
+        pick = self._random.choice
+        tag = pick(("div", "div", "li"))
+        byline = pick(("<b>{}</b>", '<a href="#">{}</a>', "<div>{}</div>"))
+        thread = "".join(
+            f"<{tag}>{byline.format(self._text(1, 6))}<p>{self._text(3, 150)}</p></{tag}>"
+            for _ in range(pick((1, 2, 3, 5, 8)))
+        )
+        heading = f"<h3>{self._text(1, 4)}</h3>" * self._chance(0.7)
+        return f"<div{_CLUTTER}>{heading}{f'<ol>{thread}</ol>' if tag == 'li' else thread}</div>"
+
     def _some(self, purposes: tuple[str, ...], most: int) -> str:
         chosen = self._random.choices(purposes, k=self._random.randint(0, most))
         return "".join(map(self._clutter, chosen))

@@ -29,6 +29,9 @@ _LINK_STEPS = (0.01, 0.25, 0.5, 0.8)
 _SHARE_STEPS = (0.02, 0.1, 0.3, 0.6, 0.9)
 # Where a node lies relative to a landmark: none on the page, before, around, at, within, after.
 _N_RELATIONS = 6
+# A post opens with a byline: a text of fewer characters that is neither heading nor paragraph.
+_BYLINE_CHARS = 60
+_POST_STEPS = (1, 2)
 # How many values each feature has, in the order of :meth:`Forest.of`.
 _FEATURE_SIZES = (
     len(KINDS),
@@ -42,6 +45,8 @@ _FEATURE_SIZES = (
     len(_SHARE_STEPS) + 1,
     _N_RELATIONS * _N_RELATIONS,
     _N_RELATIONS,
+    2 * _N_RELATIONS * _N_RELATIONS,
+    2 * 2 * (len(_POST_STEPS) + 1),
 )
 # Weights by the parent's state and then for evidence, by the node's state, and by feature value.
 WEIGHT_SHAPE = (4, 3, sum(_FEATURE_SIZES))
@@ -104,6 +109,18 @@ class Forest:
         headline = relation_to(is_kind("headline") & ~is_aside & (link_density < 0.5))
         article = relation_to(is_kind("article") & ~is_aside & (link_density < 0.5))
         holds_story = np.isin(headline, (2, 3)) | (article == 2)
+        has_paragraph = summed_up(is_kind("paragraph") * prose) > 0
+        is_titled = (headline == 2) & has_paragraph
+        innermost_titled = relation_to(is_titled & (summed_up(is_titled) == 1))
+        has_own_headline = np.isin(np.arange(len(parents)), parents[headline == 3])
+
+        text_places = np.where(is_kind(TEXT), np.arange(len(kinds)), len(kinds) - 1)
+        opening = np.minimum.accumulate(text_places[::-1])[::-1]
+        is_byline = (own_chars < _BYLINE_CHARS) & ~(is_passage | is_kind("cell"))[parents]
+        is_post = is_kind("box", "item", "article") & is_byline[opening] & has_paragraph
+        is_post &= ~holds_story & (depths > 0)
+        n_posts = np.bincount(parents[is_post], minlength=len(parents))
+
         columns = (
             kinds,
             hints,
@@ -116,6 +133,8 @@ class Forest:
             np.digitize(passages / page_prose, _SHARE_STEPS),
             _N_RELATIONS * headline + article,
             relation_to(is_kind("main")),
+            2 * (_N_RELATIONS * innermost_titled + article) + has_own_headline,
+            4 * np.digitize(n_posts, _POST_STEPS) + 2 * is_post + holds_story,
         )
         features = np.array(columns) + offsets_of(_FEATURE_SIZES)[:-1, None]
         return cls(parents, depths, own_chars / chars[roots].clip(min=1), features)

@@ -34,6 +34,10 @@ LAYOUTS = {
     "long thread": f"<article>{STORY}</article><section id=comments><h2>Replies</h2>"
     + f"<article><p>{NOISE}</p></article>" * 300
     + "</section>",
+    "nameless thread": f"<div class=k1>{LINKS}</div><div class=k2><div class=k3>{STORY}</div>"
+    + "<div class=k4><h3>What readers say</h3>"
+    + f"<div class=k5><span>A reader, two days ago</span><p>{NOISE}</p></div>" * 6
+    + "</div></div>",
     "clutter inside": f'<article><h1>Big news</h1><p>{ONE}</p><div class="ad-slot">{NOISE}</div>'
     f"<p>{TWO}</p><form><p>{NOISE}</p><input></form><div class=share>{LINKS}</div>"
     f'<div class="comments"><p>{NOISE}</p></div></article>',
@@ -62,6 +66,15 @@ def test_the_article_is_found_in_hand_written_layouts(spark, weights):
     assert found == dict.fromkeys(LAYOUTS, STORY_TEXT)
 
 
+def test_a_story_in_boxes_or_under_a_byline_is_not_taken_for_comments(spark, weights):
+    bodies = [
+        f"<div><div>Part one</div><p>{ONE}</p><h2>Part two</h2><p>{TWO}</p></div>",
+        f"<div><h2>Part one</h2><p>{ONE}</p></div><div><h2>Part two</h2><p>{TWO}</p></div>",
+    ]
+    pages = [f"<div>{LINKS}</div><div><h1>Big news</h1>{body}</div>" for body in bodies]
+    assert extracted(spark, weights, pages) == [f"Big news Part one {ONE} Part two {TWO}"] * 2
+
+
 def test_unseen_labelled_pages_are_classified_well(weights):
     trees = [parse_page(starter_page(seed)) for seed in range(10_000, 10_300)]
     is_content = np.concatenate([node_states(tree) for tree in trees]) == CONTENT
