@@ -18,13 +18,16 @@ ROWS_PER_SLICE = 100_000
 KEY_BUCKETS = 1 << 20
 # With a few slices per task, hashing them to tasks comes out about even.
 _SLICES_PER_TASK = 4
+# Key sizes are estimated from about this many rows per slice, which is right to within a fifth.
+_DRAWS_PER_SLICE = 128
 
 
 class HotKeys:
-    """How many slices each key of ``rows`` needs. Keys are counted once, when first needed.
+    """How many slices each key of ``rows`` needs. That is estimated once, when first needed.
 
-    Keys that share a hash bucket get the slices of the hottest among them. So every hot key is
-    sliced, however many there are.
+    Counting every key would cost a shuffle as long as the join's own. The estimate decides only
+    where rows meet, never which do. Keys that share a hash bucket get the slices of the hottest
+    among them. So every hot key is sliced, however many there are.
     """
 
     def __init__(self, rows: DataFrame, keys: Keys, rows_per_slice: int | None = None):
@@ -51,9 +54,11 @@ class HotKeys:
     @cached_property
     def _buckets(self) -> DataFrame | None:
         spark = self._rows.sparkSession
-        wanted = F.ceil(F.max("count") / self._rows_per_slice)
+        per_slice = min(self._rows_per_slice, _DRAWS_PER_SLICE)
+        drawn = self._rows.select(*self.keys).sample(per_slice / self._rows_per_slice, seed=0)
+        wanted = F.ceil(F.max("count") / per_slice)
         slices = F.least(wanted, F.lit(_SLICES_PER_TASK * max_tasks(spark)))
-        hot = self._rows.groupBy(*self.keys).count().where(F.col("count") > self._rows_per_slice)
+        hot = drawn.groupBy(*self.keys).count().where(F.col("count") > per_slice)
         buckets = self._with_bucket(hot).groupBy("_bucket").agg(slices.alias("_slices")).toArrow()
         return spark.createDataFrame(buckets) if buckets.num_rows else None
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import floor_div
 from starloom.operators import ordering
-from starloom.operators.skew import ResidentRows, SkewJoin, attach
+from starloom.operators.skew import HotKeys, ResidentRows, SkewJoin, attach
 from tests.support import as_if_large, frame, physical_plan, settings, tuples
 
 
@@ -83,6 +83,15 @@ def test_salting_spreads_every_hot_key_over_tasks(spark, skewed, monkeypatch, bu
     assert fullest_task(SkewJoin(skewed, "key").join(lookup)) < 1300
 
 
+def test_estimated_slices_follow_the_true_sizes_and_lose_no_row(spark):
+    rows = spark.range(300_000).selectExpr("IF(id < 120000, -1 - id div 100000, id) AS key", "id")
+    keys = spark.range(-2, 300_000).toDF("key")
+    sliced = HotKeys(rows, "key", 10_000).with_slices(keys, "slices")
+    slices = dict(sliced.where("slices > 1").collect())
+    assert slices == {-1: pytest.approx(10, abs=2), -2: pytest.approx(2, abs=1)}
+    assert SkewJoin(rows, "key", 10_000).join(keys).count() == 300_000
+
+
 @pytest.mark.parametrize("key", ["key", "id"])
 def test_resident_rows_stay_put_while_lookups_move(spark, skewed, key):
     lookup = spark.range(1000).selectExpr(f"id div 2 AS {key}")
