@@ -15,7 +15,13 @@ from starloom.operators.cleaning import clean_ratings
 from starloom.operators.holdout import mark_probe, remove_probe
 from starloom.operators.ordering import with_row_id
 from starloom.operators.projection import conform
-from starloom.sources.tables import existing_table, has_table, read_declared, read_table
+from starloom.sources.tables import (
+    existing_table,
+    has_table,
+    read_declared,
+    read_table,
+    revised_table,
+)
 from starloom.sources.workspace import materialize
 
 _ONLY_PREPARED = ("ratings_full", "ratings_train_no_probe", "qualifying_to_predict")
@@ -137,9 +143,14 @@ class StagedDataset(Dataset):
 
 
 class PreparedDataset(Dataset):
-    """The tables that ``prepare_dataset`` writes, or tables of the same names made with pandas."""
+    """The tables that ``prepare_dataset`` writes, or tables of the same names made with pandas.
+
+    A table that was revised since, as by ``purge_accounts``, is read in its revised form.
+    """
 
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        if revised := revised_table(self.spark, self.folder, name):
+            return revised.read() if schema is None else conform(revised.read(), schema)
         return read_table(self.spark, existing_table(self.spark, self.folder, name), schema)
 
     @cached_property
@@ -184,5 +195,7 @@ class PreparedDataset(Dataset):
 def open_dataset(spark: SparkSession, folder: str) -> Dataset:
     """Open a folder of staged tables or of prepared ones. ``raw_ratings`` marks it as staged."""
     has = partial(has_table, spark, folder)
-    is_prepared = not has("raw_ratings") and any(map(has, _ONLY_PREPARED))
+    if has("raw_ratings"):
+        return StagedDataset(spark, folder)
+    is_prepared = any(map(has, _ONLY_PREPARED)) or revised_table(spark, folder, "ratings_full")
     return (PreparedDataset if is_prepared else StagedDataset)(spark, folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -17,7 +17,13 @@ from pyspark.sql.types import StructType
 from starloom.functions.dates import day_from_nanos
 from starloom.operators.projection import conform
 from starloom.session import temporary_setting
-from starloom.sources.filesystem import exists, is_folder, nanosecond_columns, write_json
+from starloom.sources.filesystem import (
+    exists,
+    file_table,
+    is_folder,
+    nanosecond_columns,
+    write_json,
+)
 from starloom.sources.versioned import VersionedTable
 from starloom.sources.workspace import shared_folder
 
@@ -64,6 +70,16 @@ def existing_table(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
+def revised_table(spark: SparkSession, folder: str, name: str) -> VersionedTable | None:
+    """The versioned table that has taken the place of the plain table ``name``, if one has.
+
+    It gives that place up again when the plain table is written anew.
+    """
+    table = VersionedTable(spark, posixpath.join(folder, name))
+    replaced = table.notes.get("replaces")
+    return table if replaced is not None and replaced == _edition(spark, folder, name) else None
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, creating folders and replacing old output, and return it as stored."""
     df.write.mode("overwrite").parquet(path)
@@ -102,7 +118,24 @@ class Output:
         """Open a table here that is updated commit by commit."""
         return VersionedTable(self.spark, self.path(name), keys, schema)
 
+    def revisable(
+        self, name: str, keys: Sequence[str], first_rows: Callable[[], DataFrame]
+    ) -> VersionedTable:
+        """Open the :func:`revised_table` called ``name`` here, or start it from ``first_rows``."""
+        table, edition = self.versioned(name, keys), _edition(self.spark, self.folder, name)
+        if not table.version or table.notes.get("replaces", edition) != edition:
+            table.overwrite(first_rows(), replaces=edition)
+        return table
+
     def report(self, name: str, **figures: Any) -> None:
         """Log a step's figures and keep them as ``reports/<name>.json``."""
         log.info("%s: %s", name, figures)
         write_json(self.spark, self.path("reports", f"{name}.json"), figures)
+
+
+def _edition(spark: SparkSession, folder: str, name: str) -> int:
+    """A hash of the names and sizes of a plain table's files, or 0 if it has none."""
+    if not has_table(spark, folder, name):
+        return 0
+    file = F.xxhash64(F.substring_index("path", "/", -1), "length")
+    return file_table(spark, table_path(folder, name)).agg(F.bit_xor(file)).first()[0] or 0

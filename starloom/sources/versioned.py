@@ -89,6 +89,12 @@ class VersionedTable:
             self.compact()
         self._merge_recent_layers()
 
+    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
+        """Publish ``rows`` in place of all earlier ones and update the notes, in one commit."""
+        version = self.version + 1
+        layer = self._write(rows.withColumn("_version", F.lit(version)), commits=version)
+        self._publish(schema=rows.schema.jsonValue(), layers=[layer], notes={**self.notes, **notes})
+
     def read(self) -> DataFrame:
         """The table as of its last commit."""
         keys = self._manifest["keys"]
