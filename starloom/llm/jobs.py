@@ -14,7 +14,7 @@ from starloom.llm.decontamination import SeedSettings, flag_contaminated
 from starloom.llm.documents import is_held_out
 from starloom.llm.embedding_dedup import CellSettings, embedding_groups
 from starloom.llm.html_extraction import ExtractionSettings, extract_main_text, train_extractor
-from starloom.llm.license_texts import UNKNOWN
+from starloom.llm.license_texts import PROPRIETARY, UNKNOWN
 from starloom.llm.sentences import SpanSettings
 from starloom.llm.simhash import simhash_groups
 from starloom.llm.span_dedup import remove_repeated_spans
@@ -142,15 +142,16 @@ def identify_licenses(
 ) -> DataFrame:
     """Name each document's licence family, or "unknown" if no notice of one is confirmed.
 
-    ``license``, ``probability`` and ``similarity`` are those of the likeliest confirmed notice.
-    ``families`` lists all confirmed ones. ``n_unconfirmed`` counts the paragraphs worth a look.
+    ``license``, ``probability`` and ``similarity`` are those of the first confirmed notice, since
+    a text states its own licence before those that it cites or bundles. "All rights reserved"
+    decides only where nothing is granted, as it also opens many free licences. ``families`` lists
+    all confirmed notices. ``n_unconfirmed`` counts the paragraphs worth a look.
     """
     docs = open_table(spark, data_dir, "documents")
     scanned = licenses.scan_licenses(docs, licenses.train_license_model(docs, settings))
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])
-    fields = ("probability", "similarity", "family")
-    ranked = F.transform(confirmed, lambda f: F.struct(*[f[name].alias(name) for name in fields]))
-    best = F.array_max(ranked)
+    grants = F.filter(confirmed, lambda finding: finding["family"] != PROPRIETARY)
+    best = F.coalesce(F.get(grants, 0), F.get(confirmed, 0))
     return scanned.select(
         "doc_id",
         F.coalesce(best["family"], F.lit(UNKNOWN)).alias("license"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
 
 # Phrases that grant a licence, with {} for its name.
 GRANTS = (
@@ -26,10 +27,20 @@ NAMES = {
     "Apache": ("Apache",),
     "BSD": ("BSD", "2-Clause BSD", "3-Clause BSD", "New BSD", "Simplified BSD"),
     "ISC": ("ISC",),
+    "Zlib": ("zlib",),
+    "Boost": ("Boost Software",),
+    "Artistic": ("Artistic License",),
     "MPL": ("MPL", "Mozilla Public"),
     "EPL": ("EPL", "Eclipse Public"),
     "GPL": ("GPL", "GPLv2", "GPLv3", "GNU GPL", "GNU General Public"),
-    "LGPL": ("LGPL", "LGPLv2", "LGPLv3", "GNU LGPL", "GNU Lesser General Public"),
+    "LGPL": (
+        "LGPL",
+        "LGPLv2",
+        "LGPLv3",
+        "GNU LGPL",
+        "GNU Lesser General Public",
+        "GNU Library General Public",
+    ),
     "AGPL": ("AGPL", "AGPLv3", "GNU AGPL", "GNU Affero General Public"),
     "GFDL": ("GFDL", "GNU FDL", "GNU Free Documentation"),
     "CC-BY": ("CC BY", "Creative Commons Attribution"),
@@ -58,6 +69,7 @@ NOTICES = {
         "Licensed to the Apache Software Foundation (ASF) under one or more contributor license "
         "agreements.",
         "www.apache.org/licenses/LICENSE-2.0",
+        "Apache License Version 2.0, January 2004",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are "
@@ -69,10 +81,35 @@ NOTICES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ),
-    "MPL": ("If a copy of the MPL was not distributed with this file, You can obtain one at",),
-    "GPL": ("You should have received a copy of the GNU General Public License",),
-    "LGPL": ("You should have received a copy of the GNU Lesser General Public License",),
-    "AGPL": ("You should have received a copy of the GNU Affero General Public License",),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely",
+    ),
+    "Boost": (
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+        "to any person or organization obtaining a copy of the software and accompanying "
+        "documentation covered by this license",
+    ),
+    "Artistic": ("the Copyright Holder maintains some semblance of artistic control",),
+    "MPL": (
+        "If a copy of the MPL was not distributed with this file, You can obtain one at",
+        "Mozilla Public License Version 2.0",
+    ),
+    "GPL": (
+        "You should have received a copy of the GNU General Public License",
+        "GNU General Public License Version 2, June 1991",
+        "GNU General Public License Version 3, 29 June 2007",
+    ),
+    "LGPL": (
+        "You should have received a copy of the GNU Lesser General Public License",
+        "GNU Library General Public License Version 2, June 1991",
+        "GNU Lesser General Public License Version 2.1, February 1999",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+    ),
+    "AGPL": (
+        "You should have received a copy of the GNU Affero General Public License",
+        "GNU Affero General Public License Version 3, 19 November 2007",
+    ),
     "GFDL": ("with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts",),
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
@@ -80,7 +117,7 @@ NOTICES = {
         "dedicated to the public domain",
         "This work is in the public domain.",
     ),
-    "proprietary": (
+    PROPRIETARY: (
         "All rights reserved.",
         "Alle Rechte vorbehalten.",
         "Tous droits réservés.",
@@ -122,7 +159,7 @@ MENTIONS = (
     "The general public was not admitted, since all seats were reserved.",
     "The software is provided with source code and documentation files.",
 )
-OTHER_NAMES = ("Acme", "Artistic", "Open Font", "state", "Licensing Act", "same", "Public")
+OTHER_NAMES = ("Acme", "Open Font", "state", "Licensing Act", "same", "Public")
 
 
 def templates() -> list[tuple[str, str]]:

@@ -35,6 +35,7 @@ Words = list[bytes]
 _PARAGRAPH_BREAK = re.compile(rb"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[ \t\r]*\n))\s*")
 _PARAGRAPHS_AT_ONCE = 5_000
 _SHORTEST_EXCERPT = 8
+_LONGEST_JUMBLE = 80
 _GRANT_WORDS = frozenset(plain_words(" ".join([*wording.GRANTS, "a"]).encode()))
 # Words that notices have and ordinary text mostly lacks.
 _TELLING_WORDS = frozenset(
@@ -58,7 +59,7 @@ class LicenseSettings:
     confirmed if the paragraph has ``min_similarity`` of the word pairs of a template of its family.
     """
 
-    examples: int = 4_000
+    examples: int = 8_000
     sample_docs: int = 200
     sample_doc_bytes: int = 100_000
     penalty: float = 0.05
@@ -209,6 +210,10 @@ def _examples(random: Random, ordinary: list[Words], count: int) -> Iterator[tup
     """A wording, a paragraph made of it and perhaps of ordinary text, and its family."""
     all_names = list(chain.from_iterable(wording.NAMES.values()))
     notices = [(family, text) for family, texts in wording.NOTICES.items() for text in texts]
+    # Jumbled, the wordings' common words teach that prose is no notice for being full of them.
+    phrases = [*wording.GRANTS, *wording.OPENINGS, *wording.ENDINGS, *(text for _, text in notices)]
+    of_names = set(plain_words(" ".join(all_names).encode())) - _GRANT_WORDS
+    common = [word for word in plain_words(" ".join(phrases).encode()) if word not in of_names]
 
     def maybe(options: Sequence[str]) -> str:
         return random.choice(options) if random.random() < 0.6 else ""
@@ -238,7 +243,10 @@ def _examples(random: Random, ordinary: list[Words], count: int) -> Iterator[tup
             family, notice = random.choice(notices)
             text = f"{maybe(wording.OPENINGS)} {excerpt(notice)}"
         words = plain_words(text.encode())
-        around = random.choice(ordinary) if not words or random.random() < 0.3 else []
+        around = []
+        if not words or random.random() < 0.5:
+            jumble = random.choices(common, k=random.randint(1, _LONGEST_JUMBLE))
+            around = random.choice((random.choice(ordinary), jumble))
         place = random.randint(0, len(around))
         yield words, around[:place] + words + around[place:], family
 

@@ -81,6 +81,31 @@ def test_probabilities_are_calibrated_on_fresh_examples(model):
     assert chances.max(axis=1).mean() == pytest.approx(is_right.mean(), abs=0.02)
 
 
+def test_prose_that_shares_the_notices_words_is_unknown(model):
+    paragraphs = [
+        b"Any person who has received a copy of the minutes may bring it to the next meeting, and "
+        b"the list of those present shall be included with the other files.",
+        b"This version of the program is free of the faults that were found in the source code, "
+        b"and you can use it with or without the following options.",
+        b"In June 1991 the foundation published a notice of its work, and no fee was charged.",
+    ]
+    assert [model.findings(*licenses.split_paragraphs(text)) for text in paragraphs] == [[]] * 3
+
+
+def test_a_documents_own_licence_outranks_reservations_and_cited_ones(spark, tmp_path):
+    reserved = "Copyright 2020 Example Ltd.\nAll rights reserved.\n\n"
+    title = "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n"
+    texts = {
+        reserved: "proprietary",
+        f"{reserved}Widgetlib is distributed under the zlib license.": "Zlib",
+        f"{title}You may convey a copy under the terms of the GNU GPL.": "LGPL",
+        "Apache License\nVersion 2.0, January 2004\n\nOne file is licensed under MIT.": "Apache",
+    }
+    documents(spark, [*enumerate(texts), (9, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(jobs.identify_licenses(spark, str(tmp_path)), "doc_id", "license")
+    assert found == [*enumerate(texts.values()), (9, "unknown")]
+
+
 def test_the_optimiser_finds_the_bottom_of_a_narrow_valley():
     scales = np.array([1, 30, 900])
 
