@@ -11,6 +11,8 @@ from starloom.operators.skew import attach
 from starloom.schemas import TRENDING
 from starloom.sources.workspace import materialize
 
+MOVIE_DAY = ["day", "movie_id"]
+
 
 def with_timing(messages: DataFrame, max_delay_days: int) -> DataFrame:
     """Add ``timing``: whether a message was received ``early``, ``on_time`` or ``late``."""
@@ -19,13 +21,31 @@ def with_timing(messages: DataFrame, max_delay_days: int) -> DataFrame:
     return messages.withColumn("timing", timing)
 
 
-def daily_totals(timed: DataFrame) -> DataFrame:
-    """Per day of rating: messages by ``timing``, and the mean of those on time."""
+def revise_daily_totals(daily: DataFrame, timed: DataFrame) -> DataFrame:
+    """The rows of the ``daily`` table that new messages add or change.
+
+    A day of rating has its messages by ``timing``, and the total and mean of those on time.
+    """
     timing = F.col("timing")
-    return timed.groupBy("date").agg(
+    fresh = timed.groupBy("date").agg(
         *[F.count_if(timing == kind).alias(f"n_{kind}") for kind in ("on_time", "late", "early")],
-        F.avg(F.when(timing == "on_time", F.col("rating"))).alias("mean_rating"),
+        F.sum(F.when(timing == "on_time", F.col("rating"))).alias("total"),
     )
+    mean_rating = F.try_divide("total", "n_on_time")
+    return add_up(daily, fresh, ["date"]).withColumn("mean_rating", mean_rating)
+
+
+def movie_days(messages: DataFrame) -> DataFrame:
+    """Each movie's ``n_ratings`` and their ``total`` per ``day`` of receipt."""
+    days = messages.groupBy(utc_day(F.col("received_at")).alias("day"), "movie_id")
+    return days.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
+
+
+def add_up(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
+    """The sums of ``fresh``, each raised by what is ``stored`` under the same keys."""
+    earlier = stored.join(fresh, keys, "left_semi").select(*fresh.columns)
+    sums = [F.sum(name).alias(name) for name in fresh.columns if name not in keys]
+    return fresh.union(earlier).groupBy(*keys).agg(*sums)
 
 
 def revise_trending(
@@ -46,8 +66,8 @@ def revise_trending(
     if first is None:
         return lists.limit(0)
     reach = [F.date_from_unix_date(F.lit(day)) for day in (first - window_days, last + window_days)]
-    flags = changed.select("day", "movie_id", F.lit(True).alias("is_changed"))
-    nearby = days.where(F.col("day").between(*reach)).join(flags, ["day", "movie_id"], "left")
+    flags = changed.select(*MOVIE_DAY, F.lit(True).alias("is_changed"))
+    nearby = days.where(F.col("day").between(*reach)).join(flags, MOVIE_DAY, "left")
     recounted = materialize(
         in_windows(nearby)
         .groupBy(*key)

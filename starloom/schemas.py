@@ -78,6 +78,15 @@ FLAT_RATINGS = _schema(
     file_name=StringType(), line_no=LongType(), **_IDS, rating=LongType(), date_text=StringType()
 )
 SCORED_REQUESTS = _schema(seq=LongType(), **_IDS, is_cold=BooleanType(), pred_rating=DoubleType())
+DAILY_RATINGS = _schema(
+    date=DateType(),
+    n_on_time=LongType(),
+    n_late=LongType(),
+    n_early=LongType(),
+    total=LongType(),
+    mean_rating=DoubleType(),
+)
+MOVIE_DAYS = _schema(day=DateType(), movie_id=LongType(), n_ratings=LongType(), total=LongType())
 TRENDING = _schema(
     window_start=DateType(),
     list_rank=IntegerType(),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.functions.dates import utc_day
 from starloom.operators import cleaning, monitoring
 from starloom.operators.features import activity, merge_tallies, tally
 from starloom.operators.holdout import remove_probe
@@ -35,7 +34,7 @@ def stream_clean_ratings(
     invalid = each_once(cleaning.invalid_ratings(feed), "feed_id")
     job.run(
         job.to_keyed_table(winners, "clean_feed", RATING_KEY),
-        job.to_files(invalid, "invalid_messages"),
+        job.to_growing_table(invalid, "invalid_messages"),
     )
     return job.versioned("clean_feed", schema=winners.schema).read()
 
@@ -85,14 +84,18 @@ def stream_daily_ratings(
     ``untimely_messages``.
     """
     job = StreamJob(spark, out_dir, pace)
-    messages = monitoring.with_timing(cleaning.valid_ratings(_feed(job, data_dir)), max_delay_days)
-    daily = monitoring.daily_totals(each_once(messages, "feed_id"))
-    untimely = each_once(messages.where(F.col("timing") != "on_time"), "feed_id")
-    job.run(
-        job.to_keyed_table(daily, "daily_ratings", ["date"]),
-        job.to_files(untimely, "untimely_messages"),
-    )
-    return job.versioned("daily_ratings", schema=daily.schema).read()
+    messages = monitoring.with_timing(_messages(job, data_dir), max_delay_days)
+    days = job.versioned("daily_ratings", ["date"], schemas.DAILY_RATINGS)
+    untimely = job.versioned("untimely_messages")
+
+    def update(arrived: DataFrame, batch: int) -> None:
+        if not untimely.has_batch(batch):
+            untimely.commit(arrived.where(F.col("timing") != "on_time"), batch=batch)
+        if not days.has_batch(batch):
+            days.commit(monitoring.revise_daily_totals(days.read(), arrived), batch=batch)
+
+    job.run(job.to_handler(messages, "daily_ratings", update))
+    return days.read().drop("total")
 
 
 def stream_trending_movies(
@@ -105,21 +108,18 @@ def stream_trending_movies(
 ) -> DataFrame:
     """Maintain ``trending_movies``, the most-rated movies of every sliding week."""
     job = StreamJob(spark, out_dir, pace)
-    # State is kept per day, not per window, so a message updates one entry and not seven.
-    daily = (
-        _messages(job, data_dir)
-        .groupBy(utc_day(F.col("received_at")).alias("day"), "movie_id")
-        .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
-    )
-    days = job.versioned("movie_days", ["day", "movie_id"], daily.schema)
+    # Counts are kept per day, not per window, so a message updates one row and not seven.
+    days = job.versioned("movie_days", monitoring.MOVIE_DAY, schemas.MOVIE_DAYS)
     lists = job.versioned("trending_movies", ["window_start", "list_rank"], schemas.TRENDING)
 
-    def update(changed: DataFrame, batch: int) -> None:
-        days.commit(changed, batch=batch)
+    def update(arrived: DataFrame, batch: int) -> None:
+        changed = materialize(monitoring.movie_days(arrived))
+        if not days.has_batch(batch):
+            days.commit(monitoring.add_up(days.read(), changed, monitoring.MOVIE_DAY), batch=batch)
         revised = monitoring.revise_trending(lists.read(), changed, days.read(), window_days, size)
         lists.commit(revised, batch=batch)
 
-    job.run(job.to_handler(daily, "trending_movies", update))
+    job.run(job.to_handler(_messages(job, data_dir), "trending_movies", update))
     return lists.read()
 
 

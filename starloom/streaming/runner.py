@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -15,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from starloom.session import is_local, temporary_setting
 from starloom.sources.filesystem import is_folder
-from starloom.sources.tables import Output, existing_table, table_path
+from starloom.sources.tables import Output, existing_table
 from starloom.sources.workspace import materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -84,10 +83,15 @@ class StreamJob(Output):
         writer = stream.writeStream.outputMode("update").foreachBatch(upsert)
         return writer.option("checkpointLocation", self.path("_checkpoints", name))
 
-    def to_files(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        """Append to the plain Parquet table ``name``, exactly once."""
-        writer = stream.writeStream.format("parquet").option("path", table_path(self.folder, name))
-        return writer.option("checkpointLocation", self.path("_checkpoints", name))
+    def to_growing_table(self, stream: DataFrame, name: str) -> DataStreamWriter:
+        """Append each batch to the table ``name``, exactly once."""
+        table = self.versioned(name)
+
+        def append(rows: DataFrame, batch: int) -> None:
+            if not table.has_batch(batch):
+                table.commit(rows, batch=batch)
+
+        return self.to_handler(stream, name, append)
 
     def run(self, *writers: DataStreamWriter) -> None:
         """Run queries side by side until all have ended. If one fails, the others are stopped."""
@@ -124,12 +128,11 @@ def each_once(stream: DataFrame, id_column: str) -> DataFrame:
     """Drop the redelivered copies of each message, across batches and restarts.
 
     Streaming de-duplication has no map-side step, so a storm of copies of one message would all go
-    to one task. Copies that lie close together are therefore thinned out before the shuffle.
+    to one task. An aggregate combines them before the shuffle. It passes a message on only while
+    all its copies have the same batch time, which Spark logs and keeps when it replays a batch.
+    The result must go to a sink in update mode, with no further aggregate before it.
     """
-
-    @F.arrow_udf("boolean")
-    def is_first_nearby(ids: pa.Array) -> pa.Array:
-        return pa.array(~ids.to_pandas().duplicated())
-
-    thinned = stream.where(is_first_nearby.asNondeterministic()(id_column))
-    return thinned.dropDuplicates([id_column])
+    copies = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(id_column)
+    values = [F.first(name).alias(name) for name in stream.columns if name != id_column]
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return copies.agg(is_new, *values).where("_is_new").select(*stream.columns)

@@ -14,7 +14,7 @@ from starloom.cli import jobs
 from starloom.models.factors import FactorModel, predict_qualifying
 from starloom.sources.readers import read_rating_blocks
 from starloom.sources.versioned import VersionedTable
-from starloom.streaming.feed import stream_clean_ratings, stream_user_sessions
+from starloom.streaming.feed import stream_clean_ratings, stream_daily_ratings, stream_user_sessions
 from starloom.streaming.rating_files import stream_rating_files
 from starloom.streaming.runner import Pace
 from tests.deliveries import RATING_FILES
@@ -38,6 +38,7 @@ from tests.support import (
 CRASH_POINTS = [
     ("stream_clean_ratings", "clean_feed"),
     ("stream_daily_ratings", "daily_ratings"),
+    ("stream_daily_ratings", "untimely_messages"),
     ("stream_movie_features", "movie_features"),
     ("stream_movie_features", "added_ratings"),
     ("stream_rating_drift", "rating_drift"),
@@ -117,7 +118,7 @@ def test_side_tables_hold_each_message_once(
     spark, interrupted, odd_dir, table, side_table, expected
 ):
     out_dir, _ = interrupted[table].result()
-    stored = tuples(spark.read.parquet(f"{out_dir}/{side_table}.parquet"), "feed_id")
+    stored = tuples(VersionedTable(spark, f"{out_dir}/{side_table}").read(), "feed_id")
     wanted = sql(odd_dir, f"SELECT DISTINCT feed_id FROM {expected}").feed_id
     assert stored == [(feed_id,) for feed_id in sorted(wanted)]
 
@@ -174,6 +175,15 @@ def test_a_delayed_message_joins_two_sessions(spark, tmp_path, out_dir):
     assert sessions() == [(1, 1), (3, 2)]
 
 
+def test_a_storm_of_copies_counts_once_in_whichever_batches_it_comes(spark, tmp_path, out_dir):
+    received = datetime(2022, 1, 1, tzinfo=timezone.utc)
+    first, second = ((n, 1, n, 2 * n, "2022-01-01", received) for n in (1, 2))
+    for number, rows in enumerate([[first] * 5_000, [first, second, second], [second, first]]):
+        deliver(tmp_path, "rating_feed", number, rows)
+    daily = stream_daily_ratings(spark, str(tmp_path), out_dir, Pace(files_per_batch=1))
+    assert tuples(daily, "n_on_time", "mean_rating") == [(2, 3.0)]
+
+
 def test_a_polling_job_takes_in_files_while_it_runs(spark, tmp_path, out_dir):
     received = datetime(2022, 1, 1, tzinfo=timezone.utc)
 
