@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.texts import use_small_batches
+from starloom.operators.skew import will_broadcast
 
 KEY = ("doc_id", "text_hash")
 
@@ -24,9 +25,15 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """Join a table that has one row per key onto ``docs``. Null ids match each other."""
+    """Join a table that has one row per key onto ``docs``. Null ids match each other.
+
+    Decisions are a few bytes a document. Where they are too many to broadcast, each task hashes its
+    share of them, so that the texts stream past and are never sorted.
+    """
     key = unused_name()
     lookup = decisions.withColumn(key, F.struct(*KEY)).drop(*KEY)
+    if not will_broadcast(lookup):
+        lookup = lookup.hint("shuffle_hash")
     return docs.withColumn(key, F.struct(*_key_columns())).join(lookup, key, how).drop(key)
 
 

@@ -25,10 +25,13 @@ from starloom.sources.workspace import materialize
 
 
 def find_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings()) -> DataFrame:
-    """Every occurrence of a span but its first: ``doc_id``, ``text_hash``, ``start`` and ``end``.
+    """What is covered by any occurrence of a span but its first, for each document that has one.
 
-    The first is in the least ``doc_id``, with null last and ties broken by the hash of the text,
-    and there at the earliest place. Places count UTF-8 bytes. White space between words is ignored.
+    Returns ``doc_id``, ``text_hash``, and the ``starts`` and ``ends`` of stretches that are apart
+    and in order. The first occurrence is in the least ``doc_id``, with null last and ties broken by
+    the hash of the text, and there at the earliest place. Places count UTF-8 bytes. White space
+    between words is ignored. ``docs`` should come from storage and not straight from a shuffle, so
+    that a retried task sees the same batches.
     """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +47,14 @@ def find_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings()
     scattered = F.when(F.col("is_repeat"), F.xxhash64(*KEY, "start")).otherwise(F.col("span"))
     in_order = Window.partitionBy("span").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
     ranked = spans.withColumn("span", scattered).withColumn("rank", F.rank().over(in_order))
-    return ranked.where("is_repeat OR rank > 1").select(*KEY, "start", "end")
+    bounds = [F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end")]
+    covered = ranked.where("is_repeat OR rank > 1").groupBy(*KEY).agg(*bounds)
+    # With starts and ends sorted apart, a stretch breaks where a start lies past the end before it.
+    return covered.selectExpr(
+        *KEY,
+        "filter(starts, (at, n) -> (at <= get(ends, n - 1)) IS NOT TRUE) AS starts",
+        "filter(ends, (at, n) -> (at >= get(starts, n + 1)) IS NOT TRUE) AS ends",
+    )
 
 
 def remove_repeated_spans(
@@ -58,8 +68,8 @@ def remove_repeated_spans(
     id and text are one document, and fare alike. An empty table gives an empty result.
     """
     cuts, cleaned = unused_name(), unused_name()
-    ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias(cuts)
-    decisions = materialize(find_repeated_spans(docs, settings).groupBy(*KEY).agg(ranges))
+    stretches = F.arrays_zip("starts", "ends").alias(cuts)
+    decisions = materialize(find_repeated_spans(docs, settings).select(*KEY, stretches))
     text, is_affected = F.col("text"), F.isnotnull(cuts)
     marked = join_decisions(docs, decisions, "left")
     marked = marked.withColumn(cleaned, _without(F.when(is_affected, text), F.col(cuts)))
@@ -69,7 +79,7 @@ def remove_repeated_spans(
 
 
 def _occurrences(batch: pa.RecordBatch, settings: SpanSettings) -> pa.Table:
-    """All spans of a batch, with ``is_repeat`` for those that occur earlier in the same batch."""
+    """The spans that are first in their batch, and with ``is_repeat`` what the others cover."""
     parts = []
     for rows in chunks(batch["text"]):
         found = hash_spans(batch["text"][rows], settings)
@@ -81,9 +91,23 @@ def _occurrences(batch: pa.RecordBatch, settings: SpanSettings) -> pa.Table:
     place = _document_ranks(batch)[row] << 32 | start
     earliest = np.full(len(span), np.iinfo(np.int64).max)
     np.minimum.at(earliest, group, place)
-    columns = {name: batch[name].take(row) for name in KEY}
+    is_repeat = place > earliest[group]
+    firsts = spans.filter(~is_repeat)
+    spans = pa.concat_tables([firsts, _merged(spans.filter(is_repeat))])
+    columns = {name: batch[name].take(spans["row"].combine_chunks()) for name in KEY}
     columns |= {name: spans[name] for name in ("span", "start", "end")}
-    return pa.table(columns | {"is_repeat": place > earliest[group]})
+    return pa.table(columns | {"is_repeat": np.arange(len(spans)) >= len(firsts)})
+
+
+def _merged(spans: pa.Table) -> pa.Table:
+    """Join the spans of a text that overlap, so that a whole copy becomes one row."""
+    row = spans["row"].to_numpy()
+    starts, ends = (np.sort(row << 32 | spans[name].to_numpy()) for name in ("start", "end"))
+    opens = np.ones(len(row), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    columns = [starts >> 32, np.zeros_like(starts), starts.astype(np.int32), ends.astype(np.int32)]
+    return pa.table(columns, schema=spans.schema)
 
 
 def _document_ranks(batch: pa.RecordBatch) -> np.ndarray:
@@ -105,11 +129,9 @@ def _without(text: Column, ranges: Column) -> Column:
 def _cut(text: bytes, ranges: pa.StructArray | None) -> bytes | None:
     if ranges is None:
         return None
-    starts = np.append(ranges.field("start"), len(text))
-    reached = np.append(0, np.maximum.accumulate(ranges.field("end")))
-    gaps = np.flatnonzero(starts > reached)
+    starts, ends = (bounds.to_pylist() for bounds in ranges.flatten())
     kept, space = [], b""
-    for gap in map(text.__getitem__, map(slice, reached[gaps], starts[gaps])):
+    for gap in map(text.__getitem__, map(slice, [0, *ends], [*starts, len(text)])):
         words = gap.strip()
         space += gap[: len(gap) - len(gap.lstrip())]
         if words:

@@ -5,9 +5,9 @@ import pytest
 
 from starloom.llm import jobs
 from starloom.llm.sentences import SpanSettings
-from starloom.llm.span_dedup import remove_repeated_spans
+from starloom.llm.span_dedup import find_repeated_spans, remove_repeated_spans
 from tests.llm.corpus import as_if_huge, documents, in_order, prose, sentences, words
-from tests.support import read_stored, tuples
+from tests.support import physical_plan, read_stored, tuples
 
 
 def slow_survivors(docs):
@@ -89,6 +89,18 @@ def test_a_passage_does_not_reach_from_one_text_into_the_next(spark):
     assert tuples(remove_repeated_spans(together), "doc_id", "text") == list(enumerate(texts))
 
 
+@pytest.mark.parametrize("n_partitions", [1, 3])
+def test_overlapping_spans_become_one_cut_and_no_text_is_sorted(spark, n_partitions):
+    a, b, own = prose(1, 40), prose(2, 40), prose(3, 1)
+    rows = list(enumerate([f"{a} {b}", f"{a} {b}", f"{a} {own} {b}"]))
+    with as_if_huge(spark):
+        docs = documents(spark, rows).repartitionByRange(n_partitions, "doc_id")
+        found = tuples(find_repeated_spans(docs), "doc_id", "starts", "ends")
+        assert "Sort" not in physical_plan(remove_repeated_spans(docs))
+    ends = [len(text) for _, text in rows]
+    assert found == [(1, [0], [ends[1]]), (2, [0, ends[2] - len(b)], [len(a), ends[2]])]
+
+
 def test_odd_rows_keep_their_columns(spark):
     a, b, long = prose(1, 8), prose(2, 8), prose(3, 20_000)
     rows = [(1, a), (1, a), (1, b), (None, a), (2, None), (3, ""), (4, " \n"), (5, f"{long} {b}")]
