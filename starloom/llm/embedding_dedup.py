@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,8 +71,9 @@ def embedding_groups(
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     reach = settings.margin * math.sqrt(max(0.0, 2 - 2 * threshold)) / 2
-    placed = materialize(_with_cells(distinct, fit_centres(distinct, settings), reach))
-    compared = materialize(_compare_within_cells(placed, threshold))
+    centres = vectors.sparkSession.sparkContext.broadcast(fit_centres(distinct, settings))
+    placed = materialize(_with_cells(distinct, centres, reach))
+    compared = materialize(_compare_within_cells(placed, centres, threshold))
 
     links = compared.where("node != leader").selectExpr("node AS a", "leader AS b")
     nodes = distinct.select("node", "first_id", "copies", _content().alias("content"))
@@ -130,20 +131,19 @@ def _move_centres(sample: DataFrame, centres: np.ndarray) -> np.ndarray:
     return moved
 
 
-def _with_cells(vectors: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
+def _with_cells(vectors: DataFrame, centres: Broadcast, reach: float) -> DataFrame:
     """Add ``cells``: the nearest, then all whose border with that one is within ``reach``.
 
     Vectors of another dimension than the centres have the one cell 0.
     """
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-    dimension, step = centres.shape[1], _rows_for(centres)
+    dimension, step = centres.value.shape[1], _rows_for(centres.value)
 
     @F.arrow_udf("array<int>")
     def nearby_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             blocks = (batch[start : start + step] for start in range(0, len(batch), step))
             units = (_unit_rows(block, dimension) for block in blocks)
-            yield pa.concat_arrays([_cells_of(block, shared.value, reach) for block in units])
+            yield pa.concat_arrays([_cells_of(block, centres.value, reach) for block in units])
 
     fits = F.col("dimension") == dimension
     clustered = vectors.where(fits).withColumn("cells", nearby_cells("embedding"))
@@ -161,27 +161,24 @@ def _cells_of(units: np.ndarray, centres: np.ndarray, reach: float) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, cell[home_first].astype(np.int32))
 
 
-def _compare_within_cells(placed: DataFrame, threshold: float) -> DataFrame:
+def _compare_within_cells(placed: DataFrame, centres: Broadcast, threshold: float) -> DataFrame:
     """For each tile and each ``node`` linked in it, its ``n_links`` and its ``leader`` there."""
-    visits = placed.select("*", F.posexplode("cells").alias("rank", "cell"))
-    visits = visits.withColumn("is_home", F.col("rank") == 0).drop("rank", "first_id")
+    visits = placed.withColumn("home", F.get("cells", 0)).withColumn("cell", F.explode("cells"))
+    visits = visits.withColumn("is_home", F.expr("cell = home")).drop("cells", "first_id")
     tiled = into_tiles(visits, _CELL, VECTORS_PER_SLICE)
 
     def compare(rows: pa.Table) -> pa.Table:
-        return _compare_tile(rows, threshold)
+        return _compare_tile(rows, centres.value, threshold)
 
     tile = (*_CELL, "tile")
     tiles = tiled.repartition(max_tasks(placed.sparkSession), *tile).groupBy(*tile)
     return tiles.applyInArrow(compare, "node bigint, leader bigint, n_links bigint")
 
 
-def _compare_tile(rows: pa.Table, threshold: float) -> pa.Table:
+def _compare_tile(rows: pa.Table, centres: np.ndarray, threshold: float) -> pa.Table:
     here = rows["cell"][0].as_py()
     units = _unit_rows(rows["embedding"], rows["dimension"][0].as_py())
-    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    cells = rows["cells"].combine_chunks()
-    homes = pc.list_element(cells, 0).to_numpy()
-    visits = cells.value_parent_indices().to_numpy() << 32 | cells.flatten().to_numpy()
+    nodes, copies, homes = (rows[name].to_numpy() for name in ("node", "copies", "home"))
     residents = np.flatnonzero(rows["is_resident"].to_numpy())
     probes = np.flatnonzero(rows["is_probe"].to_numpy())
     resident_units, step = units[residents].T, _rows_for(residents)
@@ -191,9 +188,11 @@ def _compare_tile(rows: pa.Table, threshold: float) -> pa.Table:
         block = probes[start : start + step]
         probe, resident = np.nonzero(units[block] @ resident_units >= threshold)
         a, b = block[probe], residents[resident]
-        # A pair that also meets the other way round is counted in one place only.
-        met_earlier = (homes[a] < here) & np.isin(b << 32 | homes[a], visits)
-        counted = np.where(homes[a] == here, nodes[a] < nodes[b], ~met_earlier)
+        counted = nodes[a] < nodes[b]
+        for home in np.setdiff1d(homes[a], here):
+            across = homes[a] == home
+            upward = centres[max(home, here)] - centres[min(home, here)]
+            counted[across] = _lies_beyond(units, a[across], b[across], upward) == (here > home)
         a, b = a[counted], b[counted]
         np.add.at(n_links, a, copies[b])
         np.add.at(n_links, b, copies[a])
@@ -203,6 +202,17 @@ def _compare_tile(rows: pa.Table, threshold: float) -> pa.Table:
     return pa.table({name: values[linked] for name, values in columns.items()})
 
 
+def _lies_beyond(units: np.ndarray, a: np.ndarray, b: np.ndarray, normal: np.ndarray) -> np.ndarray:
+    """Whether each pair's midpoint is on the side of a border that its ``normal`` points to.
+
+    A pair across a border may meet on both sides. It surely does on that of its midpoint, and is
+    counted only there. Both sides work this out by the same sums, so that they round alike.
+    """
+    ends, places = np.unique(np.append(a, b), return_inverse=True)
+    heights = (units[ends] * normal).sum(axis=1)
+    return heights[places].reshape(2, -1).sum(axis=0) > 0
+
+
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """Scale to length 1, in two steps so that no square overflows."""
     matrix = to_matrix(vectors, dimension)

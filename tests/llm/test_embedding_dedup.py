@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -47,6 +48,13 @@ def test_no_link_is_missed_at_borders_or_in_crowded_cells(spark):
     assert found == slow_groups(rows, 0.98)
 
 
+def test_a_pair_whose_midpoint_is_on_a_border_is_counted_once(spark, monkeypatch):
+    centres = np.eye(3)[[0, 1, 2, 1]]
+    monkeypatch.setattr("starloom.llm.embedding_dedup.fit_centres", lambda *_: centres)
+    rows = [(n, 1, list(vector)) for n, vector in enumerate(product((9.0, 10.0, 11.0), repeat=3))]
+    assert tuples(embedding_groups(frame(spark, rows, VECTORS))) == slow_groups(rows, 0.98)
+
+
 def test_centres_are_unit_mean_directions(spark):
     angles = [side + shift for side in (0, math.pi / 2) for shift in np.linspace(-0.1, 0.1, 20)]
     rows = [(n, 1, 2, [(n + 1) * math.cos(a), (n + 1) * math.sin(a)]) for n, a in enumerate(angles)]
