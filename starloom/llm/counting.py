@@ -29,7 +29,8 @@ def count_keys(df: DataFrame, keys_of: KeySource, min_count: int = 1) -> DataFra
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(keys_of(batches)):
-            yield _by_shard(*np.unique(block, return_counts=True), n_shards)
+            keys, counts = np.unique(block, return_counts=True)
+            yield _by_shard(keys, n_shards, {"keys": keys, "counts": counts.astype(np.int32)})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = counts = np.empty(0, np.int64)
@@ -44,6 +45,50 @@ def count_keys(df: DataFrame, keys_of: KeySource, min_count: int = 1) -> DataFra
     return shards.applyInArrow(add_up, "key bigint, count bigint")
 
 
+def count_pairs(df: DataFrame, pairs_of: KeySource, min_count: int = 1) -> DataFrame:
+    """Like :func:`count_keys`, for arrays with two keys a row.
+
+    Returns each pair's :func:`pair_keys` as ``key``, its ``first`` and ``second``, and ``count``.
+    """
+    n_tasks = max_tasks(df.sparkSession)
+    n_shards = _SHARDS_PER_TASK * n_tasks
+    names = ("first", "second", "count")
+
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(pairs_of(batches)):
+            keys, *columns = _sum_pairs(*block.T, np.ones(len(block), np.int32))
+            yield _by_shard(keys, n_shards, dict(zip(names, columns)))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, *columns = np.empty((4, 0), np.int64)
+        for batch in batches:
+            more = (batch[name].flatten() for name in names)
+            keys, *columns = _sum_pairs(*map(np.append, columns, more))
+        yield pa.record_batch([keys, *columns], ["key", *names]).filter(columns[-1] >= min_count)
+
+    partial = df.mapInArrow(
+        count_blocks, "shard bigint, first array<bigint>, second array<bigint>, count array<int>"
+    )
+    shards = partial.repartition(n_tasks, "shard").groupBy("shard")
+    return shards.applyInArrow(add_up, "key bigint, first bigint, second bigint, count bigint")
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each ordered pair of hashes."""
+    mixed = first.view(np.uint64) * _SPREAD
+    mixed ^= mixed >> np.uint64(32)
+    return mixed.view(np.int64) + second
+
+
+def _sum_pairs(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    keys = pair_keys(first, second)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    sums, places = np.add.reduceat(counts[order], starts, dtype=counts.dtype), order[starts]
+    return keys[starts], first[places], second[places], sums
+
+
 def _blocks(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     pending, size = [], 0
     for array in arrays:
@@ -56,16 +101,11 @@ def _blocks(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(pending)
 
 
-def _by_shard(keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
+def _by_shard(keys: np.ndarray, n_shards: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     shards = (keys.view(np.uint64) * _SPREAD >> np.uint64(32)) % np.uint64(n_shards)
     shards = shards.astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
     present, sizes = np.unique(shards, return_counts=True)
     offsets = offsets_of(sizes).astype(np.int32)
-    return pa.record_batch(
-        {
-            "shard": present.astype(np.int64),
-            "keys": pa.ListArray.from_arrays(offsets, keys[order]),
-            "counts": pa.ListArray.from_arrays(offsets, counts[order].astype(np.int32)),
-        }
-    )
+    lists = {name: pa.ListArray.from_arrays(offsets, part[order]) for name, part in columns.items()}
+    return pa.record_batch({"shard": present.astype(np.int64), **lists})

@@ -4,10 +4,9 @@ The root predicts from the counts of all words. A longer context gets a distribu
 only if that diverges from its parent's, which is the context without its oldest word. A token is
 scored by the longest such context that it follows.
 
-Every sequence is counted exactly over all training texts. Those that make up ``min_share`` of the
-tokens enter the tree, so a level has at most 1 / ``min_share`` entries and can be broadcast. The
-vocabulary has no such bound. It stays a table, and rare words are looked up in it by a join.
-Words are told apart by a 64-bit hash.
+Every sequence is counted exactly over all training texts, and each level of the tree is a table
+that grows with them. Scoring finds the most frequent sequences in a broadcast and all others by a
+salted join. Words and sequences are told apart by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -15,16 +14,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.counting import count_keys
+from starloom.llm.counting import count_keys, count_pairs, pair_keys
 from starloom.llm.texts import (
     ascii_words,
     chunks,
@@ -35,9 +32,14 @@ from starloom.llm.texts import (
     owners,
     use_small_batches,
 )
+from starloom.operators.projection import union_all
 from starloom.operators.skew import attach
-from starloom.sources.workspace import materialize
+from starloom.sources.workspace import materialize, release
 
+# These two bound the broadcasts. They decide how much is shuffled, and never change a score.
+HEAD_SIZE = 1_000_000
+MAX_FILTER_CELLS = 1 << 21
+_KEYS_PER_CELL = 3
 # Stands before a text as its first context, and after it as its last token. No word is empty.
 _BOUNDARY = b""
 
@@ -46,15 +48,14 @@ _BOUNDARY = b""
 class TreeSettings:
     """How to grow and smooth the tree.
 
-    A context has up to ``max_depth`` words. It lists the next words with which it makes up
-    ``min_share`` of the tokens and occurs ``min_count`` times. It is retained if its count times
+    A context has up to ``max_depth`` words. It lists the next words with which it occurs
+    ``min_count`` times, however large the corpus. It is retained if its count times
     its divergence from its parent is ``min_divergence`` nats per listed word. Its counts lose
     ``discount`` each and are mixed with ``parent_weight`` draws from the parent. The root adds
     ``additive`` to the count of every word and of the unknown word.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 5
     min_divergence: float = 2.0
     discount: float = 0.75
@@ -62,35 +63,21 @@ class TreeSettings:
     additive: float = 0.1
 
 
-class Level(NamedTuple):
-    """The contexts of one length. Their numbers are places in the level before, or word numbers.
-
-    ``grams`` lists each context and next word as ``context * number of words + word``. ``gains``
-    has the log10 of how much likelier the word is there than at the root. ``backoffs`` has, per
-    context, the log10 of the factor by which all other words differ from the parent. A context that
-    is not retained has its parent's gains and a backoff of 0.
-    """
-
-    grams: np.ndarray
-    gains: np.ndarray
-    backoffs: np.ndarray
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """``vocabulary`` has every word's ``key`` and ``count``. ``words`` are the frequent keys."""
+    """``terms`` has what each occurrence of a word or sequence adds to a text's log10 probability.
+
+    Its rows have a ``key`` and a ``count``. ``evidence`` is how much likelier a word is than the
+    unknown word, and 0 for longer sequences. ``gain`` has two parts. A retained context charges its
+    backoff, the factor by which unlisted words differ from the parent. With a listed word after it,
+    the backoff is refunded and that word's own factor applies.
+    """
 
-    vocabulary: DataFrame
+    terms: DataFrame
+    depth: int
     n_tokens: int
-    n_distinct: int
     additive: float
-    words: np.ndarray
-    counts: np.ndarray
-    levels: list[Level]
-
-    @property
-    def root_total(self) -> float:
-        return self.n_tokens + self.additive * (self.n_distinct + 1)
+    root_total: float
 
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -100,26 +87,31 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     rows, every token is the unknown word and has probability 1.
     """
     use_small_batches(docs.sparkSession)
-    texts = docs.select("text")
+    texts, count, additive = docs.select("text"), F.col("count"), settings.additive
     vocabulary = materialize(count_keys(texts, _token_hashes))
     n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    min_count = max(settings.min_count, math.ceil(settings.min_share * n_tokens))
-    words, counts = _collect(vocabulary.where(F.col("count") >= min_count))
-    tree = SuffixTree(vocabulary, n_tokens, n_distinct, settings.additive, words, counts, [])
-
-    root = (counts + settings.additive) / tree.root_total
-    chances, suffixes = root, None
-    while len(counts) and len(tree.levels) < settings.max_depth:
-        grams, gram_counts = _count_next_level(texts, tree, min_count)
-        context, word = np.divmod(grams, len(words))
-        if tree.levels:
-            suffixes = np.searchsorted(tree.levels[-1].grams, suffixes[context] * len(words) + word)
-        else:
-            suffixes = word
-        chances, backoffs = _estimate(context, gram_counts, counts, chances[suffixes], settings)
-        tree.levels.append(Level(grams, np.log10(chances / root[word]), np.log10(backoffs)))
-        counts = gram_counts
-    return tree
+    root_total = n_tokens + additive * (n_distinct + 1)
+
+    level = vocabulary.where(count >= settings.min_count)
+    level = level.withColumn("chance", (count + additive) / root_total)
+    evidence = F.log10(count / additive + 1)
+    parts = [vocabulary.withColumns({"evidence": evidence, "gain": F.lit(0.0)})]
+    stored, depth = [vocabulary], 0
+    while depth < settings.max_depth and not level.isEmpty():
+        depth += 1
+        grams = _count_level(texts, level, depth, settings.min_count)
+        level, contexts = _estimate(grams, level, settings)
+        release(grams)
+        stored += [level, contexts]
+        parts += [
+            level.where(F.isnotnull("gain")).select("key", "count", "gain"),
+            contexts.selectExpr("context AS key", "total AS count", "log10(backoff) AS gain"),
+        ]
+
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("evidence", "gain")]
+    terms = materialize(union_all(*parts).groupBy("key").agg(F.max(count).alias("count"), *sums))
+    release(*stored)
+    return SuffixTree(terms, depth, n_tokens, additive, root_total)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -130,129 +122,140 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     other, other columns are ignored, and an empty table gives an empty result.
     """
     use_small_batches(docs.sparkSession)
-    shared = _share(docs.sparkSession, tree)
-    additive = tree.additive
+    in_head, depth = F.col("count") > _highest_tail_count(tree.terms), tree.depth
+    head, tail = (tree.terms.where(side).drop("count") for side in (in_head, ~in_head))
+    columns = [column.to_numpy() for column in head.toArrow().columns]
+    shared = docs.sparkSession.sparkContext.broadcast((*columns, _key_filter(tail)))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walker = _Walker(*shared.value)
+        scorer = _HeadScorer(*shared.value)
         for batch in batches:
             for rows in chunks(batch["text"]):
-                sums = walker.sum_up(batch["text"][rows], additive)
+                sums = scorer.sum_up(batch["text"][rows], depth)
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], **sums})
 
     walked = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        walk, "doc_id bigint, n_tokens bigint, evidence double, gain double, rare array<bigint>"
+        walk,
+        "doc_id bigint, n_tokens bigint, n_known bigint, evidence double, gain double, "
+        "rare array<bigint>",
     )
     walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
+    shared.unpersist()
     occurrences = walked.select("row", F.explode("rare").alias("key"))
-    looked_up = attach(occurrences, {"key": tree.vocabulary}, "inner").groupBy("row").agg(
-        F.count("*").alias("n_rare_known"),
-        F.sum(F.log10(F.col("count") / additive + 1)).alias("rare_evidence"),
+    looked_up = attach(occurrences, {"key": tail}, "inner").groupBy("row").agg(
+        F.count_if(F.col("evidence") > 0).alias("n_rare_known"),
+        F.sum("evidence").alias("rare_evidence"),
+        F.sum("gain").alias("rare_gain"),
     )
 
-    # A word's evidence is the log10 of how much likelier it is than the unknown word.
-    all_unknown = F.col("n_tokens") * math.log10(additive / tree.root_total)
+    all_unknown = F.col("n_tokens") * math.log10(tree.additive / tree.root_total)
     base_score = all_unknown + F.col("evidence") + F.zeroifnull("rare_evidence")
-    return walked.withColumn("rare", F.size("rare")).join(looked_up, "row", "left").select(
+    return walked.drop("rare").join(looked_up, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("rare") + F.zeroifnull("n_rare_known")).alias("n_known"),
+        (F.col("n_known") + F.zeroifnull("n_rare_known")).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
     )
 
 
-class _Walker:
-    """Follows all places of many texts down the tree at once. -1 stands for "not in the tree"."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, levels: list[tuple]):
-        self._words = pd.Index(words)
-        self._counts = counts
-        self._levels = [Level(*level) for level in levels]
-        self._indexes = [pd.Index(level.grams) for level in self._levels]
+class _HeadScorer:
+    """Adds up the most frequent terms, and picks out the keys that may be among the others."""
 
-    def next_grams(self, texts: pa.Array) -> np.ndarray:
-        """The sequences one word longer than the tree's whose two ends are both in it."""
-        hashes, offsets = _tokens(texts)
-        words = states = self._words.get_indexer(hashes)
-        for index in self._indexes:
-            _, states = self._descend(words, states, offsets, index)
-        return self._extensions(words, states, offsets)[2]
+    def __init__(self, keys: np.ndarray, evidence: np.ndarray, gains: np.ndarray, tail: np.ndarray):
+        self._keys = pd.Index(keys)
+        self._evidence = evidence
+        self._gains = gains
+        self._tail = tail
 
-    def sum_up(self, texts: pa.Array, additive: float) -> dict:
-        """Per text, what the tree says about its tokens, and the words that it does not hold."""
+    def sum_up(self, texts: pa.Array, depth: int) -> dict:
         hashes, offsets = _tokens(texts)
-        words = states = self._words.get_indexer(hashes)
-        gains = np.zeros(len(words))
-        for level, index in zip(self._levels, self._indexes):
-            contexts, states = self._descend(words, states, offsets, index)
-            gains[contexts >= 0] += level.backoffs[contexts[contexts >= 0]]
-            gains[states >= 0] = level.gains[states[states >= 0]]
-
-        text_of, is_token = owners(offsets), np.ones(len(words), bool)
-        is_token[offsets[:-1]] = False
-        frequent, rare = is_token & (words >= 0), is_token & (words < 0)
-        evidence = np.log10(self._counts[words[frequent]] / additive + 1)
+        keys, is_whole = map(np.column_stack, zip(*_sequences(hashes, offsets, depth)))
+        # A text's end has the same key as its start, and pays the backoff of that context.
+        is_whole[offsets[:-1]] = False
+        keys, text_of = keys[is_whole], np.repeat(owners(offsets), is_whole.sum(axis=1))
+        terms = self._keys.get_indexer(keys)
+        rare = np.flatnonzero(terms < 0)
+        rare = rare[_may_hold(self._tail, keys[rare])]
         n_rare = np.bincount(text_of[rare], minlength=len(texts))
+        text_of, terms = text_of[terms >= 0], terms[terms >= 0]
+        evidence = self._evidence[terms]
         return {
             "n_tokens": np.diff(offsets) - 1,
-            "evidence": np.bincount(text_of[frequent], evidence, len(texts)).astype(float),
-            "gain": np.bincount(text_of, gains),
-            "rare": pa.ListArray.from_arrays(offsets_of(n_rare).astype(np.int32), hashes[rare]),
+            "n_known": np.bincount(text_of[evidence > 0], minlength=len(texts)),
+            "evidence": np.bincount(text_of, evidence, len(texts)).astype(float),
+            "gain": np.bincount(text_of, self._gains[terms], len(texts)).astype(float),
+            "rare": pa.ListArray.from_arrays(offsets_of(n_rare).astype(np.int32), keys[rare]),
         }
 
-    def _descend(
-        self, words: np.ndarray, states: np.ndarray, offsets: np.ndarray, index: pd.Index
-    ) -> tuple[np.ndarray, np.ndarray]:
-        contexts, places, grams = self._extensions(words, states, offsets)
-        longer = np.full(len(states), -1)
-        longer[places] = index.get_indexer(grams)
-        return contexts, longer
 
-    def _extensions(
-        self, words: np.ndarray, states: np.ndarray, offsets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        contexts = np.roll(states, 1)
-        contexts[offsets[:-1]] = -1
-        places = np.flatnonzero((contexts >= 0) & (states >= 0))
-        return contexts, places, contexts[places] * len(self._words) + words[places]
+def _estimate(
+    grams: DataFrame, shorter: DataFrame, settings: TreeSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Each listed word's ``chance`` and ``gain``, and each retained context's ``backoff``.
+
+    After a context that is not retained, a word has the parent's chance and a null gain.
+    """
+    lookups = {
+        "context": shorter.selectExpr("key AS context", "count AS total"),
+        "suffix": shorter.selectExpr("key AS suffix", "chance AS inherited"),
+    }
+    listed = materialize(attach(grams, lookups, "inner").drop("suffix"))
+    weight, total, inherited = settings.parent_weight, F.col("total"), F.col("inherited")
+    own = (F.col("count") - settings.discount + weight * inherited) / (total + weight)
+
+    unlisted = 1 - F.sum(own)
+    backoff = unlisted / (1 - F.sum(inherited))
+    divergence = F.sum(own * F.log(own / inherited)) + unlisted * F.log(backoff)
+    retained = total * divergence >= settings.min_divergence * F.count("*")
+    tested = listed.groupBy("context", "total").agg(
+        backoff.alias("backoff"), retained.alias("retained")
+    )
+    contexts = materialize(tested.where("retained").drop("retained"))
+
+    level = attach(listed, {"context": contexts.drop("total")}).select(
+        *("key", "count"),
+        F.when(F.isnull("backoff"), inherited).otherwise(own).alias("chance"),
+        F.log10(own / inherited / F.col("backoff")).alias("gain"),
+    )
+    level = materialize(level)
+    release(listed)
+    return level, contexts
 
 
-def _estimate(
-    context: np.ndarray,
-    counts: np.ndarray,
-    context_counts: np.ndarray,
-    inherited: np.ndarray,
-    settings: TreeSettings,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each listed word, and each context's factor for all other words."""
-
-    def per_context(values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(context, values, len(context_counts))
-
-    weight = settings.parent_weight
-    chances = (counts - settings.discount + weight * inherited) / (context_counts[context] + weight)
-    unlisted = 1 - per_context(chances)
-    backoffs = unlisted / (1 - per_context(inherited))
-    divergence = per_context(chances * np.log(chances / inherited)) + unlisted * np.log(backoffs)
-    retained = context_counts * divergence >= settings.min_divergence * per_context()
-    return np.where(retained[context], chances, inherited), np.where(retained, backoffs, 1.0)
-
-
-def _count_next_level(
-    texts: DataFrame, tree: SuffixTree, min_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    shared = _share(texts.sparkSession, tree)
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        walker = _Walker(*shared.value)
+def _count_level(texts: DataFrame, shorter: DataFrame, depth: int, min_count: int) -> DataFrame:
+    """Count each ``context`` of ``depth`` words with a next word. ``suffix`` lacks the oldest word.
+
+    A sequence is no more frequent than its two ends, so both have to be in the level before.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_key_filter(shorter))
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for rows in chunks(batch["text"]):
-                yield walker.next_grams(batch["text"][rows])
-
-    counted = _collect(count_keys(texts, grams, min_count))
+                hashes, offsets = _tokens(batch["text"][rows])
+                *_, (keys, is_whole) = _sequences(hashes, offsets, depth - 1)
+                is_listed = is_whole & _may_hold(shared.value, keys)
+                follows_listed = np.roll(is_listed, 1)
+                follows_listed[offsets[:-1]] = False
+                places = np.flatnonzero(is_listed & follows_listed)
+                yield np.column_stack([keys[places - 1], keys[places]])
+
+    counted = count_pairs(texts, ends, min_count)
+    grams = materialize(counted.withColumnsRenamed({"first": "context", "second": "suffix"}))
     shared.unpersist()
-    return counted
+    return grams
+
+
+def _sequences(
+    hashes: np.ndarray, offsets: np.ndarray, depth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The key of each word with the 0 to ``depth`` before it, and whether its text has so many."""
+    keys, n_before = hashes, np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
+    for length in range(depth + 1):
+        if length:
+            keys = pair_keys(np.roll(keys, 1), keys)
+        yield keys, n_before >= length
 
 
 def _token_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -268,10 +271,26 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def _collect(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = frequent.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+def _highest_tail_count(terms: DataFrame) -> int:
+    """The least count that at most ``HEAD_SIZE`` terms exceed."""
+    sizes = terms.groupBy("count").agg(F.count("*").alias("size")).toArrow()
+    sizes = sizes.sort_by([("count", "descending")])
+    overflows = np.cumsum(sizes["size"].to_numpy()) > HEAD_SIZE
+    return int(sizes["count"].to_numpy()[overflows].max(initial=0))
+
+
+def _key_filter(table: DataFrame) -> np.ndarray:
+    """A Bloom filter of the table's ``key``, each of which sets three bits of one 64-bit cell."""
+    n_cells = min(1 << (table.count() // _KEYS_PER_CELL).bit_length(), MAX_FILTER_CELLS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in (0, 6, 12))
+    marks = table.selectExpr(f"shiftright(key, 18) & {n_cells - 1} AS cell", f"{bits} AS bits")
+    filled = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    cells = np.zeros(n_cells, np.int64)
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return cells
 
 
-def _share(spark: SparkSession, tree: SuffixTree) -> Broadcast:
-    return spark.sparkContext.broadcast((tree.words, tree.counts, list(map(tuple, tree.levels))))
+def _may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """True for every key of a :func:`_key_filter`, and for some others."""
+    bits = 1 << (keys & 63) | 1 << (keys >> 6 & 63) | 1 << (keys >> 12 & 63)
+    return cells[keys >> 18 & len(cells) - 1] & bits == bits

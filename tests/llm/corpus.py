@@ -17,6 +17,8 @@ CLASHING = (
 SMALL_LIMITS = {
     "starloom.llm.texts.CHUNK_BYTES": 3_000,
     "starloom.llm.counting.KEYS_PER_BLOCK": 500,
+    "starloom.llm.suffix_tree.HEAD_SIZE": 20,
+    "starloom.llm.suffix_tree.MAX_FILTER_CELLS": 16,
     "starloom.llm.simhash.FINGERPRINTS_PER_SLICE": 4,
     "starloom.llm.embedding_dedup.VECTORS_PER_SLICE": 30,
     "starloom.llm.chat.TURNS_PER_STRETCH": 3,

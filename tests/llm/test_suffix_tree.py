@@ -12,7 +12,7 @@ from starloom.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tre
 from tests.llm.corpus import as_if_huge, documents, in_order, words
 from tests.support import read_stored, tuples
 
-SETTINGS = TreeSettings(max_depth=3, min_count=3, min_share=1e-4, min_divergence=1.0)
+SETTINGS = TreeSettings(max_depth=3, min_count=3, min_divergence=1.0)
 END = b""
 
 
@@ -32,7 +32,7 @@ class SlowTree:
                     self.after[context[start:]][token] += 1
         self.root, self.states = self.after.pop((), Counter()), {}
         self.total = self.root.total() + 0.1 * (len(self.root) + 1)
-        least = max(settings.min_count, settings.min_share * self.root.total())
+        least = settings.min_count
         for context in sorted(self.after, key=len):
             counts, weight = self.after[context], settings.parent_weight
             parent = {w: self.chance(context[1:], w) for w in counts if counts[w] >= least}
@@ -93,6 +93,17 @@ def test_scores_match_the_slow_tree_on_odd_rows(spark):
         assert total == pytest.approx(1)
 
 
+def test_a_rare_phrase_is_learnt_beside_millions_of_other_tokens(spark):
+    phrase = "p q r s t"
+    texts = [phrase] * TreeSettings().min_count + ["x " * 10_000] * 520
+    tree = train_suffix_tree(documents(spark, list(enumerate(texts))))
+    found = tuples(score_texts(documents(spark, [(1, phrase)]), tree))
+    assert tree.n_tokens > 5_000_000
+    assert_same_scores(found, [SlowTree(texts, TreeSettings()).row(1, phrase)])
+    [(*_, base_score, score)] = found
+    assert score > base_score + 20
+
+
 def test_no_training_rows_and_no_rows_to_score(spark):
     tree = train_suffix_tree(documents(spark, []))
     assert tuples(score_texts(documents(spark, [(1, "a b")]), tree)) == [(1, 3, 0, 0.0, 0.0)]
