@@ -33,12 +33,16 @@ class SpanSettings:
 
     Where sentences are long, a passage of ``long_words`` words can fail to hold a whole span. A
     *stand-in* of ``stand_in_words`` of its words then serves as one, so no such passage is missed.
+
+    A run of ``sentences`` sentences with too few words is a *short span*. It counts once it occurs
+    in ``common_texts`` different texts. Capitals never start its sentences, or names would be cut.
     """
 
     sentences: int = 3
     min_words: int = 30
     long_words: int = 50
     split_at_capitals: bool = True
+    common_texts: int = 10
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_words, self.long_words) < 1:
@@ -50,21 +54,28 @@ class SpanSettings:
         return min(self.long_words, (self.min_words + self.long_words) // 2)
 
 
-def hash_spans(texts: pa.Array, settings: SpanSettings) -> dict[str, np.ndarray]:
+def hash_spans(
+    texts: pa.Array, settings: SpanSettings, short: bool = False
+) -> dict[str, np.ndarray]:
     """The shortest spans that start and that end at each sentence, and the stand-ins.
 
     Any longer run of sentences is covered by those within it. Gives each span's text as ``row``,
-    its bytes there as ``start`` and ``end``, and as ``span`` a hash of its words.
+    its bytes there as ``start`` and ``end``, and as ``span`` a hash of its words. With ``short``,
+    gives the short spans instead.
     """
     data, text_starts = text_buffer(texts)
     word_starts, word_ends = _word_bounds(data, text_starts)
     hashes, first_words = end_to_end(hash_words(text.split()) for text in each_text(texts))
-    is_start = _sentence_starts(data, word_starts, word_ends, settings.split_at_capitals)
+    at_capitals = settings.split_at_capitals and not short
+    is_start = _sentence_starts(data, word_starts, word_ends, at_capitals)
     is_start[first_words] = True
     bounds, text_of, ranges = np.flatnonzero(is_start), owners(first_words), _RangeHashes(hashes)
 
-    stand_ins = _stand_ins(_spanless_passages(bounds, text_of, settings), ranges, settings)
-    first, end = np.hstack([_shortest_spans(bounds, settings), stand_ins])
+    if short:
+        first, end = _short_spans(bounds, settings)
+    else:
+        stand_ins = _stand_ins(_spanless_passages(bounds, text_of, settings), ranges, settings)
+        first, end = np.hstack([_shortest_spans(bounds, settings), stand_ins])
     within = text_of[first] == text_of[end - 1]
     first, end, row = first[within], end[within], text_of[first[within]]
     return {
@@ -123,6 +134,12 @@ def _shortest_spans(bounds: np.ndarray, settings: SpanSettings) -> tuple[np.ndar
     )
 
 
+def _short_spans(bounds: np.ndarray, settings: SpanSettings) -> tuple[np.ndarray, np.ndarray]:
+    first, end = bounds[: -settings.sentences], bounds[settings.sentences :]
+    is_short = end - first < settings.min_words
+    return first[is_short], end[is_short]
+
+
 def _spanless_passages(
     bounds: np.ndarray, text_of: np.ndarray, settings: SpanSettings
 ) -> np.ndarray:

@@ -5,7 +5,8 @@ spans of three sentences). The sentences of all but the first occurrence are rem
 apart by 64 bits, so among a trillion, one in 20 million is taken for another.
 
 With the default settings, every verbatim repeat of 50 words loses at least 30, wherever in a
-sentence it starts and ends, and no word goes that is not part of a repeat of 30 words.
+sentence it starts and ends, and no word goes that is not part of a repeat of 30 words or of three
+sentences that ten different texts share.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from starloom.llm.documents import KEY, join_decisions, keyed_texts, unused_name
 from starloom.llm.sentences import SpanSettings, hash_spans
 from starloom.llm.texts import chunks, each_text
+from starloom.operators.projection import union_all
+from starloom.operators.skew import attach
 from starloom.sources.workspace import materialize
 
 
@@ -33,22 +36,15 @@ def find_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings()
     between words is ignored. ``docs`` should come from storage and not straight from a shuffle, so
     that a retried task sees the same batches.
     """
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _occurrences(batch, settings).to_batches(100_000)
-
-    spans = keyed_texts(docs).mapInArrow(
-        occurrences,
-        "doc_id bigint, text_hash bigint, span bigint, start int, end int, is_repeat boolean",
-    )
+    spans = _spans(docs, settings, short=False)
     # A batch has already settled its own repeats. They scatter, so a hot span's task gets just one
     # occurrence from each batch.
     scattered = F.when(F.col("is_repeat"), F.xxhash64(*KEY, "start")).otherwise(F.col("span"))
     in_order = Window.partitionBy("span").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
     ranked = spans.withColumn("span", scattered).withColumn("rank", F.rank().over(in_order))
     bounds = [F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end")]
-    covered = ranked.where("is_repeat OR rank > 1").groupBy(*KEY).agg(*bounds)
+    repeats = ranked.where("is_repeat OR rank > 1").select(*KEY, "start", "end")
+    covered = union_all(repeats, _short_repeats(docs, settings)).groupBy(*KEY).agg(*bounds)
     # With starts and ends sorted apart, a stretch breaks where a start lies past the end before it.
     return covered.selectExpr(
         *KEY,
@@ -78,24 +74,59 @@ def remove_repeated_spans(
     return marked.withColumns(changes).drop(cuts, cleaned)
 
 
-def _occurrences(batch: pa.RecordBatch, settings: SpanSettings) -> pa.Table:
-    """The spans that are first in their batch, and with ``is_repeat`` what the others cover."""
+def _short_repeats(docs: DataFrame, settings: SpanSettings) -> DataFrame:
+    """All but the first occurrence of each short span that an exact count finds to be common."""
+    spans = materialize(_spans(docs, settings, short=True))
+    unsettled = spans.where("NOT is_repeat")
+    is_common = F.bool_or("is_common") | (F.count_distinct("text_hash") >= settings.common_texts)
+    counted = unsettled.groupBy("span").agg(is_common.alias("is_common"))
+    common = materialize(counted.where("is_common").select("span"))
+    unsettled = materialize(attach(unsettled, {"span": common}, "left_semi"))
+    place = F.struct(F.isnull("doc_id").alias("is_last"), *KEY, "start")
+    firsts = materialize(unsettled.groupBy("span").agg(F.min(place).alias("first")))
+    later = attach(unsettled, {"span": firsts}, "inner").where(place > F.col("first"))
+    return union_all(spans.where("is_repeat"), later).select(*KEY, "start", "end")
+
+
+def _spans(docs: DataFrame, settings: SpanSettings, short: bool) -> DataFrame:
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _occurrences(batch, settings, short).to_batches(100_000)
+
+    return keyed_texts(docs).mapInArrow(
+        occurrences,
+        "doc_id bigint, text_hash bigint, span bigint, start int, end int, is_common boolean, "
+        "is_repeat boolean",
+    )
+
+
+def _occurrences(batch: pa.RecordBatch, settings: SpanSettings, short: bool) -> pa.Table:
+    """The spans that their batch cannot settle, and with ``is_repeat`` what the others cover.
+
+    ``is_common`` says that the batch alone has the span in enough texts. A long span needs one.
+    """
     parts = []
     for rows in chunks(batch["text"]):
-        found = hash_spans(batch["text"][rows], settings)
+        found = hash_spans(batch["text"][rows], settings, short)
         parts.append(pa.table(found | {"row": found["row"] + rows.start}))
     spans = pa.concat_tables(parts)
     row, span, start = (spans[name].to_numpy() for name in ("row", "span", "start"))
 
     _, group = np.unique(span, return_inverse=True)
+    is_common = np.ones(len(span), bool)
+    if short:
+        _, text = np.unique(batch["text_hash"], return_inverse=True)
+        n_texts = np.bincount(np.unique(group << 32 | text[row]) >> 32)
+        is_common = n_texts[group] >= settings.common_texts
     place = _document_ranks(batch)[row] << 32 | start
     earliest = np.full(len(span), np.iinfo(np.int64).max)
     np.minimum.at(earliest, group, place)
-    is_repeat = place > earliest[group]
-    firsts = spans.filter(~is_repeat)
-    spans = pa.concat_tables([firsts, _merged(spans.filter(is_repeat))])
+    is_repeat = is_common & (place > earliest[group])
+    firsts, repeats = spans.filter(~is_repeat), _merged(spans.filter(is_repeat))
+    spans = pa.concat_tables([firsts, repeats])
     columns = {name: batch[name].take(spans["row"].combine_chunks()) for name in KEY}
     columns |= {name: spans[name] for name in ("span", "start", "end")}
+    columns["is_common"] = np.append(is_common[~is_repeat], np.ones(len(repeats), bool))
     return pa.table(columns | {"is_repeat": np.arange(len(spans)) >= len(firsts)})
 
 

@@ -63,6 +63,22 @@ def test_a_pasted_passage_goes_and_the_layout_around_it_stays(spark):
     assert strict[1] == f"in the middle {sentences(1, 1)[0]} of a sentence"
 
 
+@pytest.mark.parametrize("n_partitions", [1, 5])
+def test_a_short_run_goes_once_many_different_texts_have_it(spark, n_partitions):
+    # The three notices are made up for the test.
+    common, rare, name = "Sign up. It is free. Join now.", "Yes. No. Maybe.", "Big Blue Sky Club"
+    many = SpanSettings().common_texts
+    ids = [*range(many - 1), None]
+    rows = [(doc_id, f"own{doc_id}. {common} more{doc_id}") for doc_id in ids]
+    spared = [rows[0], *((100 + n, f"a{n % (many - 1)}. {rare}") for n in range(3 * many))]
+    spared += [(200 + n, f"b{n} met the {name} at c{n}") for n in range(many)]
+    with as_if_huge(spark):
+        docs = documents(spark, rows + spared).repartition(n_partitions)
+        found = tuples(remove_repeated_spans(docs), "doc_id", "text")
+    cut = [(doc_id, f"own{doc_id}. more{doc_id}") for doc_id in ids[1:]]
+    assert found == in_order([rows[0], *cut, *spared])
+
+
 def test_most_of_a_passage_without_punctuation_goes(spark):
     passage, before, after = (" ".join(words(seed, 120)) for seed in range(3))
     first, second = cleaned(spark, [passage, f"{before} {passage} {after}"])
