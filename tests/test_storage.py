@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starloom.sources import filesystem
+from starloom.sources import csv_files, filesystem
 from starloom.sources.csv_files import restore_order, write_predictions
 from starloom.sources.versioned import VersionedTable
 from starloom.sources.workspace import (
@@ -97,6 +97,25 @@ def test_predictions_become_one_ordered_file(spark, tmp_path):
     assert list(path.parent.glob("[!.]*")) == [path]
 
 
+def test_the_last_task_gets_finished_blocks_of_lines(spark, tmp_path, monkeypatch):
+    append, n_blocks = csv_files._append_blocks, []
+
+    def counted(blocks, *arguments):
+        n_blocks.append(blocks.count())
+        append(blocks, *arguments)
+
+    monkeypatch.setattr(csv_files, "_append_blocks", counted)
+    monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", 16)
+    values = [None, float("nan"), float("inf"), 2.5e-4, 1 / 3, -0.0]
+    predictions = frame(spark, [(-n, 1, n << 40, values[n % 6]) for n in range(160)], PREDICTIONS)
+    with as_if_large(spark):
+        write_predictions(predictions, str(tmp_path / "whole.csv"))
+        write_predictions(predictions, str(tmp_path / "parts"), single_file=False)
+    parts = [part.read_text().splitlines()[1:] for part in sorted(tmp_path.glob("parts/part-*"))]
+    assert (tmp_path / "whole.csv").read_text() == "\n".join([HEADER, *sum(parts, []), ""])
+    assert 10 <= n_blocks[0] < 10 + len(parts)
+
+
 def test_predictions_can_stay_in_parts(spark, tmp_path):
     predictions = frame(spark, [(-n, 1, n, 2.5) for n in range(90)], PREDICTIONS)
     with as_if_large(spark):
