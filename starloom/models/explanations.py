@@ -11,16 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.vectors import map_batches, places_within, to_matrix
+from starloom.functions.vectors import from_matrix, map_batches, places_within, to_matrix
 from starloom.models import least_squares
 from starloom.models.factors import FactorModel
 from starloom.models.settings import AlsSettings
 from starloom.operators.ordering import top_per_group
 from starloom.operators.skew import SkewJoin, attach
+from starloom.sources.workspace import materialize
 
+MAX_SHARED_NUMBERS = 1 << 23
 _REASONS = (
     "user_id bigint, list_rank int, movie_id bigint, score double, "
-    "rated_movie_id bigint, rated_date date, rating tinyint, contribution double"
+    "rated_movie_id bigint, rated_date date, rating tinyint, contribution double, reason_rank int"
 )
 
 
@@ -31,23 +33,57 @@ def top_contributions(
     settings = model.settings
     if settings.implicit:
         raise ValueError("Only a model fitted to stars can be explained by ratings")
-    entry = F.struct("list_rank", "movie_id", "score", "factors")
+    movies = model.movies.select("movie_id", "factors")
+    carried, shared = movies, None
+    # Tasks look the vectors up if they can hold them all, which saves shuffling one in every row.
+    if movies.count() * settings.rank <= MAX_SHARED_NUMBERS:
+        table = movies.toArrow().sort_by("movie_id")
+        catalog = table["movie_id"].to_numpy(), to_matrix(table["factors"], settings.rank)
+        carried = movies.drop("factors")
+        shared = movies.sparkSession.sparkContext.broadcast(catalog)
+
+    def explain(batch: pa.RecordBatch) -> dict:
+        return _explain(_with_vectors(batch, *shared.value) if shared else batch, settings, reasons)
+
     listed = (
-        attach(lists, {"movie_id": model.movies.select("movie_id", "factors")}, "inner")
+        attach(lists, {"movie_id": carried}, "inner")
         .groupBy("user_id")
-        .agg(F.collect_list(entry).alias("listed"))
+        .agg(F.collect_list(F.struct("list_rank", "score", *carried.columns)).alias("listed"))
         .join(model.users.select("user_id", "factors"), "user_id")
     )
-    gathered = least_squares.histories(training, "user_id", model.movies)
-    summed = least_squares.long_history_products(gathered, "user_id", settings.rank)
-    per_user = listed.join(summed.drop("n_ratings"), "user_id", "left")
-    rows = SkewJoin(training, "user_id").join(per_user, rows=gathered)
+    whole = least_squares.histories(training, "user_id", carried).where(~least_squares.is_long())
+    ranked = map_batches(whole.join(listed, "user_id"), explain, _REASONS)
 
-    found = map_batches(rows, lambda batch: _explain(batch, settings, reasons), _REASONS)
+    busy = training.groupBy("user_id").agg(F.count("*").alias("n_ratings"))
+    busy = materialize(busy.where(least_squares.is_long()).select("user_id"))
+    if busy.isEmpty():
+        return ranked
+    theirs = materialize(attach(training, {"user_id": busy}, "left_semi"))
+    gathered = least_squares.histories(theirs, "user_id", movies)
+    summed = least_squares.long_history_products(gathered, "user_id", settings.rank)
+    per_user = listed.join(summed.drop("n_ratings"), "user_id")
+    parts = SkewJoin(theirs, "user_id").join(per_user, rows=gathered)
+    found = map_batches(parts, explain, _REASONS)
     order = [F.desc("contribution"), "rated_movie_id", "rated_date"]
-    found = found.withColumnRenamed("list_rank", "place")
+    found = found.drop("reason_rank").withColumnRenamed("list_rank", "place")
     best = top_per_group(found, ["user_id", "place"], order, reasons)
-    return best.withColumnsRenamed({"list_rank": "reason_rank", "place": "list_rank"})
+    best = best.withColumnsRenamed({"list_rank": "reason_rank", "place": "list_rank"})
+    return ranked.unionByName(best)
+
+
+def _with_vectors(batch: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    """Give the entries of ``listed`` and ``history`` their movies' ``factors``, where missing."""
+    columns = dict(zip(batch.schema.names, batch.columns))
+    for name in ("listed", "history"):
+        entries = batch[name].flatten()
+        fields = {field.name: entries.field(field.name) for field in entries.type}
+        if "factors" not in fields:
+            places = np.searchsorted(ids, fields["movie_id"].to_numpy())
+            fields["factors"] = from_matrix(vectors[places])
+            offsets = np.append(0, np.cumsum(batch[name].value_lengths().to_numpy()))
+            filled = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            columns[name] = pa.ListArray.from_arrays(offsets.astype(np.int32), filled)
+    return pa.record_batch(columns)
 
 
 def _explain(batch: pa.RecordBatch, settings: AlsSettings, reasons: int) -> dict:
@@ -77,8 +113,10 @@ def _explain(batch: pa.RecordBatch, settings: AlsSettings, reasons: int) -> dict
         target = np.broadcast_to(entry[rows, None, :], best.shape)
         source = np.take_along_axis(members[:, :, None], best, 1)
         real = target >= 0
-        picks.append((target[real], source[real], np.take_along_axis(terms, best, 1)[real]))
-    target, source, contribution = map(np.concatenate, zip(*picks))
+        place = np.broadcast_to(np.arange(best.shape[1], dtype=np.int32)[:, None], best.shape)
+        largest = np.take_along_axis(terms, best, 1)
+        picks.append((target[real], source[real], largest[real], place[real]))
+    target, source, contribution, place = map(np.concatenate, zip(*picks))
     return {
         "user_id": batch["user_id"].take(owner[target]),
         **{name: listed.field(name).take(target) for name in ("list_rank", "movie_id", "score")},
@@ -86,4 +124,5 @@ def _explain(batch: pa.RecordBatch, settings: AlsSettings, reasons: int) -> dict
         "rated_date": rated.field("date").take(source),
         "rating": rated.field("rating").take(source),
         "contribution": contribution,
+        "reason_rank": place + 1,
     }

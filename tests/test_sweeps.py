@@ -1,19 +1,22 @@
 """Loops that pass over one row per user give the same results and shuffle no vector per user."""
 
+import re
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.models import least_squares
+from starloom.models import explanations, least_squares, recommend
 from starloom.models.als import AlsTrainer, train_als
 from starloom.models.factors import score_pairs
 from starloom.models.settings import AlsSettings
 from starloom.sources.workspace import materialize
-from tests.support import frame, tuples
+from tests.support import frame, physical_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +91,19 @@ def test_short_histories_solve_like_the_full_system(monkeypatch, bulk_exchanges,
     expected = least_squares.solve_products(products, np.full(200, 4), settings, None)
     found = least_squares.solve_lines(lines[..., :-1], lines[..., -1], settings, None)
     assert_allclose(found, expected, atol=1e-8)
+
+
+def test_explanations_gather_no_vectors_and_equal_those_that_do(ratings, monkeypatch):
+    dated = materialize(ratings.withColumn("date", F.lit(date(2020, 1, 1))))
+    model = train_als(dated, AlsSettings(rank=4, max_iter=2, blocks=2))
+    lists = materialize(recommend.movies_for_users(model, dated, 3))
+
+    def reasons():
+        found = explanations.top_contributions(model, dated, lists, 2)
+        return found.select("user_id", "list_rank", "reason_rank", "rated_movie_id", "contribution")
+
+    assert not re.search(r"Window|collect_list\(struct\([^)]*factors", physical_plan(reasons()))
+    looked_up = tuples(reasons())
+    monkeypatch.setattr(explanations, "MAX_SHARED_NUMBERS", 0)
+    monkeypatch.setattr(least_squares, "HISTORY_LENGTH", 10)
+    assert_allclose(looked_up, tuples(reasons()), rtol=0, atol=1e-9)
