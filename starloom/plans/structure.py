@@ -8,14 +8,14 @@ from starloom.operators.merging import latest_per_pair
 from starloom.operators.similar_users import similar_users
 from starloom.operators.spectrum import singular_values
 from starloom.sources.dataset import open_dataset
-from starloom.sources.workspace import materialize
+from starloom.sources.workspace import store_ratings
 
 
 def similar_movies_pearson(
     spark: SparkSession, data_dir: str, neighbors: NeighborSettings = NeighborSettings()
 ) -> DataFrame:
     """Find each movie's nearest neighbours by how alike their common raters rated them."""
-    current = materialize(latest_per_pair(open_dataset(spark, data_dir).training))
+    current = store_ratings(latest_per_pair(open_dataset(spark, data_dir).training))
     return cooccurrence.pearson_neighbors(current, neighbors)
 
 
@@ -49,5 +49,5 @@ def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_matrix_spectrum(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Compute the leading singular values, to see how many factors the data supports."""
-    current = materialize(latest_per_pair(open_dataset(spark, data_dir).training))
+    current = store_ratings(latest_per_pair(open_dataset(spark, data_dir).training))
     return singular_values(current, size)
