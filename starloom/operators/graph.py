@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.projection import one_side, stack_sides, union_all
 from starloom.operators.skew import SkewJoin, attach
 from starloom.schemas import PAIR
-from starloom.session import max_tasks
+from starloom.session import in_small_tasks, max_tasks
 from starloom.sources.workspace import frees_scratch, materialize, release
 
 _MAX_BUCKETS = 4_096
@@ -78,6 +78,7 @@ def dense_core(ratings: DataFrame, min_links: int) -> DataFrame:
         release(superseded)
 
 
+@in_small_tasks
 @frees_scratch
 def connected_components(ratings: DataFrame) -> DataFrame:
     """Every user and movie with its component, named by its least movie, and the component's size.

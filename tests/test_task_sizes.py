@@ -12,6 +12,7 @@ from tests.support import Stopped, settings
 SPLIT = "spark.sql.files.maxPartitionBytes"
 BOUNDED_JOBS = [
     "popular_unseen_movies",
+    "rating_graph_components",
 ]
 
 
