@@ -52,6 +52,7 @@ class Adjacency:
         return smaller
 
 
+@in_small_tasks
 @frees_scratch
 def dense_core(ratings: DataFrame, min_links: int) -> DataFrame:
     """The largest set of users and movies in which each is linked to ``min_links`` members or more.
