@@ -1,7 +1,8 @@
 """Leading singular values of the centred rating matrix A, by block Lanczos iteration on A'A.
 
 Every pass over the ratings multiplies a whole block of vectors, so about ten passes do what a
-one-vector method needs hundreds for, and repeated singular values are found too.
+one-vector method needs hundreds for, and repeated singular values are found too. While a block fits
+in a task, a pass applies A and then A' to each user's row, so no vector per user is ever shuffled.
 """
 
 import numpy as np
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.stats import constant
 from starloom.functions.vectors import from_matrix, gram_matrix, map_batches, to_matrix
+from starloom.operators.features import activity
 from starloom.operators.projection import union_all
 from starloom.operators.skew import SkewJoin
+from starloom.operators.user_rows import UserRows, Users, fits_in_tasks
 from starloom.schemas import PAIR
+from starloom.session import in_small_tasks
 from starloom.sources.workspace import frees_scratch, materialize, release
 
 # A squared singular value is accepted once its residual proves it this close, relatively.
@@ -22,21 +26,28 @@ _SPARE_VECTORS = 14
 _NEGLIGIBLE = 1e-12
 
 
+@in_small_tasks
 @frees_scratch
 def singular_values(ratings: DataFrame, how_many: int, seed: int = 123) -> DataFrame:
     """The largest singular values, from stored ratings with one row per pair.
 
     Rated cells hold the rating minus the overall mean, and all others hold 0.
     """
-    n_movies, n_users, mean, energy = ratings.agg(
-        *map(F.count_distinct, PAIR), F.avg("rating"), F.var_pop("rating") * F.count("*")
+    n_ratings, mean, energy = ratings.agg(
+        F.count("*"), F.avg("rating"), F.var_pop("rating") * F.count("*")
     ).first()
+    is_user = F.col("side") == "user"
+    sizes = F.count_if(~is_user), F.count_if(is_user), F.max(F.when(is_user, F.col("n_ratings")))
+    n_movies, n_users, longest = activity(ratings).dropna(subset="id").agg(*sizes).first()
     how_many = min(how_many, n_movies, n_users)
     is_flat = not how_many or energy < _NEGLIGIBLE
     squares = np.zeros(how_many)
     if not is_flat:
         cells = ratings.select(*PAIR, (F.col("rating") - mean).alias("value"))
-        found = _leading_eigenvalues(_Basis(cells, how_many + _SPARE_VECTORS, seed), how_many)
+        width = how_many + _SPARE_VECTORS
+        by_user = fits_in_tasks(n_movies, width, longest)
+        rows = UserRows(cells.dropna(), n_ratings, "value") if by_user else None
+        found = _leading_eigenvalues(_Basis(cells, rows, width, seed), how_many)
         squares[: len(found)] = np.where(found > _NEGLIGIBLE * found[0], found, 0.0)
     values = pa.table({"factor_no": np.arange(1, how_many + 1, dtype=np.int32), "square": squares})
     return ratings.sparkSession.createDataFrame(values).select(
@@ -49,7 +60,8 @@ def singular_values(ratings: DataFrame, how_many: int, seed: int = 123) -> DataF
 class _Basis:
     """The basis and the pending vectors. Each block is stored once, with a row per movie."""
 
-    def __init__(self, cells: DataFrame, width: int, seed: int):
+    def __init__(self, cells: DataFrame, rows: UserRows | None, width: int, seed: int):
+        self._rows = rows
         self._cells_of = {key: SkewJoin(cells, key) for key in PAIR}
         noise = ", ".join(f"xxhash64({seed}, {n}, movie_id) / {2.0**63}" for n in range(width))
         movies = cells.select("movie_id").distinct()
@@ -74,9 +86,13 @@ class _Basis:
 
         schema = "movie_id bigint, v array<double>"
         self._blocks.append(materialize(map_batches(self._side_by_side(), combine, schema)))
-        per_user, superseded = multiply(self._blocks[-1], *PAIR), self._pending
-        self._pending = multiply(per_user, *reversed(PAIR))
-        release(per_user, superseded)
+        release(self._pending)
+        if self._rows:
+            self._pending = _through_users(self._rows, self._blocks[-1], width)
+        else:
+            per_user = multiply(self._blocks[-1], *PAIR)
+            self._pending = multiply(per_user, *reversed(PAIR))
+            release(per_user)
         self._size, self._width = self._size + width, width
 
     def _side_by_side(self) -> DataFrame:
@@ -86,6 +102,28 @@ class _Basis:
         return stacked.groupBy("movie_id").agg(F.flatten(in_order["v"]).alias("vectors"))
 
 
+def _through_users(rows: UserRows, block: DataFrame, width: int) -> DataFrame:
+    """A'A times a block of vectors, in one pass over the users' rows."""
+    spark, n_movies = block.sparkSession, len(rows.movie_ids)
+    numbers = pa.table({"movie": np.arange(n_movies), "movie_id": rows.movie_ids})
+    numbers = spark.createDataFrame(numbers)
+    in_order = block.join(numbers, "movie_id").toArrow().sort_by("movie")
+    shared = spark.sparkContext.broadcast(to_matrix(in_order["v"], width).T.copy())
+
+    def add(sums: np.ndarray, users: Users, _: pa.Table) -> None:
+        starts = users.starts
+        for n, vector in enumerate(shared.value):
+            per_user = np.add.reduceat(users.values * vector[users.movies], starts)
+            terms = users.values * np.repeat(per_user, users.sizes)
+            sums[:, n] += np.bincount(users.movies, terms, len(sums))
+
+    totals = F.array(*[F.sum(F.col("sums")[n]) for n in range(width)]).alias("v")
+    summed = rows.sum_per_movie(add, width).groupBy("movie").agg(totals)
+    image = materialize(summed.join(numbers, "movie").select("movie_id", "v"))
+    shared.destroy()
+    return image
+
+
 def _leading_eigenvalues(vectors: _Basis, how_many: int) -> np.ndarray:
     """Grow an orthonormal basis block by block until the leading eigenvalues of A'A are settled.
 

@@ -15,6 +15,8 @@ from starloom.models import explanations, least_squares, recommend
 from starloom.models.als import AlsTrainer, train_als
 from starloom.models.factors import score_pairs
 from starloom.models.settings import AlsSettings
+from starloom.operators.skew import SkewJoin
+from starloom.operators.spectrum import singular_values
 from starloom.sources.workspace import materialize
 from tests.support import frame, physical_plan, tuples
 
@@ -107,3 +109,17 @@ def test_explanations_gather_no_vectors_and_equal_those_that_do(ratings, monkeyp
     monkeypatch.setattr(explanations, "MAX_SHARED_NUMBERS", 0)
     monkeypatch.setattr(least_squares, "HISTORY_LENGTH", 10)
     assert_allclose(looked_up, tuples(reasons()), rtol=0, atol=1e-9)
+
+
+@pytest.mark.parametrize("block_fits", [True, False])
+def test_the_spectrum_joins_ratings_only_if_a_block_is_too_large(spark, block_fits, monkeypatch):
+    monkeypatch.setattr("starloom.operators.user_rows.RATINGS_AT_ONCE", 20)
+    if block_fits:
+        monkeypatch.delattr(SkewJoin, "join")
+    else:
+        monkeypatch.setattr("starloom.operators.user_rows.MAX_SUMS", 0)
+    stars = np.random.default_rng(2).integers(0, 6, (12, 90))
+    rows = [(3 * movie, user, int(n)) for (movie, user), n in np.ndenumerate(stars) if n]
+    found = singular_values(materialize(frame(spark, rows, schemas.RATINGS)), 3)
+    expected = np.linalg.svd(np.where(stars, stars - stars[stars > 0].mean(), 0))[1][:3]
+    assert_allclose([row[1] for row in tuples(found)], expected, rtol=1e-6)
