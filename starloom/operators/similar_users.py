@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.vectors import from_matrix, map_batches, min_arrays, to_matrix
 from starloom.operators.projection import union_all
-from starloom.operators.skew import SkewJoin, attach
+from starloom.operators.skew import HotKeys, SkewJoin, attach
 from starloom.schemas import PAIR
+from starloom.session import in_small_tasks
 from starloom.sources.workspace import frees_scratch, materialize
 
 # The chance of missing a match that lies exactly on the threshold. It falls fast above it.
@@ -48,6 +49,7 @@ class Banding:
         return max(self.hashes * self.bands, _SKETCH_BITS)
 
 
+@in_small_tasks
 @frees_scratch
 def similar_users(
     ratings: DataFrame, threshold: float, min_movies: int, band_length: int = 5, seed: int = 123
@@ -129,6 +131,7 @@ def _signatures(links: DataFrame, banding: Banding, seed: int) -> DataFrame:
     return of_whole.unionByName(map_batches(combined, summarise, schema))
 
 
+@in_small_tasks
 def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
     """Users who share a bucket and whose sizes and sketches leave a match plausible.
 
@@ -153,11 +156,27 @@ def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
         & (F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
         & (differing <= allowed)
     )
-    buckets = SkewJoin(entries("a"), "bucket", USERS_PER_SLICE)
-    met = buckets.fan_out(entries("b")).where(plausible)
+    met = _meetings(entries("a"), entries("b")).where(plausible)
     return materialize(met.select("leader_a", "leader_b", "size_a", "size_b").distinct())
 
 
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join two namings of the same entries by ``bucket``.
+
+    Only the entries of large buckets are sliced. For all others, both sides read one shuffle.
+    """
+    hot = HotKeys(left, "bucket", USERS_PER_SLICE)
+    if not hot:
+        return left.join(right.hint("merge"), "bucket")
+    sliced = [hot.with_slices(side, "slices") for side in (left, right)]
+    small_left, small_right = (side.where("slices = 1").drop("slices") for side in sliced)
+    large_left, large_right = (side.where("slices > 1") for side in sliced)
+    dealt = large_left.withColumn("slice", F.pmod(F.xxhash64("leader_a"), "slices"))
+    copied = large_right.withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1)")))
+    large = dealt.drop("slices").join(copied.drop("slices").hint("merge"), ["bucket", "slice"])
+    return small_left.join(small_right.hint("merge"), "bucket").unionByName(large.drop("slice"))
+
+
 def _verified(candidates: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
     links_of_a = links.withColumnRenamed("user_id", "leader_a")
     movies_of_a = attach(links_of_a, {"leader_a": candidates}, "inner")
