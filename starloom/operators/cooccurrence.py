@@ -24,11 +24,12 @@ from starloom.operators.ordering import top_per_group, with_row_id
 from starloom.operators.projection import evaluate_once
 from starloom.operators.skew import SkewJoin, attach
 from starloom.schemas import LIKED_FROM, PAIR, STARS
-from starloom.session import tasks_for
+from starloom.session import in_small_tasks, tasks_for
 from starloom.sources.workspace import materialize
 
-BAND_WIDTH = 256
-RATINGS_PER_SHARD = 50_000
+BAND_WIDTH = 512
+# A shard returns up to a row per cell of its tile, so it must take in many more ratings than that.
+RATINGS_PER_SHARD = 8 * BAND_WIDTH**2
 SEGMENTS_PER_SLICE = 64
 _USERS_AT_ONCE = 1024
 # From this share of a tile's cells, a user is quicker to add by dense matrix multiplication.
@@ -102,6 +103,7 @@ def also_liked(ratings: DataFrame, size: int, min_common: int) -> DataFrame:
     )
 
 
+@in_small_tasks
 def common_user_sums(links: DataFrame, min_common: int) -> DataFrame:
     """One row per unordered pair of movies with at least ``min_common`` users in common.
 
@@ -119,15 +121,17 @@ def common_user_sums(links: DataFrame, min_common: int) -> DataFrame:
     cell = (F.col("index") % BAND_WIDTH * _STAR_VALUES + stars).cast("smallint")
     segments = materialize(
         attach(links, {"movie_id": movies}, "inner")
+        .select("user_id", "band", "shards", cell.alias("cell"))
+        .repartition("user_id", "band")
         .groupBy("user_id", "band", "shards")
-        .agg(F.collect_list(cell).alias("cells"))
+        .agg(F.collect_list("cell").alias("cells"))
     )
     shards = F.least("shards_a", "shards_b")
     tile = ["band_a", "band_b", "shards", "shard"]
     tiles = (
         SkewJoin(_suffixed(segments, "a", keep="user_id"), "user_id", SEGMENTS_PER_SLICE)
         .fan_out(_suffixed(segments, "b", keep="user_id"))
-        .where(F.col("band_a") <= F.col("band_b"))
+        .where("band_a < band_b OR (band_a = band_b AND size(cells_a) > 1)")
         .withColumns({"shards": shards, "shard": F.pmod(F.xxhash64("user_id"), shards)})
         .select(*tile, "cells_a", "cells_b")
         .repartition(tasks, *tile)

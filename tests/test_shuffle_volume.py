@@ -1,6 +1,6 @@
 """Steps that must not send the same rows, or needlessly wide ones, through a shuffle."""
 
-from starloom.operators import similar_users
+from starloom.operators import cooccurrence, similar_users
 from starloom.sources.workspace import materialize
 from tests.support import physical_plan
 
@@ -14,3 +14,9 @@ def test_small_buckets_are_shuffled_once_beside_a_large_one(spark, monkeypatch):
     candidates = similar_users._candidates(signatures, 0.6)
     assert len(candidates.collect()) == 45 + 10
     assert "ReusedExchange [bucket" in physical_plan(candidates)
+
+
+def test_shards_return_fewer_totals_than_they_take_ratings(spark):
+    links = spark.range(3_000_000).selectExpr("id % 200 AS movie_id", "id AS user_id")
+    shards = cooccurrence._banded_movies(links, 1, 1_000).first().shards
+    assert 1 < shards < 3_000_000 / 4 / cooccurrence.BAND_WIDTH**2
