@@ -12,7 +12,7 @@ from starloom.functions.stats import constant, mae, rmse
 from starloom.operators.projection import aggregate_to_rows
 from starloom.operators.skew import attach
 from starloom.schemas import PAIR
-from starloom.sources.workspace import materialize
+from starloom.sources.workspace import materialize, store_ratings
 
 
 class Means:
@@ -77,12 +77,15 @@ def predict_from_neighbors(pairs: DataFrame, ratings: DataFrame, neighbors: Data
         {"neighbor_id": means.movies.toDF("neighbor_id", "neighbor_mean")},
     )
     # Going from a pair to its few neighbours, never to all of the user's ratings, bounds the join.
-    asked = attach(pairs.select(*PAIR).distinct(), {"movie_id": materialize(weighted)}, "inner")
+    # Most of those are not rated, so the weights are looked up only afterwards.
+    weighted, link = materialize(weighted), ("movie_id", "neighbor_id")
+    asked = attach(pairs.select(*PAIR).distinct(), {"movie_id": weighted.select(*link)}, "inner")
     given = ratings.selectExpr("movie_id AS neighbor_id", "user_id", "rating")
+    rated = store_ratings(asked.join(given, ["neighbor_id", "user_id"]))
     weight, deviation = F.col("similarity"), F.col("rating") - F.col("neighbor_mean")
     shift = F.sum(weight * deviation) / F.sum(weight)
     shifts = (
-        asked.join(given, ["neighbor_id", "user_id"])
+        attach(rated, {link: weighted}, "inner")
         .groupBy(*PAIR)
         .agg(F.count("*").alias("found"), shift.alias("shift"))
     )

@@ -1,8 +1,12 @@
 """Steps that must not send the same rows, or needlessly wide ones, through a shuffle."""
 
+import re
+
+from starloom import schemas
+from starloom.models import baselines
 from starloom.operators import cooccurrence, similar_users
 from starloom.sources.workspace import materialize
-from tests.support import physical_plan
+from tests.support import frame, physical_plan, settings, tuples
 
 
 def test_small_buckets_are_shuffled_once_beside_a_large_one(spark, monkeypatch):
@@ -20,3 +24,15 @@ def test_shards_return_fewer_totals_than_they_take_ratings(spark):
     links = spark.range(3_000_000).selectExpr("id % 200 AS movie_id", "id AS user_id")
     shards = cooccurrence._banded_movies(links, 1, 1_000).first().shards
     assert 1 < shards < 3_000_000 / 4 / cooccurrence.BAND_WIDTH**2
+
+
+def test_weights_do_not_travel_to_neighbours_that_a_user_has_not_rated(spark):
+    rows = [(1, 8, 3), (2, 7, 5), (2, 8, 3), (3, 8, 1)]
+    ratings = materialize(frame(spark, rows, schemas.RATINGS))
+    columns = "movie_id bigint, neighbor_id bigint, similarity double"
+    neighbors = frame(spark, [(1, 2, 0.5), (1, 3, 0.25)], columns)
+    pairs = frame(spark, [(1, 7)], schemas.PROBE_PAIRS)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        predicted = baselines.predict_from_neighbors(pairs, ratings, neighbors)
+        assert not re.search(r"partitioning\(neighbor_id\S+ user_id", physical_plan(predicted))
+        assert tuples(predicted) == [(1, 7, 1, 4.0)]
