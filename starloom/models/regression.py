@@ -15,8 +15,8 @@ from starloom.operators.catalog import one_row_per_movie
 from starloom.operators.features import global_mean, tally
 from starloom.operators.skew import attach
 from starloom.schemas import STARS
-from starloom.session import run_together
-from starloom.sources.workspace import materialize
+from starloom.session import estimated_bytes, run_together
+from starloom.sources.workspace import store_ratings
 
 # A mean enters once per damping, so the regression can choose how far to trust few ratings.
 _DAMPINGS = (1.0, 5.0, 25.0)
@@ -43,9 +43,11 @@ class FeatureRegression:
             training.sparkSession,
             *[partial(_feature_table, training, side, features) for side in _SIDES],
         )
+        # The larger table goes first: it takes a shuffle, and the rows are still narrow then.
+        by_size = sorted(zip(_SIDES, tables), key=lambda entry: -estimated_bytes(entry[1]))
         self._lookups = {
             "movie_id": one_row_per_movie(movies).select("movie_id", "year"),
-            **{(f"{side}_id", "left_out"): table for side, table in zip(_SIDES, tables)},
+            **{(f"{side}_id", "left_out"): table for side, table in by_size},
         }
         self._unseen = F.lit([0.0] * len(features))
         if mean is not None:
@@ -61,7 +63,7 @@ class FeatureRegression:
     def _fit(self, training: DataFrame) -> None:
         described = self._with_features(training, F.col("rating"))
         # Stored, as MLlib would run the joins once for each of its passes.
-        rows = materialize(described.select("rating", "features"))
+        rows = store_ratings(described.select("rating", "features"))
         regression = LinearRegression(labelCol="rating", regParam=_RIDGE)
         fitted = regression.fit(rows.withColumn("features", array_to_vector("features")))
         self.intercept = fitted.intercept
@@ -105,4 +107,4 @@ def _feature_table(ratings: DataFrame, side: str, features: dict[str, Column]) -
     )
     described = variants.withColumns(histogram_statistics())
     vector = F.array(*features.values()).alias(f"{side}_features")
-    return materialize(described.select(f"{side}_id", "left_out", vector))
+    return store_ratings(described.select(f"{side}_id", "left_out", vector))

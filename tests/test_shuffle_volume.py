@@ -4,6 +4,7 @@ import re
 
 from starloom import schemas
 from starloom.models import baselines
+from starloom.models.regression import FeatureRegression
 from starloom.operators import cooccurrence, similar_users
 from starloom.sources.workspace import materialize
 from tests.support import frame, physical_plan, settings, tuples
@@ -36,3 +37,14 @@ def test_weights_do_not_travel_to_neighbours_that_a_user_has_not_rated(spark):
         predicted = baselines.predict_from_neighbors(pairs, ratings, neighbors)
         assert not re.search(r"partitioning\(neighbor_id\S+ user_id", physical_plan(predicted))
         assert tuples(predicted) == [(1, 7, 1, 4.0)]
+
+
+def test_movie_features_do_not_travel_through_the_join_on_users(spark):
+    ids = ("id % 3 AS movie_id", "xxhash64(id DIV 2) AS user_id")
+    values = ("tinyint(1 + id % 5) AS rating", "DATE'2020-01-01' AS date")
+    ratings = materialize(spark.range(40_000).selectExpr(*ids, *values))
+    model = FeatureRegression(ratings, frame(spark, [(0, 1999, "A")], schemas.MOVIES))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        plan = physical_plan(model.predict(ratings), "formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+    assert "user_features" in shuffled and "movie_features" not in shuffled
