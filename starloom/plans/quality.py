@@ -9,7 +9,7 @@ from starloom.schemas import PAIR, STARS
 from starloom.sources.dataset import PreparedDataset, open_dataset
 from starloom.sources.lines import PREDICTION_FILES, RATING_LOGS
 from starloom.sources.tables import Output, has_table
-from starloom.sources.workspace import materialize
+from starloom.sources.workspace import materialize, store_ratings
 
 
 def data_quality_checks(
@@ -135,7 +135,7 @@ def rerated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs rated on several dates, which break the one-to-one holdout check."""
     data = open_dataset(spark, data_dir)
     marked = mark_probe(audits.rerated_pairs(data.ratings), data.probe_pairs)
-    return marked.withColumnRenamed("is_probe", "in_probe")
+    return store_ratings(marked.withColumnRenamed("is_probe", "in_probe"))
 
 
 def catalog_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ BOUNDED_JOBS = [
     "popular_unseen_movies",
     "rating_graph_components",
     "dense_rating_core",
+    "rerated_pairs",
 ]
 
 
