@@ -6,6 +6,7 @@ from starloom.operators import sketches, trends
 from starloom.operators.cleaning import valid_ratings
 from starloom.sources.dataset import open_dataset
 from starloom.sources.tables import Output
+from starloom.sources.workspace import store_ratings
 
 
 def top_movies_by_decade(
@@ -63,4 +64,5 @@ def approx_activity_quantiles(
     spark: SparkSession, data_dir: str, percents: tuple[int, ...] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Estimate percentiles of ratings per user and per movie, to size thresholds and spot skew."""
-    return sketches.activity_quantiles(open_dataset(spark, data_dir).ratings, percents)
+    ratings = open_dataset(spark, data_dir).ratings
+    return store_ratings(sketches.activity_quantiles(ratings, percents))

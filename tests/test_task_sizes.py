@@ -15,6 +15,7 @@ BOUNDED_JOBS = [
     "rating_graph_components",
     "dense_rating_core",
     "rerated_pairs",
+    "approx_activity_quantiles",
 ]
 
 
