@@ -11,7 +11,7 @@ from starloom.sources.dataset import open_dataset
 from starloom.sources.lines import PROBE_LISTS
 from starloom.sources.readers import read_rating_blocks, read_ratings_csv
 from starloom.sources.tables import Output, has_table
-from starloom.sources.workspace import materialize
+from starloom.sources.workspace import materialize, store_ratings
 
 
 def clean_ratings(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def build_training_split(spark: SparkSession, source: str, out_dir: str | None =
     out = Output(spark, out_dir)
     ratings, pairs = run_together(
         spark,
-        lambda: materialize(cleaning.clean_ratings(read_rating_blocks(spark, source))),
+        lambda: store_ratings(cleaning.clean_ratings(read_rating_blocks(spark, source))),
         lambda: steps.skip_faulty_lines(out, PROBE_LISTS.read(spark, source), blocks.PROBE),
     )
     return steps.publish_training(out, ratings, pairs)
