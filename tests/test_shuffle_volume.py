@@ -2,10 +2,13 @@
 
 import re
 
+from pyspark.sql.readwriter import DataFrameWriter
+
 from starloom import schemas
 from starloom.models import baselines
 from starloom.models.regression import FeatureRegression
 from starloom.operators import cooccurrence, similar_users
+from starloom.plans import maintenance
 from starloom.sources.workspace import materialize
 from tests.support import frame, physical_plan, settings, tuples
 
@@ -48,3 +51,21 @@ def test_movie_features_do_not_travel_through_the_join_on_users(spark):
         plan = physical_plan(model.predict(ratings), "formatted")
     shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))
     assert "user_features" in shuffled and "movie_features" not in shuffled
+
+
+def written_plans(monkeypatch):
+    """A list that gets the plan of every table written from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
+def test_a_first_purge_cleans_the_log_once(spark, odd_dir, out_dir, monkeypatch):
+    plans = written_plans(monkeypatch)
+    maintenance.purge_accounts(spark, odd_dir, out_dir)
+    assert sum("partial_min_by" in plan for plan in plans) == 1
