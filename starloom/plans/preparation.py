@@ -67,7 +67,9 @@ def build_recent_holdout(
 
     Writes block-format text files to ``recent_holdout``; read them with ``recent_holdout/part-*``.
     """
-    pairs = materialize(holdout.recent_pairs(open_dataset(spark, data_dir).ratings, one_in))
+    ratings = open_dataset(spark, data_dir).stored_ratings
+    with small_tasks(ratings):
+        pairs = materialize(holdout.recent_pairs(ratings, one_in))
     # A file that Spark cut short would leave the next one without its header.
     writer = blocks.render_probe_blocks(pairs).write.option("maxRecordsPerFile", 0)
     writer.mode("overwrite").text(Output(spark, out_dir).path("recent_holdout"))

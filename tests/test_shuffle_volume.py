@@ -69,3 +69,13 @@ def test_a_first_purge_cleans_the_log_once(spark, odd_dir, out_dir, monkeypatch)
     plans = written_plans(monkeypatch)
     maintenance.purge_accounts(spark, odd_dir, out_dir)
     assert sum("partial_min_by" in plan for plan in plans) == 1
+
+
+def test_a_new_holdout_is_ranked_and_compared_in_one_shuffle_each(spark, odd_dir, monkeypatch):
+    plans = written_plans(monkeypatch)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        maintenance.replace_holdout(spark, odd_dir)
+    (ranking,), (comparison,) = ([p for p in plans if name in p] for name in ("recency", "outcome"))
+    assert ranking.count("Exchange") == 1
+    # The second shuffle is that of the listed pairs.
+    assert comparison.count("Exchange hashpartitioning(movie_id") == 2
