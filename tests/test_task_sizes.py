@@ -17,6 +17,7 @@ BOUNDED_JOBS = [
     "rerated_pairs",
     "approx_activity_quantiles",
     "build_training_split",
+    "clean_ratings",
 ]
 
 
