@@ -9,6 +9,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from starloom import schemas
+from starloom.models import recommend
 from starloom.models.als import AlsTrainer, train_als
 from starloom.models.factors import score_pairs
 from starloom.models.settings import AlsSettings
@@ -113,3 +114,12 @@ def test_ratings_are_cleaned_and_split_in_shares(spark, odd_dir, monkeypatch):
     parts = in_three_shares(monkeypatch)
     assert tables() == expected
     assert len(parts) == 6
+
+
+def test_lists_are_published_share_by_share(spark, ratings, model, out_dir, monkeypatch):
+    expected = tuples(recommend.movies_for_users(model, ratings, 3))
+    parts = in_three_shares(monkeypatch)
+    assert tuples(recommend.movies_for_users(model, ratings, 3, path=out_dir)) == expected
+    assert parts == [out_dir] * 3
+    some = recommend.movies_for_users(model, ratings, 3, spark.range(2).toDF("user_id"))
+    assert tuples(some) == [row for row in expected if row[0] < 2]
