@@ -123,3 +123,11 @@ def test_lists_are_published_share_by_share(spark, ratings, model, out_dir, monk
     assert parts == [out_dir] * 3
     some = recommend.movies_for_users(model, ratings, 3, spark.range(2).toDF("user_id"))
     assert tuples(some) == [row for row in expected if row[0] < 2]
+
+
+def test_audiences_are_merged_from_the_best_of_each_share(ratings, model, monkeypatch):
+    expected = tuples(recommend.users_for_movies(model, ratings, 5))
+    parts = in_three_shares(monkeypatch)
+    monkeypatch.setattr("starloom.models.search.BLOCK_SIZE", 16)
+    assert tuples(recommend.users_for_movies(model, ratings, 5)) == expected
+    assert len(parts) == 3
