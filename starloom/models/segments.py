@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,7 +18,12 @@ def find_centres(model: FactorModel, segments: int) -> np.ndarray:
     points = model.users.select(array_to_vector("factors").alias("features"))
     # MLlib's other solver fails when there are fewer distinct points than centres.
     k_means = KMeans(k=segments, seed=model.settings.seed, solver="row")
-    return np.array(k_means.fit(points).clusterCenters())
+    # MLlib's own cache spills to disk in double precision, at twice the size of the stored model.
+    points.persist(StorageLevel.MEMORY_ONLY)
+    try:
+        return np.array(k_means.fit(points).clusterCenters())
+    finally:
+        points.unpersist()
 
 
 def assign_segments(users: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -7,9 +7,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml.clustering import KMeans
 
 from starloom import schemas
-from starloom.models import recommend
+from starloom.models import recommend, segments
 from starloom.models.als import AlsTrainer, train_als
 from starloom.models.factors import score_pairs
 from starloom.models.settings import AlsSettings
@@ -131,3 +132,15 @@ def test_audiences_are_merged_from_the_best_of_each_share(ratings, model, monkey
     monkeypatch.setattr("starloom.models.search.BLOCK_SIZE", 16)
     assert tuples(recommend.users_for_movies(model, ratings, 5)) == expected
     assert len(parts) == 3
+
+
+def test_clustering_keeps_no_copy_of_the_vectors_on_disk(model, monkeypatch):
+    levels, fit = [], KMeans.fit
+
+    def recorded(estimator, points):
+        levels.append((points.storageLevel.useMemory, points.storageLevel.useDisk))
+        return fit(estimator, points)
+
+    monkeypatch.setattr(KMeans, "fit", recorded)
+    assert segments.find_centres(model, 3).shape == (3, SMALL.rank)
+    assert levels == [(True, False)]
