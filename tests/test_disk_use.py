@@ -12,9 +12,10 @@ from pyspark.ml.clustering import KMeans
 from starloom import schemas
 from starloom.models import recommend, segments
 from starloom.models.als import AlsTrainer, train_als
-from starloom.models.factors import score_pairs
+from starloom.models.factors import FactorModel, score_pairs
 from starloom.models.settings import AlsSettings
 from starloom.operators import shares
+from starloom.plans import training
 from starloom.session import single_use_shuffles
 from starloom.sources.dataset import open_dataset
 from starloom.sources.tables import write_table
@@ -144,3 +145,23 @@ def test_clustering_keeps_no_copy_of_the_vectors_on_disk(model, monkeypatch):
     monkeypatch.setattr(KMeans, "fit", recorded)
     assert segments.find_centres(model, 3).shape == (3, SMALL.rank)
     assert levels == [(True, False)]
+
+
+@pytest.fixture
+def saved_models(monkeypatch):
+    """The settings of every model that is saved. All are fitted by sweeps."""
+    saved, save = [], FactorModel.save
+
+    def recorded(fitted, path):
+        saved.append(fitted.settings)
+        return save(fitted, path)
+
+    monkeypatch.setattr(FactorModel, "save", recorded)
+    monkeypatch.setattr(AlsTrainer, "_sums_are_lighter", lambda *_: True)
+    return saved
+
+
+def test_a_parameter_search_stores_only_its_best_model(spark, sample_dir, saved_models):
+    grid = {"ranks": (2, 3), "reg_params": (0.1,)}
+    trials = training.als_parameter_search(spark, sample_dir, als=SMALL, **grid)
+    assert [saved.rank for saved in saved_models] == [trials.where("is_best").first().n_factors]
