@@ -165,3 +165,8 @@ def test_a_parameter_search_stores_only_its_best_model(spark, sample_dir, saved_
     grid = {"ranks": (2, 3), "reg_params": (0.1,)}
     trials = training.als_parameter_search(spark, sample_dir, als=SMALL, **grid)
     assert [saved.rank for saved in saved_models] == [trials.where("is_best").first().n_factors]
+
+
+def test_a_backtest_stores_no_model(spark, sample_dir, saved_models):
+    assert training.als_yearly_backtest(spark, sample_dir, als=SMALL, years=1).first().n_scored
+    assert saved_models == []
