@@ -170,3 +170,18 @@ def test_a_parameter_search_stores_only_its_best_model(spark, sample_dir, saved_
 def test_a_backtest_stores_no_model(spark, sample_dir, saved_models):
     assert training.als_yearly_backtest(spark, sample_dir, als=SMALL, years=1).first().n_scored
     assert saved_models == []
+
+
+def test_large_models_are_retrained_one_after_the_other(spark, sample_dir, model, monkeypatch):
+    events = []
+
+    def fit(ratings, settings, path):
+        events.append("start")
+        saved = model.save(path)
+        events.append("end")
+        return saved
+
+    monkeypatch.setattr(training, "train_als", fit)
+    monkeypatch.setattr(training, "share_count", lambda _: shares.MAX_SHARES)
+    assert training.retrain_and_promote(spark, sample_dir).count() == 2
+    assert events == ["start", "end"] * 2
