@@ -10,8 +10,9 @@ from numpy.testing import assert_allclose
 from pyspark.ml.clustering import KMeans
 
 from starloom import schemas
-from starloom.models import recommend, segments
+from starloom.models import recommend, residuals, segments
 from starloom.models.als import AlsTrainer, train_als
+from starloom.models.biases import BiasSettings
 from starloom.models.factors import FactorModel, score_pairs
 from starloom.models.settings import AlsSettings
 from starloom.operators import shares
@@ -185,3 +186,17 @@ def test_large_models_are_retrained_one_after_the_other(spark, sample_dir, model
     monkeypatch.setattr(training, "share_count", lambda _: shares.MAX_SHARES)
     assert training.retrain_and_promote(spark, sample_dir).count() == 2
     assert events == ["start", "end"] * 2
+
+
+def test_biases_are_taken_off_in_shares_into_a_narrow_table(ratings, model, monkeypatch):
+    def fit(unbiased, settings):
+        given.extend([dict(unbiased.dtypes), tuples(unbiased)])
+        return model
+
+    given, parts = [], in_three_shares(monkeypatch)
+    monkeypatch.setattr(residuals, "train_als", fit)
+    biases = residuals.fit_layered_model(ratings, False, BiasSettings(sweeps=1), SMALL).biases
+    expected = biases.with_baseline(ratings).selectExpr(*schemas.PAIR, "float(rating - baseline)")
+    types = {"movie_id": "bigint", "user_id": "bigint", "rating": "float"}
+    assert given == [types, tuples(expected)]
+    assert len(parts) == 3
