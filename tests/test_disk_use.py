@@ -3,6 +3,7 @@
 import time
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -200,3 +201,24 @@ def test_biases_are_taken_off_in_shares_into_a_narrow_table(ratings, model, monk
     types = {"movie_id": "bigint", "user_id": "bigint", "rating": "float"}
     assert given == [types, tuples(expected)]
     assert len(parts) == 3
+
+
+def test_time_is_fitted_beside_one_rewritten_copy_of_the_ratings(ratings, model, monkeypatch):
+    def fit(unbiased, settings):
+        files.extend(Path(urlparse(name).path) for name in unbiased.inputFiles())
+        return model
+
+    def fit_drift(unexplained):
+        assert files and not any(file.exists() for file in files)
+        return tuples(unexplained)
+
+    def left_for_time():
+        return residuals.fit_layered_model(ratings, True, BiasSettings(sweeps=1), SMALL).drift
+
+    files = []
+    monkeypatch.setattr(residuals, "train_als", fit)
+    monkeypatch.setattr(residuals, "fit_drift", fit_drift)
+    expected = left_for_time()
+    parts = in_three_shares(monkeypatch)
+    assert left_for_time() == expected
+    assert len(parts) == 6
