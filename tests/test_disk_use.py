@@ -17,7 +17,8 @@ from starloom.models.biases import BiasSettings
 from starloom.models.factors import FactorModel, score_pairs
 from starloom.models.settings import AlsSettings
 from starloom.operators import shares
-from starloom.plans import training
+from starloom.plans import recommendations, training
+from starloom.plans.model_choice import ModelChoice
 from starloom.session import single_use_shuffles
 from starloom.sources.dataset import open_dataset
 from starloom.sources.tables import write_table
@@ -222,3 +223,18 @@ def test_time_is_fitted_beside_one_rewritten_copy_of_the_ratings(ratings, model,
     parts = in_three_shares(monkeypatch)
     assert left_for_time() == expected
     assert len(parts) == 6
+
+
+def test_coverage_keeps_no_second_copy_of_its_lists(spark, sample_dir, model, monkeypatch):
+    files, popular_unseen = [], recommend.popular_unseen
+
+    def recorded(rated, size):
+        lists = popular_unseen(rated, size)
+        files.extend(Path(urlparse(name).path) for name in lists.inputFiles())
+        return lists
+
+    monkeypatch.setattr(recommend, "popular_unseen", recorded)
+    monkeypatch.setattr(recommendations, "train_als", lambda *_: model)
+    rows = recommendations.recommendation_coverage(spark, sample_dir, model=ModelChoice(model.path))
+    assert len(rows.collect()) == 3
+    assert files and not any(file.exists() for file in files)
