@@ -3,6 +3,7 @@
 import time
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import numpy as np
@@ -17,7 +18,7 @@ from starloom.models.biases import BiasSettings
 from starloom.models.factors import FactorModel, score_pairs
 from starloom.models.settings import AlsSettings
 from starloom.operators import shares
-from starloom.plans import recommendations, training
+from starloom.plans import maintenance, recommendations, training
 from starloom.plans.model_choice import ModelChoice
 from starloom.session import single_use_shuffles
 from starloom.sources.dataset import open_dataset
@@ -238,3 +239,25 @@ def test_coverage_keeps_no_second_copy_of_its_lists(spark, sample_dir, model, mo
     rows = recommendations.recommendation_coverage(spark, sample_dir, model=ModelChoice(model.path))
     assert len(rows.collect()) == 3
     assert files and not any(file.exists() for file in files)
+
+
+@pytest.fixture(scope="module")
+def sample_model(spark, sample_dir):
+    return ModelChoice(train_als(open_dataset(spark, sample_dir).split.training, SMALL).path)
+
+
+def assert_solved_in_shares(module, job, monkeypatch):
+    solve = Mock(wraps=module.solve_factors)
+    expected = tuples(job())
+    in_three_shares(monkeypatch)
+    monkeypatch.setattr(module, "solve_factors", solve)
+    assert expected and tuples(job()) == expected
+    assert solve.call_count == 3
+
+
+def test_changed_users_are_solved_in_shares(spark, sample_dir, sample_model, monkeypatch):
+    def job():
+        lists = maintenance.refresh_recommendations(spark, sample_dir, model=sample_model, size=2)
+        return lists.drop("score")
+
+    assert_solved_in_shares(maintenance, job, monkeypatch)
