@@ -261,3 +261,13 @@ def test_changed_users_are_solved_in_shares(spark, sample_dir, sample_model, mon
         return lists.drop("score")
 
     assert_solved_in_shares(maintenance, job, monkeypatch)
+
+
+def test_new_users_are_solved_in_shares(spark, sample_dir, sample_model, tmp_path, monkeypatch):
+    own_copy = ModelChoice(FactorModel.load(spark, sample_model.model_dir).save(str(tmp_path)).path)
+
+    def job():
+        users = training.als_fold_in_new_users(spark, sample_dir, model=own_copy)
+        return users.selectExpr("user_id", "n_ratings", "round(fit_rmse, 5)")
+
+    assert_solved_in_shares(training, job, monkeypatch)
