@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from starloom.llm.texts import use_small_batches
 from starloom.operators.skew import will_broadcast
+from starloom.sources.workspace import materialize
 
 KEY = ("doc_id", "text_hash")
+# Bounds a broadcast. A fuller filter lets more texts into a join, and never changes a result.
+MAX_FILTER_CELLS = 1 << 20
+_KEYS_PER_CELL = 4
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -37,6 +41,25 @@ def join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame
     return docs.withColumn(key, F.struct(*_key_columns())).join(lookup, key, how).drop(key)
 
 
+def split_by_decisions(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have a row in the stored ``decisions``, and those that have none.
+
+    A broadcast Bloom filter tells them apart, so the second kind can skip the shuffle of a join.
+    Each key sets three bits of one 64-bit cell.
+    """
+    n_cells = min(decisions.count() // _KEYS_PER_CELL + 1, MAX_FILTER_CELLS)
+    digest, cell, filled = unused_name(), unused_name(), unused_name()
+    place = F.pmod(F.shiftright(digest, 18), F.lit(n_cells))
+    marks = (f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in (0, 6, 12))
+    bits = F.expr(" | ".join(marks))
+    by_cell = decisions.select(F.xxhash64(*KEY).alias(digest)).groupBy(place.alias(cell))
+    cells = F.broadcast(materialize(by_cell.agg(F.bit_or(bits).alias(filled))))
+    hashed = docs.withColumn(digest, F.xxhash64(*_key_columns()))
+    tested = hashed.withColumn(cell, place).join(cells, cell, "left")
+    passes = F.col(filled).bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(tested.where(side).drop(digest, cell, filled) for side in (passes, ~passes))
+
+
 def unused_name() -> str:
     """A column name that no input has."""
     return f"_{uuid4().hex}"

@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.documents import KEY, join_decisions, keyed_texts, unused_name
+from starloom.llm.documents import KEY, join_decisions, keyed_texts, split_by_decisions, unused_name
 from starloom.llm.sentences import SpanSettings, hash_spans
 from starloom.llm.texts import chunks, each_text
 from starloom.operators.projection import union_all
-from starloom.operators.skew import attach
+from starloom.operators.skew import attach, will_broadcast
 from starloom.sources.workspace import materialize
 
 
@@ -67,11 +67,18 @@ def remove_repeated_spans(
     stretches = F.arrays_zip("starts", "ends").alias(cuts)
     decisions = materialize(find_repeated_spans(docs, settings).select(*KEY, stretches))
     text, is_affected = F.col("text"), F.isnotnull(cuts)
-    marked = join_decisions(docs, decisions, "left")
-    marked = marked.withColumn(cleaned, _without(F.when(is_affected, text), F.col(cuts)))
     lost = F.when(is_affected, F.length(text) - F.length(cleaned)).otherwise(0).cast("bigint")
     changes = {"text": F.when(is_affected, F.col(cleaned)).otherwise(text), removed: lost}
-    return marked.withColumns(changes).drop(cuts, cleaned)
+
+    def apply_cuts(rows: DataFrame) -> DataFrame:
+        marked = join_decisions(rows, decisions, "left")
+        marked = marked.withColumn(cleaned, _without(F.when(is_affected, text), F.col(cuts)))
+        return marked.withColumns(changes).drop(cuts, cleaned)
+
+    if will_broadcast(decisions):
+        return apply_cuts(docs)
+    suspected, intact = split_by_decisions(docs, decisions)
+    return apply_cuts(suspected).unionByName(intact.withColumn(removed, F.lit(0).cast("bigint")))
 
 
 def _short_repeats(docs: DataFrame, settings: SpanSettings) -> DataFrame:

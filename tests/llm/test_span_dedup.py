@@ -1,9 +1,10 @@
 import re
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
-from starloom.llm import jobs
+from starloom.llm import jobs, span_dedup
 from starloom.llm.sentences import SpanSettings
 from starloom.llm.span_dedup import find_repeated_spans, remove_repeated_spans
 from tests.llm.corpus import as_if_huge, documents, in_order, prose, sentences, words
@@ -149,3 +150,14 @@ def test_the_job_leaves_no_long_repeat_and_spares_unique_texts(spark, sample_dir
         seen_before |= own
         seen_after |= runs(kept[doc_id], 50)
     assert "" in kept.values()
+
+
+@pytest.mark.parametrize("cells, most_joined", [(1 << 20, 70), (1, 300)])
+def test_texts_without_a_cut_skip_the_join(spark, cells, most_joined, monkeypatch):
+    join = Mock(wraps=span_dedup.join_decisions)
+    monkeypatch.setattr(span_dedup, "join_decisions", join)
+    monkeypatch.setattr("starloom.llm.documents.MAX_FILTER_CELLS", cells)
+    texts = [prose(n, 8) for n in range(240)]
+    with as_if_huge(spark):
+        assert cleaned(spark, texts + [texts[1]] * 60) == texts + [""] * 60
+    assert 60 <= join.call_args.args[0].count() <= most_joined
