@@ -5,8 +5,8 @@ only if that diverges from its parent's, which is the context without its oldest
 scored by the longest such context that it follows.
 
 Every sequence is counted exactly over all training texts, and each level of the tree is a table
-that grows with them. Scoring finds the most frequent sequences in a broadcast and all others by a
-salted join. Words and sequences are told apart by a 64-bit hash.
+that grows with them. Scoring finds the most frequent sequences in a broadcast, and sends the others
+to the shards of that table. Words and sequences are told apart by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.counting import count_keys, count_pairs, pair_keys
+from starloom.llm.lookups import sum_lookups
 from starloom.llm.texts import (
     ascii_words,
     chunks,
@@ -33,6 +35,7 @@ from starloom.llm.texts import (
     use_small_batches,
 )
 from starloom.operators.projection import union_all
+from starloom.operators.shares import share_count, store_in_turn
 from starloom.operators.skew import attach
 from starloom.sources.workspace import materialize, release
 
@@ -141,19 +144,16 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     )
     walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
     shared.unpersist()
-    occurrences = walked.select("row", F.explode("rare").alias("key"))
-    looked_up = attach(occurrences, {"key": tail}, "inner").groupBy("row").agg(
-        F.count_if(F.col("evidence") > 0).alias("n_rare_known"),
-        F.sum("evidence").alias("rare_evidence"),
-        F.sum("gain").alias("rare_gain"),
-    )
+    values = ("double(evidence > 0) AS n_rare", "evidence AS rare_evidence", "gain AS rare_gain")
+    rare = walked.selectExpr("row", "rare AS keys")
+    looked_up = sum_lookups(rare, tail.selectExpr("key", *values))
 
     all_unknown = F.col("n_tokens") * math.log10(tree.additive / tree.root_total)
     base_score = all_unknown + F.col("evidence") + F.zeroifnull("rare_evidence")
     return walked.drop("rare").join(looked_up, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.zeroifnull("n_rare_known")).alias("n_known"),
+        (F.col("n_known") + F.zeroifnull("n_rare").cast("bigint")).alias("n_known"),
         base_score.alias("base_score"),
         (base_score + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
     )
@@ -229,8 +229,10 @@ def _count_level(texts: DataFrame, shorter: DataFrame, depth: int, min_count: in
     A sequence is no more frequent than its two ends, so both have to be in the level before.
     """
     shared = texts.sparkSession.sparkContext.broadcast(_key_filter(shorter))
+    # Nearly all pairs of words pass that filter, so half of them are shuffled at a time.
+    turns = min(share_count(texts), 2) if depth == 1 else 1
 
-    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def ends(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for rows in chunks(batch["text"]):
                 hashes, offsets = _tokens(batch["text"][rows])
@@ -239,10 +241,15 @@ def _count_level(texts: DataFrame, shorter: DataFrame, depth: int, min_count: in
                 follows_listed = np.roll(is_listed, 1)
                 follows_listed[offsets[:-1]] = False
                 places = np.flatnonzero(is_listed & follows_listed)
+                if turns > 1:
+                    places = places[(keys[places - 1] ^ keys[places]) & 1 == turn]
                 yield np.column_stack([keys[places - 1], keys[places]])
 
-    counted = count_pairs(texts, ends, min_count)
-    grams = materialize(counted.withColumnsRenamed({"first": "context", "second": "suffix"}))
+    def counted(turn: int) -> DataFrame:
+        pairs = count_pairs(texts, partial(ends, turn), min_count)
+        return pairs.withColumnsRenamed({"first": "context", "second": "suffix"})
+
+    grams = store_in_turn(texts.sparkSession, [partial(counted, turn) for turn in range(turns)])
     shared.unpersist()
     return grams
 

@@ -3,12 +3,14 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from starloom.llm import jobs
+from starloom.llm import jobs, lookups, suffix_tree
 from starloom.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
+from starloom.sources.workspace import materialize
 from tests.llm.corpus import as_if_huge, documents, in_order, words
 from tests.support import read_stored, tuples
 
@@ -122,3 +124,31 @@ def test_the_job_beats_word_counts_on_held_out_texts(spark, sample_dir):
     assert_same_scores(list(found), expected)
     tested = docs[docs.held_out]
     assert (tested.score > tested.base_score).mean() > 0.8
+
+
+def test_counting_and_scoring_in_turns_match_the_slow_tree(spark, monkeypatch):
+    # The texts with control characters and unusual spaces are made up for the test.
+    odd = [" \t\n", "\x0ba\x0cX\rb ", "a\x1cx \x00 a\u00a0x\u0085b", None]
+    rows = list(enumerate([*map(patterned, range(60)), *odd]))
+    slow = SlowTree([text for _, text in rows], SETTINGS)
+    count = Mock(wraps=suffix_tree.count_pairs)
+    monkeypatch.setattr(suffix_tree, "count_pairs", count)
+    monkeypatch.setattr(suffix_tree, "HEAD_SIZE", 5)
+    monkeypatch.setattr("starloom.operators.shares.BYTES_PER_SHARE", 1)
+    docs = materialize(documents(spark, rows))
+    tree = train_suffix_tree(docs, SETTINGS)
+    assert count.call_count == SETTINGS.max_depth + 1
+    monkeypatch.delattr(suffix_tree, "attach")
+    assert_same_scores(tuples(score_texts(docs, tree)), [slow.row(*row) for row in rows])
+
+
+def test_lookups_add_up_across_blocks_shards_and_the_slices_of_a_hot_key(spark, monkeypatch):
+    for name, value in {"ENTRIES_PER_SHARD": 4, "KEYS_PER_SLICE": 90, "KEYS_PER_PARCEL": 7}.items():
+        monkeypatch.setattr(lookups, name, value)
+    values = {key: key + 0.5 for key in range(-6, 6)}
+    rows = [(n * 1_500, [n - 9, 99, *[-3] * n]) for n in range(30)] + [(1, []), (2**40, [5])]
+    table = spark.createDataFrame(list(values.items()), "key bigint, value double")
+    asking = materialize(spark.createDataFrame(rows, "row bigint, keys array<bigint>"))
+    matches = {row: [values[key] for key in keys if key in values] for row, keys in rows}
+    expected = sorted((row, sum(found)) for row, found in matches.items() if found)
+    assert tuples(lookups.sum_lookups(asking, table)) == expected
