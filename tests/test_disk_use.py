@@ -18,12 +18,13 @@ from starloom.models.biases import BiasSettings
 from starloom.models.factors import FactorModel, score_pairs
 from starloom.models.settings import AlsSettings
 from starloom.operators import shares
-from starloom.plans import maintenance, recommendations, training
+from starloom.plans import maintenance, predictors, recommendations, training
 from starloom.plans.model_choice import ModelChoice
 from starloom.session import single_use_shuffles
 from starloom.sources.dataset import open_dataset
 from starloom.sources.tables import write_table
 from starloom.sources.workspace import materialize
+from starloom.streaming import scoring
 from tests.support import frame, tuples
 
 SMALL = AlsSettings(rank=4, max_iter=2, blocks=2)
@@ -271,3 +272,26 @@ def test_new_users_are_solved_in_shares(spark, sample_dir, sample_model, tmp_pat
         return users.selectExpr("user_id", "n_ratings", "round(fit_rmse, 5)")
 
     assert_solved_in_shares(training, job, monkeypatch)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        recommendations.als_ranking_quality,
+    ],
+)
+def test_a_job_gives_the_same_rows_in_shares(spark, sample_dir, sample_model, job, monkeypatch):
+    fitted = FactorModel.load(spark, sample_model.model_dir)
+    for module in ("model_choice", "recommendations", "training"):
+        monkeypatch.setattr(f"starloom.plans.{module}.train_als", lambda *_: fitted)
+
+    def flat_rows():
+        return [
+            [entry for value in row for entry in (value if isinstance(value, list) else [value])]
+            for row in tuples(job(spark, sample_dir))
+        ]
+
+    expected = flat_rows()
+    parts = in_three_shares(monkeypatch)
+    assert flat_rows() == [pytest.approx(row) for row in expected]
+    assert expected and parts
