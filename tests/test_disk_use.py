@@ -281,6 +281,7 @@ def test_new_users_are_solved_in_shares(spark, sample_dir, sample_model, tmp_pat
         training.als_score_holdout,
         recommendations.als_similar_movies,
         predictors.blended_predictions,
+        training.train_and_predict,
     ],
 )
 def test_a_job_gives_the_same_rows_in_shares(spark, sample_dir, sample_model, job, monkeypatch):
