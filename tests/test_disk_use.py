@@ -284,6 +284,7 @@ def test_new_users_are_solved_in_shares(spark, sample_dir, sample_model, tmp_pat
         training.train_and_predict,
         training.holdout_error_intervals,
         scoring.stream_score_requests,
+        training.als_error_by_activity,
     ],
 )
 def test_a_job_gives_the_same_rows_in_shares(spark, sample_dir, sample_model, job, monkeypatch):
