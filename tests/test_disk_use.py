@@ -286,6 +286,7 @@ def test_new_users_are_solved_in_shares(spark, sample_dir, sample_model, tmp_pat
         scoring.stream_score_requests,
         training.als_error_by_activity,
         recommendations.implicit_recommendations,
+        training.als_score_known_pairs,
     ],
 )
 def test_a_job_gives_the_same_rows_in_shares(spark, sample_dir, sample_model, job, monkeypatch):
