@@ -9,7 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from starloom.operators.shares import store_in_shares
 from starloom.plans import recommendations
+from starloom.session import estimated_bytes, input_bytes
+from starloom.sources.workspace import materialize
 from tests.support import TABLES, sql, tuples, write_tables
 from tests.test_disk_use import SMALL, in_three_shares
 
@@ -47,3 +50,14 @@ def test_rated_pairs_are_found_in_shares(spark, data_dir, written, monkeypatch):
     found = tuples(spark.read.parquet(str(parts[0])), "movie_id", "user_id")
     assert found == list(expected.itertuples(False, None))
     assert lists.count() == 2 * expected.user_id.nunique()
+
+
+def test_tables_stored_in_shares_are_dense_but_count_as_plain_ones(spark, monkeypatch):
+    ids = ("id DIV 20000 AS movie_id", "id * 50 + pmod(xxhash64(id), 50) AS user_id")
+    plain = materialize(spark.range(200_000, numPartitions=2).selectExpr(*ids))
+    in_three_shares(monkeypatch)
+    dense = store_in_shares(lambda share: share, "user_id", plain)
+    assert dense.toArrow().sort_by("user_id") == plain.toArrow().sort_by("user_id")
+    assert estimated_bytes(dense) < estimated_bytes(plain) / 2
+    assert input_bytes(dense) == 2 * estimated_bytes(dense)
+    assert input_bytes(plain) == estimated_bytes(plain)
