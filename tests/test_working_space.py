@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from starloom.models.factors import FactorModel
 from starloom.operators.shares import store_in_shares
 from starloom.plans import recommendations
 from starloom.session import estimated_bytes, input_bytes
@@ -61,3 +62,14 @@ def test_tables_stored_in_shares_are_dense_but_count_as_plain_ones(spark, monkey
     assert estimated_bytes(dense) < estimated_bytes(plain) / 2
     assert input_bytes(dense) == 2 * estimated_bytes(dense)
     assert input_bytes(plain) == estimated_bytes(plain)
+
+
+def test_saved_user_factors_take_less_disk_and_lose_nothing(spark, out_dir):
+    vector = "transform(sequence(1, 30), n -> float(greatest(xxhash64(id, n) / 1e19, 0)))"
+    columns = ("id AS user_id", "1 + id % 9 AS n_ratings", f"{vector} AS factors")
+    users = materialize(spark.range(20_000, numPartitions=1).selectExpr(*columns))
+    movies = users.limit(3).withColumnRenamed("user_id", "movie_id")
+    FactorModel(users, movies, SMALL, 3.0, 1).save(out_dir)
+    loaded = FactorModel.load(spark, out_dir).users
+    assert tuples(loaded) == tuples(users)
+    assert estimated_bytes(loaded) < 0.9 * estimated_bytes(users)
