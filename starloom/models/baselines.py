@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.stats import constant, mae, rmse
 from starloom.operators.projection import aggregate_to_rows
+from starloom.operators.shares import in_shares
 from starloom.operators.skew import attach
 from starloom.schemas import PAIR
 from starloom.sources.workspace import materialize, store_ratings
@@ -26,14 +28,22 @@ class Means:
         self.overall: float | None = totals.agg(F.sum("total") / F.sum("n")).first()[0]
         self.movies = totals.selectExpr("movie_id", "total / n AS movie_mean")
 
+    @cached_property
+    def users(self) -> DataFrame:
+        """Each ``user_mean``. Those of many ratings are stored when first needed, share by share."""
+
+        def averaged(ratings: DataFrame) -> DataFrame:
+            return ratings.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
+
+        return in_shares(averaged, "user_id", self._ratings)
+
     def with_movie_mean(self, pairs: DataFrame) -> DataFrame:
         """Add ``movie_mean``; an unseen movie gets the overall mean."""
         return self._filled(attach(pairs, {"movie_id": self.movies}), "movie_mean")
 
     def with_both_means(self, pairs: DataFrame) -> DataFrame:
         """Add ``movie_mean`` and ``user_mean``; an unseen id gets the overall mean."""
-        users = self._ratings.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-        joined = attach(pairs, {"movie_id": self.movies, "user_id": users})
+        joined = attach(pairs, {"movie_id": self.movies, "user_id": self.users})
         return self._filled(joined, "movie_mean", "user_mean")
 
     def predictors(self) -> dict[str, Column]:

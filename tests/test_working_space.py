@@ -11,12 +11,15 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from starloom.models.factors import FactorModel
 from starloom.operators.shares import store_in_shares
-from starloom.plans import recommendations
+from starloom.plans import predictors, recommendations
+from starloom.plans.model_choice import ModelChoice
 from starloom.session import estimated_bytes, input_bytes
 from starloom.sources.workspace import materialize
 from tests.support import TABLES, sql, tuples, write_tables
 from tests.test_disk_use import SMALL, in_three_shares
 
+NEW_MODEL = ModelChoice(als=SMALL)
+
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
@@ -73,3 +76,12 @@ def test_saved_user_factors_take_less_disk_and_lose_nothing(spark, out_dir):
     loaded = FactorModel.load(spark, out_dir).users
     assert tuples(loaded) == tuples(users)
     assert estimated_bytes(loaded) < 0.9 * estimated_bytes(users)
+
+
+def test_a_blend_averages_each_user_once_in_shares(spark, data_dir, written, monkeypatch):
+    in_three_shares(monkeypatch)
+    blended = predictors.blended_predictions(spark, data_dir, model=NEW_MODEL)
+    assert len(written("user_id", "user_mean")) == 3
+    means = dict(sql(data_dir, "SELECT user_id, avg(rating) FROM training GROUP BY ALL").values)
+    found = dict(tuples(blended, "user_id", "user_mean"))
+    assert found and found == pytest.approx({user: means[user] for user in found})
