@@ -1,5 +1,6 @@
 """Model jobs keep their working data small, and no longer than they need it."""
 
+import time
 from collections import defaultdict
 from datetime import date
 from pathlib import Path
@@ -14,9 +15,10 @@ from starloom.operators.shares import store_in_shares
 from starloom.plans import predictors, recommendations
 from starloom.plans.model_choice import ModelChoice
 from starloom.session import estimated_bytes, input_bytes
+from starloom.sources.csv_files import write_predictions
 from starloom.sources.workspace import materialize
 from tests.support import TABLES, sql, tuples, write_tables
-from tests.test_disk_use import SMALL, in_three_shares
+from tests.test_disk_use import SMALL, in_three_shares, shuffle_files
 
 NEW_MODEL = ModelChoice(als=SMALL)
 
@@ -85,3 +87,15 @@ def test_a_blend_averages_each_user_once_in_shares(spark, data_dir, written, mon
     means = dict(sql(data_dir, "SELECT user_id, avg(rating) FROM training GROUP BY ALL").values)
     found = dict(tuples(blended, "user_id", "user_mean"))
     assert found and found == pytest.approx({user: means[user] for user in found})
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_written_predictions_leave_no_shuffle_files(spark, out_dir, single_file):
+    columns = ("999 - id AS seq", "id % 7 AS movie_id", "id AS user_id", "id / 200 AS pred_rating")
+    before, predictions = shuffle_files(spark), spark.range(1_000).selectExpr(*columns)
+    numbered = write_predictions(predictions, f"{out_dir}/predictions", single_file=single_file)
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files(spark) - before
+    assert tuples(numbered, "row_id", "user_id") == [(n, 999 - n) for n in range(1_000)]
