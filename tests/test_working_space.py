@@ -12,7 +12,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from starloom.models.factors import FactorModel
 from starloom.operators.shares import store_in_shares
-from starloom.plans import predictors, recommendations
+from starloom.plans import predictors, recommendations, training
 from starloom.plans.model_choice import ModelChoice
 from starloom.session import estimated_bytes, input_bytes
 from starloom.sources.csv_files import write_predictions
@@ -99,3 +99,18 @@ def test_written_predictions_leave_no_shuffle_files(spark, out_dir, single_file)
         time.sleep(0.05)
     assert not shuffle_files(spark) - before
     assert tuples(numbered, "row_id", "user_id") == [(n, 999 - n) for n in range(1_000)]
+
+
+def are_removed(folders):
+    return bool(folders) and not any(folder.exists() for folder in folders)
+
+
+def test_intervals_drop_their_own_model_but_not_a_given_one(spark, data_dir, out_dir, written):
+    def intervals(model):
+        return tuples(training.holdout_error_intervals(spark, data_dir, model, resamples=20))
+
+    found = intervals(NEW_MODEL)
+    assert are_removed(written("user_id", "n_ratings", "factors"))
+    training.als_factor_tables(spark, data_dir, out_dir, SMALL)
+    assert intervals(ModelChoice(f"{out_dir}/model")) == [pytest.approx(row) for row in found]
+    assert FactorModel.load(spark, f"{out_dir}/model").users.count() == 60
