@@ -114,3 +114,16 @@ def test_intervals_drop_their_own_model_but_not_a_given_one(spark, data_dir, out
     training.als_factor_tables(spark, data_dir, out_dir, SMALL)
     assert intervals(ModelChoice(f"{out_dir}/model")) == [pytest.approx(row) for row in found]
     assert FactorModel.load(spark, f"{out_dir}/model").users.count() == 60
+
+
+def test_lists_are_judged_in_shares(spark, data_dir, written, monkeypatch):
+    in_three_shares(monkeypatch)
+    judged = recommendations.als_ranking_quality(spark, data_dir, model=NEW_MODEL)
+    *parts, published = written(*judged.columns)
+    assert len(parts) == 3 and published not in parts
+    liked = sql(data_dir, "SELECT * FROM clean SEMI JOIN probe_pairs USING (movie_id, user_id)")
+    liked = liked[liked.rating >= 4].groupby("user_id").movie_id.agg(set)
+    rows = tuples(judged, "user_id", "recommended", "n_relevant", "n_hits")
+    assert [row[0] for row in rows] == list(liked.index)
+    for user, listed, n_relevant, n_hits in rows:
+        assert (n_relevant, n_hits) == (len(liked[user]), len(liked[user] & set(listed)))
