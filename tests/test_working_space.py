@@ -21,6 +21,7 @@ from tests.support import TABLES, sql, tuples, write_tables
 from tests.test_disk_use import SMALL, in_three_shares, shuffle_files
 
 NEW_MODEL = ModelChoice(als=SMALL)
+SPLIT_COLUMNS = ("movie_id", "user_id", "rating", "date", "is_probe")
 
 
 @pytest.fixture(scope="module")
@@ -127,3 +128,9 @@ def test_lists_are_judged_in_shares(spark, data_dir, written, monkeypatch):
     assert [row[0] for row in rows] == list(liked.index)
     for user, listed, n_relevant, n_hits in rows:
         assert (n_relevant, n_hits) == (len(liked[user]), len(liked[user] & set(listed)))
+
+
+def test_known_pairs_are_scored_without_the_cleaned_ratings(spark, data_dir, written):
+    scored = training.als_score_known_pairs(spark, data_dir, model=NEW_MODEL)
+    assert are_removed(written(*SPLIT_COLUMNS))
+    assert tuples(scored, "seq") == [(n,) for n in range(60) if n % 33 < 30]
