@@ -17,6 +17,7 @@ from starloom.plans.model_choice import ModelChoice
 from starloom.session import estimated_bytes, input_bytes
 from starloom.sources.csv_files import write_predictions
 from starloom.sources.workspace import materialize
+from starloom.streaming import scoring
 from tests.support import TABLES, sql, tuples, write_tables
 from tests.test_disk_use import SMALL, in_three_shares, shuffle_files
 
@@ -134,3 +135,9 @@ def test_known_pairs_are_scored_without_the_cleaned_ratings(spark, data_dir, wri
     scored = training.als_score_known_pairs(spark, data_dir, model=NEW_MODEL)
     assert are_removed(written(*SPLIT_COLUMNS))
     assert tuples(scored, "seq") == [(n,) for n in range(60) if n % 33 < 30]
+
+
+def test_a_scoring_stream_runs_without_the_cleaned_ratings(spark, data_dir, written):
+    scored = scoring.stream_score_requests(spark, data_dir, model=NEW_MODEL)
+    assert are_removed(written(*SPLIT_COLUMNS))
+    assert tuples(scored, "seq", "is_cold") == [(n, n >= 60 or n % 33 >= 30) for n in range(70)]
