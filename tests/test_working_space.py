@@ -141,3 +141,10 @@ def test_a_scoring_stream_runs_without_the_cleaned_ratings(spark, data_dir, writ
     scored = scoring.stream_score_requests(spark, data_dir, model=NEW_MODEL)
     assert are_removed(written(*SPLIT_COLUMNS))
     assert tuples(scored, "seq", "is_cold") == [(n, n >= 60 or n % 33 >= 30) for n in range(70)]
+
+
+def test_errors_are_measured_without_the_working_tables_of_the_fit(spark, data_dir, written):
+    errors = training.als_error_by_activity(spark, data_dir, NEW_MODEL)
+    assert are_removed(written("side", "id", "n_ratings", "total"))
+    holdout = sql(data_dir, "SELECT * FROM clean SEMI JOIN probe_pairs USING (movie_id, user_id)")
+    assert sum(row.n_ratings for row in errors.collect()) == len(holdout)
