@@ -2,6 +2,7 @@
 
 Rows are taken in blocks. A block sends each shard of the table *parcels* of keys, and gets back one
 sum per row. A shard that gets many keys is copied into slices, so a hot key burdens no single task.
+Where keys are many, the shards take turns, and a turn shuffles only its own entries and keys.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from starloom.llm.texts import BATCH_BYTES, gathered
 from starloom.operators.shares import share_count, store_in_turn
 from starloom.session import max_tasks
 from starloom.sources.workspace import materialize, release
@@ -23,7 +25,6 @@ ENTRIES_PER_SHARD = 100_000
 KEYS_PER_SLICE = 1_000_000
 KEYS_PER_PARCEL = 16_384
 _PLACE_BITS = 12
-_MAX_TURNS = 2
 
 
 def sum_lookups(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -33,44 +34,66 @@ def sum_lookups(rows: DataFrame, table: DataFrame) -> DataFrame:
     row per ``key``, which is a hash, and doubles. A key that a row lists twice counts twice.
     """
     spark, values = rows.sparkSession, [name for name in table.columns if name != "key"]
-    n_shards, turns = table.count() // ENTRIES_PER_SHARD + 1, min(share_count(rows), _MAX_TURNS)
+    n_shards = table.count() // ENTRIES_PER_SHARD + 1
+    turns = min(share_count(rows), n_shards)
+    sums_of = "block bigint, places array<smallint>, " + _typed(values, "array<double>")
 
-    def parcels(some_rows: DataFrame) -> DataFrame:
+    def parcels(wanted: range) -> DataFrame:
         schema = "shard bigint, block bigint, places array<smallint>, keys array<bigint>"
-        return some_rows.select("row", "keys").mapInArrow(partial(_pack, n_shards), schema)
+        return rows.select("row", "keys").mapInArrow(partial(_pack, n_shards, wanted), schema)
+
+    def entries(wanted: range) -> DataFrame:
+        schema = "shard bigint, key array<bigint>, " + _typed(values, "array<double>")
+        is_wanted = F.pmod("key", F.lit(n_shards)).between(wanted[0], wanted[-1])
+        return table.where(is_wanted).mapInArrow(partial(_pack_entries, n_shards, values), schema)
 
     def grouped(df: DataFrame, *keys: str) -> GroupedData:
         return df.repartition(max_tasks(spark), *keys).groupBy(*keys)
 
-    needed = F.ceil(F.sum(F.size("keys")) / (turns * KEYS_PER_SLICE)).alias("slices")
-    slices = materialize(parcels(rows).groupBy("shard").agg(needed))
-    sharded = table.withColumn("shard", F.pmod("key", F.lit(n_shards)))
-    copies = sharded.join(F.broadcast(slices), "shard").selectExpr(
-        "shard AS copy_of", "explode(sequence(0L, slices - 1)) AS copy", "key", *values
-    )
+    def by_block(answers: DataFrame) -> DataFrame:
+        return grouped(answers, "block").applyInArrow(_add_up, sums_of)
+
+    needed = F.ceil(F.sum(F.size("keys")) / KEYS_PER_SLICE).alias("slices")
+    slices = materialize(parcels(range(n_shards)).groupBy("shard").agg(needed))
 
     def sums(turn: int) -> DataFrame:
-        sent = parcels(rows.where(F.pmod("row", F.lit(turns)) == turn))
+        wanted = range(turn * n_shards // turns, (turn + 1) * n_shards // turns)
         salt = F.pmod(F.xxhash64("block", "places", "keys"), "slices")
-        sent = sent.join(F.broadcast(slices), "shard").withColumn("slice", salt)
-        met = grouped(sent, "shard", "slice").cogroup(grouped(copies, "copy_of", "copy"))
-        answers = met.applyInArrow(
-            lambda asked, entries: _answer(asked, entries, values),
-            "block bigint, places array<smallint>, " + _typed(values, "array<double>"),
+        sent = parcels(wanted).join(F.broadcast(slices), "shard").withColumn("slice", salt)
+        copies = entries(wanted).join(F.broadcast(slices), "shard").selectExpr(
+            "shard AS copy_of", "explode(sequence(0L, slices - 1)) AS copy", "key", *values
         )
-        schema = "row bigint, " + _typed(values, "double")
-        return grouped(answers, "block").applyInArrow(_add_up, schema)
+        met = grouped(sent, "shard", "slice").cogroup(grouped(copies, "copy_of", "copy"))
+        return by_block(met.applyInArrow(lambda asked, held: _answer(asked, held, values), sums_of))
 
     summed = store_in_turn(spark, [partial(sums, turn) for turn in range(turns)])
     release(slices)
-    return summed
+    totals = by_block(summed) if turns > 1 else summed
+    by_place = totals.select("block", F.inline(F.arrays_zip("places", *values)))
+    row = F.shiftleft("block", _PLACE_BITS) + F.col("places")
+    return by_place.select(row.alias("row"), *values)
+
+
+def _pack_entries(
+    n_shards: int, values: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in gathered(batches, BATCH_BYTES):
+        shards = batch["key"].to_numpy() % n_shards
+        order = np.argsort(shards, kind="stable")
+        opens = np.diff(shards[order], prepend=-1) > 0
+        columns = {name: batch[name].take(order) for name in ("key", *values)}
+        yield pa.record_batch({"shard": shards[order][opens], **_as_lists(opens, columns)})
 
 
-def _pack(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    n_shards: int, wanted: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch["keys"].flatten().to_numpy()
         rows = np.repeat(batch["row"].to_numpy(), batch["keys"].value_lengths().fill_null(0))
         shards = (keys % n_shards).astype(np.min_scalar_type(n_shards))
+        chosen = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
+        keys, rows, shards = keys[chosen], rows[chosen], shards[chosen]
         order = np.argsort(shards, kind="stable")
         shards, (blocks, places) = shards[order], np.divmod(rows[order], 1 << _PLACE_BITS)
         opens = np.zeros(len(keys), bool)
@@ -84,14 +107,15 @@ def _pack(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _answer(parcels: pa.Table, entries: pa.Table, values: list[str]) -> pa.Table:
     """One row per block, with the ``places`` that have a match among ``entries`` and their sums."""
     keys, places = (parcels[name].combine_chunks() for name in ("keys", "places"))
-    found = pd.Index(entries["key"].to_numpy()).get_indexer(keys.flatten().to_numpy())
+    held = pa.table({name: entries[name].combine_chunks().flatten() for name in ("key", *values)})
+    found = pd.Index(held["key"].to_numpy()).get_indexer(keys.flatten().to_numpy())
     firsts = np.repeat(parcels["block"].to_numpy() << _PLACE_BITS, keys.value_lengths())
     owner, rows = pd.factorize((firsts + places.flatten().to_numpy())[found >= 0], sort=True)
     found = found[found >= 0]
     blocks, places = np.divmod(rows, 1 << _PLACE_BITS)
     columns = {"places": places.astype(np.int16)}
     for name in values:
-        columns[name] = np.bincount(owner, entries[name].to_numpy()[found]).astype(float)
+        columns[name] = np.bincount(owner, held[name].to_numpy()[found]).astype(float)
     opens = np.ones(len(rows), bool)
     opens[1:] = blocks[1:] != blocks[:-1]
     return pa.table({"block": blocks[opens], **_as_lists(opens, columns)})
@@ -105,8 +129,9 @@ def _add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         for name in batch.drop_columns(["block", "places"]).schema.names:
             more = np.bincount(places, batch[name].flatten().to_numpy(), len(is_met))
             sums[name] = sums.get(name, 0) + more
-    rows = (key[0].as_py() << _PLACE_BITS) + np.flatnonzero(is_met)
-    yield pa.record_batch({"row": rows, **{name: total[is_met] for name, total in sums.items()}})
+    places = np.flatnonzero(is_met).astype(np.int16)
+    columns = {"places": places, **{name: total[places] for name, total in sums.items()}}
+    yield pa.record_batch({"block": [key[0].as_py()], **_as_lists(places == places[0], columns)})
 
 
 def _as_lists(opens: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:

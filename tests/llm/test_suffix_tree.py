@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from starloom.llm import jobs, lookups, suffix_tree
 from starloom.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
@@ -152,3 +153,21 @@ def test_lookups_add_up_across_blocks_shards_and_the_slices_of_a_hot_key(spark,
     matches = {row: [values[key] for key in keys if key in values] for row, keys in rows}
     expected = sorted((row, sum(found)) for row, found in matches.items() if found)
     assert tuples(lookups.sum_lookups(asking, table)) == expected
+
+
+def test_each_entry_of_a_lookup_table_travels_in_one_turn_and_in_an_array(spark, monkeypatch):
+    sent, cogroup = [], GroupedData.cogroup
+
+    def recorded(parcels, entries):
+        sent.append([row.key for row in entries._df.collect()])
+        return cogroup(parcels, entries)
+
+    monkeypatch.setattr(GroupedData, "cogroup", recorded)
+    monkeypatch.setattr(lookups, "ENTRIES_PER_SHARD", 250)
+    monkeypatch.setattr("starloom.operators.shares.BYTES_PER_SHARE", 1)
+    table = spark.range(-300, 300, numPartitions=1).selectExpr("id AS key", "id / 2 AS value")
+    rows = [(n, [n, n + 1, -n - 2, 999]) for n in range(30)]
+    asking = materialize(spark.createDataFrame(rows, "row bigint, keys array<bigint>"))
+    assert tuples(lookups.sum_lookups(asking, table)) == [(n, (n - 1) / 2) for n in range(30)]
+    assert [len(arrays) for arrays in sent] == [1, 1, 1]
+    assert sorted(np.ravel(sent)) == list(range(-300, 300))
